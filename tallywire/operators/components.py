@@ -58,12 +58,15 @@ def name_groups(groups: DataFrame) -> DataFrame:
     return lookup_join(groups, names, ["group"], "inner").select("vertex", "component", "size")
 
 
-def regroup_links(links: DataFrame, groups: DataFrame) -> DataFrame:
-    """The links with both ends replaced by their ``group``."""
+def regroup_links(
+    links: DataFrame, groups: DataFrame, keys_from: DataFrame | None = None
+) -> DataFrame:
+    """The links with both ends replaced by their ``group``. See :func:`lookup_join`."""
+    keys_from = links if keys_from is None else keys_from
     regrouped = links
     for end in ("a", "b"):
         of_end = groups.select(F.col("vertex").alias(end), "group")
-        joined = lookup_join(regrouped, of_end, [end], "inner", keys_from=links)
+        joined = lookup_join(regrouped, of_end, [end], "inner", keys_from)
         regrouped = joined.withColumn(end, F.col("group")).drop("group")
     return regrouped
 

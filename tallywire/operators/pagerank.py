@@ -1,60 +1,76 @@
-"""Weighted PageRank."""
+"""Weighted PageRank.
 
-from pyspark.sql import DataFrame, Observation
+The score that is shared equally among all vertices is held by one extra vertex, the pool. That
+makes an iteration a single join and sum, with no total to fetch in between.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallywire.operators.components import regroup_links
 from tallywire.operators.skew import SALT, Salting, lookup_join
 from tallywire.storage.scratch import materialize
 
+_POOL = -1
+_ITERATIONS_PER_CHECKPOINT = 5
+
 
 def pagerank(arcs: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """The ``score`` of each ``vertex`` of the distinct arcs ``source``, ``target``, ``weight``.
+    """The ``score`` of each ``vertex`` of the distinct arcs from ``a`` to ``b`` with ``weight``.
 
     Scores start equal and always add up to 1. In each iteration a vertex passes ``damping`` of its
     score along its arcs, in proportion to their weights. Whatever is not passed on, the whole
     score of vertices without arcs included, is shared equally among all.
     """
-    spark = arcs.sparkSession
-    shares = materialize(_shares(materialize(arcs)))
-    received = shares.where("is_anchor").select("source", F.lit(0.0).alias("received"))
-    vertex_count = received.count()
-    if not vertex_count:
-        return received.toDF("vertex", "score")
-
-    # The arcs are shuffled once, with hubs split; each iteration then moves only the scores.
-    salting = Salting(shares, ["source"])
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    placed = salting.spread(shares.drop("is_anchor")).repartition(partitions, "source", SALT)
-    placed.persist()
-    try:
-        equal_part = 1 / vertex_count
-        for _ in range(iterations):
-            scores = received.select("source", (F.col("received") + equal_part).alias("score"))
-            passed = Observation()
-            received = materialize(
-                placed.join(salting.replicate(scores), ["source", SALT])
-                .groupBy(F.col("target").alias("source"))
-                .agg((F.sum(F.col("score") * F.col("share")) * damping).alias("received"))
-                .observe(passed, F.sum("received").alias("total"))
-            )
-            equal_part = (1 - passed.get["total"]) / vertex_count
-    finally:
-        placed.unpersist()
-    return received.select(
-        F.col("source").alias("vertex"), (F.col("received") + equal_part).alias("score")
+    arcs = materialize(arcs)
+    # Iterating on numbers rather than names keeps every shuffle narrow.
+    numbers = materialize(
+        arcs.select(F.explode(F.array("a", "b")).alias("vertex"))
+        .distinct()
+        .withColumn("group", F.monotonically_increasing_id())
     )
+    vertex_count = numbers.count()
+    held = _iterate(_flows(arcs, numbers, vertex_count, damping), iterations)
 
+    pooled = held.where(F.col("a") == _POOL).select("held").scalar()
+    score = F.coalesce("held", F.lit(0.0)) + pooled / vertex_count
+    return numbers.join(held, F.col("group") == F.col("a"), "left").select(
+        "vertex", score.alias("score")
+    )
 
-def _shares(arcs: DataFrame) -> DataFrame:
-    """Each arc's ``share`` of its source's weight.
 
-    Every vertex also gets an anchor, an arc to itself with no share, which keeps it among the
-    targets even if nobody sends to it.
-    """
-    sent = arcs.groupBy("source").agg(F.sum("weight").alias("sent"))
-    shares = lookup_join(arcs, sent, ["source"], "inner").select(
-        "source", "target", (F.col("weight") / F.col("sent")).alias("share"), F.lit(False)
+def _flows(arcs: DataFrame, numbers: DataFrame, vertex_count: int, damping: float) -> DataFrame:
+    """The ``share`` of what ``a`` holds that ``b`` holds one iteration later."""
+    sent = arcs.groupBy("a").agg(F.sum("weight").alias("sent"))
+    share = (F.col("weight") / F.col("sent") * damping).alias("share")
+    along_arcs = regroup_links(lookup_join(arcs, sent, ["a"], "inner"), numbers, keys_from=arcs)
+    to_pool = numbers.join(sent, F.col("vertex") == F.col("a"), "left").select(
+        "group", F.lit(_POOL), F.when(F.col("sent").isNull(), 1.0).otherwise(1 - damping)
     )
-    vertices = arcs.select(F.explode(F.array("source", "target")).alias("vertex")).distinct()
-    anchors = vertices.select("vertex", "vertex", F.lit(0.0), F.lit(True))
-    return shares.union(anchors).toDF("source", "target", "share", "is_anchor")
+    direct = materialize(along_arcs.select("a", "b", share).union(to_pool))
+    # Every vertex owns an equal part of the pool, and passes it on like the rest of its score.
+    from_pool = direct.groupBy("b").agg((F.sum("share") / vertex_count).alias("share"))
+    return direct.unionByName(from_pool.withColumn("a", F.lit(_POOL)))
+
+
+def _iterate(flows: DataFrame, iterations: int) -> DataFrame:
+    """What each vertex ``a`` has ``held`` in the end, if everything starts in the pool."""
+    # The flows are shuffled and sorted once, with hubs split; an iteration moves only the scores.
+    salting = Salting(flows, ["a"])
+    placed = salting.spread(flows).repartition(salting.ways, "a", SALT)
+    placed = placed.sortWithinPartitions("a", SALT).persist()
+    try:
+        held = flows.sparkSession.range(_POOL, _POOL + 1, numPartitions=1).select(
+            F.col("id").alias("a"), F.lit(1.0).alias("held")
+        )
+        for done in range(1, iterations + 1):
+            held = (
+                placed.join(salting.replicate(held).hint("merge"), ["a", SALT])
+                .groupBy(F.col("b").alias("a"))
+                .agg(F.sum(F.col("held") * F.col("share")).alias("held"))
+            )
+            if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
+                held = materialize(held)
+        return held
+    finally:
+        placed.unpersist()

@@ -37,19 +37,19 @@ class Salting:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self._ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self.ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         # A key is hot if it would fill a quarter of an average partition by itself.
-        share = 1 / min(4 * self._ways, _MOST_HOT_KEYS)
+        share = 1 / min(4 * self.ways, _MOST_HOT_KEYS)
         self._is_hot = may_be_frequent(rows, F.struct(*keys), share)
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Salt each row by its content, so that a retried task salts it the same way."""
-        salt = F.pmod(F.hash(*rows.columns), F.lit(self._ways))
+        salt = F.pmod(F.hash(*rows.columns), F.lit(self.ways))
         return rows.withColumn(SALT, F.when(self._is_hot, salt).otherwise(0))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Give each row once for every salt that its key can have."""
-        last = F.when(self._is_hot, self._ways - 1).otherwise(0)
+        last = F.when(self._is_hot, self.ways - 1).otherwise(0)
         return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
 
 

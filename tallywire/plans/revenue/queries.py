@@ -12,7 +12,7 @@ from tallywire.plans.revenue.forecast import forecast_revenue
 from tallywire.plans.revenue.refresh import DailyReport
 from tallywire.sources.charging_csv import unpack_deliveries
 from tallywire.sources.tables import read_table, read_tables, table_location
-from tallywire.storage.scratch import materialize, scratch_folder
+from tallywire.storage.scratch import scratch_folder
 
 
 def sms_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,24 +36,20 @@ def report_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.read_report(spark, folder, name).toDF("date", "daily_revenue_toman")
 
 
-def _side_by_side(figures: DataFrame) -> DataFrame:
-    money = [F.col(name).cast("double") for name in ("revenue", "max_revenue", "min_revenue")]
-    label = F.col("window_label").alias("record_date")
-    return figures.select(label, "pay_type", "record_count", *money)
-
-
 def report_quarter_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the three quarter-hour reports and return their figures side by side."""
     records, pay_types = read_tables(spark, data_dir, "sms_records", "pay_types")
-    totals = materialize(reports.quarter_hour_totals(records))
-    reports.publish_reports(totals, pay_types, scratch_folder(spark), reports.QUARTER_HOUR_REPORTS)
-    return _side_by_side(reports.quarter_hour_figures(totals, pay_types))
+    folder, names = scratch_folder(spark), reports.QUARTER_HOUR_REPORTS
+    reports.publish_reports(reports.quarter_hour_totals(records), pay_types, folder, names)
+    return reports.read_quarter_hours(spark, folder)
 
 
 def revenue_reports_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all four reports from the archive and return the quarter-hour figures."""
     archive, pay_types = (table_location(data_dir, name) for name in ("sms_csv_files", "pay_types"))
-    return _side_by_side(reports.backfill_reports(spark, archive, pay_types, scratch_folder(spark)))
+    folder = scratch_folder(spark)
+    reports.backfill_reports(spark, archive, pay_types, folder)
+    return reports.read_quarter_hours(spark, folder)
 
 
 def report_incremental_refresh(

@@ -5,7 +5,7 @@ follows the calendar rather than the traffic, which is why each report can be a
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from tallywire.functions.clock import DAY, QUARTER_HOUR, floor_time, format_time
 from tallywire.functions.money import reported_revenue
 from tallywire.plans.charges import charges, label_pay_types, timed_charges
+from tallywire.session import run_together
 from tallywire.sinks.files import replace_parquet, write_headed_csv
 from tallywire.sources.charging_csv import read_deliveries, read_headed_csv, read_pay_types
 from tallywire.storage.filesystem import child
-from tallywire.storage.scratch import materialize
+from tallywire.storage.scratch import materialize, scratch_scope
 
 DAILY_REPORT = "report1_daily"
 
@@ -74,46 +75,57 @@ def _aggregate(rows: DataFrame, *more_keys: Column) -> DataFrame:
     )
 
 
-def daily_figures(totals: DataFrame, pay_types: DataFrame) -> DataFrame:
-    """Revenue per day. A code that is listed twice counts twice, as in the other reports."""
+def _by_label(totals: DataFrame, pay_types: DataFrame) -> DataFrame:
+    """The totals per label. Codes with one label merge, and a code listed twice counts twice."""
     return (
         label_pay_types(totals, pay_types)
-        .groupBy(floor_time(F.col("window_start"), DAY).alias("window_start"))
+        .groupBy("window_start", "pay_type")
+        .agg(
+            F.sum("record_count").alias("record_count"),
+            F.sum("debit").alias("debit"),
+            F.max("max_debit").alias("max_debit"),
+            F.min("min_debit").alias("min_debit"),
+        )
+    )
+
+
+def _daily_figures(labelled: DataFrame) -> DataFrame:
+    return (
+        labelled.groupBy(floor_time(F.col("window_start"), DAY).alias("window_start"))
         .agg(reported_revenue(F.sum("debit")).alias("revenue"))
+        .sortWithinPartitions("window_start")
         .withColumn("window_label", format_time(F.col("window_start"), DAY_LABEL))
     )
 
 
-def quarter_hour_figures(totals: DataFrame, pay_types: DataFrame) -> DataFrame:
-    """Count, revenue and extreme charges per quarter hour and pay-type label."""
-    return (
-        label_pay_types(totals, pay_types)
-        .groupBy("window_start", "pay_type")
-        .agg(
-            F.sum("record_count").alias("record_count"),
-            reported_revenue(F.sum("debit")).alias("revenue"),
-            reported_revenue(F.max("max_debit")).alias("max_revenue"),
-            reported_revenue(F.min("min_debit")).alias("min_revenue"),
-        )
-        .withColumn("window_label", format_time(F.col("window_start"), QUARTER_HOUR_LABEL))
+def _quarter_hour_figures(labelled: DataFrame) -> DataFrame:
+    return labelled.sortWithinPartitions("window_start", "pay_type").withColumns(
+        {
+            "window_label": format_time(F.col("window_start"), QUARTER_HOUR_LABEL),
+            "revenue": reported_revenue(F.col("debit")),
+            "max_revenue": reported_revenue(F.col("max_debit")),
+            "min_revenue": reported_revenue(F.col("min_debit")),
+        }
     )
 
 
 def publish_reports(
     totals: DataFrame, pay_types: DataFrame, folder: str, names: Sequence[str] = tuple(REPORTS)
 ) -> None:
-    """Replace each named report under ``folder`` with one headed CSV file, in time order.
+    """Replace each named report under ``folder`` with one headed CSV file, in time order."""
+    labelled = _by_label(totals, pay_types).coalesce(1).persist()
 
-    ``totals`` is read once per report, so materialize it first if there are several.
-    """
-    for name in names:
-        if name == DAILY_REPORT:
-            figures, order = daily_figures(totals, pay_types), ["window_start"]
-        else:
-            figures, order = quarter_hour_figures(totals, pay_types), ["window_start", "pay_type"]
+    def write(name: str) -> None:
+        figures = _daily_figures if name == DAILY_REPORT else _quarter_hour_figures
         columns = [F.col(figure).alias(header) for header, figure in REPORTS[name].items()]
-        report = figures.coalesce(1).sortWithinPartitions(*order).select(*columns)
-        write_headed_csv(report, child(folder, name))
+        write_headed_csv(figures(labelled).select(*columns), child(folder, name))
+
+    try:
+        # The heavy work comes first, so that a failure in it leaves the old reports in place.
+        labelled.count()
+        run_together(totals.sparkSession, *(partial(write, name) for name in names))
+    finally:
+        labelled.unpersist()
 
 
 def read_report(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -131,22 +143,31 @@ def read_reports(spark: SparkSession, folder: str) -> DataFrame:
     return together.select("report", *_FIGURE_TYPES)
 
 
-def backfill_reports(spark: SparkSession, archive: str, pay_types: str, reports: str) -> DataFrame:
-    """Rebuild all reports from raw deliveries, and return the quarter-hour figures.
+def read_quarter_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """The figures of the published quarter-hour reports, side by side."""
+    key = F.struct(F.col("window_label").alias("record_date"), "pay_type")
+    full, extremes = (
+        read_report(spark, folder, name).withColumn("key", key)
+        for name in ("report4_full", "report3_minmax")
+    )
+    return full.join(extremes, "key").select(
+        "key.*", "record_count", "revenue", "max_revenue", "min_revenue"
+    )
+
+
+def backfill_reports(spark: SparkSession, archive: str, pay_types: str, reports: str) -> None:
+    """Rebuild all four reports from an archive of raw deliveries.
 
     Lines without a valid time go to ``untimed_records`` beside the reports, with their file's
     name. They ride through the aggregation as groups of their own, so the archive is parsed once.
     """
     records = read_deliveries(spark, archive)
-    labels = read_pay_types(spark, pay_types)
-    untimed = F.when(F.col("event_time").isNull(), F.struct(*records.columns))
-    grouped = materialize(_aggregate(charges(records), untimed.alias("untimed")))
-
-    set_aside = grouped.where(F.col("window_start").isNull())
-    replace_parquet(
-        set_aside.select("untimed.*", F.col("record_count").alias("copies")),
-        child(reports, UNTIMED_FOLDER),
-    )
-    totals = grouped.where(F.col("window_start").isNotNull())
-    publish_reports(totals, labels, reports)
-    return quarter_hour_figures(totals, labels)
+    untimed = F.when(F.col("event_time").isNull(), F.struct(*records.columns)).alias("untimed")
+    is_timed = F.col("window_start").isNotNull()
+    with scratch_scope(spark):
+        grouped = materialize(_aggregate(charges(records), untimed))
+        replace_parquet(
+            grouped.where(~is_timed).select("untimed.*", F.col("record_count").alias("copies")),
+            child(reports, UNTIMED_FOLDER),
+        )
+        publish_reports(grouped.where(is_timed), read_pay_types(spark, pay_types), reports)

@@ -39,4 +39,4 @@ def close_circles(records: DataFrame) -> DataFrame:
 def influence(records: DataFrame, iterations: int = 20) -> DataFrame:
     """Each subscriber's PageRank, with arcs weighted by the number of records."""
     arcs = _between_subscribers(records).groupBy("sender", "recipient").count()
-    return pagerank(arcs.toDF("source", "target", "weight"), iterations).toDF("subscriber", "score")
+    return pagerank(arcs.toDF("a", "b", "weight"), iterations).toDF("subscriber", "score")

@@ -7,7 +7,6 @@ from tallywire.functions.clock import parse_record_time
 from tallywire.plans.revenue.reports import UNTIMED_FOLDER, publish_reports, quarter_hour_totals
 from tallywire.sources.charging_csv import read_pay_types, stream_deliveries
 from tallywire.storage.filesystem import child
-from tallywire.storage.scratch import materialize
 from tallywire.streaming.job import StreamJob
 
 
@@ -34,8 +33,7 @@ class RevenueReports(StreamJob):
 
     def apply(self, totals: DataFrame, tag: str) -> None:
         """Publish the totals so far. They are complete, so a replay writes the same reports."""
-        labels = read_pay_types(self.spark, self.pay_types)
-        publish_reports(materialize(totals), labels, self.reports)
+        publish_reports(totals, read_pay_types(self.spark, self.pay_types), self.reports)
 
 
 def run_revenue_reports(
