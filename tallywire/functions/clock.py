@@ -14,8 +14,8 @@ QUARTER_HOUR = 15 * MINUTE
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-# Charging records write their time as yyyy/MM/dd HH:mm:ss. The calendar has no year 0000.
-_RECORD_TIME = r"^(?!0000)\d{4}/\d\d/\d\d \d\d:\d\d:\d\d\z"
+# How charging records write their time.
+RECORD_TIME_FORMAT = "yyyy/MM/dd HH:mm:ss"
 
 # Counting from the first day of the calendar keeps counts positive, so truncating rounds down.
 _ORIGIN = datetime.min
@@ -23,8 +23,14 @@ _ORIGIN = datetime.min
 
 def parse_record_time(text: Column) -> Column:
     """The time in a charging record; null unless it has the exact format and is a real time."""
-    iso = F.replace(text, F.lit("/"), F.lit("-"))
-    return F.when(text.rlike(_RECORD_TIME), iso.try_cast("timestamp_ntz"))
+    # The cast checks digits and calendar but forgives short fields, padding and the year 0000.
+    # Testing a few bytes rules those out at a fraction of the cost of a regular expression.
+    raw, width = text.cast("binary"), len(RECORD_TIME_FORMAT)
+    shaped = (F.length(raw) == width) & (text >= "0001") & raw.substr(width, 1).between(b"0", b"9")
+    for at, symbol in enumerate(RECORD_TIME_FORMAT, start=1):
+        if not symbol.isalpha():
+            shaped &= raw.substr(at, 1) == symbol.encode()
+    return F.when(shaped, F.replace(text, F.lit("/"), F.lit("-")).try_cast("timestamp_ntz"))
 
 
 def format_time(time: Column, pattern: str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywire.operators.components import group_connected, name_groups, regroup_links
-from tallywire.operators.skew import lookup_join
+from tallywire.operators.skew import lookup_join, sized
 from tallywire.storage.scratch import materialize
 
 # Products of weights are compared exactly, so that every run takes the same decisions.
@@ -51,7 +51,7 @@ def _best_neighbours(arcs: DataFrame, merit: Column) -> DataFrame:
 
 
 def _best_gains(arcs: DataFrame, total: int) -> DataFrame:
-    volumes = arcs.groupBy("a").agg(F.sum("weight").cast(_EXACT))
+    volumes = sized(arcs.groupBy("a").agg(F.sum("weight").cast(_EXACT).alias("volume")))
     weighed = arcs
     for end in ("a", "b"):
         weighed = lookup_join(weighed, volumes.toDF(end, f"{end}_volume"), [end], "inner", arcs)
@@ -75,9 +75,10 @@ def _merge(arcs: DataFrame, proposal: DataFrame, total: int) -> DataFrame:
     volume = F.sum("volume").cast(_EXACT)
     by_chance = volume * volume - F.sum(F.col("volume") * F.col("volume"))
     verdicts = parts.groupBy("group").agg(
-        (F.sum("joining").cast(_EXACT) * total > by_chance).alias("gains")
-    )
-    group = F.when(F.col("gains"), F.col("group")).otherwise(F.col("vertex"))
-    return materialize(
-        lookup_join(unions, verdicts, ["group"], "inner").select("vertex", group.alias("group"))
+        (F.sum("joining").cast(_EXACT) * total > by_chance).alias("gains"),
+        # Names break ties at the next level, so they must not depend on how the union was found.
+        F.min("part").alias("name"),
     )
+    group = F.when(F.col("gains"), F.col("name")).otherwise(F.col("vertex"))
+    judged = lookup_join(unions, sized(verdicts), ["group"], "inner")
+    return materialize(judged.select("vertex", group.alias("group")))

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywire.operators.skew import lookup_join
+from tallywire.operators.skew import lookup_join, sized
 from tallywire.storage.scratch import materialize
 
 # Arrow batches that a task links up at a time: a million links at Spark's default batch size.
@@ -55,7 +55,7 @@ def name_groups(groups: DataFrame) -> DataFrame:
     names = groups.groupBy("group").agg(
         F.min("vertex").alias("component"), F.count("*").alias("size")
     )
-    return lookup_join(groups, names, ["group"], "inner").select("vertex", "component", "size")
+    return lookup_join(groups, sized(names), ["group"], "inner").drop("group")
 
 
 def regroup_links(

@@ -1,109 +1,95 @@
 """Find texts one edit apart (a character inserted, deleted or replaced) without forming pairs.
 
-Blanking out one position of a text gives a stencil: ``oslo`` has ``?slo``, ``o?lo`` and so on.
-Opening a blank between two positions gives the stencils of the texts one longer: ``?oslo``,
-``o?slo``. Two texts are one edit apart exactly if they share a stencil that at least one of them
-got by blanking, so grouping by stencil finds every neighbour.
+Each text is listed under itself and under every variant that lacks one of its characters. Under
+one variant, two texts differ by a replacement if they lost a character at the same place, and by
+an insertion if one of them is the variant itself. No neighbour can be missed this way.
 
-Texts must be in lower case, which leaves a capital letter free to serve as the blank.
+The texts are made distinct first. The size of a variant's group then depends on the alphabet and
+the text's length, never on the number of rows.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywire.operators.skew import lookup_join
-
-_BLANK = "X"
+from tallywire.storage.scratch import materialize
 
 # Longer variants are shuffled as their SHA-256, or a text's bytes would grow with its square.
 _LONGEST_PLAIN = 63
 
 
-def _edited(at: Column, removed: Column, inserted: Column) -> Column:
-    """``text`` with ``removed`` characters after the first ``at`` replaced by ``inserted``."""
-    variant = F.overlay("text", inserted, at + 1, removed)
-    length = F.length("text") - removed + F.length(inserted)
-    return F.when(length <= _LONGEST_PLAIN, variant).otherwise(F.sha2(variant, 256))
-
-
-def _variants(texts: DataFrame, removed: int, inserted: str) -> DataFrame:
-    """One row for each place ``at`` where the edit can be made, with the resulting ``variant``."""
+def _variants(texts: DataFrame) -> DataFrame:
+    """Each ``text`` once per ``variant``. ``lost`` is the missing character's place, or 0."""
+    lost, variant = F.col("lost"), F.col("variant")
+    shortened = F.overlay("text", F.lit(""), lost, 1)
     return (
-        texts.where(F.length("text") >= removed)
-        .withColumn("at", F.explode(F.sequence(F.lit(0), F.length("text") - removed)))
-        .withColumn("variant", _edited(F.col("at"), F.lit(removed), F.lit(inserted)))
+        texts.withColumn("lost", F.explode(F.sequence(F.lit(0), F.length("text"))))
+        .withColumn("variant", F.when(lost > 0, shortened).otherwise(F.col("text")))
+        .withColumn(
+            "variant",
+            F.when(F.octet_length(variant) <= _LONGEST_PLAIN, variant).otherwise(
+                F.sha2(variant, 256)
+            ),
+        )
     )
 
 
-def _blanked(texts: DataFrame) -> DataFrame:
-    return _variants(texts, 1, _BLANK)
-
-
-def _opened(texts: DataFrame) -> DataFrame:
-    return _variants(texts, 0, _BLANK)
-
-
 def near_links(entries: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` that connect the entries of a ``block`` within one edit of each other.
 
-    ``entries`` has ``id``, ``text`` and ``block``. Entries that share a stencil are each linked to
-    one of them rather than to each other, which connects the same entries with far fewer links.
+    ``entries`` has ``id``, ``text`` and ``block``. Entries that are all within one edit are each
+    linked to one of them rather than to each other, which connects the same entries.
     """
-    keys = ["block", "variant"]
-    # The empty text has no position to blank out, so it stands for itself.
-    empty = entries.where(F.col("text") == "").withColumn("variant", F.col("text"))
-    blanked = _blanked(entries).select(*keys, "id").unionByName(empty.select(*keys, "id"))
-    members = blanked.withColumn("can_anchor", F.lit(True)).unionByName(
-        _opened(entries).select(*keys, "id", F.lit(False).alias("can_anchor"))
+    texts = materialize(
+        entries.groupBy("block", "text").agg(F.min("id").alias("a"), F.count("*").alias("entries"))
     )
-    anchors = (
-        members.groupBy(*keys)
-        .agg(F.min(F.when(F.col("can_anchor"), F.col("id"))).alias("a"), F.count("*").alias("size"))
-        .where(F.col("a").isNotNull() & (F.col("size") > 1))
-        .drop("size")
+    shared = texts.where(F.col("entries") > 1)
+    equal = lookup_join(entries, shared, ["block", "text"], "inner").select("a", "id")
+
+    same_variant = Window.partitionBy("block", "variant").orderBy("lost")
+    same_place = Window.partitionBy("block", "variant", "lost")
+    near = (
+        _variants(texts)
+        .withColumn("shorter", F.min(F.when(F.col("lost") == 0, F.col("a"))).over(same_variant))
+        .withColumn("replaced", F.min("a").over(same_place))
+        .select("a", F.explode(F.array("shorter", "replaced")).alias("b"))
     )
-    links = lookup_join(members, anchors, keys, "inner").select("a", F.col("id").alias("b"))
-    return links.where(F.col("a") != F.col("b"))
+    return near.union(equal).where(F.col("a") != F.col("b"))
 
 
 def match_near(probes: DataFrame, targets: DataFrame) -> DataFrame:
-    """One row per probe one edit from a target: ``text``, ``matches`` and the least ``first``.
+    """For each ``probe`` one edit from some target: its ``matches`` and their least ``id``.
 
-    Both sides have distinct values of ``text``, and no probe equals a target. A target stands for
-    ``matches`` entries of which ``first`` is the least.
+    ``probes`` has a unique ``probe`` for each ``text``. In ``targets``, each ``text`` stands for
+    ``matches`` entries, of which ``id`` is the least. No text occurs twice in the two together.
     """
-    probes = probes.where(F.length("text") <= targets.agg(F.max(F.length("text")) + 1).scalar())
-    asked = (
-        _blanked(probes)
-        .withColumn("inserts", F.lit(False))
-        .unionByName(_opened(probes).withColumn("inserts", F.lit(True)))
-    )
-    # Inserting anywhere in a run of equal letters gives the same target; count it at the start.
-    letter = F.substring("text", F.col("at") + 1, F.lit(1))
-    starts_run = (F.col("at") == 0) | (F.substring("text", F.col("at"), F.lit(1)) != letter)
-    offered = (
-        _blanked(targets)
-        .groupBy("variant")
-        .agg(
-            F.sum("matches").alias("by_replacing"),
-            F.sum(F.when(starts_run, F.col("matches"))).alias("by_inserting"),
-            F.min("first").alias("first"),
-        )
-    )
-    matches = F.when(F.col("inserts"), F.col("by_inserting")).otherwise(F.col("by_replacing"))
-    same_or_longer = asked.join(offered, "variant").select(
-        "text", matches.alias("matches"), "first"
+    lost = F.col("lost")
+    longest_target = targets.agg(F.max(F.length("text"))).scalar()
+    texts = probes.where(F.length("text") <= longest_target + 1).unionByName(
+        targets, allowMissingColumns=True
     )
+    # Losing any letter of a run gives the same variant, so an insertion counts at the run's start.
+    letter, letter_before = (F.substring("text", at, F.lit(1)) for at in (lost, lost - 1))
+    variants = _variants(texts).withColumn("counts", (lost <= 1) | (letter != letter_before))
+
+    same_variant = Window.partitionBy("variant")
+    same_place = Window.partitionBy("variant", "lost")
+
+    def across_lengths(aggregate, name: str):
+        shorter = aggregate(F.when(lost == 0, F.col(name))).over(same_variant)
+        longer = aggregate(F.when((lost > 0) & F.col("counts"), F.col(name))).over(same_variant)
+        return F.when(lost == 0, longer).when(F.col("counts"), shorter).alias(name)
 
-    whole = _edited(F.lit(0), F.lit(0), F.lit("")).alias("variant")
-    shorter = (
-        _variants(probes, 1, "")
-        .where(starts_run)
-        .join(targets.select(whole, "matches", "first"), "variant")
-        .select("text", "matches", "first")
+    inserted = F.struct(across_lengths(F.sum, "matches"), across_lengths(F.min, "id"))
+    replaced = F.struct(
+        F.sum("matches").over(same_place).alias("matches"), F.min("id").over(same_place).alias("id")
     )
     return (
-        same_or_longer.unionByName(shorter)
-        .groupBy("text")
-        .agg(F.sum("matches").alias("matches"), F.min("first").alias("first"))
+        variants.withColumn("inserted", inserted)
+        .withColumn("replaced", replaced)
+        .where(F.col("probe").isNotNull())
+        .select("probe", F.inline(F.array("inserted", "replaced")))
+        .where(F.col("matches").isNotNull())
+        .groupBy("probe")
+        .agg(F.sum("matches").alias("matches"), F.min("id").alias("id"))
     )

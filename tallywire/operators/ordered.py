@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallywire.session import shuffle_partitions
 from tallywire.storage.scratch import materialize
 
 _RANGE = "_range"
@@ -109,15 +110,21 @@ def scan_in_order(
     # The cuts come from a random sample. Storing the rows keeps a retry from cutting elsewhere.
     ranged = materialize(
         rows.repartitionByRange(*keys, *order).withColumn(_RANGE, F.spark_partition_id())
-    ).withColumn(_GROUP, F.struct(*keys) if keys else F.lit(0))
+    )
+    group = F.struct(*keys) if keys else F.lit(0)
 
     in_range = Window.partitionBy(_RANGE, *keys).orderBy(*order)
     results = [
         measure.result(in_range, F.col(f"_carried_{name}")).alias(name)
         for name, measure in measures.items()
     ]
-    carries = F.broadcast(_carries(ranged, bool(keys), order, measures))
-    return ranged.join(carries, [_RANGE, _GROUP], "left").select(*rows.columns, *results)
+    carries = F.broadcast(_carries(ranged.withColumn(_GROUP, group), bool(keys), order, measures))
+    return (
+        ranged.repartitionById(shuffle_partitions(rows.sparkSession), _RANGE)
+        .withColumn(_GROUP, group)
+        .join(carries, [_RANGE, _GROUP], "left")
+        .select(*rows.columns, *results)
+    )
 
 
 def _carries(

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywire.operators.components import regroup_links
-from tallywire.operators.skew import SALT, Salting, lookup_join
+from tallywire.operators.skew import SALT, Salting, lookup_join, sized
+from tallywire.session import shuffle_partitions
 from tallywire.storage.scratch import materialize
 
 _POOL = -1
@@ -41,7 +42,7 @@ def pagerank(arcs: DataFrame, iterations: int = 20, damping: float = 0.85) -> Da
 
 def _flows(arcs: DataFrame, numbers: DataFrame, vertex_count: int, damping: float) -> DataFrame:
     """The ``share`` of what ``a`` holds that ``b`` holds one iteration later."""
-    sent = arcs.groupBy("a").agg(F.sum("weight").alias("sent"))
+    sent = sized(arcs.groupBy("a").agg(F.sum("weight").alias("sent")))
     share = (F.col("weight") / F.col("sent") * damping).alias("share")
     along_arcs = regroup_links(lookup_join(arcs, sent, ["a"], "inner"), numbers, keys_from=arcs)
     to_pool = numbers.join(sent, F.col("vertex") == F.col("a"), "left").select(
@@ -56,11 +57,11 @@ def _flows(arcs: DataFrame, numbers: DataFrame, vertex_count: int, damping: floa
 def _iterate(flows: DataFrame, iterations: int) -> DataFrame:
     """What each vertex ``a`` has ``held`` in the end, if everything starts in the pool."""
     # The flows are shuffled and sorted once, with hubs split; an iteration moves only the scores.
-    salting = Salting(flows, ["a"])
-    placed = salting.spread(flows).repartition(salting.ways, "a", SALT)
+    spark, salting = flows.sparkSession, Salting(flows, ["a"])
+    placed = salting.spread(flows).repartition(shuffle_partitions(spark), "a", SALT)
     placed = placed.sortWithinPartitions("a", SALT).persist()
     try:
-        held = flows.sparkSession.range(_POOL, _POOL + 1, numPartitions=1).select(
+        held = spark.range(_POOL, _POOL + 1, numPartitions=1).select(
             F.col("id").alias("a"), F.lit(1.0).alias("held")
         )
         for done in range(1, iterations + 1):

@@ -14,14 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywire.functions.evaluation import evaluated_once
-from tallywire.operators.skew import lookup_join
+from tallywire.operators.skew import lookup_join, sized
 from tallywire.storage.scratch import materialize
 
 _ANY, _ONE, _START, _END, _BACKSLASH = "A", "O", "S", "E", "B"
 _WILDCARD = f"[{_ANY}{_ONE}]"
 
-# Longer fragments give fewer false candidates, but each length in use is cut from every text.
-_FRAGMENT_LENGTHS = (1, 2, 3, 5, 8, 13)
+# A literal in mid-pattern is cut to one of these lengths. Longer fragments give fewer false
+# candidates, but each length in use has to be tried at every offset of every text.
+_INNER_LENGTHS = (1, 2, 4, 8, 16)
 
 
 def match_patterns(patterns: DataFrame, targets: DataFrame) -> DataFrame:
@@ -31,19 +32,21 @@ def match_patterns(patterns: DataFrame, targets: DataFrame) -> DataFrame:
     each standing for ``matches`` entries of which ``first`` is the least. It is read several
     times, so it should be cheap to read.
     """
-    longest_text = targets.agg(F.max(F.length("text"))).scalar()
-    marked = materialize(
-        patterns.select(
-            "pattern", evaluated_once(_mark_wildcards(F.col("pattern"))).alias("marked")
-        ).where(_least_length(F.col("marked")) <= longest_text)
-    )
+    marked = patterns.withColumn("marked", evaluated_once(_mark_wildcards(F.col("pattern"))))
     has_wildcard = F.col("marked").rlike(_WILDCARD)
     has_literal = F.col("marked").rlike(f"[^{_ANY}{_ONE}]")
     plain = marked.where(~has_wildcard).join(targets, F.col("marked") == F.col("text"))
+
+    longest_text = targets.agg(F.max(F.length("text"))).scalar()
+    wild = materialize(
+        marked.where(has_wildcard & (_least_length(F.col("marked")) <= longest_text)).withColumn(
+            "pattern_no", F.monotonically_increasing_id()
+        )
+    )
     return (
         plain.select("pattern", "matches", "first")
-        .unionByName(_match_by_length(marked.where(has_wildcard & ~has_literal), targets))
-        .unionByName(_match_by_fragment(marked.where(has_wildcard & has_literal), targets))
+        .unionByName(_match_by_length(wild.where(~has_literal), targets))
+        .unionByName(_match_by_fragment(wild.where(has_literal), targets))
     )
 
 
@@ -75,13 +78,20 @@ def _bracketed(text: str) -> Column:
     return F.concat(F.lit(_START), F.col(text), F.lit(_END))
 
 
-def _with_fragments(rows: DataFrame, text: Column, length: Column) -> DataFrame:
-    """One row for each ``fragment`` of ``text`` with that length, and the ``offset`` it is at."""
-    offsets = F.sequence(F.lit(1), F.length(text) - length + 1)
+def _fragments(rows: DataFrame, text: str) -> DataFrame:
+    """One row for each ``fragment`` of ``text`` that has the row's ``shape``, with its ``offset``.
+
+    A shape is a length, and whether the fragment must lie at the start or at the end.
+    """
+    shape = F.col("shape")
+    last = F.length(text) - shape["length"] + 1
+    offsets = F.sequence(
+        F.when(shape["at_end"], last).otherwise(1), F.when(shape["at_start"], 1).otherwise(last)
+    )
     return (
-        rows.where(F.length(text) >= length)
+        rows.where(last >= 1)
         .withColumn("offset", F.explode(offsets))
-        .withColumn("fragment", F.substring(text, F.col("offset"), length))
+        .withColumn("fragment", F.substring(text, F.col("offset"), shape["length"]))
     )
 
 
@@ -108,42 +118,51 @@ def _match_by_length(patterns: DataFrame, targets: DataFrame) -> DataFrame:
     return asked.join(offered, ["length", "open"]).select("pattern", "matches", "first")
 
 
-def _match_by_fragment(patterns: DataFrame, targets: DataFrame) -> DataFrame:
-    """Patterns with literal parts. A matching text contains every fragment of those parts."""
-    # Fragments name their pattern by digest, or a long one would be copied once per character.
-    patterns = patterns.withColumn("digest", F.sha2("pattern", 256))
+def _required_fragments(patterns: DataFrame) -> DataFrame:
+    """Fragments that any text matching the pattern must contain, with their shapes."""
     literal = F.col("literal")
-    lengths = F.lit(list(_FRAGMENT_LENGTHS))
-    literals = patterns.withColumn(
-        "literal", F.explode(F.split(_bracketed("marked"), _WILDCARD))
-    ).withColumn("length", F.array_max(F.filter(lengths, lambda n: n <= F.length(literal))))
-    fragments = _with_fragments(
-        literals.where(~literal.isin(_START, _END)), literal, F.col("length")
+    at_start, at_end = literal.startswith(_START), literal.endswith(_END)
+    inner = F.greatest(*(F.when(F.length(literal) >= length, length) for length in _INNER_LENGTHS))
+    shape = F.struct(
+        F.when(at_start | at_end, F.length(literal)).otherwise(inner).alias("length"),
+        at_start.alias("at_start"),
+        at_end.alias("at_end"),
     )
-    wanted = materialize(fragments.select("digest", "fragment"))
+    literals = patterns.select(
+        "pattern_no", F.explode(F.split(_bracketed("marked"), _WILDCARD)).alias("literal")
+    ).where(~literal.isin("", _START, _END))
+    return _fragments(literals.withColumn("shape", shape), "literal").drop("literal", "offset")
+
 
-    lengths_in_use = wanted.agg(F.collect_set(F.length("fragment"))).first()[0]
-    texts = targets.withColumn("bracketed", _bracketed("text")).withColumn(
-        "length", F.explode(F.lit(lengths_in_use).cast("array<int>"))
+def _match_by_fragment(patterns: DataFrame, targets: DataFrame) -> DataFrame:
+    """Patterns with literal parts, each tried on just the texts that hold its rarest fragment."""
+    required = _required_fragments(patterns)
+    texts = (
+        targets.withColumn("bracketed", _bracketed("text"))
+        .withColumn("shape", required.agg(F.collect_set("shape")).scalar())
+        .withColumn("shape", F.explode("shape"))
+    )
+    # A text that holds a fragment several times is listed for the first only.
+    holders = materialize(
+        _fragments(texts, "bracketed")
+        .join(required.drop("pattern_no"), ["fragment", "shape"], "left_semi")
+        .withColumn("first_offset", evaluated_once(F.instr("bracketed", F.col("fragment"))))
+        .where(F.col("offset") == F.col("first_offset"))
+        .select("fragment", *targets.columns)
     )
-    offered = _with_fragments(texts, F.col("bracketed"), F.col("length"))
 
-    frequencies = offered.join(wanted, "fragment", "left_semi").groupBy("fragment").count()
     rarest = (
-        wanted.join(frequencies, "fragment", "left")
-        .groupBy("digest")
-        .agg(F.min(F.struct("count", "fragment"))["fragment"].alias("fragment"))
+        required.join(holders.groupBy("fragment").count(), "fragment", "left")
+        .groupBy("pattern_no")
+        .agg(F.min_by("fragment", F.struct("count", "fragment")).alias("fragment"))
     )
-    probes = patterns.join(rarest, "digest").select(
+    probes = patterns.join(rarest, "pattern_no").select(
         "fragment",
         "pattern",
         _regex(F.col("marked")).alias("regex"),
         _least_length(F.col("marked")).alias("least_length"),
     )
-
-    # A text that holds the fragment several times counts at the first place only.
-    counts_here = F.instr("bracketed", F.col("fragment")) == F.col("offset")
     long_enough = F.length("text") >= F.col("least_length")
-    verified = F.when(counts_here & long_enough, F.regexp_like("text", F.col("regex")))
-    candidates = lookup_join(offered, probes, ["fragment"], "inner")
+    verified = F.when(long_enough, F.regexp_like("text", F.col("regex")))
+    candidates = lookup_join(holders, sized(probes), ["fragment"], "inner")
     return _summarise(candidates.where(verified), "pattern")

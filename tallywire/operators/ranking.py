@@ -72,15 +72,19 @@ def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int)
     Of ``n`` such rows only the earliest ``size`` can matter, and their times are generated
     directly: each comes an exponential time after the last, divided by the number still waiting.
     """
-    copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    candidates = copies.withColumn(
-        "_earlier", F.explode(F.sequence(F.lit(0), F.least("_copies", F.lit(size)) - 1))
-    )
-    bits = F.xxhash64(F.to_json(F.struct(*rows.columns)), "_earlier", F.lit(seed))
-    uniform = (F.shiftrightunsigned(bits, 11) + 1) / 2.0**53
-    step = -F.log(uniform) / (F.col("_copies") - F.col("_earlier"))
-    timed = candidates.withColumn(
-        "_wait", F.sum(step).over(Window.partitionBy(*rows.columns).orderBy("_earlier"))
+    content = F.xxhash64(F.lit(seed), *rows.columns, *map(F.isnull, rows.columns))
+    copies = F.col("_copies")
+
+    def step(earlier: Column) -> Column:
+        uniform = (F.shiftrightunsigned(F.xxhash64("_content", earlier), 11) + 1) / 2.0**53
+        return -F.log(uniform) / (copies - earlier)
+
+    wait = F.aggregate(F.sequence(F.lit(0), "_earlier"), F.lit(0.0), lambda t, n: t + step(n))
+    timed = (
+        rows.groupBy(*rows.columns)
+        .agg(F.count("*").alias("_copies"), content.alias("_content"))
+        .withColumn("_earlier", F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(size)) - 1)))
+        .withColumn("_wait", wait)
     )
     drawn = top_k(timed, keys, [F.col("_wait"), *map(F.col, rows.columns)], size, "sample_no")
 

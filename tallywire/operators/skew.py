@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallywire.session import shuffle_partitions
 from tallywire.storage.scratch import materialize
 
 SALT = "_salt"
 
-# No more keys than this are ever treated as hot.
+# Bounds on how many keys are treated as hot, and into how many parts each is split.
 _MOST_HOT_KEYS = 1000
+_MOST_SALTS = 4096
 
 
 def may_be_frequent(rows: DataFrame, value: Column, share: float) -> Column:
@@ -37,22 +39,33 @@ class Salting:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self.ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(rows.sparkSession)
         # A key is hot if it would fill a quarter of an average partition by itself.
-        share = 1 / min(4 * self.ways, _MOST_HOT_KEYS)
+        share = 1 / min(4 * partitions, _MOST_HOT_KEYS)
         self._is_hot = may_be_frequent(rows, F.struct(*keys), share)
+        # Salts are hashed to partitions, so it takes several per partition to fill them evenly.
+        self._salts = min(8 * partitions, _MOST_SALTS)
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Salt each row by its content, so that a retried task salts it the same way."""
-        salt = F.pmod(F.hash(*rows.columns), F.lit(self.ways))
+        """Salt each row by its content and its task: that parts copies, and is stable on retry."""
+        salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(self._salts))
         return rows.withColumn(SALT, F.when(self._is_hot, salt).otherwise(0))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Give each row once for every salt that its key can have."""
-        last = F.when(self._is_hot, self.ways - 1).otherwise(0)
+        last = F.when(self._is_hot, self._salts - 1).otherwise(0)
         return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
 
 
+def sized(table: DataFrame) -> DataFrame:
+    """``table`` with a size that is worth checking.
+
+    The planner puts an aggregate or join at about the size of its input. Unless even that is
+    small, the table is materialized so that its true size shows.
+    """
+    return table if fits_broadcast(table) else materialize(table)
+
+
 def lookup_join(
     rows: DataFrame,
     table: DataFrame,
@@ -60,15 +73,12 @@ def lookup_join(
     how: str = "left",
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Join skewed ``rows`` to a ``table`` that has few rows per key.
+    """Join skewed ``rows`` to a stored or :func:`sized` ``table`` that has few rows per key.
 
     The table is broadcast if its size allows. Otherwise both sides are shuffled with the hot
     keys salted. Finding those takes a pass over ``rows``; if they are costly to compute, give
     ``keys_from``, a cheaper table with the same keys. ``how`` is inner or any left join.
     """
-    if not fits_broadcast(table):
-        # Estimates for derived tables err far on the large side, so measure before giving up.
-        table = materialize(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
     salting = Salting(rows if keys_from is None else keys_from, keys)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywire.functions.clock import moment
-from tallywire.operators.skew import lookup_join
+from tallywire.operators.skew import lookup_join, sized
 from tallywire.plans.charges import timed_charges
 from tallywire.storage.scratch import materialize
 
@@ -46,9 +46,8 @@ def predict_pay_types(records: DataFrame, cutoff: datetime) -> DataFrame:
 
     own = ["cdr_id_1", "cdr_sub_id_2", "record_date", "paytype_515"]
     unknown = rows.where(~is_training).select(*own, "sender", "price")
-    informed = lookup_join(
-        lookup_join(unknown, by_price, ["price"]), by_sender, ["sender"], keys_from=unknown
-    )
+    priced = lookup_join(unknown, sized(by_price), ["price"])
+    informed = lookup_join(priced, sized(by_sender), ["sender"], keys_from=unknown)
     still_fits = F.when(F.array_contains("plausible", F.col("sender_code")), F.col("sender_code"))
     prediction = F.coalesce(still_fits, "price_code", "sender_code", overall)
     return informed.select(*own, prediction.alias("predicted_paytype"))

@@ -1,14 +1,18 @@
 """Checks on what was delivered: control totals, copies, missing pieces and missing numbers."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywire.functions.clock import HOUR, seconds, seconds_between
+from tallywire.functions.clock import DAY, HOUR, QUARTER_HOUR, floor_time, seconds, seconds_between
 from tallywire.functions.money import revenue, revenue_or_zero
 from tallywire.operators.sequences import missing_runs
-from tallywire.plans.charges import charges, timed_charges
+from tallywire.plans.charges import charges, timed_charges, total_charges
 from tallywire.sources.tables import CHARGING_FIELDS
 
+CANDIDATE_WAITS = (QUARTER_HOUR, HOUR, 2 * HOUR, 6 * HOUR, DAY, 3 * DAY, 7 * DAY)
+
 
 def audit_files(records: DataFrame, late_after: int = 2 * HOUR) -> DataFrame:
     """Control totals for each delivered file: records, times covered, lateness and revenue."""
@@ -30,6 +34,29 @@ def audit_files(records: DataFrame, late_after: int = 2 * HOUR) -> DataFrame:
     )
 
 
+def completeness_curve(records: DataFrame, waits: Sequence[int] = CANDIDATE_WAITS) -> DataFrame:
+    """What a report would still lack if it were closed so many seconds after its quarter hour."""
+    quarter_end = floor_time(F.col("event_time"), QUARTER_HOUR) + seconds(QUARTER_HOUR)
+    delay = F.col("delay")
+    outlasted = F.greatest(F.lit(None), *(F.when(delay > seconds(wait), wait) for wait in waits))
+    totals = total_charges(
+        timed_charges(records).withColumn("delay", F.col("file_time") - quarter_end),
+        outlasted.alias("outlasted"),
+    )
+
+    def point(wait: int) -> Column:
+        is_missing = F.col("outlasted") >= wait
+        missing = F.coalesce(F.sum(F.when(is_missing, F.col("record_count"))), F.lit(0))
+        return F.struct(
+            F.lit(wait).alias("wait_seconds"),
+            missing.alias("missing_count"),
+            (missing / F.sum("record_count")).alias("missing_share"),
+            revenue_or_zero(F.sum(F.when(is_missing, F.col("debit")))).alias("missing_revenue"),
+        )
+
+    return totals.agg(F.array(*map(point, waits)).alias("curve")).select(F.inline("curve"))
+
+
 def surplus_by_day(records: DataFrame) -> DataFrame:
     """How far exact copies of records inflate each day's count and revenue."""
     copies = F.col("count")

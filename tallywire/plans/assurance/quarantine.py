@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallywire.functions.evaluation import evaluated_once
 from tallywire.operators.skew import lookup_join
 from tallywire.plans.charges import charges
-from tallywire.sinks.files import replace_parquet
+from tallywire.sinks.files import write_parquet
 
 
 class Screened(NamedTuple):
@@ -34,11 +34,11 @@ def diagnose(records: DataFrame, pay_types: DataFrame) -> DataFrame:
 def screen(
     records: DataFrame, pay_types: DataFrame, clean_location: str, quarantine_location: str
 ) -> Screened:
-    """Replace both tables, and fail unless together they hold as many rows as the input."""
+    """Write two new tables, and fail unless together they hold as many rows as the input."""
     diagnosed = diagnose(records, pay_types)
     is_clean = F.col("reason").isNull()
-    clean = replace_parquet(diagnosed.where(is_clean).drop("reason"), clean_location)
-    quarantined = replace_parquet(diagnosed.where(~is_clean), quarantine_location)
+    clean = write_parquet(diagnosed.where(is_clean).drop("reason"), clean_location)
+    quarantined = write_parquet(diagnosed.where(~is_clean), quarantine_location)
 
     read, written = records.count(), clean.union(quarantined.drop("reason")).count()
     if read != written:

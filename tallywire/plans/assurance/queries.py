@@ -34,6 +34,11 @@ def sms_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.audit_files(read_table(spark, data_dir, "sms_records"))
 
 
+def report_completeness_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records and revenue still undelivered after each wait, for choosing a report cutoff."""
+    return deliveries.completeness_curve(read_table(spark, data_dir, "sms_records"))
+
+
 def sms_ledger_merge(
     spark: SparkSession, data_dir: str, second_load_from: datetime = datetime(2024, 2, 26)
 ) -> DataFrame:
@@ -71,6 +76,11 @@ def misrated_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating.find_misrated(read_table(spark, data_dir, "sms_records"))
 
 
+def unbacked_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refunds that follow no charge of the same amount, a sign of leakage or lost records."""
+    return rating.find_unbacked_refunds(read_table(spark, data_dir, "sms_records"))
+
+
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty records from each day and pay-type code, for billing audits by hand."""
     return rating.draw_audit_sample(read_table(spark, data_dir, "sms_records"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallywire.functions.strict_json import json_string, with_json_object
 from tallywire.functions.text import is_filled, strip_space
-from tallywire.sinks.files import replace_parquet
+from tallywire.sinks.files import write_parquet
 
 
 def _is_complete() -> Column:
@@ -21,6 +21,28 @@ def clean_feed(feed: DataFrame) -> DataFrame:
     )
 
 
+def conflicting_codes(changes: DataFrame) -> DataFrame:
+    """The names whose changes disagree on the code.
+
+    The last write wins, so one stray row at the end can outvote many: ``last_code`` is what the
+    table will hold, and ``usual_code`` what most rows say, the later code on a tie.
+    """
+    votes = changes.groupBy("name", "country_code").agg(
+        F.count("*").alias("rows"), F.max("seq").alias("last_seq")
+    )
+    return (
+        votes.groupBy("name")
+        .agg(
+            F.count("*").alias("codes"),
+            F.max_by("country_code", "last_seq").alias("last_code"),
+            F.max_by("rows", "last_seq").alias("last_code_rows"),
+            F.max_by("country_code", F.struct("rows", "last_seq")).alias("usual_code"),
+            F.max("rows").alias("usual_code_rows"),
+        )
+        .where(F.col("codes") > 1)
+    )
+
+
 def validate_posts(posts: DataFrame) -> DataFrame:
     """Add ``reason`` to the posts that are rejected, and ``name`` and ``country_code`` to the rest.
 
@@ -49,7 +71,7 @@ def accepted_posts(posts: DataFrame) -> DataFrame:
 
 
 def sort_posts(posts: DataFrame, location: str) -> DataFrame:
-    """Store the validated posts under ``verdict=accepted`` and ``verdict=rejected``."""
+    """Store the posts in a new folder, under ``verdict=accepted`` and ``verdict=rejected``."""
     rejected = F.col("reason").isNotNull()
     sorted_out = validate_posts(posts).withColumns(
         {
@@ -57,7 +79,7 @@ def sort_posts(posts: DataFrame, location: str) -> DataFrame:
             "verdict": F.when(rejected, "rejected").otherwise("accepted"),
         }
     )
-    return replace_parquet(sorted_out, location, divided_by="verdict")
+    return write_parquet(sorted_out, location, divided_by="verdict")
 
 
 def _tally(rows: DataFrame, source: str, skipped: Column, failed: Column) -> DataFrame:

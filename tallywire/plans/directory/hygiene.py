@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallywire.operators.components import connected_components
 from tallywire.operators.edit_distance import near_links
-from tallywire.operators.skew import lookup_join
+from tallywire.operators.skew import lookup_join, sized
 
 
 def by_folded_name(cities: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def by_folded_name(cities: DataFrame) -> DataFrame:
 
 def shadowed_cities(cities: DataFrame) -> DataFrame:
     """The cities that no lookup can reach, each with the city that answers in its place."""
-    contested = by_folded_name(cities).where(F.col("matches") > 1)
+    contested = sized(by_folded_name(cities).where(F.col("matches") > 1))
     answering = F.col("first")
     return (
         lookup_join(cities.withColumn("text", F.lower("name")), contested, ["text"], "inner")

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywire.operators.skew import lookup_join
+from tallywire.operators.skew import lookup_join, sized
 from tallywire.plans.directory.changes import clean_feed, sort_posts, tally_feed
 from tallywire.plans.directory.table import open_city_table
 from tallywire.sources.city_csv import read_feeds
@@ -48,11 +48,11 @@ def apply_posts(
     """Validate posts, commit the accepted ones to the city table, and return each one's response.
 
     The response's ``outcome`` is inserted, updated or rejected. Rejected posts are kept with
-    their body and reason in the folder ``verdict=rejected`` of ``sorted_posts``.
+    their body and reason under ``verdict=rejected`` in the new folder ``sorted_posts``.
     """
     validated = sort_posts(read_parquet(spark, posts, "city_posts"), sorted_posts)
     accepted = validated.where(F.col("verdict") == "accepted").select("seq", "name", "country_code")
-    merged = open_city_table(spark, table, initial).upsert(accepted)
+    merged = open_city_table(spark, table, initial).upsert_with_outcomes(accepted)
 
     inserted_by = F.when(F.col("outcome") == "inserted", F.col("first_seq"))
     touched = (
@@ -61,7 +61,7 @@ def apply_posts(
         .agg(F.min("id").alias("id"), F.min(inserted_by).alias("inserted_by"))
     )
     outcome = F.when(F.col("seq") == F.col("inserted_by"), "inserted").otherwise("updated")
-    responses = lookup_join(accepted, touched, ["name"], "inner").select(
+    responses = lookup_join(accepted, sized(touched), ["name"], "inner").select(
         "seq", outcome.alias("outcome"), "id", "name", "country_code"
     )
     rejections = validated.where(F.col("verdict") == "rejected").select(

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallywire.plans.directory import changes, hygiene, loading
 from tallywire.plans.directory.history import code_history
 from tallywire.plans.directory.table import CityTable, read_cities
-from tallywire.sinks.files import replace_parquet
+from tallywire.sinks.files import write_parquet
 from tallywire.sources.city_csv import unpack_feeds
 from tallywire.sources.tables import read_table, read_tables, table_location
 from tallywire.storage.scratch import scratch_folder
@@ -21,6 +21,11 @@ def city_feed_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.clean_feed(read_table(spark, data_dir, "city_feed"))
 
 
+def city_feed_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names to which the feed gives several codes, for review before it is loaded."""
+    return changes.conflicting_codes(city_feed_clean(spark, data_dir))
+
+
 def city_posts_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store accepted and rejected posts apart, and return the verdict on each."""
     validated = changes.sort_posts(read_table(spark, data_dir, "city_posts"), scratch_folder(spark))
@@ -43,7 +48,7 @@ def city_table_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the stored cities, and show what happened to each."""
     table = CityTable(spark, scratch_folder(spark), read_table(spark, data_dir, "cities"))
-    return table.upsert(city_feed_clean(spark, data_dir)).drop("first_seq")
+    return table.upsert_with_outcomes(city_feed_clean(spark, data_dir)).drop("first_seq")
 
 
 def city_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +68,7 @@ def city_posts_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_code_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every code each city has had as a table, and return it."""
     history = code_history(*read_tables(spark, data_dir, "cities", "city_posts"))
-    return replace_parquet(history, scratch_folder(spark))
+    return write_parquet(history, scratch_folder(spark))
 
 
 def city_shadowed_names(spark: SparkSession, data_dir: str) -> DataFrame:

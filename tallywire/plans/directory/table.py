@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallywire.operators.ordered import RunningSum, scan_in_order
 from tallywire.sources.tables import SCHEMAS, is_parquet, read_parquet
-from tallywire.storage.scratch import materialize
+from tallywire.storage.scratch import materialize, scratch_scope
 from tallywire.storage.tables import StoredTable
 
 
@@ -71,12 +71,14 @@ class CityTable(StoredTable):
             return self._initial
         return super().read()
 
-    def upsert(self, changes: DataFrame) -> DataFrame:
-        """Merge and commit the changes, and return the result of :func:`merge_cities`.
+    def upsert(self, changes: DataFrame) -> None:
+        """Merge and commit the changes. Applying the latest changes again alters no row."""
+        with scratch_scope(self.spark):
+            self.replace(merge_cities(self.read(), changes))
 
-        Applying the latest changes a second time alters no row.
-        """
-        merged = merge_cities(self.read(), changes)
+    def upsert_with_outcomes(self, changes: DataFrame) -> DataFrame:
+        """Like :meth:`upsert`, but also return the result of :func:`merge_cities`."""
+        merged = materialize(merge_cities(self.read(), changes))
         self.replace(merged)
         return merged
 

@@ -13,16 +13,19 @@ from tallywire.storage.scratch import materialize
 
 def suggest_cities(requests: DataFrame, cities: DataFrame) -> DataFrame:
     """Each requested text that is no city's name, with the cities one edit away and the first."""
-    names = materialize(by_folded_name(cities))
+    names = materialize(by_folded_name(cities).select("text", "matches", "first.id"))
     asked = demand(requests).select(F.col("request_text").alias("text"), "requests")
-    unknown = materialize(asked.join(names, "text", "left_anti"))
-    return unknown.join(match_near(unknown.select("text"), names), "text", "left").select(
+    unknown = materialize(
+        asked.join(names, "text", "left_anti").withColumn("probe", F.monotonically_increasing_id())
+    )
+    suggested = match_near(unknown.select("probe", "text"), names).join(cities, "id")
+    return unknown.join(suggested, "probe", "left").select(
         F.col("text").alias("request_text"),
         "requests",
         F.coalesce("matches", F.lit(0)).alias("candidates"),
-        F.col("first.id").alias("city_id"),
-        "first.name",
-        "first.country_code",
+        F.col("id").alias("city_id"),
+        "name",
+        "country_code",
     )
 
 

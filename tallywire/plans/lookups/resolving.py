@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tallywire.functions.text import cache_key, is_filled
 from tallywire.operators.patterns import match_patterns
-from tallywire.operators.skew import lookup_join
+from tallywire.operators.skew import lookup_join, sized
 from tallywire.plans.directory.hygiene import by_folded_name
 from tallywire.plans.directory.table import read_cities
-from tallywire.sinks.files import replace_parquet
+from tallywire.sinks.files import write_parquet
 from tallywire.sources.tables import read_parquet
 from tallywire.storage.scratch import materialize
 
@@ -95,7 +95,7 @@ def answer_requests(requests: DataFrame, cache: DataFrame, cities: DataFrame) ->
         "request_text", "first.country_code", F.lit("Miss").alias("cache_status")
     )
     answers = misses.unionByName(hits.withColumnRenamed("cached_code", "country_code"))
-    return lookup_join(asked, answers, ["request_text"]).select(
+    return lookup_join(asked, sized(answers), ["request_text"]).select(
         "seq", F.col("city_name").alias("city"), "country_code", "cache_status"
     )
 
@@ -103,11 +103,15 @@ def answer_requests(requests: DataFrame, cache: DataFrame, cities: DataFrame) ->
 def serve_lookups(
     spark: SparkSession, requests: str, cache: str, table: str, output: str
 ) -> DataFrame:
-    """Answer stored requests into ``outcome=answered`` and ``outcome=not_found`` of ``output``."""
+    """Answer stored requests from a cache snapshot and the city table.
+
+    ``output`` is a new folder, and gets the subfolders ``outcome=answered`` and
+    ``outcome=not_found``.
+    """
     answers = answer_requests(
         read_parquet(spark, requests, "lookup_requests"),
         read_parquet(spark, cache, "cache_entries"),
         read_cities(spark, table),
     )
     outcome = F.when(F.col("cache_status").isNull(), "not_found").otherwise("answered")
-    return replace_parquet(answers.withColumn("outcome", outcome), output, "outcome").drop("outcome")
+    return write_parquet(answers.withColumn("outcome", outcome), output, "outcome").drop("outcome")

@@ -19,9 +19,9 @@ def enrich(records: DataFrame, pay_types: DataFrame) -> DataFrame:
     )
 
 
-def store_enriched(records: DataFrame, pay_types: DataFrame, location: str) -> DataFrame:
-    """Replace the table at ``location``, one folder per event day, and return it as stored."""
+def store_enriched(records: DataFrame, pay_types: DataFrame, folder: str) -> DataFrame:
+    """Replace the table ``enriched_records`` in ``folder``, and return it as stored."""
     # Late records would leave a small file in every day from every task. Rebalancing gathers
     # each day's rows, and splits the large days again over as many tasks as they need.
     by_day = enrich(records, pay_types).hint("rebalance", "event_day")
-    return replace_parquet(by_day, location, divided_by="event_day")
+    return replace_parquet(by_day, folder, "enriched_records", divided_by="event_day")

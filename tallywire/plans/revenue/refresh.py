@@ -22,7 +22,7 @@ class DailyReport:
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.folder = child(location, "report")
+        self.location = location
         self._loads = StoredTable(spark, child(location, "loads"), f"{_TOTALS}, load string")
 
     def refresh(self, records: DataFrame, pay_types: DataFrame, load: str) -> None:
@@ -40,9 +40,9 @@ class DailyReport:
             F.lit(load).alias("load"),
             "event_day",
         )
-        writers = self.spark.sparkContext.defaultParallelism
-        replace_partitions(days.repartition(writers, "event_day"), self.folder, "event_day")
+        one_file_a_day = days.repartition(self.spark.sparkContext.defaultParallelism, "event_day")
+        replace_partitions(one_file_a_day, self.location, "report", divided_by="event_day")
 
     def read(self) -> DataFrame:
         """The report. ``load`` names the refresh that last wrote the row's day."""
-        return self.spark.read.schema(_REPORT).parquet(self.folder)
+        return self.spark.read.schema(_REPORT).parquet(child(self.location, "report"))

@@ -118,7 +118,7 @@ def publish_reports(
     def write(name: str) -> None:
         figures = _daily_figures if name == DAILY_REPORT else _quarter_hour_figures
         columns = [F.col(figure).alias(header) for header, figure in REPORTS[name].items()]
-        write_headed_csv(figures(labelled).select(*columns), child(folder, name))
+        write_headed_csv(figures(labelled).select(*columns), child(folder, name), "overwrite")
 
     try:
         # The heavy work comes first, so that a failure in it leaves the old reports in place.
@@ -166,8 +166,6 @@ def backfill_reports(spark: SparkSession, archive: str, pay_types: str, reports:
     is_timed = F.col("window_start").isNotNull()
     with scratch_scope(spark):
         grouped = materialize(_aggregate(charges(records), untimed))
-        replace_parquet(
-            grouped.where(~is_timed).select("untimed.*", F.col("record_count").alias("copies")),
-            child(reports, UNTIMED_FOLDER),
-        )
+        aside = grouped.where(~is_timed).select("untimed.*", F.col("record_count").alias("copies"))
+        replace_parquet(aside, reports, UNTIMED_FOLDER)
         publish_reports(grouped.where(is_timed), read_pay_types(spark, pay_types), reports)

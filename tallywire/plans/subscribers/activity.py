@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywire.plans.charges import sender_charges
-from tallywire.sinks.files import replace_parquet
+from tallywire.sinks.files import write_parquet
 
 # 2**14 hashes: 128 KB a day, with a standard error of 0.8%.
 _LOG_CAPACITY = 14
@@ -17,14 +17,14 @@ SPANS = {"senders_1_day": 1, "senders_7_days": 7, "senders_28_days": 28}
 
 
 def store_daily_sketches(records: DataFrame, location: str) -> DataFrame:
-    """Replace the table of one ``sketch`` per ``event_day``, and return it as stored."""
+    """Write a new table of one ``sketch`` per ``event_day``, and return it as stored."""
     sketches = (
         sender_charges(records)
         .groupBy("event_day")
         # The sketch would skip an empty text, but not its hash.
         .agg(F.theta_sketch_agg(F.xxhash64("sender"), _LOG_CAPACITY).alias("sketch"))
     )
-    return replace_parquet(sketches, location)
+    return write_parquet(sketches, location)
 
 
 def active_senders(sketches: DataFrame) -> DataFrame:

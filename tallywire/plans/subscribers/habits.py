@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallywire.functions.clock import HOUR, MINUTE, from_seconds, seconds, to_seconds
 from tallywire.operators.intervals import split_by_day
-from tallywire.operators.skew import lookup_join
+from tallywire.operators.skew import lookup_join, sized
 from tallywire.plans.charges import sender_charges
 
 
@@ -46,9 +46,8 @@ def worst_bursts(records: DataFrame, at_least: int = 30, within: int = 10 * MINU
 
     # The difference of two running sums; Spark would add a sliding frame up anew for every row.
     day = Window.partitionBy("sender", "day_no").orderBy("second")
-    until_now, until_before = (
-        F.sum("count").over(day.rangeBetween(Window.unboundedPreceding, end)) for end in (0, -within)
-    )
+    until_now = F.sum("count").over(day)
+    until_before = F.sum("count").over(day.rangeBetween(Window.unboundedPreceding, -within))
     burst = F.col("burst")
     peaks = (
         split_by_day(per_second, "second", look_back=within)
@@ -62,7 +61,7 @@ def worst_bursts(records: DataFrame, at_least: int = 30, within: int = 10 * MINU
     )
     time, end = F.col("event_time"), F.col("peak_end")
     return (
-        lookup_join(sent, peaks, ["sender"], "inner")
+        lookup_join(sent, sized(peaks), ["sender"], "inner")
         .where((time > end - seconds(within)) & (time <= end))
         .groupBy("sender", "peak_count", "peak_end")
         .agg(F.count_distinct("recipient").alias("peak_recipients"))

@@ -1,11 +1,12 @@
 """What the log says about the cache: which keys it holds, and how it should be sized."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywire.functions.clock import HOUR, floor_time, period_number, seconds, to_seconds
+from tallywire.functions.clock import HOUR, floor_time, moment, period_number, seconds, to_seconds
 from tallywire.functions.text import cache_key
 from tallywire.operators.ordered import Previous, RunningSum, scan_in_order
 from tallywire.operators.ranking import top_k
@@ -24,7 +25,7 @@ def access() -> Column:
     return F.struct(F.col("ts").alias("last_access"), "seq", "country_code")
 
 
-def most_recent_first() -> list[Column]:
+def _most_recent_first() -> list[Column]:
     """The order in which the cache keeps keys. On equal times the smaller key is evicted first."""
     return [F.col("last_access").desc(), F.col("cache_key").desc()]
 
@@ -53,16 +54,23 @@ def update_entries(log: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def unexpired_keys(log: DataFrame, ttl: int = TTL) -> DataFrame:
-    """The keys still alive at the log's last found lookup, and when each expires."""
-    rows = found_rows(log)
-    end_of_log = rows.agg(F.max("ts")).scalar()
-    recent = rows.where(F.col("ts") > end_of_log - seconds(ttl))
+def unexpired_keys(log: DataFrame, ttl: int = TTL, as_of: datetime | None = None) -> DataFrame:
+    """The keys alive at ``as_of``, by default the last found lookup, and when each expires."""
+    rows, ts = found_rows(log), F.col("ts")
+    now = rows.agg(F.max(ts)).scalar() if as_of is None else moment(as_of)
+    recent = rows.where((ts > now - seconds(ttl)) & (ts <= now))
     return _latest_access(recent, "cache_key").withColumn(
         "expires_at", F.col("last_access") + seconds(ttl)
     )
 
 
+def keep_most_recent(keys: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """The keys that the cache has room for, with their ``recency_rank``."""
+    order = _most_recent_first()
+    kept = keys.orderBy(*order).limit(capacity)
+    return kept.select(F.row_number().over(Window.orderBy(*order)).alias("recency_rank"), "*")
+
+
 def hourly_snapshots(log: DataFrame, capacity: int = CAPACITY, ttl: int = TTL) -> DataFrame:
     """The most recently used live keys at every full hour."""
     ts, as_of = F.col("ts"), F.col("as_of")
@@ -73,7 +81,7 @@ def hourly_snapshots(log: DataFrame, capacity: int = CAPACITY, ttl: int = TTL) -
         .where((ts <= as_of) & (as_of < ts + seconds(ttl)))
     )
     keys = _latest_access(alive, "as_of", "cache_key")
-    return top_k(keys, ["as_of"], most_recent_first(), capacity, "recency_rank").select(
+    return top_k(keys, ["as_of"], _most_recent_first(), capacity, "recency_rank").select(
         "as_of", "recency_rank", "cache_key", "country_code", "last_access"
     )
 
@@ -87,7 +95,7 @@ def flag_repeats(log: DataFrame, ttl: int = TTL) -> DataFrame:
         previous_access=Previous(F.col("ts")),
     )
     is_repeat = F.coalesce(F.col("ts") - F.col("previous_access") < seconds(ttl), F.lit(False))
-    return linked.select("seq", "cache_key", "previous_access", is_repeat.alias("repeat_within_ttl"))
+    return linked.withColumn("repeat_within_ttl", is_repeat).drop("ts")
 
 
 def repeat_curve(log: DataFrame, ttls: Sequence[int] = CANDIDATE_TTLS) -> DataFrame:

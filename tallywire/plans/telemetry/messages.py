@@ -1,5 +1,6 @@
 """Telemetry messages: writing them from the access log, and reading them from the topic."""
 
+import hashlib
 import logging
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -13,6 +14,7 @@ from tallywire.operators.ordered import RunningSum, scan_in_order
 from tallywire.plans.telemetry.access import HIT, MISS, found_lookups
 from tallywire.sinks.topics import publish
 from tallywire.sources.tables import read_parquet
+from tallywire.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -60,13 +62,14 @@ def compose_messages(
 def publish_log(spark: SparkSession, log: str, destination: str | None = None) -> DataFrame:
     """Publish a message for each found lookup of a stored log, and return the messages.
 
-    Without a destination the lookups are still counted, but nothing is sent.
+    In a folder, each log has a part of its own. Without a destination the lookups are still
+    counted, but nothing is sent.
     """
     lookups = found_lookups(read_parquet(spark, log, "access_log"), "ts", "is_hit", "micros")
-    messages = compose_messages(lookups, ["ts", "seq"])
+    messages = materialize(compose_messages(lookups, ["ts", "seq"]))
     if destination is None:
         logger.warning("No destination is set, so the telemetry of %s is not published.", log)
-    publish(messages, destination, part="log")
+    publish(messages, destination, part=f"log-{hashlib.sha256(log.encode()).hexdigest()[:16]}")
     return messages
 
 

@@ -43,6 +43,11 @@ def live_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return cache.unexpired_keys(read_table(spark, data_dir, "access_log"))
 
 
+def cache_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten keys in the cache at the end of the log, for warming it after a restart."""
+    return cache.keep_most_recent(live_keys(spark, data_dir))
+
+
 def recent_keys_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most recently used live keys at every full hour."""
     return cache.hourly_snapshots(read_table(spark, data_dir, "access_log"))

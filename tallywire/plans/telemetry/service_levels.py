@@ -34,8 +34,11 @@ def hit_rates(log: DataFrame) -> DataFrame:
     return (
         daily.unionByName(even_if_empty, allowMissingColumns=True)
         .groupBy("log_day")
-        .agg(F.sum("lookups").alias("total_requests"), F.sum("hits").alias("total_hits"))
-        .withColumn("cache_hit_percentage", percentage(F.col("total_hits"), F.col("total_requests")))
+        .agg(
+            F.sum("lookups").alias("total_requests"),
+            F.sum("hits").alias("total_hits"),
+            percentage(F.sum("hits"), F.sum("lookups")).alias("cache_hit_percentage"),
+        )
     )
 
 

@@ -41,6 +41,22 @@ def object_store_settings(endpoint: str) -> dict[str, str]:
     }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on one machine rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The partitions for a shuffle that Spark cannot coalesce later.
+
+    That is the session's setting. On one machine with nothing set, it is one per core.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    if is_local(spark):
+        return int(spark.conf.get(setting, None) or spark.sparkContext.defaultParallelism)
+    return int(spark.conf.get(setting))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, and return their results.
 

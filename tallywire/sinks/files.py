@@ -1,9 +1,15 @@
-"""Outputs that a rerun replaces: CSV reports and Parquet folders."""
+"""CSV and Parquet outputs.
+
+No location that a caller names is ever overwritten. Outputs that exist to be refreshed, such as
+reports, are replaced in a subfolder that the job names itself.
+"""
 
 from pyspark.sql import DataFrame
 
+from tallywire.storage.filesystem import child
+
 
-def write_headed_csv(rows: DataFrame, location: str, mode: str = "overwrite") -> None:
+def write_headed_csv(rows: DataFrame, location: str, mode: str = "error") -> None:
     """Write standard CSV, with quotes doubled and padding kept."""
     rows.write.csv(
         location,
@@ -15,17 +21,29 @@ def write_headed_csv(rows: DataFrame, location: str, mode: str = "overwrite") ->
     )
 
 
-def replace_parquet(rows: DataFrame, location: str, divided_by: str | None = None) -> DataFrame:
-    """Replace a Parquet folder with ``rows`` and return them as stored.
+def write_parquet(rows: DataFrame, location: str, divided_by: str | None = None) -> DataFrame:
+    """Write ``rows`` to a new folder, and return them as stored.
 
     With ``divided_by``, each value of that column gets a subfolder that can be read on its own.
     """
+    rows.write.parquet(location, partitionBy=divided_by)
+    return _read_back(rows, location)
+
+
+def replace_parquet(
+    rows: DataFrame, folder: str, name: str, divided_by: str | None = None
+) -> DataFrame:
+    """Like :func:`write_parquet`, but in place of the earlier output ``name`` in ``folder``."""
     writer = rows.write.option("partitionOverwriteMode", "static")
-    writer.parquet(location, mode="overwrite", partitionBy=divided_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location).select(*rows.columns)
+    writer.parquet(child(folder, name), mode="overwrite", partitionBy=divided_by)
+    return _read_back(rows, child(folder, name))
 
 
-def replace_partitions(rows: DataFrame, location: str, divided_by: str) -> None:
-    """Replace the subfolders for which ``rows`` has rows, and leave the others untouched."""
+def replace_partitions(rows: DataFrame, folder: str, name: str, divided_by: str) -> None:
+    """Replace the subfolders of output ``name`` for which there are rows, and leave the others."""
     writer = rows.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(location, mode="overwrite", partitionBy=divided_by)
+    writer.parquet(child(folder, name), mode="overwrite", partitionBy=divided_by)
+
+
+def _read_back(rows: DataFrame, location: str) -> DataFrame:
+    return rows.sparkSession.read.schema(rows.schema).parquet(location).select(*rows.columns)

@@ -12,6 +12,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallywire.session import is_local
 from tallywire.storage import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -24,14 +25,14 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallywire-"))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new location that lasts until the enclosing :func:`scratch_scope` or application ends."""
+    """An unused location, kept until the enclosing :func:`scratch_scope` or application ends."""
     folder = filesystem.child(_shared_folder(spark), f"tallywire-{uuid.uuid4().hex}")
     scoped = _scoped_folders.get()
     if scoped is None:
@@ -40,7 +41,7 @@ def scratch_folder(spark: SparkSession) -> str:
         file_system.deleteOnExit(path)
     else:
         scoped.append(folder)
-    return folder
+    return filesystem.child(folder, "data")
 
 
 @contextmanager
@@ -64,6 +65,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     checkpoint, it also lets the planner see the true size and prune columns.
     """
     spark = rows.sparkSession
-    location = filesystem.child(scratch_folder(spark), "rows")
+    location = scratch_folder(spark)
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)

@@ -90,7 +90,7 @@ class FollowUps(StreamJob):
 
     The two streams may interleave in any way, so both are kept in state without a watermark. The
     join is keyed by name, period and salt: a row meets only rows near it in time, and a hot name
-    is spread over ``salts`` tasks, at the price of storing each post that many times.
+    is spread over ``salts`` tasks, at the price of storing each failed lookup once per salt.
     """
 
     has_large_state = True
@@ -109,27 +109,25 @@ class FollowUps(StreamJob):
         period = period_number(to_seconds(F.col("ts")), self.within)
         failed = (
             log.where(~is_found())
+            .select("seq", "ts", "city_name")
             .dropDuplicates(["seq"])
             .select(
                 F.lower("city_name").alias("text"),
-                period.alias("period"),
-                F.pmod(F.hash("seq"), F.lit(self.salts)).alias("salt"),
+                F.explode(F.array(period, period + 1)).alias("period"),
                 F.col("seq").alias("lookup_seq"),
                 F.col("ts").alias("asked_at"),
                 "city_name",
             )
-        )
-        posted = (
-            accepted_posts(posts)
-            .select(
-                F.lower("name").alias("text"),
-                F.explode(F.array(period - 1, period)).alias("period"),
-                F.col("seq").alias("post_seq"),
-                F.col("ts").alias("posted_at"),
-                "country_code",
-            )
             .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1))))
         )
+        posted = accepted_posts(posts).select(
+            F.lower("name").alias("text"),
+            period.alias("period"),
+            F.pmod(F.hash("seq"), F.lit(self.salts)).alias("salt"),
+            F.col("seq").alias("post_seq"),
+            F.col("ts").alias("posted_at"),
+            "country_code",
+        )
         wait = seconds_between(F.col("asked_at"), F.col("posted_at"))
         pairs = (
             failed.join(posted, ["text", "period", "salt"])

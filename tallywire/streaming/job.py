@@ -1,12 +1,13 @@
 """What all streaming jobs share: a folder for progress and results, and how they are run."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallywire.session import shuffle_partitions
 from tallywire.storage.filesystem import child
 from tallywire.storage.scratch import scratch_scope
 from tallywire.storage.tables import MergingTable, StoredTable
@@ -17,6 +18,8 @@ _LARGE_STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows would cost a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _POLL_SECONDS = 1
@@ -41,9 +44,12 @@ class StreamJob(ABC):
         If one of the job's queries fails, the others are stopped and the failure is raised.
         """
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
+        defaults = {"spark.sql.shuffle.partitions": str(shuffle_partitions(self.spark))}
+        if self.has_large_state:
+            defaults |= _LARGE_STATE_SETTINGS
         queries: list[StreamingQuery] = []
         try:
-            with _large_state(self.spark) if self.has_large_state else nullcontext():
+            with _unless_set(self.spark, defaults):
                 for name, writer in self.writers(*streams).items():
                     checkpoint = child(self.folder, "checkpoints", name)
                     queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
@@ -67,7 +73,8 @@ class StreamJob(ABC):
     ) -> DataStreamWriter:
         """A writer that calls ``apply`` with each micro-batch and a tag for its commits.
 
-        A batch that is replayed after a failure comes with the same tag.
+        A batch that is replayed after a failure comes with the same tag. Spark cannot prune
+        columns or push filters through the call, so narrow the stream before passing it.
         """
 
         def handle(batch: DataFrame, batch_id: int) -> None:
@@ -85,11 +92,11 @@ def _await_all(queries: Sequence[StreamingQuery]) -> None:
 
 
 @contextmanager
-def _large_state(spark: SparkSession) -> Iterator[None]:
-    """Apply the settings for large state to queries started inside, unless the user set them."""
-    unset = [key for key in _LARGE_STATE_SETTINGS if spark.conf.get(key, None) is None]
+def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the user left open to the queries started inside the block."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _LARGE_STATE_SETTINGS[key])
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallywire.functions.clock import HOUR, QUARTER_HOUR, floor_time, moment, seconds
 from tallywire.functions.money import DEBIT_TOTAL_TYPE, revenue, revenue_or_zero
-from tallywire.plans.charges import add_totals, timed_charges, total_by_pay_type, total_charges
+from tallywire.plans.charges import add_totals, label_pay_types, timed_charges, total_charges
 from tallywire.plans.revenue.series import hours_covering
 from tallywire.sources.tables import CHARGING_FIELDS, SCHEMAS
 from tallywire.storage.scratch import materialize
@@ -36,11 +36,15 @@ class SlidingRevenue(StreamJob):
         )
 
     def writers(self, records):
-        return {"windows": self.each_batch(records, self.apply)}
+        charges = timed_charges(records).select(
+            _quarter_hour().alias("quarter_hour"), "paytype_515", "debit"
+        )
+        return {"windows": self.each_batch(charges, self.apply)}
 
-    def apply(self, records: DataFrame, tag: str) -> None:
+    def apply(self, charges: DataFrame, tag: str) -> None:
         """Upsert the windows that the batch changes."""
-        quarters = total_by_pay_type(records, self.pay_types, _quarter_hour(), "quarter_hour")
+        by_code = total_charges(charges, "quarter_hour", "paytype_515")
+        quarters = label_pay_types(by_code, self.pay_types)
         changed = quarters.withColumn("window_start", hours_covering(F.col("quarter_hour")))
         self._windows.upsert(self._windows.combine(changed), tag)
 
@@ -90,7 +94,7 @@ class FinalRevenue(StreamJob):
         super().__init__(spark, folder)
         self._deadline = F.col("window_start") + seconds(QUARTER_HOUR + grace)
         self.published = self.table("published", f"window_start timestamp_ntz, {_TOTALS}")
-        self.late_records = self.table("late_records", SCHEMAS["sms_records"])
+        self.late_records = self.table("late_records", f"{SCHEMAS['sms_records']}, copies bigint")
         self._on_time = self.merging_table(
             "on_time",
             f"window_start timestamp_ntz, {_TOTALS}, file_time timestamp_ntz",
@@ -98,8 +102,8 @@ class FinalRevenue(StreamJob):
         )
 
     @staticmethod
-    def _add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("window_start").agg(
+    def _add_up(rows: DataFrame, *more_keys: str) -> DataFrame:
+        return rows.groupBy("window_start", *more_keys).agg(
             F.sum("record_count").alias("record_count"),
             F.sum("debit").alias("debit"),
             F.max("file_time").alias("file_time"),
@@ -112,10 +116,19 @@ class FinalRevenue(StreamJob):
         """Sort the batch into late and on time, and publish the quarter hours it closes."""
         is_open = self._is_open()
         on_time = (F.col("file_time") <= self._deadline) & is_open
-        rows = timed_charges(records).withColumn("window_start", _quarter_hour())
-        self.late_records.append(rows.where(~on_time), tag)
-        counted = rows.withColumns(
-            {"record_count": on_time.cast("int"), "debit": F.when(on_time, F.col("debit"))}
+        rows = (
+            timed_charges(records)
+            .withColumns({"window_start": _quarter_hour(), "record_count": F.lit(1)})
+            .withColumn("late", F.when(~on_time, F.struct(*records.columns)))
+        )
+        # Late records ride through as groups of their own, so that the batch is read once.
+        groups = materialize(self._add_up(rows, "late"))
+        is_late = F.col("late").isNotNull()
+        late = groups.where(is_late)
+        self.late_records.append(late.select("late.*", F.col("record_count").alias("copies")), tag)
+        # A late record adds nothing to its quarter hour, but does move the clock.
+        counted = groups.where(~is_late).unionByName(
+            late.select("window_start", "file_time"), allowMissingColumns=True
         )
         self._on_time.upsert(self._add_up(counted), tag)
 
@@ -138,9 +151,14 @@ class FinalRevenue(StreamJob):
 
     def read(self) -> DataFrame:
         """Each quarter hour's published figures, beside those of its late records."""
-        late = total_charges(
-            timed_charges(self.late_records.read()), _quarter_hour().alias("window_start")
-        ).toDF("window_start", "late_count", "late_debit")
+        late = (
+            timed_charges(self.late_records.read())
+            .groupBy(_quarter_hour().alias("window_start"))
+            .agg(
+                F.sum("copies").alias("late_count"),
+                F.sum(F.col("debit") * F.col("copies")).alias("late_debit"),
+            )
+        )
         return (
             self.published.read()
             .join(late, "window_start", "full")

@@ -31,22 +31,19 @@ class SenderSessions(StreamJob):
         )
 
     def writers(self, records):
-        return {"sessions": self.each_batch(records, self.apply)}
+        charges = sender_charges(records).select("sender", "event_time", "debit")
+        return {"sessions": self.each_batch(charges, self.apply)}
 
-    def apply(self, records: DataFrame, tag: str) -> None:
+    def apply(self, charges: DataFrame, tag: str) -> None:
         """Add the batch's sessions."""
         # Records in a slot no longer than the gap always share a session. Totalling them first
         # leaves even a bulk sender a few dozen rows per day.
         slot = period_number(to_seconds(F.col("event_time")), self.gap)
-        fragments = (
-            sender_charges(records)
-            .groupBy("sender", slot)
-            .agg(
-                F.min("event_time").alias("first_time"),
-                F.max("event_time").alias("last_time"),
-                F.count("*").alias("record_count"),
-                F.sum("debit").alias("debit"),
-            )
+        fragments = charges.groupBy("sender", slot).agg(
+            F.min("event_time").alias("first_time"),
+            F.max("event_time").alias("last_time"),
+            F.count("*").alias("record_count"),
+            F.sum("debit").alias("debit"),
         )
         self._sessions.upsert(self._join_touching(fragments), tag)
 
@@ -95,16 +92,16 @@ class SpendAlerts(StreamJob):
         return totals.sortWithinPartitions("event_day")
 
     def writers(self, records):
-        return {"alerts": self.each_batch(records, self.apply)}
+        charges = sender_charges(records).select(*self._KEY, "file_time", "debit")
+        return {"alerts": self.each_batch(charges, self.apply)}
 
-    def apply(self, records: DataFrame, tag: str) -> None:
+    def apply(self, charges: DataFrame, tag: str) -> None:
         """Append the alerts that the batch sets off, and only then count it into the spend.
 
         In that order, a replay after any failure works out its alerts from the same spend.
         """
         steps = materialize(
-            sender_charges(records)
-            .where(F.col("debit") > 0)
+            charges.where(F.col("debit") > 0)
             .groupBy(*self._KEY, "file_time")
             .agg(F.sum("debit").alias("debit"))
         )

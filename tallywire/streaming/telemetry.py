@@ -7,7 +7,7 @@ from tallywire.functions.clock import HOUR, floor_time, moment, seconds
 from tallywire.functions.rounding import percentage
 from tallywire.operators.ranking import top_k
 from tallywire.plans.telemetry.access import found_lookups, found_rows, is_hit
-from tallywire.plans.telemetry.cache import CAPACITY, TTL, access, most_recent_first
+from tallywire.plans.telemetry.cache import CAPACITY, TTL, access, keep_most_recent
 from tallywire.plans.telemetry.messages import (
     MESSAGE_FIELDS,
     Counters,
@@ -16,6 +16,7 @@ from tallywire.plans.telemetry.messages import (
 )
 from tallywire.sinks.topics import publish
 from tallywire.sources.tables import stream_parquet
+from tallywire.sources.topics import stream_topic
 from tallywire.storage.filesystem import child
 from tallywire.storage.scratch import materialize
 from tallywire.streaming.copies import first_arrivals
@@ -119,7 +120,7 @@ class AccessStats(StreamJob):
         if now is None:
             return
         live = keys.where(F.col("last_access") > moment(now) - seconds(self.ttl))
-        recent = top_k(live, [], most_recent_first(), self.capacity, "recency_rank")
+        recent = keep_most_recent(live, self.capacity)
         totals = {"total_requests": F.lit(lookups), "total_hits": F.lit(hits)}
         self._stats.replace(recent.withColumns(totals), tag)
 
@@ -129,6 +130,19 @@ class AccessStats(StreamJob):
         return self._stats.read().drop("seq").withColumn("cache_hit_percentage", hit_percentage)
 
 
+def run_access_stats(
+    spark: SparkSession,
+    log: str,
+    state: str,
+    every: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Keep the hit counters and recent keys current from a folder that receives the access log."""
+    job = AccessStats(spark, state)
+    job.run(stream_parquet(spark, log, "access_log", files_per_batch), every=every)
+    return job.read()
+
+
 class TelemetryMonitor(StreamJob):
     """Hourly hit rates and response times from the topic. The state is one row per hour.
 
@@ -178,3 +192,12 @@ class TelemetryMonitor(StreamJob):
     def read(self) -> DataFrame:
         """The figures of every hour with messages."""
         return self._hours.read()
+
+
+def run_telemetry_monitor(
+    spark: SparkSession, topic: str, state: str, every: str | None = None
+) -> DataFrame:
+    """Keep hourly hit rates and response times current from the telemetry topic."""
+    job = TelemetryMonitor(spark, state)
+    job.run(stream_topic(spark, topic), every=every)
+    return job.read()

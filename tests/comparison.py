@@ -1,10 +1,13 @@
 """Comparing Spark results with their SQL definitions and with expected rows."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 from tallywire.definitions import expand
@@ -64,3 +67,27 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     wanted = list(zip(expected.columns, map(str, expected.types)))
     assert columns == wanted, (columns, wanted)
     assert_rows(result, expected.fetchall())
+
+
+def report_lines(folder: Path) -> list[str]:
+    """The lines of the one CSV file that a report's folder must hold."""
+    (report,) = folder.glob("*.csv")
+    return report.read_text(encoding="utf-8").splitlines()
+
+
+@contextmanager
+def side_by_side(request: pytest.FixtureRequest, check: Callable) -> Iterator[dict[tuple, Future]]:
+    """Start ``check`` for the parameters of every selected test that uses the requesting fixture.
+
+    A Spark job on small tables leaves most cores idle, so running several at once saves minutes.
+    """
+    cases = [
+        item.callspec.params
+        for item in request.session.items
+        if item.module is request.module and request.fixturename in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {tuple(case.values()): pool.submit(check, **case) for case in cases}
+    finally:
+        pool.shutdown(cancel_futures=True)
