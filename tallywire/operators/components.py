@@ -10,7 +10,8 @@ import itertools
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -87,13 +88,12 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
         return F.xxhash64(vertex, F.lit(seed))
 
     # Nested, so that it travels with the task and executors need not have this package.
-    def lead_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        while parts := list(itertools.islice(batches, _BATCHES_PER_CHUNK)):
-            chunk = pd.concat(parts)
-            ends = np.concatenate([chunk["a"], chunk["b"]])
-            by_rank = np.argsort(np.concatenate([chunk["a_rank"], chunk["b_rank"]]))
-            vertices = pd.Index(pd.unique(ends[by_rank]))
-            pairs = vertices.get_indexer(ends).reshape(2, -1)
+    def lead_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(itertools.islice(batches, _BATCHES_PER_CHUNK)):
+            ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in chunk])
+            ranks = np.concatenate([batch[end] for end in ("a_rank", "b_rank") for batch in chunk])
+            vertices = ends.take(np.argsort(ranks)).unique()
+            pairs = pc.index_in(ends, vertices).to_numpy().reshape(2, -1)
             leader = np.arange(len(vertices))
             while pairs.size:
                 np.minimum.at(leader, pairs.max(axis=0), pairs.min(axis=0))
@@ -101,8 +101,8 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
                     leader = leader[leader]
                 pairs = leader[pairs]
                 pairs = pairs[:, pairs[0] != pairs[1]]
-            yield pd.DataFrame({"vertex": vertices, "group": vertices[leader]})
+            yield pa.record_batch({"vertex": vertices, "group": vertices.take(leader)})
 
     ranked = links.select("a", "b", rank("a").alias("a_rank"), rank("b").alias("b_rank"))
-    reached = ranked.mapInPandas(lead_chunks, links.select("a", "b").toDF("vertex", "group").schema)
+    reached = ranked.mapInArrow(lead_chunks, links.select("a", "b").toDF("vertex", "group").schema)
     return reached.groupBy("vertex").agg(F.min_by("group", rank("group")).alias("group"))

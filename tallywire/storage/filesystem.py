@@ -25,7 +25,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, path = resolve(spark, folder)
     if not file_system.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+    # Joined in the JVM, because fetching the entries one by one takes a millisecond each.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return sorted(entry.rpartition("/")[2] for entry in listing.splitlines())
 
 
 def create_marker(spark: SparkSession, location: str) -> None:

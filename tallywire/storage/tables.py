@@ -18,21 +18,33 @@ from pyspark.sql.types import StructType
 from tallywire.storage import filesystem
 
 _MARKERS = "_commits"
-_REPLACE = "replace"
-_APPEND = "append"
 
 
 class _Commit(NamedTuple):
-    """The dot-separated parts of the name that a commit's folder and marker share."""
+    """A write that stands for the commits from ``first`` up to its own ``number``."""
 
-    number: str
-    mode: str
+    number: int
+    first: int
     attempt: str
     tag: str
 
+    @classmethod
+    def parse(cls, name: str) -> "_Commit":
+        number, first, attempt, tag = name.split("-", 3)
+        return cls(int(number), int(first), attempt, tag)
+
     @property
     def name(self) -> str:
-        return ".".join(self)
+        return f"{self.number:010d}-{self.first}-{self.attempt}-{self.tag}"
+
+
+def _current(commits: list[_Commit]) -> list[_Commit]:
+    """The commits that no later one stands for."""
+    current: list[_Commit] = []
+    for commit in reversed(commits):
+        if not current or commit.number < current[-1].first:
+            current.append(commit)
+    return current
 
 
 class StoredTable:
@@ -57,32 +69,28 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows as of now; later commits do not alter the result. An absent table is empty."""
-        return self._read(self._current())
+        return self._read(_current(self._commits()))
 
     def append(self, rows: DataFrame, tag: str = "") -> None:
         """Add ``rows``."""
-        self._commit(rows, _APPEND, tag)
+        number = self._next_number()
+        self._commit(rows, tag, number, first=number)
 
     def replace(self, rows: DataFrame, tag: str = "") -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
-        self._commit(rows, _REPLACE, tag)
+        self._commit(rows, tag, self._next_number(), first=1)
 
     def superseded(self) -> list[str]:
         """The folders that no new reader needs, for a retention policy to expire."""
         commits = self._commits()
-        return [self._folder(commit) for commit in commits[: self._first_current(commits)]]
+        return sorted(map(self._folder, set(commits) - set(_current(commits))))
 
     def _commits(self) -> list[_Commit]:
         markers = filesystem.list_names(self.spark, filesystem.child(self.location, _MARKERS))
-        return [_Commit(*marker.split(".", 3)) for marker in markers]
+        return [_Commit.parse(marker) for marker in markers]
 
-    @staticmethod
-    def _first_current(commits: list[_Commit]) -> int:
-        return max((at for at, commit in enumerate(commits) if commit.mode == _REPLACE), default=0)
-
-    def _current(self) -> list[_Commit]:
-        commits = self._commits()
-        return commits[self._first_current(commits) :]
+    def _next_number(self) -> int:
+        return max((commit.number for commit in self._commits()), default=0) + 1
 
     def _folder(self, commit: _Commit) -> str:
         return filesystem.child(self.location, commit.name)
@@ -93,13 +101,12 @@ class StoredTable:
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
         return self.spark.range(1).select(*nulls).limit(0)
 
-    def _commit(self, rows: DataFrame, mode: str, tag: str) -> None:
+    def _commit(self, rows: DataFrame, tag: str, number: int, first: int) -> None:
         if not re.fullmatch(r"[\w.-]*", tag):
             raise ValueError(f"A tag holds letters, digits, '_', '.' and '-' only, not {tag!r}.")
-        commits = self._commits()
-        if tag and any(commit.tag == tag for commit in commits):
+        if tag and self.has(tag):
             return
-        commit = _Commit(f"{len(commits):010d}", mode, uuid.uuid4().hex[:8], tag or "untagged")
+        commit = _Commit(number, first, uuid.uuid4().hex[:8], tag)
         typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
         rows.select(*typed).write.parquet(self._folder(commit))
         filesystem.create_marker(self.spark, filesystem.child(self.location, _MARKERS, commit.name))
@@ -109,8 +116,9 @@ class MergingTable(StoredTable):
     """A keyed table that takes upserts without being rewritten for each.
 
     ``combine`` reduces rows of the table's schema to one per key, and must give the same result
-    however the rows were grouped before. An upsert stores only the rows it brings and readers
-    combine the parts. Once there are ``max_parts``, the next upsert folds them into one.
+    however the rows were grouped before. An upsert stores only the rows it brings, and readers
+    combine the parts. To keep those few, every eighth upsert folds the last eight into one, every
+    64th the last 64, and so on; a row is thus rewritten only a logarithmic number of times.
     """
 
     def __init__(
@@ -119,15 +127,15 @@ class MergingTable(StoredTable):
         location: str,
         schema: str,
         combine: Callable[[DataFrame], DataFrame],
-        max_parts: int = 16,
+        fold_every: int = 8,
     ):
         super().__init__(spark, location, schema)
         self.combine = combine
-        self.max_parts = max_parts
+        self.fold_every = fold_every
 
     def read(self) -> DataFrame:
         """One row per key."""
-        parts = self._current()
+        parts = _current(self._commits())
         rows = self._read(parts)
         return self.combine(rows) if len(parts) > 1 else rows
 
@@ -135,10 +143,14 @@ class MergingTable(StoredTable):
         """The rows before combining, for readers that first narrow them down to a few keys."""
         return super().read()
 
-    def upsert(self, rows: DataFrame, tag: str) -> None:
+    def upsert(self, rows: DataFrame, tag: str = "") -> None:
         """Merge in ``rows``, which hold each key at most once."""
-        parts = self._current()
-        if len(parts) < self.max_parts:
-            self.append(rows, tag)
-        else:
-            self.replace(self.combine(self._read(parts).unionByName(rows)), tag)
+        number, span = self._next_number(), 1
+        while number % (span * self.fold_every) == 0:
+            span *= self.fold_every
+        first = number - span + 1
+        if span > 1:
+            folded = [part for part in _current(self._commits()) if part.number >= first]
+            first = min(part.first for part in folded)
+            rows = self.combine(self._read(folded).unionByName(rows))
+        self._commit(rows, tag, number, first)

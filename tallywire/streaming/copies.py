@@ -1,20 +1,23 @@
 """Dropping redelivered rows from a stream."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it. Needs the update output mode.
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """Each row once, in the batch that first brings it. Rows with the same ``key`` are copies.
 
-    ``dropDuplicates`` would send every copy of a row to the same task. An aggregation combines
-    copies before the shuffle instead, and a row is new if all its copies so far carry the same
-    batch time. Copies are recognised however far apart they come, so no state is ever evicted.
+    Copies are recognised however far apart they come, so there is no watermark and the state keeps
+    every key. On a stream, ``dropDuplicates`` has no step before its shuffle and would send all
+    copies of a row to one task. Each task therefore thins out its own copies first.
     """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
+
+    # Nested, so that it travels with the task and executors need not have this package.
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from distinct.aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])

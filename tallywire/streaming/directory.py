@@ -1,5 +1,7 @@
 """Streams around the city directory: changes coming in, and lookups going out."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from tallywire.plans.directory.table import CityTable, open_city_table
 from tallywire.plans.telemetry.access import is_found
 from tallywire.sources.tables import SCHEMAS, stream_parquet
 from tallywire.storage.scratch import materialize
+from tallywire.streaming.copies import first_arrivals
 from tallywire.streaming.job import StreamJob
 
 
@@ -61,7 +64,7 @@ class LookupDemand(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, cities: DataFrame):
         super().__init__(spark, folder)
-        self._answers = materialize(by_folded_name(cities).select("text", "first.country_code"))
+        self.cities = cities
         self._demand = self.merging_table(
             "demand", "hour_start timestamp_ntz, country_code string, requests bigint", self._add_up
         )
@@ -71,14 +74,15 @@ class LookupDemand(StreamJob):
         return rows.groupBy("hour_start", "country_code").agg(F.sum("requests").alias("requests"))
 
     def writers(self, requests):
-        return {"demand": self.each_batch(requests, self.apply)}
+        answers = materialize(by_folded_name(self.cities).select("text", "first.country_code"))
+        return {"demand": self.each_batch(requests.drop("seq"), partial(self.apply, answers))}
 
-    def apply(self, requests: DataFrame, tag: str) -> None:
+    def apply(self, answers: DataFrame, requests: DataFrame, tag: str) -> None:
         """Add the batch's requests. Those that name no city count under a null code."""
         asked = requests.groupBy(
             floor_time(F.col("ts"), HOUR).alias("hour_start"), F.lower("city_name").alias("text")
         ).agg(F.count("*").alias("requests"))
-        self._demand.upsert(self._add_up(asked.join(self._answers, "text", "left")), tag)
+        self._demand.upsert(self._add_up(asked.join(answers, "text", "left")), tag)
 
     def read(self) -> DataFrame:
         """The requests per hour and country so far."""
@@ -108,9 +112,7 @@ class FollowUps(StreamJob):
     def writers(self, log, posts):
         period = period_number(to_seconds(F.col("ts")), self.within)
         failed = (
-            log.where(~is_found())
-            .select("seq", "ts", "city_name")
-            .dropDuplicates(["seq"])
+            first_arrivals(log.where(~is_found()).select("seq", "ts", "city_name"), "seq")
             .select(
                 F.lower("city_name").alias("text"),
                 F.explode(F.array(period, period + 1)).alias("period"),

@@ -70,8 +70,8 @@ class DeduplicatedRevenue(StreamJob):
             "debit_amount_42", F.col("debit_amount_42") + 0.0
         )
         digest = F.unhex(F.sha2(F.to_json(content), 256)).alias("digest")
-        distinct = first_arrivals(timed_charges(records).select(digest, "event_day", "debit"))
-        return {"days": self.each_batch(distinct, self.apply, "update")}
+        charges = timed_charges(records).select(digest, "event_day", "debit")
+        return {"days": self.each_batch(first_arrivals(charges, "digest"), self.apply)}
 
     def apply(self, new_records: DataFrame, tag: str) -> None:
         """Add the records that no earlier batch held."""
@@ -93,7 +93,10 @@ class FinalRevenue(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, grace: int = 2 * HOUR):
         super().__init__(spark, folder)
         self._deadline = F.col("window_start") + seconds(QUARTER_HOUR + grace)
-        self.published = self.table("published", f"window_start timestamp_ntz, {_TOTALS}")
+        # Every batch reads this table, so its parts are folded, though no key ever comes twice.
+        self.published = self.merging_table(
+            "published", f"window_start timestamp_ntz, {_TOTALS}", lambda rows: rows
+        )
         self.late_records = self.table("late_records", f"{SCHEMAS['sms_records']}, copies bigint")
         self._on_time = self.merging_table(
             "on_time",
@@ -147,7 +150,8 @@ class FinalRevenue(StreamJob):
         return F.lit(True) if last is None else F.col("window_start") > moment(last)
 
     def _publish(self, is_due: Column) -> None:
-        self.published.append(self._on_time.read().where(is_due & (F.col("record_count") > 0)))
+        due = self._on_time.read().where(is_due & (F.col("record_count") > 0))
+        self.published.upsert(due.drop("file_time"))
 
     def read(self) -> DataFrame:
         """Each quarter hour's published figures, beside those of its late records."""

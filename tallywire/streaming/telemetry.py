@@ -93,7 +93,7 @@ class AccessStats(StreamJob):
 
     def writers(self, log):
         lookups = found_rows(log).select("seq", "ts", "cache_key", "country_code", "is_hit")
-        return {"stats": self.each_batch(first_arrivals(lookups), self.apply, "update")}
+        return {"stats": self.each_batch(first_arrivals(lookups, "seq"), self.apply)}
 
     def apply(self, new_lookups: DataFrame, tag: str) -> None:
         """Publish the totals and the recent keys together, in one commit."""

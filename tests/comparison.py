@@ -25,12 +25,12 @@ _SQL_TYPES = {
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each table that the folder holds."""
+    """An in-process DuckDB with a view for each table of the folder."""
     connection = duckdb.connect()
     for table in SCHEMAS:
-        location = table_location(data_dir, table)
-        if Path(location).exists():
-            connection.read_parquet(location).create_view(table)
+        location = Path(table_location(data_dir, table))
+        files = location / "*.parquet" if location.is_dir() else location
+        connection.read_parquet(str(files)).create_view(table)
     return connection
 
 

@@ -56,11 +56,15 @@ def test_upserts_combine_the_same_before_and_after_folding(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))
 
-    table = MergingTable(spark, str(tmp_path), SCHEMA, add_up, max_parts=2)
-    for load in [0, 1, 2, 2, 3, 0]:
-        table.upsert(frame(spark, SCHEMA, [("all", 1), (str(load), 1)]), tag=str(load))
-    assert_rows(table.read(), [("all", 4), *((str(load), 1) for load in range(4))])
-    assert len(table.superseded()) == 2
+    table = MergingTable(spark, str(tmp_path), SCHEMA, add_up, fold_every=2)
+    loads = set()
+    for load in "01223045":
+        table.upsert(frame(spark, SCHEMA, [("all", 1), (load, 1)]), tag=load)
+        loads.add(load)
+        assert_rows(table.read(), [("all", len(loads)), *((load, 1) for load in loads)])
+    # The first four loads are in one part by now, and the last two in another.
+    assert_rows(table.read_parts().where("key = 'all'"), [("all", 4), ("all", 2)])
+    assert len(table.superseded()) == 4
 
 
 def test_scratch_lies_in_the_shared_folder_and_a_scope_frees_only_its_own(spark, tmp_path):
