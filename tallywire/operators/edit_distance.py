@@ -8,7 +8,9 @@ The texts are made distinct first. The size of a variant's group then depends on
 the text's length, never on the number of rows.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywire.operators.skew import lookup_join
@@ -17,13 +19,31 @@ from tallywire.storage.scratch import materialize
 # Longer variants are shuffled as their SHA-256, or a text's bytes would grow with its square.
 _LONGEST_PLAIN = 63
 
+# The work per text also grows with its square, so longer ones must first show a possible partner.
+_LONGEST_UNCHECKED = 256
+
+
+def _without_loners(texts: DataFrame) -> DataFrame:
+    """Leave out the long texts that no other comes within one character of in length."""
+    length = F.length("text")
+    contested = (
+        texts.where(length >= _LONGEST_UNCHECKED)
+        .select(F.explode(F.sequence(length - 1, length + 1)).alias("length"))
+        .groupBy("length")
+        .count()
+        .agg(F.collect_set(F.when(F.col("count") > 1, F.col("length"))))
+    )
+    has_partner = F.array_contains(contested.scalar(), length)
+    return texts.where((length <= _LONGEST_UNCHECKED) | has_partner)
+
 
 def _variants(texts: DataFrame) -> DataFrame:
     """Each ``text`` once per ``variant``. ``lost`` is the missing character's place, or 0."""
     lost, variant = F.col("lost"), F.col("variant")
     shortened = F.overlay("text", F.lit(""), lost, 1)
     return (
-        texts.withColumn("lost", F.explode(F.sequence(F.lit(0), F.length("text"))))
+        _without_loners(texts)
+        .withColumn("lost", F.explode(F.sequence(F.lit(0), F.length("text"))))
         .withColumn("variant", F.when(lost > 0, shortened).otherwise(F.col("text")))
         .withColumn(
             "variant",
@@ -64,10 +84,7 @@ def match_near(probes: DataFrame, targets: DataFrame) -> DataFrame:
     ``matches`` entries, of which ``id`` is the least. No text occurs twice in the two together.
     """
     lost = F.col("lost")
-    longest_target = targets.agg(F.max(F.length("text"))).scalar()
-    texts = probes.where(F.length("text") <= longest_target + 1).unionByName(
-        targets, allowMissingColumns=True
-    )
+    texts = probes.unionByName(targets, allowMissingColumns=True)
     # Losing any letter of a run gives the same variant, so an insertion counts at the run's start.
     letter, letter_before = (F.substring("text", at, F.lit(1)) for at in (lost, lost - 1))
     variants = _variants(texts).withColumn("counts", (lost <= 1) | (letter != letter_before))
@@ -75,7 +92,7 @@ def match_near(probes: DataFrame, targets: DataFrame) -> DataFrame:
     same_variant = Window.partitionBy("variant")
     same_place = Window.partitionBy("variant", "lost")
 
-    def across_lengths(aggregate, name: str):
+    def across_lengths(aggregate: Callable[[Column], Column], name: str) -> Column:
         shorter = aggregate(F.when(lost == 0, F.col(name))).over(same_variant)
         longer = aggregate(F.when((lost > 0) & F.col("counts"), F.col(name))).over(same_variant)
         return F.when(lost == 0, longer).when(F.col("counts"), shorter).alias(name)

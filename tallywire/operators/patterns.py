@@ -1,168 +1,136 @@
-r"""Match many LIKE patterns against many texts without trying every pair.
+"""Match many LIKE patterns against many texts without trying every pair.
 
-``%`` matches any characters or none, ``_`` exactly one, and ``\`` makes the next one literal. A
-pattern that ends in a lone backslash matches nothing. Each kind of pattern becomes an equi-join:
+Each kind of pattern becomes an equi-join:
 
 * without wildcards, on the text itself;
 * with nothing but wildcards, on the text's length;
 * otherwise on the rarest fragment of its literal parts, and the candidates are then verified.
-
-Patterns and texts must be in lower case, which leaves capital letters free to serve as markers.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallywire.functions import wildcards
 from tallywire.functions.evaluation import evaluated_once
 from tallywire.operators.skew import lookup_join, sized
 from tallywire.storage.scratch import materialize
 
-_ANY, _ONE, _START, _END, _BACKSLASH = "A", "O", "S", "E", "B"
-_WILDCARD = f"[{_ANY}{_ONE}]"
+# Mark the ends of a text, so that a fragment can be tied to one. Texts have no capital letters.
+_START, _END = "S", "E"
 
-# A literal in mid-pattern is cut to one of these lengths. Longer fragments give fewer false
-# candidates, but each length in use has to be tried at every offset of every text.
-_INNER_LENGTHS = (1, 2, 4, 8, 16)
+# A literal in mid-pattern is cut to one of these sizes, in bytes. Longer fragments give fewer
+# false candidates, but each size in use has to be tried at every offset of every text.
+_INNER_SIZES = (1, 2, 4, 8, 16)
 
 
 def match_patterns(patterns: DataFrame, targets: DataFrame) -> DataFrame:
-    """One row per pattern with a match: ``pattern``, ``matches`` and the least ``first``.
+    """For each ``pattern`` that matches: its ``matches``, and the matching target of least ``id``.
 
-    ``patterns`` has distinct values of ``pattern``. ``targets`` has distinct values of ``text``,
-    each standing for ``matches`` entries of which ``first`` is the least. It is read several
-    times, so it should be cheap to read.
+    ``patterns`` has distinct lower-case values of ``pattern``. In ``targets``, each lower-case
+    ``text`` has its own ``id`` and stands for ``matches`` entries; other columns are passed on.
+    Both are read several times, so they should be cheap to read.
     """
-    marked = patterns.withColumn("marked", evaluated_once(_mark_wildcards(F.col("pattern"))))
-    has_wildcard = F.col("marked").rlike(_WILDCARD)
-    has_literal = F.col("marked").rlike(f"[^{_ANY}{_ONE}]")
-    plain = marked.where(~has_wildcard).join(targets, F.col("marked") == F.col("text"))
+    marked = F.col("marked")
+    patterns = patterns.withColumn(
+        "marked", evaluated_once(wildcards.mark_wildcards(F.col("pattern")))
+    )
+    plain = patterns.where(~wildcards.has_wildcard(marked)).join(targets, marked == F.col("text"))
 
-    longest_text = targets.agg(F.max(F.length("text"))).scalar()
     wild = materialize(
-        marked.where(has_wildcard & (_least_length(F.col("marked")) <= longest_text)).withColumn(
+        patterns.where(wildcards.has_wildcard(marked)).withColumn(
             "pattern_no", F.monotonically_increasing_id()
         )
     )
+    by_length = _match_by_length(wild.where(~wildcards.has_literal(marked)), targets)
+    by_fragment = _match_by_fragment(wild.where(wildcards.has_literal(marked)), targets)
+    matched = _summarise(by_length.unionByName(by_fragment), "pattern")
     return (
-        plain.select("pattern", "matches", "first")
-        .unionByName(_match_by_length(wild.where(~has_literal), targets))
-        .unionByName(_match_by_fragment(wild.where(has_literal), targets))
+        matched.join(targets.drop("matches"), "id")
+        .unionByName(plain.drop("marked"))
+        .select("pattern", *targets.columns)
     )
 
 
-def _mark_wildcards(pattern: Column) -> Column:
-    """The pattern with markers for wildcards and its escapes resolved; null if one dangles."""
-    text = F.replace(pattern, F.lit("\\\\"), F.lit(_BACKSLASH))
-    dangling = text.endswith("\\")
-    text = F.regexp_replace(text, r"(?<!\\)%+", _ANY)
-    text = F.regexp_replace(text, r"(?<!\\)_", _ONE)
-    text = F.replace(F.replace(text, F.lit("\\")), F.lit(_BACKSLASH), F.lit("\\"))
-    return F.when(~dangling, text)
-
+def _summarise(matches: DataFrame, *keys: str | Column) -> DataFrame:
+    return matches.groupBy(*keys).agg(F.sum("matches").alias("matches"), F.min("id").alias("id"))
 
-def _least_length(marked: Column) -> Column:
-    return F.length(F.replace(marked, F.lit(_ANY)))
 
+def _for_each_in_use(rows: DataFrame, patterns: DataFrame, name: str) -> DataFrame:
+    """Repeat the rows for each value of a pattern column that takes a few per text length."""
+    in_use = patterns.agg(F.collect_set(name)).scalar()
+    return rows.withColumn(name, in_use).withColumn(name, F.explode(name))
 
-def _regex(marked: Column) -> Column:
-    """The pattern as a regular expression that cannot backtrack exponentially, as LIKE can.
 
-    A part between two ``%`` loses nothing by matching as early as possible, so it is made atomic.
-    """
-    text = F.replace(F.regexp_replace(marked, r"\p{Punct}", r"\\$0"), F.lit(_ONE), F.lit("."))
-    text = F.regexp_replace(text, f"{_ANY}([^{_ANY}]*+)(?={_ANY})", "(?>.*?$1)")
-    return F.concat(F.lit("(?s)^"), F.replace(text, F.lit(_ANY), F.lit(".*")), F.lit(r"\z"))
+def _match_by_length(patterns: DataFrame, targets: DataFrame) -> DataFrame:
+    """Patterns such as ``___`` and ``_%``, answered from the number of texts of each length."""
+    marked, length, least = F.col("marked"), F.col("length"), F.col("span.least")
+    span = F.struct(
+        wildcards.least_length(marked).alias("least"),
+        wildcards.is_open_ended(marked).alias("or_more"),
+    )
+    patterns = patterns.withColumn("span", span)
+    lengths = _summarise(targets, F.length("text").alias("length"))
+    fitting = _for_each_in_use(lengths, patterns, "span").where(
+        (length == least) | (F.col("span.or_more") & (length > least))
+    )
+    return patterns.join(_summarise(fitting, "span"), "span").select("pattern", "matches", "id")
 
 
 def _bracketed(text: str) -> Column:
     return F.concat(F.lit(_START), F.col(text), F.lit(_END))
 
 
-def _fragments(rows: DataFrame, text: str) -> DataFrame:
-    """One row for each ``fragment`` of ``text`` that has the row's ``shape``, with its ``offset``.
+def _fragments(rows: DataFrame, owner: str, text: Column) -> DataFrame:
+    """``owner`` with the hash of each ``fragment`` of the text in the row's ``shape``.
 
-    A shape is a length, and whether the fragment must lie at the start or at the end.
+    A shape is a size, and whether the fragment must lie at the start or at the end.
     """
-    shape = F.col("shape")
-    last = F.length(text) - shape["length"] + 1
+    shape, raw = F.col("shape"), F.col("raw")
+    last = F.length(raw) - shape["size"] + 1
     offsets = F.sequence(
         F.when(shape["at_end"], last).otherwise(1), F.when(shape["at_start"], 1).otherwise(last)
     )
+    fragment = F.xxhash64(shape, F.substring(raw, F.col("offset"), shape["size"]))
     return (
-        rows.where(last >= 1)
+        rows.withColumn("raw", evaluated_once(text.cast("binary")))
+        .where(last >= 1)
         .withColumn("offset", F.explode(offsets))
-        .withColumn("fragment", F.substring(text, F.col("offset"), shape["length"]))
-    )
-
-
-def _summarise(matches: DataFrame, *keys: str | Column) -> DataFrame:
-    return matches.groupBy(*keys).agg(
-        F.sum("matches").alias("matches"), F.min("first").alias("first")
+        .select(owner, fragment.alias("fragment"))
     )
 
 
-def _match_by_length(patterns: DataFrame, targets: DataFrame) -> DataFrame:
-    """Patterns such as ``___`` and ``_%``, which only ask for a length or a least length."""
-    exactly = _summarise(targets, F.length("text").alias("length"))
-    at_least = _summarise(
-        exactly.withColumn("length", F.explode(F.sequence(F.lit(0), "length"))), "length"
-    )
-    offered = exactly.withColumn("open", F.lit(False)).unionByName(
-        at_least.withColumn("open", F.lit(True))
-    )
-    asked = patterns.select(
-        "pattern",
-        _least_length(F.col("marked")).alias("length"),
-        F.col("marked").contains(_ANY).alias("open"),
-    )
-    return asked.join(offered, ["length", "open"]).select("pattern", "matches", "first")
-
-
-def _required_fragments(patterns: DataFrame) -> DataFrame:
-    """Fragments that any text matching the pattern must contain, with their shapes."""
+def _shaped_literals(patterns: DataFrame) -> DataFrame:
+    """Each ``literal`` part of a pattern, with the ``shape`` of the fragments to look for."""
     literal = F.col("literal")
+    size = F.octet_length(literal)
     at_start, at_end = literal.startswith(_START), literal.endswith(_END)
-    inner = F.greatest(*(F.when(F.length(literal) >= length, length) for length in _INNER_LENGTHS))
+    inner_size = F.greatest(*(F.when(size >= inner, inner) for inner in _INNER_SIZES))
     shape = F.struct(
-        F.when(at_start | at_end, F.length(literal)).otherwise(inner).alias("length"),
+        F.when(at_start | at_end, size).otherwise(inner_size).alias("size"),
         at_start.alias("at_start"),
         at_end.alias("at_end"),
     )
-    literals = patterns.select(
-        "pattern_no", F.explode(F.split(_bracketed("marked"), _WILDCARD)).alias("literal")
-    ).where(~literal.isin("", _START, _END))
-    return _fragments(literals.withColumn("shape", shape), "literal").drop("literal", "offset")
+    return (
+        patterns.withColumn("literal", F.explode(wildcards.literals(_bracketed("marked"))))
+        .where(~literal.isin("", _START, _END))
+        .withColumn("shape", shape)
+    )
 
 
 def _match_by_fragment(patterns: DataFrame, targets: DataFrame) -> DataFrame:
     """Patterns with literal parts, each tried on just the texts that hold its rarest fragment."""
-    required = _required_fragments(patterns)
-    texts = (
-        targets.withColumn("bracketed", _bracketed("text"))
-        .withColumn("shape", required.agg(F.collect_set("shape")).scalar())
-        .withColumn("shape", F.explode("shape"))
-    )
-    # A text that holds a fragment several times is listed for the first only.
-    holders = materialize(
-        _fragments(texts, "bracketed")
-        .join(required.drop("pattern_no"), ["fragment", "shape"], "left_semi")
-        .withColumn("first_offset", evaluated_once(F.instr("bracketed", F.col("fragment"))))
-        .where(F.col("offset") == F.col("first_offset"))
-        .select("fragment", *targets.columns)
-    )
+    literals = _shaped_literals(patterns)
+    required = _fragments(literals, "pattern_no", F.col("literal"))
+    offered = _fragments(_for_each_in_use(targets, literals, "shape"), "id", _bracketed("text"))
+    holders = materialize(offered.join(required, "fragment", "left_semi").distinct())
 
+    # A fragment that no text holds has no count, sorts first, and leaves its pattern unmatched.
     rarest = (
         required.join(holders.groupBy("fragment").count(), "fragment", "left")
         .groupBy("pattern_no")
         .agg(F.min_by("fragment", F.struct("count", "fragment")).alias("fragment"))
     )
-    probes = patterns.join(rarest, "pattern_no").select(
-        "fragment",
-        "pattern",
-        _regex(F.col("marked")).alias("regex"),
-        _least_length(F.col("marked")).alias("least_length"),
-    )
-    long_enough = F.length("text") >= F.col("least_length")
-    verified = F.when(long_enough, F.regexp_like("text", F.col("regex")))
-    candidates = lookup_join(holders, sized(probes), ["fragment"], "inner")
-    return _summarise(candidates.where(verified), "pattern")
+    probes = sized(patterns.join(rarest, "pattern_no"))
+    candidates = lookup_join(holders.join(targets, "id"), probes, ["fragment"], "inner", holders)
+    verified = candidates.where(wildcards.matches(F.col("text"), F.col("marked")))
+    return verified.select("pattern", "matches", "id")

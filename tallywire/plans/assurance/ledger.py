@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallywire.functions.money import DEBIT_TYPE, revenue
 from tallywire.plans.charges import charges
+from tallywire.session import run_together
 from tallywire.sources.tables import SCHEMAS
 from tallywire.storage.filesystem import child
 from tallywire.storage.tables import MergingTable, StoredTable
@@ -41,9 +42,12 @@ class Ledger:
     def merge(self, records: DataFrame, load: str) -> None:
         """Commit the named load, unless it is already in. Records lacking an id are set aside."""
         identified = F.col("cdr_id_1").isNotNull() & F.col("cdr_sub_id_2").isNotNull()
-        self.unidentified.append(records.where(~identified), tag=load)
         entries = charges(records.where(identified)).withColumn("deliveries", F.lit(1))
-        self._entries.upsert(_current_versions(entries), tag=load)
+        run_together(
+            records.sparkSession,
+            lambda: self._entries.upsert(_current_versions(entries), tag=load),
+            lambda: self.unidentified.append(records.where(~identified), tag=load),
+        )
 
     def read(self) -> DataFrame:
         """Each piece's current version, and the number of times it was delivered."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallywire.functions.evaluation import evaluated_once
 from tallywire.operators.skew import lookup_join
 from tallywire.plans.charges import charges
+from tallywire.session import run_together
 from tallywire.sinks.files import write_parquet
 
 
@@ -37,10 +38,13 @@ def screen(
     """Write two new tables, and fail unless together they hold as many rows as the input."""
     diagnosed = diagnose(records, pay_types)
     is_clean = F.col("reason").isNull()
-    clean = write_parquet(diagnosed.where(is_clean).drop("reason"), clean_location)
-    quarantined = write_parquet(diagnosed.where(~is_clean), quarantine_location)
-
-    read, written = records.count(), clean.union(quarantined.drop("reason")).count()
+    clean, quarantined, read = run_together(
+        records.sparkSession,
+        lambda: write_parquet(diagnosed.where(is_clean).drop("reason"), clean_location),
+        lambda: write_parquet(diagnosed.where(~is_clean), quarantine_location),
+        records.count,
+    )
+    written = clean.union(quarantined.drop("reason")).count()
     if read != written:
         raise RuntimeError(f"{read} records were read, but {written} were written.")
     return Screened(clean, quarantined)

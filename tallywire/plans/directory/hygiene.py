@@ -6,32 +6,22 @@ from pyspark.sql import functions as F
 from tallywire.operators.components import connected_components
 from tallywire.operators.edit_distance import near_links
 from tallywire.operators.skew import lookup_join, sized
-
-
-def by_folded_name(cities: DataFrame) -> DataFrame:
-    """The table as lookups see it: per lower-cased ``text``, the ``matches`` and the ``first``.
-
-    Writes tell cases apart and lookups do not, so several cities can match. The one with the
-    lowest id answers.
-    """
-    return cities.groupBy(F.lower("name").alias("text")).agg(
-        F.count("*").alias("matches"), F.min(F.struct("id", "name", "country_code")).alias("first")
-    )
+from tallywire.plans.directory.table import by_folded_name
 
 
 def shadowed_cities(cities: DataFrame) -> DataFrame:
     """The cities that no lookup can reach, each with the city that answers in its place."""
-    contested = sized(by_folded_name(cities).where(F.col("matches") > 1))
-    answering = F.col("first")
+    answering = (
+        by_folded_name(cities)
+        .where(F.col("matches") > 1)
+        .select("text", "id", "country_code")
+        .toDF("text", "answering_id", "answering_code")
+    )
     return (
-        lookup_join(cities.withColumn("text", F.lower("name")), contested, ["text"], "inner")
-        .where(F.col("id") != answering["id"])
-        .select(
-            *cities.columns,
-            answering["id"].alias("answering_id"),
-            answering["country_code"].alias("answering_code"),
-            (F.col("country_code") != answering["country_code"]).alias("code_differs"),
-        )
+        lookup_join(cities.withColumn("text", F.lower("name")), sized(answering), ["text"], "inner")
+        .where(F.col("id") != F.col("answering_id"))
+        .withColumn("code_differs", F.col("country_code") != F.col("answering_code"))
+        .drop("text")
     )
 
 

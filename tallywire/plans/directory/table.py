@@ -9,6 +9,22 @@ from tallywire.storage.scratch import materialize, scratch_scope
 from tallywire.storage.tables import StoredTable
 
 
+def by_folded_name(cities: DataFrame) -> DataFrame:
+    """The table as lookups see it: each lower-cased ``text``, with the city that answers it.
+
+    Writes tell cases apart and lookups do not, so a text can have several ``matches``. The one
+    with the lowest id answers.
+    """
+    return (
+        cities.groupBy(F.lower("name").alias("text"))
+        .agg(
+            F.count("*").alias("matches"),
+            F.min(F.struct("id", "name", "country_code")).alias("city"),
+        )
+        .select("text", "matches", "city.*")
+    )
+
+
 def net_changes(changes: DataFrame) -> DataFrame:
     """One row per name: the ``new_code`` it ends up with and the ``first_seq`` it came at."""
     return changes.groupBy("name").agg(

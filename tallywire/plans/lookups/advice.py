@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 
 from tallywire.operators.edit_distance import match_near
 from tallywire.plans.directory.changes import clean_feed
-from tallywire.plans.directory.hygiene import by_folded_name
-from tallywire.plans.directory.table import net_changes
+from tallywire.plans.directory.table import by_folded_name, net_changes
 from tallywire.plans.lookups.resolving import demand
 from tallywire.storage.scratch import materialize
 
 
 def suggest_cities(requests: DataFrame, cities: DataFrame) -> DataFrame:
     """Each requested text that is no city's name, with the cities one edit away and the first."""
-    names = materialize(by_folded_name(cities).select("text", "matches", "first.id"))
+    names = materialize(by_folded_name(cities).select("text", "matches", "id"))
     asked = demand(requests).select(F.col("request_text").alias("text"), "requests")
     unknown = materialize(
         asked.join(names, "text", "left_anti").withColumn("probe", F.monotonically_increasing_id())

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallywire.operators.ordered import as_of_join
 from tallywire.operators.skew import lookup_join
 from tallywire.plans.directory.changes import accepted_posts
-from tallywire.plans.directory.hygiene import by_folded_name
+from tallywire.plans.directory.table import by_folded_name
 from tallywire.plans.telemetry.access import found_lookups, is_hit
 from tallywire.storage.scratch import materialize
 
@@ -21,7 +21,7 @@ def resolve_as_of(requests: DataFrame, cities: DataFrame, posts: DataFrame) -> D
     Of the spellings that differ only in case, the first to exist answers for good. Only its
     posts can change an answer, which reduces the job to one as-of join.
     """
-    stored = by_folded_name(cities).select("text", "first.name", "first.country_code")
+    stored = by_folded_name(cities).select("text", "name", "country_code")
     # A stored row has no time, and so comes before every post.
     versions = materialize(_posted_versions(posts).unionByName(stored, allowMissingColumns=True))
     answering = versions.groupBy("text").agg(F.min_by("name", F.struct("ts", "seq")).alias("name"))

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from tallywire.functions.text import cache_key, is_filled
 from tallywire.operators.patterns import match_patterns
 from tallywire.operators.skew import lookup_join, sized
-from tallywire.plans.directory.hygiene import by_folded_name
-from tallywire.plans.directory.table import read_cities
+from tallywire.plans.directory.table import by_folded_name, read_cities
 from tallywire.sinks.files import write_parquet
 from tallywire.sources.tables import read_parquet
-from tallywire.storage.scratch import materialize
+from tallywire.storage.scratch import materialize_all
 
 
 def demand(requests: DataFrame) -> DataFrame:
@@ -35,42 +34,42 @@ def match_exactly(cities: DataFrame, requests: DataFrame) -> DataFrame:
 def resolve_names(requests: DataFrame, cities: DataFrame) -> DataFrame:
     """The answer to each request that names a city, ignoring case. Nothing is a wildcard."""
     asked = requests.select("seq", "city_name", F.lower("city_name").alias("text"))
-    answers = by_folded_name(cities).select("text", "first.id", "first.country_code")
+    answers = by_folded_name(cities).select("text", "id", "country_code")
     return lookup_join(asked, answers, ["text"], "inner").select(
         "seq", F.col("city_name").alias("city"), F.col("id").alias("city_id"), "country_code"
     )
 
 
-def _match_as_patterns(texts: DataFrame, cities: DataFrame) -> DataFrame:
-    """For each distinct ``request_text`` that matches: the ``matches`` and the ``first`` city."""
-    patterns = texts.select(F.col("request_text").alias("pattern"))
-    matched = match_patterns(patterns, materialize(by_folded_name(cities)))
+def _match_as_patterns(texts: DataFrame, names: DataFrame) -> DataFrame:
+    """For each distinct ``request_text`` that matches: its ``matches`` and the answering city."""
+    matched = match_patterns(texts.select(F.col("request_text").alias("pattern")), names)
     return matched.withColumnRenamed("pattern", "request_text")
 
 
 def resolve_patterns(requests: DataFrame, cities: DataFrame) -> DataFrame:
     """Each wildcard request as typed, with how many cities it matches and the one that answers."""
-    typed = (
+    typed, names = materialize_all(
         requests.where(F.col("city_name").rlike(r"[%_\\]"))
         .groupBy(F.col("city_name").alias("pattern"))
         .agg(F.count("*").alias("requests"))
-        .withColumn("request_text", F.lower("pattern"))
+        .withColumn("request_text", F.lower("pattern")),
+        by_folded_name(cities),
     )
-    matched = _match_as_patterns(typed.select("request_text").distinct(), cities)
+    matched = _match_as_patterns(typed.select("request_text").distinct(), names)
     return typed.join(matched, "request_text", "left").select(
         "pattern",
         "requests",
         F.coalesce("matches", F.lit(0)).alias("match_count"),
-        F.col("first.id").alias("city_id"),
-        "first.name",
-        "first.country_code",
+        F.col("id").alias("city_id"),
+        "name",
+        "country_code",
     )
 
 
 def unanswered(requests: DataFrame, cities: DataFrame) -> DataFrame:
     """The :func:`demand` that matches no city, even as a pattern."""
-    asked = materialize(demand(requests))
-    return asked.join(_match_as_patterns(asked, cities), "request_text", "left_anti")
+    asked, names = materialize_all(demand(requests), by_folded_name(cities))
+    return asked.join(_match_as_patterns(asked, names), "request_text", "left_anti")
 
 
 def answer_requests(requests: DataFrame, cache: DataFrame, cities: DataFrame) -> DataFrame:
@@ -83,16 +82,17 @@ def answer_requests(requests: DataFrame, cache: DataFrame, cities: DataFrame) ->
     cached = cache.where(is_filled(F.col("country_code"))).select(
         "cache_key", F.col("country_code").alias("cached_code")
     )
-    texts = materialize(
+    texts, names = materialize_all(
         asked.select("request_text")
         .distinct()
         .join(cached, cache_key(F.col("request_text")) == F.col("cache_key"), "left")
-        .drop("cache_key")
+        .drop("cache_key"),
+        by_folded_name(cities),
     )
     is_cached = F.col("cached_code").isNotNull()
     hits = texts.where(is_cached).withColumn("cache_status", F.lit("Hit"))
-    misses = _match_as_patterns(texts.where(~is_cached), cities).select(
-        "request_text", "first.country_code", F.lit("Miss").alias("cache_status")
+    misses = _match_as_patterns(texts.where(~is_cached), names).select(
+        "request_text", "country_code", F.lit("Miss").alias("cache_status")
     )
     answers = misses.unionByName(hits.withColumnRenamed("cached_code", "country_code"))
     return lookup_join(asked, sized(answers), ["request_text"]).select(

@@ -1,8 +1,8 @@
 """How subscribers behave over time.
 
-Record times are whole seconds. Every job here first reduces its rows to one per key and second
-and then windows over one day at a time, so a window holds about 86,400 rows at most, even for a
-bulk sender.
+Record times are whole seconds. Every job here first reduces its rows to one per key and second,
+and then works through those a day at a time. Even a bulk sender thus brings a task no more than
+about 86,400 rows at once.
 """
 
 from pyspark.sql import DataFrame, Window

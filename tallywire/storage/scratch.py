@@ -9,10 +9,11 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywire.session import is_local
+from tallywire.session import is_local, run_together
 from tallywire.storage import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -68,3 +69,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     location = scratch_folder(spark)
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
+
+
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """:func:`materialize` several independent tables at the same time."""
+    return run_together(tables[0].sparkSession, *(partial(materialize, rows) for rows in tables))

@@ -14,8 +14,7 @@ from tallywire.functions.clock import (
     to_seconds,
 )
 from tallywire.plans.directory.changes import accepted_posts, validate_posts
-from tallywire.plans.directory.hygiene import by_folded_name
-from tallywire.plans.directory.table import CityTable, open_city_table
+from tallywire.plans.directory.table import CityTable, by_folded_name, open_city_table
 from tallywire.plans.telemetry.access import is_found
 from tallywire.sources.tables import SCHEMAS, stream_parquet
 from tallywire.storage.scratch import materialize
@@ -74,7 +73,7 @@ class LookupDemand(StreamJob):
         return rows.groupBy("hour_start", "country_code").agg(F.sum("requests").alias("requests"))
 
     def writers(self, requests):
-        answers = materialize(by_folded_name(self.cities).select("text", "first.country_code"))
+        answers = materialize(by_folded_name(self.cities).select("text", "country_code"))
         return {"demand": self.each_batch(requests.drop("seq"), partial(self.apply, answers))}
 
     def apply(self, answers: DataFrame, requests: DataFrame, tag: str) -> None:

@@ -114,10 +114,10 @@ def check_patterns(spark, patterns, texts):
     targets = [(text, 2, number) for number, text in enumerate(texts)]
     matched = match_patterns(
         frame(spark, "pattern string", zip(patterns)),
-        frame(spark, "text string, matches bigint, first int", targets),
+        frame(spark, "text string, matches bigint, id int", targets),
     )
     found = {p: [n for text, _, n in targets if brute_force.like(p, text)] for p in patterns}
-    assert_rows(matched, [(p, 2 * len(ns), min(ns)) for p, ns in found.items() if ns])
+    assert_rows(matched, [(p, texts[ns[0]], 2 * len(ns), ns[0]) for p, ns in found.items() if ns])
 
 
 def test_every_short_pattern_against_every_short_text(spark_at_scale):
@@ -134,6 +134,12 @@ def test_hostile_patterns_neither_fail_nor_hang(spark):
     check_patterns(spark, sorted(set(patterns)), texts)
 
 
+def test_very_long_patterns_are_matched_to_their_ends(spark):
+    texts = ["ab" * 10_000 + "c", "ab" * 10_000 + "d", "x" * 300 + "😀" * 300, "y" * 300_000 + "end"]
+    patterns = ["a_" * 10_000 + "c", "a_" * 10_000, "a_" * 9000 + "%d", "%x" * 300 + "%_😀"]
+    check_patterns(spark, [*patterns, "%x" * 301 + "%", "%yen%", "%bd%", "_%"], texts)
+
+
 NEAR_TEXTS = words("a😀", 5)[::2] + ["b" * n + end for n in (62, 63, 64) for end in ("", "c")]
 
 
@@ -163,6 +169,15 @@ def test_match_near_counts_each_neighbour_once(spark, seed):
     assert_rows(matched, [(probe, 3 * len(ns), min(ns)) for probe, ns in near.items() if ns])
 
 
+def test_long_texts_are_compared_whole_and_a_lone_giant_costs_nothing(spark):
+    texts = ["ab" * 1000 + "c", "ab" * 1000, "ab" * 1000 + "dd", "z" * 257, "z" * 256, "y" * 10**6]
+    entries = frame(spark, "id int, text string, block int", [(*e, 0) for e in enumerate(texts)])
+    assert {frozenset(link) for link in near_links(entries).collect()} == {
+        frozenset((0, 1)),
+        frozenset((3, 4)),
+    }
+
+
 def test_components_of_a_long_chain_a_hub_and_scraps(spark_at_scale):
     rng = random.Random(0)
     chain = rng.sample(range(300), 300)
