@@ -47,7 +47,7 @@ def segment_senders(records: DataFrame, segments: int = 6, starts: int = 2) -> D
     # Rounding hides the last bits, which depend on the order in which tasks finish.
     spreads = [F.round(F.stddev_pop(trait), 9) for trait in _traits()]
     count, *spreads = senders.agg(F.count("*"), *spreads).first()
-    if not count:
+    if not any(spreads):
         return senders.withColumn("segment", F.lit(0))
     scaled = [trait / spread if spread else F.lit(0.0) for trait, spread in zip(_traits(), spreads)]
     points = senders.withColumn("features", array_to_vector(F.array(*scaled)))

@@ -177,6 +177,11 @@ def test_segments_are_tight_and_repeatable(records, medium_tables):
     assert_rows(segment_senders(records.repartition(5)), rows)
 
 
+def test_senders_who_are_all_alike_share_one_segment(spark):
+    alike = frame(spark, "sms_records", [record(0, sender=name) for name in ("ann", "eve")])
+    assert_rows(segment_senders(alike).select("sender", "segment"), [("ann", 0), ("eve", 0)])
+
+
 def test_churn_scores_rank_and_are_calibrated_without_seeing_ahead(records, records_before_cutoff):
     rows = score_churn(records, CUTOFF.date()).collect()
     silent = [row.fell_silent for row in rows]
