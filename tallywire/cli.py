@@ -3,10 +3,13 @@
 import argparse
 import inspect
 import logging
+import signal
 import sys
 import typing
 from collections.abc import Callable, Sequence
+from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywire.catalog import QUERIES
@@ -43,6 +46,31 @@ COMMANDS = {
     "query": run_query,
 }
 
+# An argument means the same in every command that has it.
+ARGUMENT_HELP = {
+    "archive": "a folder of charging CSV files, or a Parquet archive of them",
+    "cache": "a Parquet snapshot of the cache entries",
+    "data_dir": "the folder of input tables",
+    "deliveries": "the folder that receives charging CSV files",
+    "destination": "kafka://host:port/topic, or a folder; without it nothing is published",
+    "every": 'keep running, with a batch at this interval, such as "1 minute"',
+    "feeds": "a city CSV file, a folder of them, or a Parquet archive of them",
+    "files_per_batch": "the most files to take into one batch",
+    "initial": "the cities that a new table starts from",
+    "log": "the access log, as Parquet",
+    "multi_line": "allow line breaks inside quoted fields",
+    "name": "a name that the list command shows",
+    "output": "a new folder for the answers",
+    "pay_types": "the pay-type codes and labels, as headed CSV or Parquet",
+    "posts": "the change requests, as Parquet",
+    "reports": "the folder in which the four reports are kept",
+    "requests": "the lookups to answer, as Parquet",
+    "sorted_posts": "a new folder for the accepted and the rejected posts",
+    "state": "the job's own folder; give the same one to resume",
+    "table": "the folder of the city table",
+    "topic": "kafka://host:port/topic, or a folder that receives Parquet dumps of it",
+}
+
 
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0].replace("``", "")
@@ -53,12 +81,13 @@ def _add_arguments(parser: argparse.ArgumentParser, job: Callable) -> None:
     signature = inspect.signature(job)
     for name, parameter in list(signature.parameters.items())[1:]:
         option = f"--{name.replace('_', '-')}"
+        add = partial(parser.add_argument, help=ARGUMENT_HELP[name])
         if parameter.default is parameter.empty:
-            parser.add_argument(name)
+            add(name)
         elif parameter.annotation is bool:
-            parser.add_argument(option, action="store_true")
+            add(option, action="store_true")
         else:
-            parser.add_argument(option, type=typing.get_args(parameter.annotation)[0])
+            add(option, type=typing.get_args(parameter.annotation)[0])
     if signature.return_annotation is DataFrame:
         parser.add_argument("--save", help="write the result to this new Parquet folder")
 
@@ -90,11 +119,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     spark = spark or build_session(settings=object_store_settings(endpoint) if endpoint else None)
     try:
         result = COMMANDS[command](spark, **arguments)
-    except FileNotFoundError as missing:
-        print(missing, file=sys.stderr)
+        if save:
+            result.write.parquet(save)
+        elif isinstance(result, DataFrame):
+            result.show()
+    except (FileNotFoundError, AnalysisException) as bad_location:
+        print(bad_location, file=sys.stderr)
         return 1
-    if save:
-        result.write.parquet(save)
-    elif isinstance(result, DataFrame):
-        result.show()
+    except KeyboardInterrupt:
+        return 128 + signal.SIGINT
     return 0

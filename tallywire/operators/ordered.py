@@ -109,20 +109,22 @@ def scan_in_order(
     """
     # The cuts come from a random sample. Storing the rows keeps a retry from cutting elsewhere.
     ranged = materialize(
-        rows.repartitionByRange(*keys, *order).withColumn(_RANGE, F.spark_partition_id())
+        rows.repartitionByRange(*keys, *order).withColumns(
+            {_RANGE: F.spark_partition_id(), _GROUP: F.lit(0)}
+        )
     )
-    group = F.struct(*keys) if keys else F.lit(0)
+    group = F.struct(*keys) if keys else F.col(_GROUP)
+    carries = _carries(ranged.withColumn(_GROUP, group), bool(keys), order, measures)
 
     in_range = Window.partitionBy(_RANGE, *keys).orderBy(*order)
     results = [
         measure.result(in_range, F.col(f"_carried_{name}")).alias(name)
         for name, measure in measures.items()
     ]
-    carries = F.broadcast(_carries(ranged.withColumn(_GROUP, group), bool(keys), order, measures))
     return (
         ranged.repartitionById(shuffle_partitions(rows.sparkSession), _RANGE)
         .withColumn(_GROUP, group)
-        .join(carries, [_RANGE, _GROUP], "left")
+        .join(F.broadcast(carries), [_RANGE, _GROUP], "left")
         .select(*rows.columns, *results)
     )
 

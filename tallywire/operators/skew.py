@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Keeping tasks balanced when one key or one file holds a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -83,3 +83,13 @@ def lookup_join(
         return rows.join(F.broadcast(table), list(keys), how)
     salting = Salting(rows if keys_from is None else keys_from, keys)
     return salting.spread(rows).join(salting.replicate(table), [*keys, SALT], how).drop(SALT)
+
+
+def spread_unpacked(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Deal the ``lines`` cut from whole ``files`` out to all cores, if the files are few.
+
+    When the files fill just one wave of tasks, the largest of them decides how long parsing
+    takes, and the input is small enough to shuffle. Larger inputs even out without a shuffle.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(cores) if files.rdd.getNumPartitions() <= cores else lines

@@ -1,6 +1,7 @@
 """Behavioural segments of senders, for tariff design."""
 
 import math
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallywire.functions.money import revenue_or_zero
 from tallywire.plans.charges import is_roaming, positive_debit, sender_charges
+from tallywire.session import run_together
 from tallywire.storage.scratch import materialize
 
 NIGHT_ENDS = 6
@@ -57,10 +59,8 @@ def segment_senders(records: DataFrame, segments: int = 6, starts: int = 2) -> D
     training = points.repartition(tasks, "sender").sortWithinPartitions("sender").select("features")
     training.persist()
     try:
-        models = [
-            KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(training)
-            for seed in range(starts)
-        ]
+        attempts = [KMeans(k=segments, seed=seed, maxIter=50, tol=0.01) for seed in range(starts)]
+        models = run_together(records.sparkSession, *(partial(a.fit, training) for a in attempts))
     finally:
         training.unpersist()
     best = min(models, key=lambda model: round(model.summary.trainingCost / count, 9))

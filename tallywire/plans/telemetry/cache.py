@@ -66,9 +66,14 @@ def unexpired_keys(log: DataFrame, ttl: int = TTL, as_of: datetime | None = None
 
 def keep_most_recent(keys: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """The keys that the cache has room for, with their ``recency_rank``."""
-    order = _most_recent_first()
-    kept = keys.orderBy(*order).limit(capacity)
-    return kept.select(F.row_number().over(Window.orderBy(*order)).alias("recency_rank"), "*")
+    entry = F.struct("last_access", "cache_key", F.struct(*keys.columns).alias("row"))
+    return (
+        keys.orderBy(*_most_recent_first())
+        .limit(capacity)
+        .agg(F.sort_array(F.collect_list(entry), asc=False).alias("kept"))
+        .select(F.posexplode("kept").alias("place", "entry"))
+        .select((F.col("place") + 1).alias("recency_rank"), "entry.row.*")
+    )
 
 
 def hourly_snapshots(log: DataFrame, capacity: int = CAPACITY, ttl: int = TTL) -> DataFrame:

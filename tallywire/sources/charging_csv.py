@@ -7,6 +7,7 @@ first and the two numbers converted afterwards, so a bad field costs only itself
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywire.operators.skew import spread_unpacked
 from tallywire.sources.tables import CHARGING_FIELDS, SCHEMAS, is_parquet, read_parquet
 
 _TEXT_SCHEMA = ", ".join(f"{name} string" for name in CHARGING_FIELDS)
@@ -35,7 +36,7 @@ def unpack_deliveries(archive: DataFrame) -> DataFrame:
     """The records in an archive table of ``file_name`` and whole-file ``content``."""
     below_header = F.regexp_replace("content", r"^\s*+[^\n]*+", "")
     lines = archive.select("file_name", F.explode(F.split(below_header, r"\r?\n")).alias("line"))
-    fields = lines.where(F.col("line").rlike(r"\S")).select(
+    fields = spread_unpacked(lines.where(F.col("line").rlike(r"\S")), archive).select(
         "file_name", F.from_csv("line", F.lit(_TEXT_SCHEMA), _DIALECT).alias("fields")
     )
     return _records(fields.select("file_name", "fields.*"), "file_name")

@@ -2,8 +2,8 @@
 
 Spark's CSV reader applies one column order to all files and does not number rows. Here each file
 has its own order, and the position of a row decides which write wins, so files are taken whole,
-one per row, and cut up with expressions. As with any CSV that allows quoted line breaks, the work
-is spread by file.
+one per row, and cut up with expressions. As with any CSV that allows quoted line breaks, finding
+the rows of a file takes one task.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,7 +68,7 @@ def read_feeds(spark: SparkSession, location: str) -> DataFrame:
         raise FileNotFoundError(f"There is no city feed at {location}.")
     if is_parquet(location):
         return unpack_feeds(read_parquet(spark, location, "city_feed_files"))
-    files = spark.read.text(location, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("content")
-    )
-    return unpack_feeds(files)
+    # Spark gives paths URL-encoded, which would change the order in which they sort.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    files = spark.read.text(location, wholetext=True).select(path, "value")
+    return unpack_feeds(files.toDF("file_name", "content"))

@@ -1,5 +1,6 @@
 """What all streaming jobs share: a folder for progress and results, and how they are run."""
 
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -22,7 +23,7 @@ _LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_POLL_SECONDS = 1
+_POLL_SECONDS = 0.05
 
 
 class StreamJob(ABC):
@@ -85,10 +86,14 @@ class StreamJob(ABC):
 
 
 def _await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait on the queries in turn, so that a failure is seen while the others still run."""
+    """Wait until all queries end, raising the failure of any as soon as it occurs."""
+    # Sleeping here rather than blocking in the JVM also lets Ctrl-C through cleanly.
     running = list(queries)
     while running:
-        running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+        time.sleep(_POLL_SECONDS)
+        for query in [query for query in running if not query.isActive]:
+            query.awaitTermination()
+            running.remove(query)
 
 
 @contextmanager
