@@ -51,7 +51,8 @@ def _flows(arcs: DataFrame, numbers: DataFrame, vertex_count: int, damping: floa
     direct = materialize(along_arcs.select("a", "b", share).union(to_pool))
     # Every vertex owns an equal part of the pool, and passes it on like the rest of its score.
     from_pool = direct.groupBy("b").agg((F.sum("share") / vertex_count).alias("share"))
-    return direct.unionByName(from_pool.withColumn("a", F.lit(_POOL)))
+    # Stored, because these sums could differ in their last bits on a retry, and so in their salt.
+    return direct.unionByName(materialize(from_pool).withColumn("a", F.lit(_POOL)))
 
 
 def _iterate(flows: DataFrame, iterations: int) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallywire.operators.ordered import RunningSum, scan_in_order
 from tallywire.sources.tables import SCHEMAS, is_parquet, read_parquet
 from tallywire.storage.scratch import materialize, scratch_scope
-from tallywire.storage.tables import StoredTable
+from tallywire.storage.tables import LatestTable
 
 
 def by_folded_name(cities: DataFrame) -> DataFrame:
@@ -70,41 +70,43 @@ def merge_cities(cities: DataFrame, changes: DataFrame) -> DataFrame:
     return stored.unionByName(inserted, allowMissingColumns=True)
 
 
-class CityTable(StoredTable):
-    """The city table. Until its first commit it reads as ``initial``, or else as empty.
-
-    Lookups read the table far more often than changes arrive, so each upsert commits a complete
-    new version that needs no merging on read.
-    """
+class CityTable:
+    """The stored city table. Until its first commit it reads as ``initial``, or else as empty."""
 
     def __init__(self, spark: SparkSession, location: str, initial: DataFrame | None = None):
-        super().__init__(spark, location, SCHEMAS["cities"])
+        self.stored = LatestTable(spark, location, SCHEMAS["cities"], key="id")
         self._initial = initial
 
     def read(self) -> DataFrame:
         """The cities as last committed."""
-        if self._initial is not None and not self.exists():
+        if self._initial is not None and not self.stored.exists():
             return self._initial
-        return super().read()
+        return self.stored.read()
 
     def upsert(self, changes: DataFrame) -> None:
         """Merge and commit the changes. Applying the latest changes again alters no row."""
-        with scratch_scope(self.spark):
-            self.replace(merge_cities(self.read(), changes))
+        with scratch_scope(self.stored.spark):
+            self._commit(merge_cities(self.read(), changes))
 
     def upsert_with_outcomes(self, changes: DataFrame) -> DataFrame:
         """Like :meth:`upsert`, but also return the result of :func:`merge_cities`."""
         merged = materialize(merge_cities(self.read(), changes))
-        self.replace(merged)
+        self._commit(merged)
         return merged
 
+    def _commit(self, merged: DataFrame) -> None:
+        """The first commit stores every city, and later ones only those that are new or changed."""
+        if self.stored.exists():
+            merged = merged.where(F.col("outcome").isin("inserted", "changed"))
+        self.stored.upsert(merged)
+
 
 def read_cities(spark: SparkSession, location: str) -> DataFrame:
     """The cities in a Parquet export or a :class:`CityTable`, which must exist."""
     if is_parquet(location):
         return read_parquet(spark, location, "cities")
     table = CityTable(spark, location)
-    if not table.exists():
+    if not table.stored.exists():
         raise FileNotFoundError(f"There is no city table at {location}.")
     return table.read()
 

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from tallywire.storage import filesystem
 
 _MARKERS = "_commits"
+_VERSION = "version"
 
 
 class _Commit(NamedTuple):
@@ -39,7 +40,7 @@ class _Commit(NamedTuple):
 
 
 def _current(commits: list[_Commit]) -> list[_Commit]:
-    """The commits that no later one stands for."""
+    """The commits that no later one stands for, newest first."""
     current: list[_Commit] = []
     for commit in reversed(commits):
         if not current or commit.number < current[-1].first:
@@ -101,14 +102,17 @@ class StoredTable:
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
         return self.spark.range(1).select(*nulls).limit(0)
 
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        """Just the table's columns, in its order and types."""
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+
     def _commit(self, rows: DataFrame, tag: str, number: int, first: int) -> None:
         if not re.fullmatch(r"[\w.-]*", tag):
             raise ValueError(f"A tag holds letters, digits, '_', '.' and '-' only, not {tag!r}.")
         if tag and self.has(tag):
             return
         commit = _Commit(number, first, uuid.uuid4().hex[:8], tag)
-        typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        rows.select(*typed).write.parquet(self._folder(commit))
+        self._conform(rows).write.parquet(self._folder(commit))
         filesystem.create_marker(self.spark, filesystem.child(self.location, _MARKERS, commit.name))
 
 
@@ -152,5 +156,29 @@ class MergingTable(StoredTable):
         if span > 1:
             folded = [part for part in _current(self._commits()) if part.number >= first]
             first = min(part.first for part in folded)
-            rows = self.combine(self._read(folded).unionByName(rows))
+            rows = self.combine(self._read(folded).union(self._conform(rows)))
         self._commit(rows, tag, number, first)
+
+
+class LatestTable(MergingTable):
+    """A :class:`MergingTable` in which an upserted row replaces the one with its non-null key."""
+
+    def __init__(self, spark: SparkSession, location: str, schema: str, key: str):
+        super().__init__(spark, location, f"{schema}, {_VERSION} bigint", self._latest)
+        self.key = key
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        latest = F.max_by(F.struct(*rows.columns), _VERSION).alias("latest")
+        return rows.groupBy(self.key).agg(latest).select("latest.*")
+
+    def read(self) -> DataFrame:
+        """One row per key. While the newer parts are small, the bulk is read without a shuffle."""
+        parts = _current(self._commits())
+        rows = self._read(parts[-1:])
+        if len(parts) > 1:
+            newer = self._read(parts[:-1])
+            rows = self._latest(newer).unionByName(rows.join(newer, self.key, "left_anti"))
+        return rows.drop(_VERSION)
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        return super()._conform(rows.withColumn(_VERSION, F.lit(self._next_number())))

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tallywire.functions.clock import HOUR, floor_time, moment, seconds
 from tallywire.functions.rounding import percentage
-from tallywire.operators.ranking import top_k
 from tallywire.plans.telemetry.access import found_lookups, found_rows, is_hit
 from tallywire.plans.telemetry.cache import CAPACITY, TTL, access, keep_most_recent
 from tallywire.plans.telemetry.messages import (
@@ -19,6 +18,7 @@ from tallywire.sources.tables import stream_parquet
 from tallywire.sources.topics import stream_topic
 from tallywire.storage.filesystem import child
 from tallywire.storage.scratch import materialize
+from tallywire.storage.tables import LatestTable
 from tallywire.streaming.copies import first_arrivals
 from tallywire.streaming.job import StreamJob
 
@@ -152,18 +152,14 @@ class TelemetryMonitor(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.invalid_messages = child(folder, "invalid_messages")
-        self._hours = self.merging_table(
-            "hours",
+        self._hours = LatestTable(
+            spark,
+            child(folder, "hours"),
             "hour_start timestamp_ntz, valid_count bigint, invalid_count bigint, "
             "hit_share double, mean_ms double, max_ms double, last_reported double",
-            self._latest_figures,
+            key="hour_start",
         )
 
-    @staticmethod
-    def _latest_figures(rows: DataFrame) -> DataFrame:
-        most_messages = (F.col("valid_count") + F.col("invalid_count")).desc()
-        return top_k(rows, ["hour_start"], [most_messages], 1, "rank").drop("rank")
-
     def writers(self, topic):
         valid = F.col("is_valid")
         has_all_members = F.array_min(F.array(*map(F.isnotnull, MESSAGE_FIELDS)))

@@ -38,6 +38,13 @@ def test_a_missing_feed_is_reported(spark, tmp_path, capsys):
     assert not (tmp_path / "table").exists()
 
 
+def test_a_folder_given_as_output_is_never_overwritten(spark, tmp_path, capsys):
+    posts = deliver(tmp_path / "posts", "city_posts", [post(1, "Oslo", "NO")])
+    assert main(["apply-posts", posts, str(tmp_path / "table"), posts], spark) == 1
+    assert "already exists" in capsys.readouterr().err
+    assert spark.read.parquet(posts).count() == 1
+
+
 def test_an_unknown_query_is_refused():
     with pytest.raises(SystemExit):
         main(["query", "nothing", "anywhere"])

@@ -18,6 +18,8 @@ from tests import brute_force
 from tests.builders import at, frame, post, write_table
 from tests.comparison import assert_rows, select
 
+CHANGES = "seq bigint, name string, country_code string"
+
 
 def apply_one_by_one(cities, changes):
     """The table after the changes, and the response to each."""
@@ -57,10 +59,19 @@ def test_upserts_do_not_depend_on_where_batches_are_cut(spark, tmp_path_factory,
     changes = [(seq, *write) for seq, write in enumerate(writes)]
     table = CityTable(spark, str(tmp_path_factory.mktemp("cities")))
     for batch in (changes[:cut], changes[cut:]):
-        table.upsert(frame(spark, "seq bigint, name string, country_code string", batch[::-1]))
+        table.upsert(frame(spark, CHANGES, batch[::-1]))
     assert_rows(table.read(), apply_one_by_one([], changes)[0])
 
 
+def test_a_later_upsert_writes_only_what_it_changes(spark, tmp_path):
+    initial = frame(spark, "cities", [(n, f"City {n}", "XA") for n in range(50)])
+    table = CityTable(spark, str(tmp_path), initial)
+    for batch in ([], [(1, "City 1", "XA"), (2, "City 2", "XB"), (3, "New", "XA")]):
+        table.upsert(frame(spark, CHANGES, batch))
+    assert table.read().count() == 51
+    assert table.stored.read_parts().count() == 52
+
+
 def test_posts_in_bulk_get_the_responses_they_would_one_by_one(
     spark_at_scale, awkward_tables, tmp_path
 ):
@@ -77,8 +88,8 @@ def test_posts_in_bulk_get_the_responses_they_would_one_by_one(
 
 def test_rejected_posts_are_kept_apart_with_their_bodies(spark, tmp_path):
     posts = [post(1, "", ""), post(2, 7, "XA"), post(3, "Oslo", None), (4, at(0), "name=Oslo")]
-    sort_posts(frame(spark, "city_posts", posts), str(tmp_path))
-    rejected = spark.read.parquet(str(tmp_path / "verdict=rejected"))
+    sort_posts(frame(spark, "city_posts", posts), str(tmp_path / "posts"))
+    rejected = spark.read.parquet(str(tmp_path / "posts" / "verdict=rejected"))
     reasons = ["bad_name", "bad_country_code", "not_an_object"]
     assert_rows(rejected.select("body", "reason"), zip([body for *_, body in posts[1:]], reasons))
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallywire.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_scope
-from tallywire.storage.tables import MergingTable, StoredTable
+from tallywire.storage.tables import LatestTable, MergingTable, StoredTable
 from tests.builders import frame
 from tests.comparison import assert_rows
 
@@ -67,6 +67,15 @@ def test_upserts_combine_the_same_before_and_after_folding(spark, tmp_path):
     assert len(table.superseded()) == 4
 
 
+def test_the_latest_row_of_a_key_wins_across_a_fold(spark, tmp_path):
+    table, expected = LatestTable(spark, str(tmp_path), SCHEMA, key="key"), {}
+    for n, key in enumerate("abacbdabca"):
+        table.upsert(frame(spark, SCHEMA, [(key, -n)]))
+        expected[key] = -n
+        if n >= 6:
+            assert_rows(table.read(), expected.items())
+
+
 def test_scratch_lies_in_the_shared_folder_and_a_scope_frees_only_its_own(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
