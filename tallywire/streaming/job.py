@@ -74,13 +74,14 @@ class StreamJob(ABC):
     ) -> DataStreamWriter:
         """A writer that calls ``apply`` with each micro-batch and a tag for its commits.
 
-        A batch that is replayed after a failure comes with the same tag. Spark cannot prune
-        columns or push filters through the call, so narrow the stream before passing it.
+        A replayed batch comes with the same tag, and no other stream ever uses it. Spark cannot
+        prune columns or push filters through the call, so narrow the stream before passing it.
         """
 
         def handle(batch: DataFrame, batch_id: int) -> None:
+            query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             with scratch_scope(self.spark):
-                apply(batch, f"batch-{batch_id}")
+                apply(batch, f"batch-{batch_id}-of-{query_id}")
 
         return stream.writeStream.outputMode(mode).foreachBatch(handle)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallywire.functions.clock import HOUR, floor_time, moment, seconds
 from tallywire.functions.rounding import percentage
-from tallywire.plans.telemetry.access import found_lookups, found_rows, is_hit
+from tallywire.plans.telemetry.access import found_rows, is_hit
 from tallywire.plans.telemetry.cache import CAPACITY, TTL, access, keep_most_recent
 from tallywire.plans.telemetry.messages import (
     MESSAGE_FIELDS,
@@ -27,27 +27,30 @@ class TelemetryPublisher(StreamJob):
     """Publishes a message for each found lookup, with hit counters that survive a restart.
 
     The log must arrive in ``seq`` order. Anything at or below the last ``seq`` counted is then a
-    copy, so the whole state is a single row.
+    copy, so the whole state is a single row. Such lookups are listed in ``passed_over``, where a
+    log that was shipped out of order would show.
     """
 
     def __init__(self, spark: SparkSession, folder: str, destination: str | None):
         super().__init__(spark, folder)
         self.destination = destination
         self.counters = self.table("counters", "lookups bigint, hits bigint, last_seq bigint")
+        self.passed_over = self.table("passed_over", "seq bigint, is_hit boolean, micros bigint")
 
     def writers(self, log):
-        return {"messages": self.each_batch(log, self.apply)}
+        lookups = found_rows(log).select("seq", "is_hit", "micros")
+        return {"messages": self.each_batch(lookups, self.apply)}
 
-    def apply(self, log: DataFrame, tag: str) -> None:
+    def apply(self, lookups: DataFrame, tag: str) -> None:
         """Publish the batch and only then advance the counters, so that no message is lost."""
         if self.counters.has(tag):
             return
-        saved = self.counters.read()
-        before = saved.first()
-        if before is not None:
-            log = log.where(F.col("seq") > before.last_seq)
-        lookups = materialize(found_lookups(log, "is_hit", "micros"))
-        counted = Counters() if before is None else Counters(before.lookups, before.hits)
+        lookups, saved = materialize(lookups.distinct()), self.counters.read()
+        counted = Counters()
+        if (before := saved.first()) is not None:
+            is_new = F.col("seq") > before.last_seq
+            self.passed_over.append(lookups.where(~is_new), tag)
+            lookups, counted = lookups.where(is_new), Counters(before.lookups, before.hits)
         publish(compose_messages(lookups, ["seq"], counted), self.destination, part=tag)
 
         each = lookups.select(F.lit(1), F.col("is_hit").cast("int"), "seq")

@@ -15,7 +15,12 @@ from tallywire.streaming.directory import CityUpdates, FollowUps, LookupDemand
 from tallywire.streaming.reports import run_revenue_reports
 from tallywire.streaming.revenue import DeduplicatedRevenue, FinalRevenue, SlidingRevenue
 from tallywire.streaming.senders import SenderSessions, SpendAlerts
-from tallywire.streaming.telemetry import AccessStats, TelemetryMonitor, TelemetryPublisher
+from tallywire.streaming.telemetry import (
+    AccessStats,
+    TelemetryMonitor,
+    TelemetryPublisher,
+    run_telemetry_publisher,
+)
 from tests.builders import at, deliver, frame, lookup, post, record
 from tests.comparison import assert_rows, report_lines
 
@@ -206,6 +211,14 @@ def test_hit_counters_carry_on_after_a_restart(spark, tmp_path, state, feed):
         read_published(spark, topic, MESSAGE_SCHEMA),
         [(1.0, "Miss", 0.0), (2.67, "Hit", 50.0), (1.0, "Hit", 66.67)],
     )
+    assert_rows(job.passed_over.read().select("seq"), [(2,)])
+
+
+def test_two_publishers_can_share_a_folder(spark, tmp_path):
+    log, topic = deliver(tmp_path / "log", "access_log", [lookup(1, 0, "Oslo")]), tmp_path / "topic"
+    for server in ("one", "two"):
+        run_telemetry_publisher(spark, log, str(tmp_path / server), str(topic))
+    assert read_published(spark, str(topic), MESSAGE_SCHEMA).count() == 2
 
 
 def test_lookups_are_counted_without_a_destination(spark, state, feed):
