@@ -29,8 +29,10 @@ def missing_runs(rows: DataFrame, number: Column) -> DataFrame:
         ["base"],
         below=Previous(F.col("highest")),
     )
+    unbroken = (F.bit_count("bits") == _WORD_BITS) & F.col("below").eqNullSafe(F.col("base") - 1)
     neighbours = (
-        linked.withColumn("present", F.transform(offsets, lambda at: F.col("base") + at))
+        linked.where(~unbroken)
+        .withColumn("present", F.transform(offsets, lambda at: F.col("base") + at))
         .withColumn("preceding", F.array_prepend("present", F.col("below")))
         .select(F.inline(F.arrays_zip("preceding", "present")))
     )

@@ -109,6 +109,7 @@ class SpendAlerts(StreamJob):
         self._spend.upsert(self._add_up(steps), tag)
 
     def _crossings(self, steps: DataFrame) -> DataFrame:
+        # The list of days is bounded by the calendar, and lets the scan skip all others.
         days = steps.agg(F.collect_set("event_day")).first()[0]
         earlier = self._spend.read_parts().where(F.col("event_day").isin(days))
         # Earlier spend has no file_time and sorts first. A sender's day has one row per delivery.

@@ -13,7 +13,7 @@ from tallywire.plans.assurance.attribution import predict_pay_types
 from tallywire.plans.revenue.forecast import forecast_revenue
 from tallywire.plans.subscribers.activity import active_senders, store_daily_sketches
 from tallywire.plans.subscribers.churn import score_churn
-from tallywire.plans.subscribers.fraud import score_fraud
+from tallywire.plans.subscribers.fraud import measure_signs, score_fraud
 from tallywire.plans.subscribers.segments import segment_senders
 from tallywire.sources.tables import read_table
 from tests import brute_force
@@ -137,6 +137,18 @@ def test_pay_types_are_predicted_far_better_than_by_the_commonest(records):
     assert len(coded) > 1000 and wrong < not_commonest / 10
 
 
+def test_every_record_outside_training_gets_a_code_seen_in_training(spark_at_scale, awkward_tables):
+    is_training = f"event_time < TIMESTAMP '{CUTOFF}' AND paytype_515 NOT NULL"
+    others = "SELECT cdr_id_1, cdr_sub_id_2, record_date, paytype_515 FROM timed_charges"
+    codes = select(awkward_tables, f"SELECT paytype_515 FROM timed_charges WHERE {is_training}")
+    predicted = QUERIES["pay_type_classifier"](spark_at_scale, awkward_tables)
+    was_seen = F.col("predicted_paytype").isin([code for (code,) in set(codes)])
+    assert_rows(
+        predicted.withColumn("predicted_paytype", was_seen),
+        [(*row, True) for row in select(awkward_tables, f"{others} WHERE NOT ({is_training})")],
+    )
+
+
 def test_a_new_price_overrules_the_senders_old_code(spark):
     known = [record(0, 10.0, paytype_515=1), record(0, 20.0, sender="bob", paytype_515=2)]
     known += [record(0, 10.0, sender="eve", paytype_515=3)] * 2
@@ -204,6 +216,28 @@ def test_churn_looks_back_two_weeks_and_ahead_one(spark):
     )
 
 
+FRAUD_SIGNS = """
+    WITH sent AS (
+        SELECT *, upper(trim(eventsource_cate_17)) IS DISTINCT FROM 'GATEWAY' AS by_handset,
+               count(event_time) OVER (PARTITION BY sender, date_trunc('hour', event_time)) AS rate,
+               EXISTS (FROM charges b WHERE b.sender = a.recipient AND b.recipient = a.sender)
+                   AS is_answered
+        FROM charges a WHERE sender NOT NULL
+    )
+    SELECT sender, count(*), max(rate), count(DISTINCT recipient) FILTER (NOT is_answered),
+           count(*) FILTER (by_handset),
+           count(DISTINCT recipient) FILTER (by_handset AND recipient <> sender),
+           count(*) FILTER (usage_service_type_19 = '25'),
+           coalesce(sum(amount) FILTER (usage_service_type_19 = '25' AND amount > 0), 0)::DOUBLE
+    FROM sent GROUP BY sender
+"""
+
+
+def test_the_signs_of_fraud_are_measured_exactly(spark, awkward_tables):
+    signs = measure_signs(read_table(spark, awkward_tables, "sms_records"))
+    assert_rows(signs, select(awkward_tables, FRAUD_SIGNS))
+
+
 def test_each_kind_of_abuse_stands_out_from_ordinary_senders(spark):
     ordinary = [
         record(turn * HOUR, sender=f"user{n}", recipient=f"user{n ^ 1}")
