@@ -18,14 +18,38 @@ from tallywire.plans.lookups.resolving import serve_lookups
 from tallywire.plans.revenue.reports import backfill_reports
 from tallywire.plans.telemetry.messages import publish_log
 from tallywire.session import build_session, object_store_settings
+from tallywire.sources.tables import stream_parquet
 from tallywire.streaming.directory import run_city_updates
 from tallywire.streaming.reports import run_revenue_reports
+from tallywire.streaming.revenue import DeduplicatedRevenue, FinalRevenue
+from tallywire.streaming.senders import SenderSessions, SpendAlerts
 from tallywire.streaming.telemetry import (
     run_access_stats,
     run_telemetry_monitor,
     run_telemetry_publisher,
 )
 
+RECORD_JOBS = {
+    "deduplicated-revenue": DeduplicatedRevenue,
+    "final-revenue": FinalRevenue,
+    "sessions": SenderSessions,
+    "spend-alerts": SpendAlerts,
+}
+
+
+def run_record_job(
+    spark: SparkSession,
+    job: str,
+    records: str,
+    state: str,
+    every: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Run one of the other streaming jobs over a folder that receives charging records."""
+    running = RECORD_JOBS[job](spark, state)
+    running.run(stream_parquet(spark, records, "sms_records", files_per_batch), every=every)
+    return running.read()
+
 
 def run_query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     """Run one of the listed queries over a folder of input tables."""
@@ -35,6 +59,7 @@ def run_query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
 COMMANDS = {
     "revenue-stream": run_revenue_reports,
     "revenue-backfill": backfill_reports,
+    "record-stream": run_record_job,
     "load-feeds": load_feeds,
     "apply-posts": apply_posts,
     "city-stream": run_city_updates,
@@ -57,12 +82,14 @@ ARGUMENT_HELP = {
     "feeds": "a city CSV file, a folder of them, or a Parquet archive of them",
     "files_per_batch": "the most files to take into one batch",
     "initial": "the cities that a new table starts from",
+    "job": "which job to run",
     "log": "the access log, as Parquet",
     "multi_line": "allow line breaks inside quoted fields",
     "name": "a name that the list command shows",
     "output": "a new folder for the answers",
     "pay_types": "the pay-type codes and labels, as headed CSV or Parquet",
     "posts": "the change requests, as Parquet",
+    "records": "the folder that receives charging records as Parquet",
     "reports": "the folder in which the four reports are kept",
     "requests": "the lookups to answer, as Parquet",
     "sorted_posts": "a new folder for the accepted and the rejected posts",
@@ -83,7 +110,7 @@ def _add_arguments(parser: argparse.ArgumentParser, job: Callable) -> None:
         option = f"--{name.replace('_', '-')}"
         add = partial(parser.add_argument, help=ARGUMENT_HELP[name])
         if parameter.default is parameter.empty:
-            add(name)
+            add(name, choices=RECORD_JOBS if name == "job" else None)
         elif parameter.annotation is bool:
             add(option, action="store_true")
         else:

@@ -62,12 +62,11 @@ _FIGURE_TYPES = {
 
 def quarter_hour_totals(records: DataFrame) -> DataFrame:
     """The aggregate behind all reports, from a batch or a stream of records."""
-    return _aggregate(timed_charges(records))
+    return _aggregate(timed_charges(records), F.window("event_time", "15 minutes")["start"])
 
 
-def _aggregate(rows: DataFrame, *more_keys: Column) -> DataFrame:
-    window_start = floor_time(F.col("event_time"), QUARTER_HOUR).alias("window_start")
-    return rows.groupBy(window_start, "paytype_515", *more_keys).agg(
+def _aggregate(rows: DataFrame, window_start: Column, *more_keys: Column) -> DataFrame:
+    return rows.groupBy(window_start.alias("window_start"), "paytype_515", *more_keys).agg(
         F.count("*").alias("record_count"),
         F.sum("debit").alias("debit"),
         F.max("debit").alias("max_debit"),
@@ -163,9 +162,11 @@ def backfill_reports(spark: SparkSession, archive: str, pay_types: str, reports:
     """
     records = read_deliveries(spark, archive)
     untimed = F.when(F.col("event_time").isNull(), F.struct(*records.columns)).alias("untimed")
+    # Unlike ``window``, flooring keeps the rows that have no time.
+    window_start = floor_time(F.col("event_time"), QUARTER_HOUR)
     is_timed = F.col("window_start").isNotNull()
     with scratch_scope(spark):
-        grouped = materialize(_aggregate(charges(records), untimed))
+        grouped = materialize(_aggregate(charges(records), window_start, untimed))
         aside = grouped.where(~is_timed).select("untimed.*", F.col("record_count").alias("copies"))
         replace_parquet(aside, reports, UNTIMED_FOLDER)
         publish_reports(grouped.where(is_timed), read_pay_types(spark, pay_types), reports)

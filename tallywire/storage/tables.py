@@ -133,6 +133,8 @@ class MergingTable(StoredTable):
         combine: Callable[[DataFrame], DataFrame],
         fold_every: int = 8,
     ):
+        if fold_every < 2:
+            raise ValueError("It takes at least two parts to fold.")
         super().__init__(spark, location, schema)
         self.combine = combine
         self.fold_every = fold_every

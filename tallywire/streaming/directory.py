@@ -19,7 +19,7 @@ from tallywire.plans.telemetry.access import is_found
 from tallywire.sources.tables import SCHEMAS, stream_parquet
 from tallywire.storage.scratch import materialize
 from tallywire.streaming.copies import first_arrivals
-from tallywire.streaming.job import StreamJob
+from tallywire.streaming.job import StreamJob, Writers
 
 
 class CityUpdates(StreamJob):
@@ -30,7 +30,7 @@ class CityUpdates(StreamJob):
         self.cities = cities
         self.rejected = self.table("rejected", f"{SCHEMAS['city_posts']}, reason string")
 
-    def writers(self, posts):
+    def writers(self, posts: DataFrame) -> Writers:
         return {"cities": self.each_batch(posts, self.apply)}
 
     def apply(self, posts: DataFrame, tag: str) -> None:
@@ -72,7 +72,7 @@ class LookupDemand(StreamJob):
     def _add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy("hour_start", "country_code").agg(F.sum("requests").alias("requests"))
 
-    def writers(self, requests):
+    def writers(self, requests: DataFrame) -> Writers:
         answers = materialize(by_folded_name(self.cities).select("text", "country_code"))
         return {"demand": self.each_batch(requests.drop("seq"), partial(self.apply, answers))}
 
@@ -108,7 +108,7 @@ class FollowUps(StreamJob):
             "wait_seconds double",
         )
 
-    def writers(self, log, posts):
+    def writers(self, log: DataFrame, posts: DataFrame) -> Writers:
         period = period_number(to_seconds(F.col("ts")), self.within)
         failed = (
             first_arrivals(log.where(~is_found()).select("seq", "ts", "city_name"), "seq")

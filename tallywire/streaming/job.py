@@ -25,6 +25,8 @@ _LARGE_STATE_SETTINGS = {
 
 _POLL_SECONDS = 0.05
 
+Writers = dict[str, DataStreamWriter]
+
 
 class StreamJob(ABC):
     """A job that keeps its checkpoints and tables in one folder, and resumes from there."""
@@ -36,7 +38,7 @@ class StreamJob(ABC):
         self.folder = folder
 
     @abstractmethod
-    def writers(self, *streams: DataFrame) -> dict[str, DataStreamWriter]:
+    def writers(self, *streams: DataFrame) -> Writers:
         """The job's streaming queries, not yet started, by the name of their checkpoint."""
 
     def run(self, *streams: DataFrame, every: str | None = None) -> None:

@@ -7,7 +7,7 @@ from tallywire.functions.clock import parse_record_time
 from tallywire.plans.revenue.reports import UNTIMED_FOLDER, publish_reports, quarter_hour_totals
 from tallywire.sources.charging_csv import read_pay_types, stream_deliveries
 from tallywire.storage.filesystem import child
-from tallywire.streaming.job import StreamJob
+from tallywire.streaming.job import StreamJob, Writers
 
 
 class RevenueReports(StreamJob):
@@ -24,7 +24,7 @@ class RevenueReports(StreamJob):
         self.reports = reports
         self.untimed = child(folder, UNTIMED_FOLDER)
 
-    def writers(self, records):
+    def writers(self, records: DataFrame) -> Writers:
         untimed = records.where(parse_record_time(F.col("record_date")).isNull())
         return {
             "reports": self.each_batch(quarter_hour_totals(records), self.apply, "complete"),

@@ -10,7 +10,7 @@ from tallywire.plans.revenue.series import hours_covering
 from tallywire.sources.tables import CHARGING_FIELDS, SCHEMAS
 from tallywire.storage.scratch import materialize
 from tallywire.streaming.copies import first_arrivals
-from tallywire.streaming.job import StreamJob
+from tallywire.streaming.job import StreamJob, Writers
 
 _TOTALS = f"record_count bigint, debit {DEBIT_TOTAL_TYPE}"
 
@@ -35,7 +35,7 @@ class SlidingRevenue(StreamJob):
             lambda rows: add_totals(rows, "window_start", "pay_type"),
         )
 
-    def writers(self, records):
+    def writers(self, records: DataFrame) -> Writers:
         charges = timed_charges(records).select(
             _quarter_hour().alias("quarter_hour"), "paytype_515", "debit"
         )
@@ -64,7 +64,7 @@ class DeduplicatedRevenue(StreamJob):
             "days", f"event_day date, {_TOTALS}", lambda rows: add_totals(rows, "event_day")
         )
 
-    def writers(self, records):
+    def writers(self, records: DataFrame) -> Writers:
         # The state remembers a record by a 32-byte digest. Adding zero unifies both signs of zero.
         content = F.struct(*CHARGING_FIELDS).withField(
             "debit_amount_42", F.col("debit_amount_42") + 0.0
@@ -112,7 +112,7 @@ class FinalRevenue(StreamJob):
             F.max("file_time").alias("file_time"),
         )
 
-    def writers(self, records):
+    def writers(self, records: DataFrame) -> Writers:
         return {"published": self.each_batch(records, self.apply)}
 
     def apply(self, records: DataFrame, tag: str) -> None:

@@ -9,7 +9,7 @@ from tallywire.functions.clock import MINUTE, period_number, seconds, to_seconds
 from tallywire.functions.money import DEBIT_TOTAL_TYPE, DEBITS_PER_TOMAN, revenue
 from tallywire.plans.charges import sender_charges
 from tallywire.storage.scratch import materialize
-from tallywire.streaming.job import StreamJob
+from tallywire.streaming.job import StreamJob, Writers
 
 
 class SenderSessions(StreamJob):
@@ -30,7 +30,7 @@ class SenderSessions(StreamJob):
             self._join_touching,
         )
 
-    def writers(self, records):
+    def writers(self, records: DataFrame) -> Writers:
         charges = sender_charges(records).select("sender", "event_time", "debit")
         return {"sessions": self.each_batch(charges, self.apply)}
 
@@ -91,7 +91,7 @@ class SpendAlerts(StreamJob):
         totals = rows.groupBy(*self._KEY).agg(F.sum("debit").alias("debit"))
         return totals.sortWithinPartitions("event_day")
 
-    def writers(self, records):
+    def writers(self, records: DataFrame) -> Writers:
         charges = sender_charges(records).select(*self._KEY, "file_time", "debit")
         return {"alerts": self.each_batch(charges, self.apply)}
 

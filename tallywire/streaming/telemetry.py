@@ -20,7 +20,7 @@ from tallywire.storage.filesystem import child
 from tallywire.storage.scratch import materialize
 from tallywire.storage.tables import LatestTable
 from tallywire.streaming.copies import first_arrivals
-from tallywire.streaming.job import StreamJob
+from tallywire.streaming.job import StreamJob, Writers
 
 
 class TelemetryPublisher(StreamJob):
@@ -37,7 +37,7 @@ class TelemetryPublisher(StreamJob):
         self.counters = self.table("counters", "lookups bigint, hits bigint, last_seq bigint")
         self.passed_over = self.table("passed_over", "seq bigint, is_hit boolean, micros bigint")
 
-    def writers(self, log):
+    def writers(self, log: DataFrame) -> Writers:
         lookups = found_rows(log).select("seq", "is_hit", "micros")
         return {"messages": self.each_batch(lookups, self.apply)}
 
@@ -94,7 +94,7 @@ class AccessStats(StreamJob):
             "total_requests bigint, total_hits bigint, seq bigint",
         )
 
-    def writers(self, log):
+    def writers(self, log: DataFrame) -> Writers:
         lookups = found_rows(log).select("seq", "ts", "cache_key", "country_code", "is_hit")
         return {"stats": self.each_batch(first_arrivals(lookups, "seq"), self.apply)}
 
@@ -163,7 +163,7 @@ class TelemetryMonitor(StreamJob):
             key="hour_start",
         )
 
-    def writers(self, topic):
+    def writers(self, topic: DataFrame) -> Writers:
         valid = F.col("is_valid")
         has_all_members = F.array_min(F.array(*map(F.isnotnull, MESSAGE_FIELDS)))
         messages = decode_messages(topic).withColumn("is_valid", has_all_members)

@@ -5,7 +5,7 @@ import pytest
 from tallywire.catalog import QUERIES
 from tallywire.cli import main
 from tallywire.definitions import sql_definition
-from tests.builders import deliver, post, write_table
+from tests.builders import deliver, post, record, write_table
 from tests.comparison import assert_matches_sql
 
 
@@ -32,6 +32,12 @@ def test_lookups_are_served_from_a_streamed_table(spark, tmp_path, capsys):
     assert "|1|OS%|NO|Miss|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_a_record_job_shows_its_result(spark, tmp_path, capsys):
+    records = deliver(tmp_path / "records", "sms_records", [record(0, 2_000_000.0)])
+    assert main(["record-stream", "spend-alerts", records, str(tmp_path / "state")], spark) == 0
+    assert "ann|2024-03-01|2024-03-01 00:00:00|200.0" in capsys.readouterr().out
+
+
 def test_a_missing_feed_is_reported(spark, tmp_path, capsys):
     assert main(["load-feeds", str(tmp_path / "feed.csv"), str(tmp_path / "table")], spark) == 1
     assert "no city feed" in capsys.readouterr().err
