@@ -52,6 +52,26 @@ def is_open_ended(marked: Column) -> Column:
     return marked.contains(_ANY)
 
 
+def outline(marked: Column) -> Column:
+    """What :func:`could_match` needs to know of a pattern. Compute it once per pattern."""
+    parts = literals(marked)
+    inner = F.slice(parts, 2, F.greatest(F.size(parts) - 2, F.lit(0)))
+    longest = F.aggregate(
+        inner, F.lit(""), lambda a, b: F.when(F.length(b) > F.length(a), b).otherwise(a)
+    )
+    return F.struct(
+        F.get(parts, 0).alias("start"),
+        longest.alias("middle"),
+        F.element_at(parts, -1).alias("end"),
+    )
+
+
+def could_match(text: Column, pattern_outline: Column) -> Column:
+    """A test that every match passes, and that costs far less than :func:`matches`."""
+    start, middle, end = (pattern_outline[part] for part in ("start", "middle", "end"))
+    return text.startswith(start) & text.endswith(end) & text.contains(middle)
+
+
 def matches(text: Column, marked: Column) -> Column:
     """Whether the whole text matches the pattern."""
     return (

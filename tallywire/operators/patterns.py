@@ -20,7 +20,7 @@ _START, _END = "S", "E"
 
 # A literal in mid-pattern is cut to one of these sizes, in bytes. Longer fragments give fewer
 # false candidates, but each size in use has to be tried at every offset of every text.
-_INNER_SIZES = (1, 2, 4, 8, 16)
+_INNER_SIZES = (1, 2, 3, 4, 6, 9, 16)
 
 
 def match_patterns(patterns: DataFrame, targets: DataFrame) -> DataFrame:
@@ -130,7 +130,15 @@ def _match_by_fragment(patterns: DataFrame, targets: DataFrame) -> DataFrame:
         .groupBy("pattern_no")
         .agg(F.min_by("fragment", F.struct("count", "fragment")).alias("fragment"))
     )
-    probes = sized(patterns.join(rarest, "pattern_no"))
-    candidates = lookup_join(holders.join(targets, "id"), probes, ["fragment"], "inner", holders)
-    verified = candidates.where(wildcards.matches(F.col("text"), F.col("marked")))
-    return verified.select("pattern", "matches", "id")
+    text, marked = F.col("text"), F.col("marked")
+    probes = sized(
+        patterns.join(rarest, "pattern_no").withColumn("outline", wildcards.outline(marked))
+    )
+    return (
+        lookup_join(holders.join(targets, "id"), probes, ["fragment"], "inner", holders)
+        .where(wildcards.could_match(text, F.col("outline")))
+        # Kept out of the join, which can then discard most candidates in generated code.
+        .withColumn("is_match", evaluated_once(wildcards.matches(text, marked)))
+        .where("is_match")
+        .select("pattern", "matches", "id")
+    )

@@ -31,7 +31,7 @@ def _current_versions(entries: DataFrame) -> DataFrame:
 
 
 class Ledger:
-    """A stored ledger. A load costs in proportion to its own size, not the ledger's."""
+    """A stored ledger. A load writes only its own pieces, and reading settles between loads."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._entries = MergingTable(spark, child(location, "entries"), _ENTRIES, _current_versions)
