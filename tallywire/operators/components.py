@@ -94,6 +94,8 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
             ranks = np.concatenate([batch[end] for end in ("a_rank", "b_rank") for batch in chunk])
             vertices = ends.take(np.argsort(ranks)).unique()
             pairs = pc.index_in(ends, vertices).to_numpy().reshape(2, -1)
+            # Vertices are numbered by rank. Each link hooks its worse leader under its better one,
+            # and then everyone skips ahead to the top, until no link joins two leaders.
             leader = np.arange(len(vertices))
             while pairs.size:
                 np.minimum.at(leader, pairs.max(axis=0), pairs.min(axis=0))

@@ -1,12 +1,13 @@
 """Atomic commits and scratch space."""
 
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallywire.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_scope
+from tallywire.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope
 from tallywire.storage.tables import LatestTable, MergingTable, StoredTable
 from tests.builders import frame
 from tests.comparison import assert_rows
@@ -89,3 +90,10 @@ def test_scratch_lies_in_the_shared_folder_and_a_scope_frees_only_its_own(spark,
         inside = stored()
         assert inside.is_relative_to(tmp_path) and inside.exists()
     assert outside.exists() and not inside.exists()
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
