@@ -48,7 +48,8 @@ class Salting:
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Salt each row by its content and its task: that parts copies, and is stable on retry."""
-        salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(self._salts))
+        hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+        salt = F.pmod(F.hash(*hashable, F.spark_partition_id()), F.lit(self._salts))
         return rows.withColumn(SALT, F.when(self._is_hot, salt).otherwise(0))
 
     def replicate(self, table: DataFrame) -> DataFrame:
