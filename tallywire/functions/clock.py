@@ -43,6 +43,12 @@ def moment(value: datetime) -> Column:
     return F.lit(value.isoformat(" ")).cast("timestamp_ntz")
 
 
+def utc_time(instant: Column) -> Column:
+    """An instant as the zone-less time that a clock in UTC shows, whatever the session's zone."""
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+
+
 def seconds(count: Column | int) -> Column:
     """An interval of ``count`` seconds."""
     return F.expr("INTERVAL '1' SECOND") * count

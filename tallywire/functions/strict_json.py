@@ -1,11 +1,16 @@
-"""Strict reading of JSON objects.
+"""Strict reading of JSON objects of any size or depth.
 
 Left to itself ``from_json`` is forgiving: it takes numbers for strings, accepts single quotes and
-ignores whatever follows the first value. Validation needs none of that.
+ignores whatever follows the first value. Validation needs none of that. It also refuses valid
+texts with deep nesting, long names or numbers, or a repeated inner key. The few texts that it
+refuses therefore get a second reading, which has no such limits.
 """
 
+import json
+import re
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +22,18 @@ _STRICT = {
     "columnNameOfCorruptRecord": "malformed",
 }
 
+# The tokens of JSON. Any other character is a mark too, which nothing accepts.
+_TOKEN = re.compile(
+    r'(?P<string>"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+")'
+    r"|(?P<number>-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)"
+    r"|(?P<word>true|false|null)"
+    r"|[^ \t\n\r]"
+)
+_VALUES = frozenset({"string", "number", "word", "{", "["})
+
 
 def with_json_object(rows: DataFrame, name: str, text: Column, members: Sequence[str]) -> DataFrame:
-    """Add a struct column ``name`` that holds the given top-level members as variants.
+    """Add a struct column ``name`` with the given top-level members, the last of each name.
 
     The struct is null unless the whole text is one well-formed JSON object. To make the parser
     read to the end, the text is wrapped in a list whose second item holds the text's checksum:
@@ -34,19 +48,76 @@ def with_json_object(rows: DataFrame, name: str, text: Column, members: Sequence
 
     parsed = F.col(name)
     complete = F.get(parsed["items"], 1)["_end_of_text"] == checksum.cast("string")
-    return rows.withColumn(name, evaluated_once(F.from_json(wrapped, schema, _STRICT))).withColumn(
-        name, F.when(parsed["malformed"].isNull() & complete, F.get(parsed["items"], 0))
+    item = F.get(parsed["items"], 0)
+    values = F.when(item.isNotNull(), F.struct(*(_value(item[m]).alias(m) for m in members)))
+    doubtful = F.when(parsed.isNull() & F.is_valid_utf8(text), text)
+    return (
+        rows.withColumn(name, evaluated_once(F.from_json(wrapped, schema, _STRICT)))
+        .withColumn(name, evaluated_once(F.when(parsed["malformed"].isNull() & complete, values)))
+        .withColumn(name, evaluated_once(F.coalesce(parsed, _read_again(doubtful, members))))
     )
 
 
 def json_string(member: Column) -> Column:
     """The decoded text of a member; null unless it is a JSON string."""
-    return F.when(F.schema_of_variant(member) == "STRING", member.try_cast("string"))
+    return member["string"]
 
 
 def json_number(member: Column) -> Column:
     """The value of a member; null unless it is an unquoted JSON number."""
-    numeric = F.substring_index(F.schema_of_variant(member), "(", 1).isin(
-        "BIGINT", "DECIMAL", "DOUBLE"
+    return member["number"]
+
+
+def _value(variant: Column) -> Column:
+    kind = F.substring_index(F.schema_of_variant(variant), "(", 1)
+    is_number = kind.isin("BIGINT", "DECIMAL", "DOUBLE")
+    return F.struct(
+        F.when(kind == "STRING", variant.try_cast("string")).alias("string"),
+        F.when(is_number, variant.try_cast("double")).alias("number"),
     )
-    return F.when(numeric, member.try_cast("double"))
+
+
+def _read_again(text: Column, members: Sequence[str]) -> Column:
+    value = pa.struct({"string": pa.string(), "number": pa.float64()})
+
+    @F.arrow_udf(", ".join(f"{m} struct<string: string, number: double>" for m in members))
+    def read_members(texts: pa.Array) -> pa.Array:
+        objects = [_top_level(text, members) for text in texts.drop_null().to_pylist()]
+        present = texts.is_valid().to_numpy(zero_copy_only=False)
+        places = pa.array(present.cumsum() - 1, mask=~present)
+        return pa.array(objects, pa.struct(dict.fromkeys(members, value))).take(places)
+
+    return read_members(text)
+
+
+def _top_level(text: str, members: Sequence[str]) -> dict | None:
+    """The members of a well-formed object. Unlike :func:`json.loads`, this does not recurse."""
+    found, closers, name = {}, [], None
+    allowed, is_name = {"{"}, False
+    for token in _TOKEN.finditer(text):
+        kind = token.lastgroup or token[0]
+        if kind not in allowed:
+            return None
+        if is_name and kind == "string":
+            name, allowed, is_name = json.loads(token[0]), {":"}, False
+            continue
+        if kind in _VALUES and len(closers) == 1 and name in members:
+            found[name] = _decode(kind, token[0])
+
+        if kind in ("{", "["):
+            closers.append("}" if kind == "{" else "]")
+        elif kind in ("}", "]"):
+            closers.pop()
+        is_name = kind in ("{", ",") and closers[-1] == "}"
+        if kind in ("{", "[", ",", ":"):
+            allowed = {"string"} if is_name else set(_VALUES)
+            allowed |= {closers[-1]} if kind in ("{", "[") else set()
+        else:
+            allowed = {",", closers[-1]} if closers else set()
+    return None if allowed else found
+
+
+def _decode(kind: str, token: str) -> dict:
+    if kind == "string":
+        return {kind: json.loads(token).encode(errors="replace").decode()}
+    return {kind: float(token)} if kind == "number" else {}

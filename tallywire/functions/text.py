@@ -23,3 +23,8 @@ def is_filled(text: Column) -> Column:
 def cache_key(request: Column) -> Column:
     """The cache key of a request: lower case, but not trimmed."""
     return F.concat(F.lit(CACHE_KEY_PREFIX), F.lower(request))
+
+
+def decode_path(path: Column) -> Column:
+    """A file's path or name as it is spelled; Spark's file metadata gives it URL-encoded."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

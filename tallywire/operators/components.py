@@ -87,7 +87,6 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
     def rank(vertex: str) -> Column:
         return F.xxhash64(vertex, F.lit(seed))
 
-    # Nested, so that it travels with the task and executors need not have this package.
     def lead_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chunk := list(itertools.islice(batches, _BATCHES_PER_CHUNK)):
             ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in chunk])

@@ -1,17 +1,33 @@
 """Raw charging deliveries and the pay-type list, as headed CSV.
 
-Fields are bound by position, because headers come re-cased and misordered. All are read as text
-first and the two numbers converted afterwards, so a bad field costs only itself.
+Fields are bound by position, because headers come re-cased and misordered. Lines are cut up with
+expressions, since Spark's CSV parser fails on very wide ones. All fields are read as text first
+and the two numbers converted afterwards, so a bad field costs only itself.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywire.functions.clock import utc_time
+from tallywire.functions.evaluation import evaluated_once
+from tallywire.functions.text import decode_path
 from tallywire.operators.skew import spread_unpacked
-from tallywire.sources.tables import CHARGING_FIELDS, SCHEMAS, is_parquet, read_parquet
+from tallywire.sources.tables import (
+    CHARGING_FIELDS,
+    SCHEMAS,
+    is_parquet,
+    read_parquet,
+    watch_files,
+)
 
-_TEXT_SCHEMA = ", ".join(f"{name} string" for name in CHARGING_FIELDS)
 _DIALECT = {"escape": '"'}
+# With a separator that no line can hold, the CSV reader only drops blank lines and headers.
+_WHOLE_LINES = {"header": True, "lineSep": "\n", "sep": "\n\n", "quote": ""}
+# Only the CSV parser can follow quoted line breaks, and it reserves room for this many fields.
+_MOST_MULTI_LINE_FIELDS = 1 << 20
+
+# Quotes protect commas only if they enclose the whole field.
+_FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
 
 # What counts as a number of each type. Spark's casts would also take "1d", "Inf" and padding.
 _NUMBER_FORMS = {
@@ -27,27 +43,56 @@ def _typed(name: str, kind: str) -> Column:
     return F.when(text.rlike(_NUMBER_FORMS[kind]), text.try_cast(kind)).alias(name)
 
 
-def _records(fields: DataFrame, file_name: str) -> DataFrame:
-    typed = [_typed(name, kind) for name, kind in CHARGING_FIELDS.items()]
-    return fields.select(F.col(file_name).alias("file_name"), *typed)
+def _typed_fields() -> list[Column]:
+    return [_typed(name, kind) for name, kind in CHARGING_FIELDS.items()]
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Add the text of each field of ``line``. Surplus fields, however many, are ignored."""
+    line = F.col("line")
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+    plain = F.split(line, ",", len(CHARGING_FIELDS) + 1)
+    fields = F.when(line.contains('"'), quoted).otherwise(plain)
+
+    def text(position: int) -> Column:
+        field = f"get(fields, {position})"
+        inside = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+        return F.expr(f"""nullif(if({field} LIKE '"%"', {inside}, {field}), '')""")
+
+    return lines.withColumn("fields", evaluated_once(fields)).withColumns(
+        {name: text(position) for position, name in enumerate(CHARGING_FIELDS)}
+    )
+
+
+def _with_file(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(
+        {
+            "file_name": decode_path(F.col("_metadata.file_name")),
+            "file_time": utc_time(F.col("_metadata.file_modification_time")),
+        }
+    )
+
+
+def _read_lines(reader, location: str) -> DataFrame:
+    lines = _with_file(reader.options(**_WHOLE_LINES).csv(location, "line string"))
+    line = F.col("line")
+    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return _with_fields(lines.withColumn("line", without_return))
 
 
 def unpack_deliveries(archive: DataFrame) -> DataFrame:
     """The records in an archive table of ``file_name`` and whole-file ``content``."""
     below_header = F.regexp_replace("content", r"^\s*+[^\n]*+", "")
     lines = archive.select("file_name", F.explode(F.split(below_header, r"\r?\n")).alias("line"))
-    fields = spread_unpacked(lines.where(F.col("line").rlike(r"\S")), archive).select(
-        "file_name", F.from_csv("line", F.lit(_TEXT_SCHEMA), _DIALECT).alias("fields")
-    )
-    return _records(fields.select("file_name", "fields.*"), "file_name")
+    lines = spread_unpacked(lines.where(F.col("line").rlike(r"\S")), archive)
+    return _with_fields(lines).select("file_name", *_typed_fields())
 
 
 def read_deliveries(spark: SparkSession, location: str) -> DataFrame:
     """The records, with ``file_name``, in a folder of CSV files or a Parquet archive of them."""
     if is_parquet(location):
         return unpack_deliveries(read_parquet(spark, location, "sms_csv_files"))
-    fields = spark.read.csv(location, _TEXT_SCHEMA, header=True, **_DIALECT)
-    return _records(fields, "_metadata.file_name")
+    return _read_lines(spark.read, location).select("file_name", *_typed_fields())
 
 
 def stream_deliveries(
@@ -56,16 +101,19 @@ def stream_deliveries(
     files_per_batch: int | None = None,
     multi_line: bool = False,
 ) -> DataFrame:
-    """The records, with ``file_name``, of CSV files as they reach a folder.
+    """The records, with ``file_name`` and ``file_time``, of CSV files as they reach a folder.
 
     ``multi_line`` allows line breaks inside quoted fields. It keeps Spark from splitting a large
-    file between tasks, so leave it off unless the deliveries need it.
+    file between tasks and limits a record to a million fields, so leave it off unless needed.
     """
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    fields = reader.csv(folder, _TEXT_SCHEMA, header=True, multiLine=multi_line, **_DIALECT)
-    return _records(fields, "_metadata.file_name")
+    reader = watch_files(spark, files_per_batch)
+    if multi_line:
+        schema = ", ".join(f"{name} string" for name in CHARGING_FIELDS)
+        reader = reader.options(multiLine=True, maxColumns=_MOST_MULTI_LINE_FIELDS, **_DIALECT)
+        fields = _with_file(reader.csv(folder, schema, header=True))
+    else:
+        fields = _read_lines(reader, folder)
+    return fields.select("file_name", "file_time", *_typed_fields())
 
 
 def read_pay_types(spark: SparkSession, location: str) -> DataFrame:

@@ -5,8 +5,9 @@ start on an empty folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
-from tallywire.storage.filesystem import child
+from tallywire.storage.filesystem import child, is_file
 
 # The fields of a charging record, in the order in which deliveries list them.
 CHARGING_FIELDS = {
@@ -61,14 +62,17 @@ def read_parquet(spark: SparkSession, location: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(location)
 
 
+def watch_files(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of arriving files. Left alone, Spark would skip those dated over a week back."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_parquet(
     spark: SparkSession, location: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Parquet files with the schema of the named table, oldest first, as they reach a folder."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(location)
+    return watch_files(spark, files_per_batch).schema(SCHEMAS[table]).parquet(location)
 
 
 def table_location(data_dir: str, table: str) -> str:
@@ -89,4 +93,5 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One table of a data folder as a stream."""
     # A stream refuses the path of a single file, but takes a glob that matches it.
-    return stream_parquet(spark, table_location(data_dir, f"{{{table}}}"), table)
+    name = f"{{{table}}}" if is_file(spark, table_location(data_dir, table)) else table
+    return stream_parquet(spark, table_location(data_dir, name), table)

@@ -5,6 +5,7 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywire.functions.clock import utc_time
 from tallywire.sources.tables import stream_parquet
 
 
@@ -21,13 +22,10 @@ def kafka_address(location: str) -> tuple[str, str] | None:
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source in the shape of the ``telemetry_messages`` table."""
-    sent = F.timestamp_add(
-        "MICROSECOND", F.unix_micros("timestamp"), F.expr("TIMESTAMP_NTZ '1970-01-01'")
-    )
     return records.select(
         F.col("partition").cast("bigint").alias("partition_no"),
         F.col("offset").alias("msg_offset"),
-        sent.alias("ts"),
+        utc_time(F.col("timestamp")).alias("ts"),
         F.col("value").cast("string").alias("payload"),
     )
 

@@ -1,5 +1,9 @@
 """The few file operations that DataFrames lack, on any file system Hadoop can reach."""
 
+import os
+import uuid
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -31,7 +35,57 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.rpartition("/")[2] for entry in listing.splitlines())
 
 
-def create_marker(spark: SparkSession, location: str) -> None:
-    """Create an empty file, failing if it is already there."""
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file, and not a folder, at exactly this location."""
+    file_system, path = resolve(spark, location)
+    return file_system.isFile(path)
+
+
+def make_folder(spark: SparkSession, location: str) -> None:
+    """See to it that the folder exists, or raise ``OSError``."""
+    try:
+        file_system, path = resolve(spark, location)
+        made = file_system.mkdirs(path)
+    except Py4JJavaError as failure:
+        raise OSError(f"Could not make {location}: {failure.java_exception}") from failure
+    if not made:
+        raise OSError(f"Could not make {location}.")
+
+
+def move_data_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files that Spark wrote to one folder, whose names are unique, to another."""
+    for name in list_names(spark, source):
+        if name.startswith("part-"):
+            file_system, path = resolve(spark, child(source, name))
+            if not file_system.rename(path, resolve(spark, child(target, name))[1]):
+                raise OSError(f"Could not move {name} from {source} to {target}.")
+
+
+def create_marker(spark: SparkSession, location: str, content: str = "") -> None:
+    """Make a small file appear whole, or raise ``FileExistsError`` if it is already there."""
+    file_system, path = resolve(spark, location)
+    folder = path.getParent()
+    _, draft = resolve(spark, child(folder.getParent().toString(), f"_draft-{uuid.uuid4().hex}"))
+    stream = file_system.create(draft, False)
+    stream.write(content.encode())
+    stream.close()
+    file_system.mkdirs(folder)
+    try:
+        if file_system.getUri().getScheme() == "file":
+            # On a local disk a rename would replace the other writer's file; a link does not.
+            os.link(*(file_system.pathToFile(each).getPath() for each in (draft, path)))
+        elif file_system.exists(path) or not file_system.rename(draft, path):
+            failure = FileExistsError if file_system.exists(path) else OSError
+            raise failure(f"Could not create {location}.")
+    finally:
+        file_system.delete(draft, False)
+
+
+def read_marker(spark: SparkSession, location: str) -> str:
+    """The content of a small file."""
     file_system, path = resolve(spark, location)
-    file_system.create(path, False).close()
+    stream = file_system.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()

@@ -14,7 +14,6 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     copies of a row to one task. Each task therefore thins out its own copies first.
     """
 
-    # Nested, so that it travels with the task and executors need not have this package.
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False)

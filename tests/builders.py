@@ -14,6 +14,21 @@ from tallywire.sources.tables import SCHEMAS
 
 START = datetime(2024, 3, 1)
 
+# Deliberately dirty charging files, with a line of 50,000 fields and one that holds U+FFFF.
+DIRTY_DELIVERIES = {
+    "a 1+1.csv": "\r\n  \r\nheader\r\n,,1,,,,2024/03/01 00:00:00,0,10000" + ",x" * 50_000 + "\r\n",
+    "b.csv": (
+        "header\n"
+        ",,2,,,\uffff,2024/03/01 00:14:59,0,2e4\n"
+        "header\n"
+        "\n"
+        ',,3,,,"a,""b""","2024/03/01 00:15:00",1,30000\n'
+        ",,4,,,,2024/03/02 23:59:59,1.0,50"
+    ),
+    "c.csv": "header\n,,5,,,,2024/03/01 00:01:00,0,-5000\n,,6,,,,2024/03/01 00:02:00,0,12d\n",
+    "d.csv": "header",
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -53,6 +68,14 @@ def deliver(inbox: Path, table: str, rows: Iterable) -> str:
     return str(inbox)
 
 
+def write_files(folder: Path, contents: dict[str, str]) -> str:
+    """Add text files to a folder, and return the folder."""
+    folder.mkdir(exist_ok=True)
+    for name, content in contents.items():
+        (folder / name).write_bytes(content.encode())
+    return str(folder)
+
+
 def record(second: int, debit: float | None = 10_000.0, delivered: int | None = None, **fields):
     """A charging record timed ``second`` after ``START``, by default delivered at once."""
     return {

@@ -136,3 +136,30 @@ def test_members_keep_their_json_type(spark):
 def test_any_string_survives_json(spark, texts, escaped):
     bodies = {json.dumps({"m": text}, ensure_ascii=escaped): (True, text, None) for text in texts}
     assert read_member(spark, list(bodies)) == bodies
+
+
+def test_json_of_any_depth_or_size_is_read(spark):
+    deep = "[" * 100_000 + "]" * 100_000
+    ignored = [f'"x":{deep}', f'"x":{"9" * 5000}', f'"{"n" * 60_000}":{deep}']
+    expected = {f'{{{member},"m":"a"}}': (True, "a", None) for member in ignored}
+    expected |= {f'{{"m":{value}}}': (True, None, None) for value in (deep, '{"a":1,"a":2}')}
+    expected[f'{{"m":1.5{"0" * 5000}}}'] = (True, None, 1.5)
+    expected[f'{{"m":"a","x":{deep[:-1]}}}'] = (False, None, None)
+    assert list(read_member(spark, list(expected)).values()) == list(expected.values())
+
+
+def test_the_second_reading_agrees_with_pythons(spark):
+    rng = random.Random(0)
+    tokens = ["{", "}", "[", "]", ",", ":", '"m"', '"m":', "1", "-", "null", " ", "[]", '{"m":2}']
+    # The repeated inner key makes Spark's own parser refuse every one of these.
+    tails = ("".join(rng.choices(tokens, k=rng.randint(1, 5))) for _ in range(20_000))
+    texts = sorted({f'{{"m":{{"k":1,"k":2}},"m":{tail}}}' for tail in tails})
+
+    def expected(text):
+        try:
+            value = json.loads(text)["m"]
+        except ValueError:
+            return False, None, None
+        return True, value if value == "m" else None, value if isinstance(value, int) else None
+
+    assert read_member(spark, texts) == {text: expected(text) for text in texts}
