@@ -1,17 +1,29 @@
 """Raw city feeds: UTF-8 CSV files whose fields are found by header name.
 
-Spark's CSV reader applies one column order to all files and does not number rows. Here each file
-has its own order, and the position of a row decides which write wins, so files are taken whole,
-one per row, and cut up with expressions. As with any CSV that allows quoted line breaks, finding
-the rows of a file takes one task.
+Spark's CSV reader applies one column order to all files, does not number rows, and gives a file
+with quoted line breaks to a single task. Here each file has its own order, the position of a row
+decides which write wins, and a feed is often one large file.
+
+So files are read by byte range, in chunks of whole lines. A chunk cannot tell whether it begins
+inside a quoted field, and is summarised for both cases. The summaries alone then settle each
+chunk's state and first row number, and the chunks are cut into rows side by side.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import itertools
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallywire.functions.evaluation import evaluated_once
+from tallywire.functions.text import decode_path
+from tallywire.operators.skew import lookup_join, spread_unpacked
 from tallywire.sources.tables import is_parquet, read_parquet
 from tallywire.storage import filesystem
+from tallywire.storage.scratch import materialize
 
 # The header of each column in the feeds. "countyCode" is how they spell it.
 FEED_HEADERS = {"city": "city", "countycode": "countyCode"}
@@ -21,6 +33,143 @@ _QUOTED = r'"(?:[^"]++|"")*+"?'
 _FIELD = rf"(?:{_QUOTED})?+[^,\r\n]*+"
 _ROW = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 
+# What identifies a chunk, in the order of the text.
+_CHUNK = ["file_name", "range_start", "chunk_no"]
+
+
+def read_feeds(spark: SparkSession, location: str) -> DataFrame:
+    """The rows of a CSV file, a folder of them, or a Parquet archive of them.
+
+    Rows have ``file_name``, ``row_no`` from 1 within the file, ``city`` and ``countycode``.
+    """
+    if not filesystem.exists(spark, location):
+        raise FileNotFoundError(f"There is no city feed at {location}.")
+    if is_parquet(location):
+        return unpack_feeds(read_parquet(spark, location, "city_feed_files"))
+
+    chunks = materialize(read_chunks(spark, location))
+    placed = materialize(_place_chunks(chunks))
+    edge_rows = materialize(_join_edges(placed))
+    headers = edge_rows.where(F.col("row_no") == 0).select("file_name", _layout(F.col("row")))
+    rows = edge_rows.unionByName(_inner_rows(chunks, placed))
+    return _values(lookup_join(rows, headers, ["file_name"], "inner", keys_from=placed))
+
+
+def read_feed_in_order(spark: SparkSession, location: str) -> DataFrame:
+    """Like :func:`read_feeds`, with an ordering ``seq``. Parquet may also hold parsed rows."""
+    is_stored = is_parquet(location) and filesystem.exists(spark, location)
+    if is_stored and "seq" in spark.read.parquet(location).columns:
+        return read_parquet(spark, location, "city_feed")
+    return read_feeds(spark, location).withColumn("seq", F.struct("file_name", "row_no"))
+
+
+def unpack_feeds(files: DataFrame) -> DataFrame:
+    """The rows in a table of ``file_name`` and whole-file ``content``."""
+    text = F.regexp_replace("content", r"^\uFEFF", "")
+    rows = files.select("*", _layout(F.regexp_extract(text, _ROW, 0))).select(
+        "file_name", "layout", F.posexplode(_rows(text)).alias("row_no", "row")
+    )
+    return _values(spread_unpacked(rows, files))
+
+
+def read_chunks(spark: SparkSession, location: str) -> DataFrame:
+    """The files' ``text``, an Arrow batch of lines to a row. Every line ends in a line feed."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, batch in enumerate(batches):
+            file = batch["file_name"].dictionary_encode().indices
+            cuts = np.flatnonzero(np.diff(file) | np.diff(batch["range_start"])) + 1
+            for start, end in itertools.pairwise([0, *cuts, len(batch)]):
+                lines = pa.ListArray.from_arrays([start, end], batch["line"])
+                chunk = batch[start : start + 1].drop_columns("line")
+                chunk = chunk.append_column("chunk_no", pa.array([number]))
+                yield chunk.append_column("text", pc.binary_join(lines, b"\n"))
+
+    return (
+        spark.read.text(location, lineSep="\n")
+        .select("_metadata.file_path", "_metadata.file_block_start", F.col("value").cast("binary"))
+        .toDF("file_name", "range_start", "line")
+        .mapInArrow(gather, "file_name string, range_start bigint, chunk_no bigint, text binary")
+        .withColumns(
+            {
+                "file_name": decode_path(F.col("file_name")),
+                "text": F.concat(F.col("text").cast("string"), F.lit("\n")),
+            }
+        )
+    )
+
+
+def _rows(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_ROW), 0)
+
+
+def _chunk_rows(in_quotes: Column) -> Column:
+    """A chunk that begins ``in_quotes`` is given an opening quote, and then reads like any text."""
+    return _rows(F.when(in_quotes, F.concat(F.lit('"'), "text")).otherwise(F.col("text")))
+
+
+def _place_chunks(chunks: DataFrame) -> DataFrame:
+    """Each chunk's state ``in_quotes``, ``first_row_no``, ``size`` in rows and outer rows."""
+
+    def summary(rows: str) -> Column:
+        last = F.try_element_at(rows, F.lit(-1))
+        # Only an open quote takes in the line feed that ends the chunk.
+        ends_open = F.coalesce(last.endswith("\n"), F.lit(False)).cast("int").alias("ends_open")
+        outer = F.get(rows, 0).alias("first"), last.alias("last")
+        return F.struct(F.size(rows).alias("size"), ends_open, *outer).alias(rows)
+
+    summaries = chunks.withColumns(
+        {"plain": _chunk_rows(F.lit(False)), "quoted": _chunk_rows(F.lit(True))}
+    ).select(*_CHUNK, summary("plain"), summary("quoted"))
+
+    # A chunk keeps the state, flips it, or ends the same either way. The state is thus that after
+    # the last chunk of the third kind, flipped by those since.
+    in_file = Window.partitionBy("file_name").orderBy(*_CHUNK[1:])
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+
+    def sum_before(value: Column) -> Column:
+        return F.coalesce(F.sum(value).over(earlier), F.lit(0))
+
+    if_plain, if_quoted = F.col("plain.ends_open"), F.col("quoted.ends_open")
+    settled = F.last(F.when(if_plain == if_quoted, if_plain + F.col("flips")), ignorenulls=True)
+    in_quotes = F.col("in_quotes")
+    return (
+        summaries.withColumn("flips", sum_before((if_plain > if_quoted).cast("int")))
+        .withColumn("settled", F.coalesce(settled.over(earlier), F.lit(0)))
+        .withColumn("in_quotes", (F.col("settled") + F.col("flips")) % 2 == 1)
+        .withColumn("actual", F.when(in_quotes, F.col("quoted")).otherwise(F.col("plain")))
+        .withColumn("rows_before", sum_before(F.col("actual.size") - in_quotes.cast("int")))
+        .withColumn("first_row_no", F.col("rows_before") - in_quotes.cast("int"))
+        .select(*_CHUNK, "in_quotes", "first_row_no", "actual.*")
+    )
+
+
+def _join_edges(placed: DataFrame) -> DataFrame:
+    """The first and last row of every chunk, put together where one row spans several."""
+    first = F.substr("first", F.col("in_quotes").cast("int") + 1)
+    edges = F.array(
+        F.struct(F.col("first_row_no").alias("row_no"), first.alias("piece")),
+        F.struct(
+            (F.col("first_row_no") + F.col("size") - 1).alias("row_no"),
+            F.col("last").alias("piece"),
+        ),
+    )
+    pieces = F.sort_array(F.collect_list(F.struct(*_CHUNK[1:], "piece")))["piece"]
+    return (
+        placed.select(*_CHUNK, F.inline(F.slice(edges, 1, F.col("size"))))
+        .groupBy("file_name", "row_no")
+        .agg(F.array_join(pieces, "").alias("row"))
+    )
+
+
+def _inner_rows(chunks: DataFrame, placed: DataFrame) -> DataFrame:
+    return (
+        chunks.join(placed, _CHUNK)
+        .select("*", F.posexplode(_chunk_rows(F.col("in_quotes"))).alias("place", "row"))
+        .where(F.col("place").between(1, F.col("size") - 2))
+        .select("file_name", (F.col("first_row_no") + F.col("place")).alias("row_no"), "row")
+    )
+
 
 def _fields(row: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), row), F.lit(f",({_FIELD})"), 1)
@@ -33,42 +182,25 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), unquoted).otherwise(field)
 
 
-def _position(headers: Column, header: str) -> Column:
-    """Where a header stands, from 0: the last place if repeated, null if absent."""
-    from_end = F.nullif(F.array_position(F.reverse(headers), header), F.lit(0))
-    return (F.size(headers) - from_end).cast("int")
+def _layout(header_row: Column) -> Column:
+    """Where each column stands, from 0: the last place if repeated, null if absent."""
+    headers = F.transform(_fields(header_row), _unquote)
 
+    def position(header: str) -> Column:
+        from_end = F.nullif(F.array_position(F.reverse(headers), header), F.lit(0))
+        return (F.size(headers) - from_end).cast("int")
 
-def unpack_feeds(files: DataFrame) -> DataFrame:
-    """The rows in a table of ``file_name`` and ``content``, numbered from 1 within each file."""
-    text = F.regexp_replace("content", r"^\uFEFF", "")
-    headers = F.transform(_fields(F.regexp_extract(text, _ROW, 0)), _unquote)
-    # Until the last step, the column named for a field holds that field's position in its file.
-    laid_out = files.withColumn("headers", headers).withColumns(
-        {name: _position(F.col("headers"), header) for name, header in FEED_HEADERS.items()}
-    )
-    rows = laid_out.select(
-        "file_name",
-        *FEED_HEADERS,
-        F.posexplode(F.regexp_extract_all(text, F.lit(_ROW), 0)).alias("row_no", "row"),
-    )
+    positions = (position(header).alias(name) for name, header in FEED_HEADERS.items())
+    return F.struct(*positions).alias("layout")
+
+
+def _values(rows: DataFrame) -> DataFrame:
     values = [
-        F.nullif(_unquote(F.get("fields", name)), F.lit("")).alias(name) for name in FEED_HEADERS
+        F.nullif(_unquote(F.get("fields", F.col("layout")[name])), F.lit("")).alias(name)
+        for name in FEED_HEADERS
     ]
     return (
         rows.where(F.col("row_no") > 0)
         .withColumn("fields", evaluated_once(_fields(F.col("row"))))
         .select("file_name", F.col("row_no").cast("bigint"), *values)
     )
-
-
-def read_feeds(spark: SparkSession, location: str) -> DataFrame:
-    """The rows of a CSV file, a folder of them, or a Parquet archive of them."""
-    if not filesystem.exists(spark, location):
-        raise FileNotFoundError(f"There is no city feed at {location}.")
-    if is_parquet(location):
-        return unpack_feeds(read_parquet(spark, location, "city_feed_files"))
-    # Spark gives paths URL-encoded, which would change the order in which they sort.
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    files = spark.read.text(location, wholetext=True).select(path, "value")
-    return unpack_feeds(files.toDF("file_name", "content"))

@@ -10,10 +10,10 @@ import pytest
 from tallywire.sinks.files import write_headed_csv
 from tallywire.sinks.topics import publish, read_published
 from tallywire.sources.charging_csv import read_deliveries, read_pay_types, unpack_deliveries
-from tallywire.sources.city_csv import read_feeds, unpack_feeds
+from tallywire.sources.city_csv import read_chunks, read_feeds, unpack_feeds
 from tallywire.sources.tables import read_table
 from tallywire.sources.topics import from_kafka_records, kafka_address
-from tests.builders import frame
+from tests.builders import DIRTY_DELIVERIES, frame, write_files
 from tests.comparison import assert_rows
 
 
@@ -38,6 +38,14 @@ def test_fields_bind_by_position_and_a_bad_one_costs_only_itself(spark):
     )
 
 
+def test_no_width_or_character_costs_a_line_its_fields(spark, tmp_path):
+    files = DIRTY_DELIVERIES | {"e.csv": 'header\n"open,,7,,,a\rb,t,0,1' + ',"x"' * 50_000}
+    debits = [("1", 1e4), ("2", 2e4), ("3", 3e4), ("4", 50.0), ("5", -5e3), ("6", None), ("7", 1.0)]
+    from_archive = unpack_deliveries(frame(spark, "sms_csv_files", files.items()))
+    assert_rows(from_archive.select("cdr_id_1", "debit_amount_42"), [*debits, (None, None)])
+    assert_rows(read_deliveries(spark, write_files(tmp_path, files)), from_archive.collect())
+
+
 def test_pay_types_survive_csv(spark, awkward_tables, tmp_path):
     pay_types = read_table(spark, awkward_tables, "pay_types")
     pay_types = pay_types.union(frame(spark, "pay_types", [(None, None), (8, "cr\r\nlf\\")]))
@@ -71,6 +79,31 @@ def test_a_feed_can_be_a_single_file(spark, tmp_path):
     assert_rows(read_feeds(spark, str(feed)).drop("file_name"), [(1, "Зус,\nмуфол", "XA")])
 
 
+def test_one_feed_is_parsed_by_many_tasks_in_row_order(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    pieces = ["a", "é", " ", ",", ",", '"', '"', '""', "\n", "\n\n\n", "\r\n", "\r"]
+    noise = "".join(random.Random(0).choices(pieces, k=20_000))
+    texts = {
+        "large.csv": f'"x\ny",countyCode,city\n,XA,"{"long" + chr(10) * 9000}"\n{noise}\n',
+        "other.csv": "city,countyCode\nOslo,NO",
+    }
+    folder = write_files(tmp_path, {name: "\ufeff" + text for name, text in texts.items()})
+
+    chunks = read_chunks(session, folder)
+    assert chunks.rdd.getNumPartitions() > 8
+    assert max(len(chunk.text) for chunk in chunks.collect()) < 100
+    assert_rows(
+        read_feeds(session, folder),
+        [
+            (f"file:{folder}/{name}", row_no, row["city"] or None, row["countyCode"] or None)
+            for name, text in texts.items()
+            for row_no, row in enumerate(csv.DictReader(io.StringIO(text, newline="")), start=1)
+        ],
+    )
+
+
 def test_kafka_locations_are_told_from_folders():
     assert kafka_address("kafka://one:9092,two:9092/logs") == ("one:9092,two:9092", "logs")
     assert kafka_address("s3a://bucket/logs") is None
