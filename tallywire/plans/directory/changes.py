@@ -47,7 +47,8 @@ def validate_posts(posts: DataFrame) -> DataFrame:
     """Add ``reason`` to the posts that are rejected, and ``name`` and ``country_code`` to the rest.
 
     A body must be a JSON object in which both members are strings. They may be empty, and are
-    taken as they are: neither trimmed nor checked against known codes.
+    taken as they are: neither trimmed nor checked against known codes. A post without a ``seq``
+    has no place in the order of changes.
     """
     parsed = with_json_object(posts, "post", F.col("body"), ["name", "country_code"])
     members = {name: json_string(F.col("post")[name]) for name in ("name", "country_code")}
@@ -55,6 +56,7 @@ def validate_posts(posts: DataFrame) -> DataFrame:
         F.when(F.col("post").isNull(), "not_an_object")
         .when(F.col("name").isNull(), "bad_name")
         .when(F.col("country_code").isNull(), "bad_country_code")
+        .when(F.col("seq").isNull(), "no_seq")
     )
     if_accepted = [F.when(F.col("reason").isNull(), F.col(name)).alias(name) for name in members]
     return (

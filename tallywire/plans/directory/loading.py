@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tallywire.operators.skew import lookup_join, sized
 from tallywire.plans.directory.changes import clean_feed, sort_posts, tally_feed
-from tallywire.plans.directory.table import open_city_table
-from tallywire.sources.city_csv import read_feeds
-from tallywire.sources.tables import read_parquet
+from tallywire.plans.directory.table import CityTable, open_city_table
+from tallywire.sources.city_csv import read_feed_in_order
+from tallywire.sources.posts import read_posts
 from tallywire.storage.scratch import materialize, scratch_scope
 
 logger = logging.getLogger(__name__)
@@ -34,25 +34,37 @@ def load_feeds(
     ``FileNotFoundError`` before the table is touched.
     """
     with scratch_scope(spark):
-        rows = materialize(read_feeds(spark, feeds))
-        changes = clean_feed(rows.withColumn("seq", F.struct("file_name", "row_no")))
-        open_city_table(spark, table, initial).upsert(changes)
+        rows = materialize(read_feed_in_order(spark, feeds))
+        open_city_table(spark, table, initial).upsert(clean_feed(rows))
         counts = LoadCounts(*tally_feed(rows).select(*LoadCounts._fields).first())
     logger.info("Loaded %s into %s: %s", feeds, table, counts)
     return counts
 
 
+def load_feed_once(spark: SparkSession, feeds: str, cities: CityTable) -> None:
+    """Load a feed unless the same rows were loaded before: that would undo the posts since."""
+    with scratch_scope(spark):
+        changes = materialize(clean_feed(read_feed_in_order(spark, feeds)))
+        rows, checksum = changes.agg(F.count("*"), F.bit_xor(F.xxhash64(*changes.columns))).first()
+        cities.upsert(changes, "feed", tag=f"feed-{rows}-{checksum}")
+
+
 def apply_posts(
-    spark: SparkSession, posts: str, table: str, sorted_posts: str, initial: str | None = None
+    spark: SparkSession,
+    posts: str,
+    table: str,
+    sorted_posts: str,
+    initial: str | None = None,
+    json_lines: bool = False,
 ) -> DataFrame:
     """Validate posts, commit the accepted ones to the city table, and return each one's response.
 
     The response's ``outcome`` is inserted, updated or rejected. Rejected posts are kept with
     their body and reason under ``verdict=rejected`` in the new folder ``sorted_posts``.
     """
-    validated = sort_posts(read_parquet(spark, posts, "city_posts"), sorted_posts)
+    validated = sort_posts(read_posts(spark, posts, json_lines), sorted_posts)
     accepted = validated.where(F.col("verdict") == "accepted").select("seq", "name", "country_code")
-    merged = open_city_table(spark, table, initial).upsert_with_outcomes(accepted)
+    merged = open_city_table(spark, table, initial).upsert_with_outcomes(accepted, "post")
 
     inserted_by = F.when(F.col("outcome") == "inserted", F.col("first_seq"))
     touched = (

@@ -48,7 +48,8 @@ def city_table_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the stored cities, and show what happened to each."""
     table = CityTable(spark, scratch_folder(spark), read_table(spark, data_dir, "cities"))
-    return table.upsert_with_outcomes(city_feed_clean(spark, data_dir)).drop("first_seq")
+    merged = table.upsert_with_outcomes(city_feed_clean(spark, data_dir))
+    return merged.select("id", "name", "country_code", "previous_code", "outcome")
 
 
 def city_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,20 @@
 """The stored city table and the upsert that maintains it."""
 
+from contextlib import suppress
+from typing import Literal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywire.operators.ordered import RunningSum, scan_in_order
 from tallywire.sources.tables import SCHEMAS, is_parquet, read_parquet
 from tallywire.storage.scratch import materialize, scratch_scope
-from tallywire.storage.tables import LatestTable
+from tallywire.storage.tables import CommitConflict, LatestTable
+
+Writer = Literal["feed", "post"]
+
+# Kept with each stored city: who last set its code, and the newest post applied to it.
+_PROVENANCE = "last_writer string, last_post_seq bigint"
 
 
 def by_folded_name(cities: DataFrame) -> DataFrame:
@@ -25,33 +33,60 @@ def by_folded_name(cities: DataFrame) -> DataFrame:
     )
 
 
-def net_changes(changes: DataFrame) -> DataFrame:
-    """One row per name: the ``new_code`` it ends up with and the ``first_seq`` it came at."""
+def net_changes(changes: DataFrame, writer: Writer = "feed") -> DataFrame:
+    """One row per name: the ``new_code`` it ends up with, its ``first_seq`` and last post."""
+    post_seq = F.max("seq") if writer == "post" else F.lit(None).cast("bigint")
     return changes.groupBy("name").agg(
-        F.max_by("country_code", "seq").alias("new_code"), F.min("seq").alias("first_seq")
+        F.max_by("country_code", "seq").alias("new_code"),
+        F.min("seq").alias("first_seq"),
+        post_seq.alias("post_seq"),
     )
 
 
-def merge_cities(cities: DataFrame, changes: DataFrame) -> DataFrame:
+def _with_provenance(cities: DataFrame) -> DataFrame:
+    if "last_writer" in cities.columns:
+        return cities
+    unwritten = {"last_writer": F.lit("stored"), "last_post_seq": F.lit(None).cast("bigint")}
+    return cities.withColumns(unwritten)
+
+
+def merge_cities(
+    cities: DataFrame, changes: DataFrame, writer: Writer = "feed", lowest_id_only: bool = False
+) -> DataFrame:
     """Apply the changes in ``seq`` order, matching names exactly. Nothing is deleted.
 
     Stored names keep their id, and new ones are numbered on from the highest in order of arrival.
+    Posts share one numbering, so a post no newer than a city's last one is a redelivery or has
+    been overtaken, and is ignored. If a name is stored twice, all its cities change unless
+    ``lowest_id_only`` is set.
+
     Besides the table's columns, each city has its ``previous_code``, the ``first_seq`` of its
-    changes, and an ``outcome``: inserted, changed, confirmed or untouched.
+    changes, whether it ``differs`` from what is stored, and an ``outcome``: inserted, changed,
+    confirmed or untouched.
     """
-    latest = materialize(net_changes(changes))
-    outcome = (
-        F.when(F.col("new_code").isNull(), "untouched")
-        .when(F.col("new_code") == F.col("country_code"), "confirmed")
-        .otherwise("changed")
-    )
-    stored = cities.join(latest, "name", "left").select(
+    latest = materialize(net_changes(changes, writer))
+    matched = _with_provenance(cities).join(latest, "name", "left")
+    is_stale = F.coalesce(F.col("post_seq") <= F.col("last_post_seq"), F.lit(False))
+    applies = F.col("new_code").isNotNull() & ~is_stale
+    if lowest_id_only:
+        touched = cities.join(latest.select("name"), "name", "left_semi")
+        lowest = touched.groupBy("name").agg(F.min("id").alias("lowest_id"))
+        matched = matched.join(lowest, "name", "left")
+        applies &= F.col("id") == F.col("lowest_id")
+
+    changes_code = F.col("new_code") != F.col("country_code")
+    changes_provenance = F.col("post_seq").isNotNull() | (F.col("last_writer") != writer)
+    outcome = F.when(~applies, "untouched").when(changes_code, "changed").otherwise("confirmed")
+    stored = matched.select(
         "id",
         "name",
-        F.coalesce("new_code", "country_code").alias("country_code"),
+        F.when(applies, F.col("new_code")).otherwise(F.col("country_code")).alias("country_code"),
         F.col("country_code").alias("previous_code"),
         outcome.alias("outcome"),
         "first_seq",
+        F.when(applies, writer).otherwise(F.col("last_writer")).alias("last_writer"),
+        F.greatest("last_post_seq", "post_seq").alias("last_post_seq"),
+        (applies & (changes_code | changes_provenance)).alias("differs"),
     )
 
     # Narrowing the stored names first lets a small batch be merged without shuffling the table.
@@ -66,39 +101,58 @@ def merge_cities(cities: DataFrame, changes: DataFrame) -> DataFrame:
         F.col("new_code").alias("country_code"),
         F.lit("inserted").alias("outcome"),
         "first_seq",
+        F.lit(writer).alias("last_writer"),
+        F.col("post_seq").alias("last_post_seq"),
+        F.lit(True).alias("differs"),
     )
     return stored.unionByName(inserted, allowMissingColumns=True)
 
 
 class CityTable:
-    """The stored city table. Until its first commit it reads as ``initial``, or else as empty."""
+    """The stored city table. Until its first commit it reads as ``initial``, or else as empty.
 
-    def __init__(self, spark: SparkSession, location: str, initial: DataFrame | None = None):
-        self.stored = LatestTable(spark, location, SCHEMAS["cities"], key="id")
+    Writers may overlap. One that finds the table changed since it read it merges again.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        initial: DataFrame | None = None,
+        lowest_id_only: bool = False,
+    ):
+        self.stored = LatestTable(spark, location, f"{SCHEMAS['cities']}, {_PROVENANCE}", key="id")
         self._initial = initial
+        self._lowest_id_only = lowest_id_only
 
-    def read(self) -> DataFrame:
-        """The cities as last committed."""
-        if self._initial is not None and not self.stored.exists():
-            return self._initial
-        return self.stored.read()
+    def read(self, *provenance: str) -> DataFrame:
+        """The cities as last committed, if asked with ``last_writer`` or ``last_post_seq``."""
+        return self._as_of(self.stored.version()).select("id", "name", "country_code", *provenance)
 
-    def upsert(self, changes: DataFrame) -> None:
-        """Merge and commit the changes. Applying the latest changes again alters no row."""
-        with scratch_scope(self.stored.spark):
-            self._commit(merge_cities(self.read(), changes))
+    def upsert(self, changes: DataFrame, writer: Writer = "feed", tag: str = "") -> None:
+        """Merge and commit the changes, unless their ``tag`` is committed already."""
+        if not (tag and self.stored.has(tag)):
+            with scratch_scope(self.stored.spark):
+                self._merge_and_commit(changes, writer, tag, keep=False)
 
-    def upsert_with_outcomes(self, changes: DataFrame) -> DataFrame:
+    def upsert_with_outcomes(self, changes: DataFrame, writer: Writer = "feed") -> DataFrame:
         """Like :meth:`upsert`, but also return the result of :func:`merge_cities`."""
-        merged = materialize(merge_cities(self.read(), changes))
-        self._commit(merged)
-        return merged
+        return self._merge_and_commit(changes, writer, "", keep=True)
+
+    def _as_of(self, version: int) -> DataFrame:
+        if version == 0 and self._initial is not None:
+            return _with_provenance(self._initial)
+        return self.stored.read(version)
 
-    def _commit(self, merged: DataFrame) -> None:
-        """The first commit stores every city, and later ones only those that are new or changed."""
-        if self.stored.exists():
-            merged = merged.where(F.col("outcome").isin("inserted", "changed"))
-        self.stored.upsert(merged)
+    def _merge_and_commit(self, changes: DataFrame, writer: Writer, tag: str, keep: bool):
+        """The first commit stores every city, and later ones only those that differ."""
+        while True:
+            version = self.stored.version()
+            merged = merge_cities(self._as_of(version), changes, writer, self._lowest_id_only)
+            merged = materialize(merged) if keep else merged
+            with suppress(CommitConflict):
+                self.stored.upsert(merged.where("differs") if version else merged, tag, version)
+                return merged
 
 
 def read_cities(spark: SparkSession, location: str) -> DataFrame:
@@ -111,6 +165,9 @@ def read_cities(spark: SparkSession, location: str) -> DataFrame:
     return table.read()
 
 
-def open_city_table(spark: SparkSession, location: str, initial: str | None = None) -> CityTable:
+def open_city_table(
+    spark: SparkSession, location: str, initial: str | None = None, lowest_id_only: bool = False
+) -> CityTable:
     """The table at ``location``. A new one starts from the cities at ``initial``, if given."""
-    return CityTable(spark, location, None if initial is None else read_cities(spark, initial))
+    cities = None if initial is None else read_cities(spark, initial)
+    return CityTable(spark, location, cities, lowest_id_only)

@@ -1,14 +1,19 @@
 """Parquet tables whose writes are atomic and safe to repeat.
 
 Overwriting a Parquet folder that a job also reads destroys it, and appending twice doubles it. So
-every write goes to a folder of its own and counts only once an empty marker file names it. Readers
-never see half a write, and a failed one leaves the table as it was. A table has one writer at a
-time.
+every write goes to a folder of its own and counts only once a marker file names it. Readers never
+see half a write, and a failed one leaves the table as it was.
+
+Markers are named by consecutive numbers alone. Of two writers that want the same number, one gets
+:class:`CommitConflict`, and the newest marker is found without listing the others.
 """
 
+import json
 import re
 import uuid
 from collections.abc import Callable
+from contextlib import suppress
+from functools import lru_cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,88 +22,100 @@ from pyspark.sql.types import StructType
 
 from tallywire.storage import filesystem
 
-_MARKERS = "_commits"
 _VERSION = "version"
 
 
+class CommitConflict(RuntimeError):
+    """Another writer committed first. Nothing of this write took effect."""
+
+
 class _Commit(NamedTuple):
     """A write that stands for the commits from ``first`` up to its own ``number``."""
 
     number: int
     first: int
-    attempt: str
+    folder: str
     tag: str
 
-    @classmethod
-    def parse(cls, name: str) -> "_Commit":
-        number, first, attempt, tag = name.split("-", 3)
-        return cls(int(number), int(first), attempt, tag)
-
-    @property
-    def name(self) -> str:
-        return f"{self.number:010d}-{self.first}-{self.attempt}-{self.tag}"
-
-
-def _current(commits: list[_Commit]) -> list[_Commit]:
-    """The commits that no later one stands for, newest first."""
-    current: list[_Commit] = []
-    for commit in reversed(commits):
-        if not current or commit.number < current[-1].first:
-            current.append(commit)
-    return current
-
 
 class StoredTable:
     """A table that is appended to or replaced, one commit at a time.
 
     A write may carry a tag, such as the name of a load or micro-batch. A write whose tag is
-    already committed is skipped, which makes retries harmless.
+    already committed is skipped, which makes retries harmless. Where a table has several writers,
+    rows derived from it should be written ``after`` the :meth:`version` they were read from.
     """
 
     def __init__(self, spark: SparkSession, location: str, schema: str):
         self.spark = spark
         self.location = location
         self.schema = StructType.fromDDL(schema)
+        self._seen = 0
+        self._numbered = lru_cache(maxsize=256)(self._read_marker)
+
+    def version(self) -> int:
+        """The number of commits so far, found by stepping on from the last one seen."""
+        number, step = self._seen, 1
+        while step:
+            if filesystem.is_file(self.spark, self._marker(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        self._seen = number
+        return number
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._commits())
+        return self.version() > 0
 
     def has(self, tag: str) -> bool:
         """Whether a write with this tag has been committed."""
-        return any(commit.tag == tag for commit in self._commits())
+        tried = map(int, filesystem.list_names(self.spark, self._path("_tags", tag)))
+        return any(n <= self.version() and self._numbered(n).tag == tag for n in tried)
 
-    def read(self) -> DataFrame:
-        """The rows as of now; later commits do not alter the result. An absent table is empty."""
-        return self._read(_current(self._commits()))
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows as of now or of ``version``, whatever comes later. An absent table is empty."""
+        return self._read(self._parts(version))
 
     def append(self, rows: DataFrame, tag: str = "") -> None:
         """Add ``rows``."""
-        number = self._next_number()
-        self._commit(rows, tag, number, first=number)
+        number = self._following(None)
+        self._commit(self._conform(rows), tag, number, first=number)
 
-    def replace(self, rows: DataFrame, tag: str = "") -> None:
+    def replace(self, rows: DataFrame, tag: str = "", after: int | None = None) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
-        self._commit(rows, tag, self._next_number(), first=1)
+        self._commit(self._conform(rows), tag, self._following(after), first=1)
 
     def superseded(self) -> list[str]:
         """The folders that no new reader needs, for a retention policy to expire."""
-        commits = self._commits()
-        return sorted(map(self._folder, set(commits) - set(_current(commits))))
-
-    def _commits(self) -> list[_Commit]:
-        markers = filesystem.list_names(self.spark, filesystem.child(self.location, _MARKERS))
-        return [_Commit.parse(marker) for marker in markers]
-
-    def _next_number(self) -> int:
-        return max((commit.number for commit in self._commits()), default=0) + 1
-
-    def _folder(self, commit: _Commit) -> str:
-        return filesystem.child(self.location, commit.name)
-
-    def _read(self, commits: list[_Commit]) -> DataFrame:
-        if commits:
-            return self.spark.read.schema(self.schema).parquet(*map(self._folder, commits))
+        version = self.version()
+        unused = set(range(1, version + 1)) - {part.number for part in self._parts(version)}
+        return [self._path(self._numbered(number).folder) for number in sorted(unused)]
+
+    def _path(self, *names: str) -> str:
+        return filesystem.child(self.location, *names)
+
+    def _marker(self, number: int) -> str:
+        return self._path("_commits", f"{number:010d}")
+
+    def _read_marker(self, number: int) -> _Commit:
+        return _Commit(**json.loads(filesystem.read_marker(self.spark, self._marker(number))))
+
+    def _following(self, version: int | None) -> int:
+        return (self.version() if version is None else version) + 1
+
+    def _parts(self, version: int | None) -> list[_Commit]:
+        """The commits that no later one stands for, newest first."""
+        parts, first = [], self._following(version)
+        while first > 1:
+            parts.append(self._numbered(first - 1))
+            first = parts[-1].first
+        return parts
+
+    def _read(self, parts: list[_Commit]) -> DataFrame:
+        if parts:
+            folders = (self._path(part.folder) for part in parts)
+            return self.spark.read.schema(self.schema).parquet(*folders)
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
         return self.spark.range(1).select(*nulls).limit(0)
 
@@ -107,13 +124,20 @@ class StoredTable:
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
 
     def _commit(self, rows: DataFrame, tag: str, number: int, first: int) -> None:
-        if not re.fullmatch(r"[\w.-]*", tag):
+        if not re.fullmatch(r"(\w[\w.-]*)?", tag):
             raise ValueError(f"A tag holds letters, digits, '_', '.' and '-' only, not {tag!r}.")
         if tag and self.has(tag):
             return
-        commit = _Commit(number, first, uuid.uuid4().hex[:8], tag)
-        self._conform(rows).write.parquet(self._folder(commit))
-        filesystem.create_marker(self.spark, filesystem.child(self.location, _MARKERS, commit.name))
+        commit = _Commit(number, first, f"{number:010d}-{uuid.uuid4().hex[:8]}", tag)
+        rows.write.parquet(self._path(commit.folder))
+        if tag:
+            # Tells has() which marker to look at. The marker decides.
+            with suppress(FileExistsError):
+                filesystem.create_marker(self.spark, self._path("_tags", tag, str(number)))
+        try:
+            filesystem.create_marker(self.spark, self._marker(number), json.dumps(commit._asdict()))
+        except FileExistsError as taken:
+            raise CommitConflict(f"{self.location} already has commit {number}.") from taken
 
 
 class MergingTable(StoredTable):
@@ -139,9 +163,9 @@ class MergingTable(StoredTable):
         self.combine = combine
         self.fold_every = fold_every
 
-    def read(self) -> DataFrame:
+    def read(self, version: int | None = None) -> DataFrame:
         """One row per key."""
-        parts = _current(self._commits())
+        parts = self._parts(version)
         rows = self._read(parts)
         return self.combine(rows) if len(parts) > 1 else rows
 
@@ -149,16 +173,16 @@ class MergingTable(StoredTable):
         """The rows before combining, for readers that first narrow them down to a few keys."""
         return super().read()
 
-    def upsert(self, rows: DataFrame, tag: str = "") -> None:
+    def upsert(self, rows: DataFrame, tag: str = "", after: int | None = None) -> None:
         """Merge in ``rows``, which hold each key at most once."""
-        number, span = self._next_number(), 1
+        number, span = self._following(after), 1
         while number % (span * self.fold_every) == 0:
             span *= self.fold_every
-        first = number - span + 1
+        first, rows = number - span + 1, self._conform(rows)
         if span > 1:
-            folded = [part for part in _current(self._commits()) if part.number >= first]
+            folded = [part for part in self._parts(number - 1) if part.number >= first]
             first = min(part.first for part in folded)
-            rows = self.combine(self._read(folded).union(self._conform(rows)))
+            rows = self._conform(self.combine(self._read(folded).union(rows)))
         self._commit(rows, tag, number, first)
 
 
@@ -173,14 +197,16 @@ class LatestTable(MergingTable):
         latest = F.max_by(F.struct(*rows.columns), _VERSION).alias("latest")
         return rows.groupBy(self.key).agg(latest).select("latest.*")
 
-    def read(self) -> DataFrame:
+    def read(self, version: int | None = None) -> DataFrame:
         """One row per key. While the newer parts are small, the bulk is read without a shuffle."""
-        parts = _current(self._commits())
+        parts = self._parts(version)
         rows = self._read(parts[-1:])
         if len(parts) > 1:
             newer = self._read(parts[:-1])
             rows = self._latest(newer).unionByName(rows.join(newer, self.key, "left_anti"))
         return rows.drop(_VERSION)
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return super()._conform(rows.withColumn(_VERSION, F.lit(self._next_number())))
+    def upsert(self, rows: DataFrame, tag: str = "", after: int | None = None) -> None:
+        """Put ``rows`` in place of those with their keys."""
+        number = self._following(after)
+        super().upsert(rows.withColumn(_VERSION, F.lit(number)), tag, after=number - 1)

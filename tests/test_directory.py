@@ -1,7 +1,9 @@
 """Loading the city table and looking names up in it."""
 
 import itertools
+import threading
 from collections import Counter
+from functools import partial
 
 import pytest
 from hypothesis import given, settings
@@ -13,7 +15,9 @@ from tallywire.plans.directory.queries import city_duplicate_clusters
 from tallywire.plans.directory.table import CityTable, read_cities
 from tallywire.plans.lookups.queries import lookup_suggestions
 from tallywire.plans.lookups.resolving import serve_lookups
+from tallywire.session import run_together
 from tallywire.sources.tables import table_location
+from tallywire.storage import filesystem
 from tests import brute_force
 from tests.builders import at, frame, post, write_table
 from tests.comparison import assert_rows, select
@@ -144,3 +148,20 @@ def test_suggestions_count_every_city_one_edit_away(spark, request, tables):
         near = [city for city in cities if brute_force.within_one_edit(text, city[1].lower())]
         expected.append((text, asked[text], len(near), *min(near, default=[None] * 3)))
     assert_rows(lookup_suggestions(spark, data_dir), expected)
+
+
+def test_two_overlapping_upserts_both_land(spark, tmp_path, monkeypatch):
+    both_ready, create_marker = threading.Barrier(2, timeout=120), filesystem.create_marker
+
+    def at_the_same_moment(session, location, content=""):
+        if location.endswith("_commits/0000000001"):
+            both_ready.wait()
+        create_marker(session, location, content)
+
+    def upsert(name):
+        CityTable(spark, str(tmp_path)).upsert(frame(spark, CHANGES, [(1, name, "XA")]))
+
+    monkeypatch.setattr(filesystem, "create_marker", at_the_same_moment)
+    run_together(spark, partial(upsert, "Lima"), partial(upsert, "Rome"))
+    ids, names, _ = zip(*read_cities(spark, str(tmp_path)).collect())
+    assert (sorted(ids), sorted(names)) == ([1, 2], ["Lima", "Rome"])

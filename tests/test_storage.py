@@ -2,13 +2,15 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallywire.storage import filesystem
 from tallywire.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope
-from tallywire.storage.tables import LatestTable, MergingTable, StoredTable
+from tallywire.storage.tables import CommitConflict, LatestTable, MergingTable, StoredTable
 from tests.builders import frame
 from tests.comparison import assert_rows
 
@@ -53,6 +55,30 @@ def test_a_failed_write_leaves_the_table_and_can_be_retried(spark, table):
     assert_rows(table.read(), [("b", 2)])
 
 
+def test_of_two_writers_after_one_version_the_second_is_refused(spark, table):
+    rival = StoredTable(spark, table.location, SCHEMA)
+    version = table.version()
+    rival.replace(frame(spark, SCHEMA, [("rival", 1)]), after=version)
+    with pytest.raises(CommitConflict):
+        table.replace(frame(spark, SCHEMA, [("own", 1)]), "own", after=version)
+    assert not table.has("own")
+    assert_rows(table.read(), [("rival", 1)])
+
+
+def test_a_commit_does_not_look_through_the_history(spark, tmp_path, table, monkeypatch):
+    markers = tmp_path / "table" / "_commits"
+    markers.mkdir(parents=True)
+    for number in range(1, 3001):
+        (markers / f"{number:010d}").touch()
+    spies = {name: Mock(wraps=getattr(filesystem, name)) for name in ("is_file", "list_names")}
+    for name, spy in spies.items():
+        monkeypatch.setattr(filesystem, name, spy)
+    table.replace(frame(spark, SCHEMA, [("a", 1)]), tag="new")
+    assert table.version() == 3001 and table.read().count() == 1
+    assert spies["is_file"].call_count < 60
+    assert "_commits" not in str(spies["list_names"].call_args_list)
+
+
 def test_upserts_combine_the_same_before_and_after_folding(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))
