@@ -16,6 +16,10 @@ _WILDCARDS = _ANY + _ONE
 # Java's regular expressions recurse once per part, and overflow the stack at a few thousand.
 _LONGEST_FOR_REGEX = 500
 
+# How many literal parts are looked for by plain search, and a position beyond any text.
+_SEARCHED_PARTS = 6
+_NOWHERE = 1 << 30
+
 
 def mark_wildcards(pattern: Column) -> Column:
     """The pattern as the other functions take it: escapes resolved, or null if one dangles."""
@@ -53,31 +57,40 @@ def is_open_ended(marked: Column) -> Column:
 
 
 def outline(marked: Column) -> Column:
-    """What :func:`could_match` needs to know of a pattern. Compute it once per pattern."""
-    parts = literals(marked)
-    inner = F.slice(parts, 2, F.greatest(F.size(parts) - 2, F.lit(0)))
-    longest = F.aggregate(
-        inner, F.lit(""), lambda a, b: F.when(F.length(b) > F.length(a), b).otherwise(a)
-    )
+    """What the two tests below need to know of a pattern. Compute it once per pattern."""
+    # A part is a literal with the wildcards after it, and takes up at least its least length.
+    parts = F.regexp_extract_all(marked, F.lit(rf"\G[^{_WILDCARDS}]*+[{_WILDCARDS}]++"), 0)
+    padding = F.array_repeat(F.lit(""), _SEARCHED_PARTS - F.size(parts))
+    searched = F.slice(F.concat(padding, parts), 1, _SEARCHED_PARTS)
     return F.struct(
-        F.get(parts, 0).alias("start"),
-        longest.alias("middle"),
-        F.element_at(parts, -1).alias("end"),
+        F.get(literals(marked), 0).alias("start"),
+        F.element_at(literals(marked), -1).alias("end"),
+        F.transform(searched, lambda part: F.translate(part, _WILDCARDS, "")).alias("literals"),
+        F.transform(searched, least_length).alias("lengths"),
+        (~marked.contains(_ONE) & (F.size(parts) <= _SEARCHED_PARTS)).alias("is_whole"),
+        F.when(F.length(marked) <= _LONGEST_FOR_REGEX, _regex(marked)).alias("regex"),
+        marked.alias("marked"),
     )
 
 
-def could_match(text: Column, pattern_outline: Column) -> Column:
-    """A test that every match passes, and that costs far less than :func:`matches`."""
-    start, middle, end = (pattern_outline[part] for part in ("start", "middle", "end"))
-    return text.startswith(start) & text.endswith(end) & text.contains(middle)
+def could_match(text: Column, pattern: Column) -> Column:
+    """Whether the text has the outlined pattern's ends, and its first literals in order."""
+    position = F.lit(1)
+    for part in range(_SEARCHED_PARTS):
+        found = F.position(pattern["literals"][part], text, position)
+        # A literal that is missing is found at 0, which wraps round to nowhere.
+        position = F.pmod(found - 1, F.lit(_NOWHERE)) + 1 + pattern["lengths"][part]
+    leaves_room = position + F.length(pattern["end"]) <= F.length(text) + 1
+    return text.startswith(pattern["start"]) & text.endswith(pattern["end"]) & leaves_room
 
 
-def matches(text: Column, marked: Column) -> Column:
-    """Whether the whole text matches the pattern."""
+def does_match(text: Column, pattern: Column) -> Column:
+    """Whether a text that :func:`could_match` matches. Most patterns need no further test."""
     return (
-        F.when(F.length(text) < least_length(marked), False)
-        .when(F.length(marked) <= _LONGEST_FOR_REGEX, F.regexp_like(text, _regex(marked)))
-        .otherwise(_matches_stepwise(text, marked))
+        F.when(pattern["is_whole"], True)
+        .when(pattern["regex"].isNotNull(), F.regexp_like(text, pattern["regex"]))
+        .when(F.length(text) < least_length(pattern["marked"]), False)
+        .otherwise(_matches_stepwise(text, pattern["marked"]))
     )
 
 

@@ -5,22 +5,36 @@ Each kind of pattern becomes an equi-join:
 * without wildcards, on the text itself;
 * with nothing but wildcards, on the text's length;
 * otherwise on the rarest fragment of its literal parts, and the candidates are then verified.
+
+A pattern such as ``%a%e%`` has only common fragments, and a share of all texts as candidates. But
+such a pattern also matches early. Where only the first match is wanted, texts are therefore tried
+in growing bands of ids, and a pattern retires in the first band that answers it.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywire.functions import wildcards
 from tallywire.functions.evaluation import evaluated_once
-from tallywire.operators.skew import lookup_join, sized
+from tallywire.operators.skew import lookup_join
+from tallywire.session import shuffle_partitions
 from tallywire.storage.scratch import materialize
 
 # Mark the ends of a text, so that a fragment can be tied to one. Texts have no capital letters.
 _START, _END = "S", "E"
 
-# A literal in mid-pattern is cut to one of these sizes, in bytes. Longer fragments give fewer
-# false candidates, but each size in use has to be tried at every offset of every text.
-_INNER_SIZES = (1, 2, 3, 4, 6, 9, 16)
+# A literal is cut to one of these sizes, in bytes. Longer fragments give fewer false candidates,
+# but each size in use has to be tried at every offset of every text.
+_SIZES = (1, 2, 3, 4, 6, 9, 16)
+
+# Each band of ids holds this many times the texts of the one before. The first is made small
+# enough for so many candidates a pattern, but bands of fewer than the least would cost more in
+# jobs than they save.
+_BAND_GROWTH = 8
+_FIRST_BAND_CANDIDATES = 100
+_LEAST_BAND_CANDIDATES = 2_000_000
 
 
 def match_patterns(patterns: DataFrame, targets: DataFrame) -> DataFrame:
@@ -30,6 +44,15 @@ def match_patterns(patterns: DataFrame, targets: DataFrame) -> DataFrame:
     ``text`` has its own ``id`` and stands for ``matches`` entries; other columns are passed on.
     Both are read several times, so they should be cheap to read.
     """
+    return _match(patterns, targets, first_only=False)
+
+
+def first_matches(patterns: DataFrame, targets: DataFrame) -> DataFrame:
+    """:func:`match_patterns` without the count, which spares trying every candidate."""
+    return _match(patterns, targets, first_only=True).drop("matches")
+
+
+def _match(patterns: DataFrame, targets: DataFrame, first_only: bool) -> DataFrame:
     marked = F.col("marked")
     patterns = patterns.withColumn(
         "marked", evaluated_once(wildcards.mark_wildcards(F.col("pattern")))
@@ -42,8 +65,8 @@ def match_patterns(patterns: DataFrame, targets: DataFrame) -> DataFrame:
         )
     )
     by_length = _match_by_length(wild.where(~wildcards.has_literal(marked)), targets)
-    by_fragment = _match_by_fragment(wild.where(wildcards.has_literal(marked)), targets)
-    matched = _summarise(by_length.unionByName(by_fragment), "pattern")
+    by_fragment = _match_by_fragment(wild.where(wildcards.has_literal(marked)), targets, first_only)
+    matched = by_length.unionByName(by_fragment)
     return (
         matched.join(targets.drop("matches"), "id")
         .unionByName(plain.drop("marked"))
@@ -55,25 +78,28 @@ def _summarise(matches: DataFrame, *keys: str | Column) -> DataFrame:
     return matches.groupBy(*keys).agg(F.sum("matches").alias("matches"), F.min("id").alias("id"))
 
 
-def _for_each_in_use(rows: DataFrame, patterns: DataFrame, name: str) -> DataFrame:
-    """Repeat the rows for each value of a pattern column that takes a few per text length."""
-    in_use = patterns.agg(F.collect_set(name)).scalar()
-    return rows.withColumn(name, in_use).withColumn(name, F.explode(name))
-
-
 def _match_by_length(patterns: DataFrame, targets: DataFrame) -> DataFrame:
     """Patterns such as ``___`` and ``_%``, answered from the number of texts of each length."""
-    marked, length, least = F.col("marked"), F.col("length"), F.col("span.least")
-    span = F.struct(
-        wildcards.least_length(marked).alias("least"),
-        wildcards.is_open_ended(marked).alias("or_more"),
+    patterns = patterns.withColumn("length", wildcards.least_length(F.col("marked")))
+    lengths = targets.select(F.length("text").alias("length"), "matches", "id").unionByName(
+        patterns.select("length"), allowMissingColumns=True
+    )
+    # One row per length in use, so a single window over them stays small.
+    or_longer = Window.partitionBy(F.isnull("length")).orderBy(F.desc("length"))
+    totals = _summarise(lengths, "length").select(
+        "length",
+        F.struct("matches", "id").alias("exactly"),
+        F.struct(
+            F.sum("matches").over(or_longer).alias("matches"),
+            F.min("id").over(or_longer).alias("id"),
+        ).alias("at_least"),
     )
-    patterns = patterns.withColumn("span", span)
-    lengths = _summarise(targets, F.length("text").alias("length"))
-    fitting = _for_each_in_use(lengths, patterns, "span").where(
-        (length == least) | (F.col("span.or_more") & (length > least))
+    is_open = wildcards.is_open_ended(F.col("marked"))
+    return (
+        patterns.join(totals, "length")
+        .withColumn("fitting", F.when(is_open, F.col("at_least")).otherwise(F.col("exactly")))
+        .select("pattern", "fitting.*")
     )
-    return patterns.join(_summarise(fitting, "span"), "span").select("pattern", "matches", "id")
 
 
 def _bracketed(text: str) -> Column:
@@ -103,12 +129,12 @@ def _shaped_literals(patterns: DataFrame) -> DataFrame:
     """Each ``literal`` part of a pattern, with the ``shape`` of the fragments to look for."""
     literal = F.col("literal")
     size = F.octet_length(literal)
-    at_start, at_end = literal.startswith(_START), literal.endswith(_END)
-    inner_size = F.greatest(*(F.when(size >= inner, inner) for inner in _INNER_SIZES))
+    # A long literal says more by its rarest stretch than by the end it is tied to.
+    is_short = size <= _SIZES[-1]
     shape = F.struct(
-        F.when(at_start | at_end, size).otherwise(inner_size).alias("size"),
-        at_start.alias("at_start"),
-        at_end.alias("at_end"),
+        F.greatest(*(F.when(size >= fitting, fitting) for fitting in _SIZES)).alias("size"),
+        (is_short & literal.startswith(_START)).alias("at_start"),
+        (is_short & literal.endswith(_END)).alias("at_end"),
     )
     return (
         patterns.withColumn("literal", F.explode(wildcards.literals(_bracketed("marked"))))
@@ -117,28 +143,59 @@ def _shaped_literals(patterns: DataFrame) -> DataFrame:
     )
 
 
-def _match_by_fragment(patterns: DataFrame, targets: DataFrame) -> DataFrame:
+def _match_by_fragment(patterns: DataFrame, targets: DataFrame, first_only: bool) -> DataFrame:
     """Patterns with literal parts, each tried on just the texts that hold its rarest fragment."""
     literals = _shaped_literals(patterns)
     required = _fragments(literals, "pattern_no", F.col("literal"))
-    offered = _fragments(_for_each_in_use(targets, literals, "shape"), "id", _bracketed("text"))
+    # At most three shapes for each of the sizes, whatever the patterns are.
+    shaped = targets.withColumn("shapes", literals.agg(F.collect_set("shape")).scalar())
+    offered = _fragments(shaped.withColumn("shape", F.explode("shapes")), "id", _bracketed("text"))
     holders = materialize(offered.join(required, "fragment", "left_semi").distinct())
 
     # A fragment that no text holds has no count, sorts first, and leaves its pattern unmatched.
     rarest = (
         required.join(holders.groupBy("fragment").count(), "fragment", "left")
         .groupBy("pattern_no")
-        .agg(F.min_by("fragment", F.struct("count", "fragment")).alias("fragment"))
-    )
-    text, marked = F.col("text"), F.col("marked")
-    probes = sized(
-        patterns.join(rarest, "pattern_no").withColumn("outline", wildcards.outline(marked))
+        .agg(F.min(F.struct("count", "fragment")).alias("rarest"))
     )
-    return (
-        lookup_join(holders.join(targets, "id"), probes, ["fragment"], "inner", holders)
-        .where(wildcards.could_match(text, F.col("outline")))
+    outline = wildcards.outline(F.col("marked")).alias("outline")
+    probes = materialize(patterns.join(rarest, "pattern_no").select("pattern", "rarest.*", outline))
+    n_probes, candidates = probes.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
+    spread = candidates > _LEAST_BAND_CANDIDATES
+
+    answered = []
+    allowed = max(_FIRST_BAND_CANDIDATES * n_probes, _LEAST_BAND_CANDIDATES)
+    for last_id in _band_ends(targets, candidates / allowed) if first_only else ():
+        in_band = F.col("id") <= last_id
+        found = materialize(_try(probes, holders.where(in_band), targets.where(in_band), spread))
+        probes = materialize(probes.join(found, "pattern", "left_anti"))
+        holders = holders.where(~in_band)
+        answered.append(found)
+    return reduce(DataFrame.union, answered, _try(probes, holders, targets, spread))
+
+
+def _band_ends(targets: DataFrame, excess: float) -> list[int]:
+    """The last id of every band but the final one, so that the first has ``1 / excess`` of all."""
+    ends: list[int] = []
+    while excess > 1:
+        ends.insert(0, targets.agg(F.percentile_approx("id", 1 / _BAND_GROWTH, 100)).first()[0])
+        targets, excess = targets.where(F.col("id") <= ends[0]), excess / _BAND_GROWTH
+    return ends
+
+
+def _try(probes: DataFrame, holders: DataFrame, targets: DataFrame, spread: bool) -> DataFrame:
+    """The ``matches`` and least ``id`` of each pattern among the holders of its fragment."""
+    texts = holders.join(targets.select("id", "text", "matches"), "id")
+    if spread:
+        # Few rows fan out into many pairs, and Spark would judge by the rows and use one task.
+        wanted = texts.join(probes.select("fragment").distinct(), "fragment", "left_semi")
+        texts = wanted.repartition(shuffle_partitions(texts.sparkSession), "id")
+    text, outline = F.col("text"), F.col("outline")
+    matching = (
+        lookup_join(texts, probes, ["fragment"], "inner", holders)
+        .where(wildcards.could_match(text, outline))
         # Kept out of the join, which can then discard most candidates in generated code.
-        .withColumn("is_match", evaluated_once(wildcards.matches(text, marked)))
+        .withColumn("is_match", evaluated_once(wildcards.does_match(text, outline)))
         .where("is_match")
-        .select("pattern", "matches", "id")
     )
+    return _summarise(matching, "pattern")

@@ -4,11 +4,13 @@ A few names take most requests, so each distinct text is resolved once and the a
 joined back to its requests.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywire.functions.text import cache_key, is_filled
-from tallywire.operators.patterns import match_patterns
+from tallywire.operators.patterns import first_matches, match_patterns
 from tallywire.operators.skew import lookup_join, sized
 from tallywire.plans.directory.table import by_folded_name, read_cities
 from tallywire.sinks.files import write_parquet
@@ -40,9 +42,11 @@ def resolve_names(requests: DataFrame, cities: DataFrame) -> DataFrame:
     )
 
 
-def _match_as_patterns(texts: DataFrame, names: DataFrame) -> DataFrame:
-    """For each distinct ``request_text`` that matches: its ``matches`` and the answering city."""
-    matched = match_patterns(texts.select(F.col("request_text").alias("pattern")), names)
+def _match_as_patterns(
+    texts: DataFrame, names: DataFrame, match: Callable = first_matches
+) -> DataFrame:
+    """Each distinct ``request_text`` that matches, with the city that answers it."""
+    matched = match(texts.select(F.col("request_text").alias("pattern")), names)
     return matched.withColumnRenamed("pattern", "request_text")
 
 
@@ -55,7 +59,7 @@ def resolve_patterns(requests: DataFrame, cities: DataFrame) -> DataFrame:
         .withColumn("request_text", F.lower("pattern")),
         by_folded_name(cities),
     )
-    matched = _match_as_patterns(typed.select("request_text").distinct(), names)
+    matched = _match_as_patterns(typed.select("request_text").distinct(), names, match_patterns)
     return typed.join(matched, "request_text", "left").select(
         "pattern",
         "requests",
@@ -72,13 +76,15 @@ def unanswered(requests: DataFrame, cities: DataFrame) -> DataFrame:
     return asked.join(_match_as_patterns(asked, names), "request_text", "left_anti")
 
 
-def answer_requests(requests: DataFrame, cache: DataFrame, cities: DataFrame) -> DataFrame:
+def answer_requests(
+    requests: DataFrame, cache: DataFrame, cities: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
     """Answer every request: a Hit from the cache, else a Miss from the table, else not at all.
 
     The cache is one fixed snapshot. Its code wins even if the table has moved on, but an empty
-    code counts as absent.
+    code counts as absent. The columns of the requests named in ``keep`` are passed on.
     """
-    asked = requests.select("seq", "city_name", F.lower("city_name").alias("request_text"))
+    asked = requests.select("seq", *keep, "city_name", F.lower("city_name").alias("request_text"))
     cached = cache.where(is_filled(F.col("country_code"))).select(
         "cache_key", F.col("country_code").alias("cached_code")
     )
@@ -96,7 +102,7 @@ def answer_requests(requests: DataFrame, cache: DataFrame, cities: DataFrame) ->
     )
     answers = misses.unionByName(hits.withColumnRenamed("cached_code", "country_code"))
     return lookup_join(asked, sized(answers), ["request_text"]).select(
-        "seq", F.col("city_name").alias("city"), "country_code", "cache_status"
+        "seq", *keep, F.col("city_name").alias("city"), "country_code", "cache_status"
     )
 
 
