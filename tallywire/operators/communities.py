@@ -16,12 +16,12 @@ from tallywire.storage.scratch import materialize
 _EXACT = "decimal(18,0)"
 
 
-def communities(links: DataFrame, growth_levels: int = 1) -> DataFrame:
+def communities(links: DataFrame) -> DataFrame:
     """For each end of the links ``a``, ``b``, ``weight``: ``vertex`` and ``community``.
 
-    The first level joins each vertex to its heaviest neighbour. Each of ``growth_levels`` joins a
-    community to the neighbour it gains most with; more levels give larger communities. The last
-    level proposes whole components. A community is named by its least vertex.
+    The first level joins each vertex to its heaviest neighbour. Each further level joins a
+    community to the neighbour it gains most with, until no two communities gain by merging. Then
+    no larger union gains either. A community is named by its least vertex.
     """
     weight = F.col("weight")
     there_and_back = F.array(
@@ -31,16 +31,25 @@ def communities(links: DataFrame, growth_levels: int = 1) -> DataFrame:
     total = arcs.agg(F.sum(weight)).first()[0] or 0
 
     members = merged = _merge(arcs, _best_neighbours(arcs, weight), total)
-    for level in range(growth_levels + 1):
+    while True:
         arcs = materialize(
             regroup_links(arcs, merged).groupBy("a", "b").agg(F.sum(weight).alias("weight"))
         )
-        proposal = _best_gains(arcs, total) if level < growth_levels else arcs.select("a", "b")
-        merged = _merge(arcs, proposal, total)
-        members = lookup_join(members, merged.toDF("group", "larger"), ["group"], "inner").select(
-            "vertex", F.col("larger").alias("group")
-        )
-    return name_groups(materialize(members)).select("vertex", F.col("component").alias("community"))
+        proposal = materialize(_best_gains(arcs, total))
+        if proposal.where(F.col("a") != F.col("b")).isEmpty():
+            return name_groups(members).select("vertex", F.col("component").alias("community"))
+        merged = _merge(arcs, proposal, total, _mutual_choices(proposal))
+        members = lookup_join(members, merged.toDF("group", "larger"), ["group"], "inner")
+        members = materialize(members.select("vertex", F.col("larger").alias("group")))
+
+
+def _mutual_choices(proposal: DataFrame) -> DataFrame:
+    """Each ``vertex`` and lesser ``partner`` that chose each other. Every union has such a pair."""
+    return (
+        proposal.groupBy(F.greatest("a", "b").alias("vertex"), F.least("a", "b").alias("partner"))
+        .count()
+        .where(F.col("count") == 2)
+    )
 
 
 def _best_neighbours(arcs: DataFrame, merit: Column) -> DataFrame:
@@ -59,8 +68,13 @@ def _best_gains(arcs: DataFrame, total: int) -> DataFrame:
     return _best_neighbours(weighed, gain)
 
 
-def _merge(arcs: DataFrame, proposal: DataFrame, total: int) -> DataFrame:
-    """Each ``vertex`` with its ``group``: those that ``proposal`` connects, if that is a gain."""
+def _merge(
+    arcs: DataFrame, proposal: DataFrame, total: int, sure_pairs: DataFrame | None = None
+) -> DataFrame:
+    """Each ``vertex`` with its ``group``: those that ``proposal`` connects, if that is a gain.
+
+    Where it is not, ``sure_pairs`` that are known to gain still merge, so every level gets on.
+    """
     unions = group_connected(proposal)
     marked = arcs.withColumns({"part": F.col("a"), "leaves_part": F.col("a") != F.col("b")})
     joins_parts = F.col("leaves_part") & (F.col("a") == F.col("b"))
@@ -79,6 +93,8 @@ def _merge(arcs: DataFrame, proposal: DataFrame, total: int) -> DataFrame:
         # Names break ties at the next level, so they must not depend on how the union was found.
         F.min("part").alias("name"),
     )
-    group = F.when(F.col("gains"), F.col("name")).otherwise(F.col("vertex"))
-    judged = lookup_join(unions, sized(verdicts), ["group"], "inner")
+    judged, fallback = lookup_join(unions, sized(verdicts), ["group"], "inner"), F.col("vertex")
+    if sure_pairs is not None:
+        judged, fallback = judged.join(sure_pairs, "vertex", "left"), F.least("partner", "vertex")
+    group = F.when(F.col("gains"), F.col("name")).otherwise(fallback)
     return materialize(judged.select("vertex", group.alias("group")))

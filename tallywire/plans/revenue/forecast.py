@@ -1,6 +1,6 @@
 """An hourly revenue forecast from the weekly and daily rhythm."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,20 +23,15 @@ def _with_calendar(hours: DataFrame) -> DataFrame:
     )
 
 
-def forecast_revenue(
-    records: DataFrame, start: datetime, hours: int = 7 * 24, history_weeks: int = 8
-) -> DataFrame:
+def forecast_revenue(records: DataFrame, start: datetime, hours: int = 7 * 24) -> DataFrame:
     """``forecast`` and ``actual`` revenue for each hour from midnight ``start``.
 
     The forecast is the weekday's usual total times the hour's usual share of a working day or a
-    weekend day. Both are medians over the weeks before ``start``, so one outage or holiday does
+    weekend day. Both are medians over all days before ``start``, so one outage or holiday does
     not carry into it, and pooling the shares over days keeps them steady on thin traffic.
     """
     series = materialize(hourly_debits(records))
-    learns_from = (F.col("hour_start") < moment(start)) & (
-        F.col("hour_start") >= moment(start - timedelta(weeks=history_weeks))
-    )
-    history = _with_calendar(series.where(learns_from)).withColumn(
+    history = _with_calendar(series.where(F.col("hour_start") < moment(start))).withColumn(
         "day_total", revenue(F.sum("debit").over(Window.partitionBy("day")))
     )
     levels = history.groupBy("weekday").agg(F.median("day_total").alias("level"))

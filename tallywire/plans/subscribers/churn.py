@@ -69,6 +69,9 @@ def score_churn(records: DataFrame, cutoff: date, training_weeks: int = 3) -> Da
 
     A logistic regression learns from the same question asked in earlier weeks, all of whose
     answers are known by ``cutoff``. Later records are used only to report ``fell_silent``.
+
+    ``training_weeks`` bounds the labelled examples: every sender active before each of that many
+    earlier weeks gives one. It does not limit who is scored.
     """
     snapshots = materialize(_snapshots(records, cutoff, training_weeks))
     is_current = F.col("as_of") == F.lit(cutoff)
