@@ -85,6 +85,19 @@ class Previous(Measure):
         return F.coalesce(F.last(self.value, ignorenulls=True).over(_before(rows)), carried)
 
 
+class PreviousLeast(Measure):
+    """The least value before this row in its group."""
+
+    def summary(self, position: Column) -> Column:
+        return F.min(self.value)
+
+    def carried(self, summary: Column, ranges: WindowSpec) -> Column:
+        return F.min(summary).over(_before(ranges))
+
+    def result(self, rows: WindowSpec, carried: Column) -> Column:
+        return F.least(F.min(self.value).over(_before(rows)), carried)
+
+
 class Next(Measure):
     """The value of the group's next row."""
 

@@ -64,31 +64,19 @@ def approximate_percentiles(
     )
 
 
-def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int) -> DataFrame:
+def sample_per_group(
+    rows: DataFrame, keys: Sequence[str], identity: str, size: int, seed: int
+) -> DataFrame:
     """Draw ``size`` rows of each group, all equally likely, with ``sample_no`` and ``weight``.
 
-    Every row waits an exponential time derived from its content and the earliest are drawn, so
-    the draw does not depend on how the rows are stored. Identical rows must wait independently.
-    Of ``n`` such rows only the earliest ``size`` can matter, and their times are generated
-    directly: each comes an exponential time after the last, divided by the number still waiting.
+    The rows with the least hash of their ``identity`` are drawn. That column tells even copies
+    apart, so they have independent chances, and the draw does not depend on the partitioning.
+    Each task sends only its best ``size`` rows of a group, and the group's count.
     """
-    content = F.xxhash64(F.lit(seed), *rows.columns, *map(F.isnull, rows.columns))
-    copies = F.col("_copies")
-
-    def step(earlier: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64("_content", earlier), 11) + 1) / 2.0**53
-        return -F.log(uniform) / (copies - earlier)
-
-    wait = F.aggregate(F.sequence(F.lit(0), "_earlier"), F.lit(0.0), lambda t, n: t + step(n))
-    timed = (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("_copies"), content.alias("_content"))
-        .withColumn("_earlier", F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(size)) - 1)))
-        .withColumn("_wait", wait)
-    )
-    drawn = top_k(timed, keys, [F.col("_wait"), *map(F.col, rows.columns)], size, "sample_no")
+    lot = F.xxhash64(F.lit(seed), identity)
+    drawn = top_k(rows, keys, [lot, F.col(identity)], size, "sample_no")
 
     group = F.struct(*keys).alias("_group")
     weight = F.count("*") / F.least(F.count("*"), F.lit(size))
     weights = rows.groupBy(*keys).agg(weight.alias("weight")).select(group, "weight")
-    return drawn.select(*rows.columns, "sample_no", group).join(weights, "_group").drop("_group")
+    return drawn.select("*", group).join(weights, "_group").drop("_group")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywire.functions.clock import moment
-from tallywire.plans.assurance import deliveries, rating
+from tallywire.plans.assurance import deliveries, rating, refunds
 from tallywire.plans.assurance.attribution import predict_pay_types
 from tallywire.plans.assurance.ledger import Ledger
 from tallywire.plans.assurance.profile import profile_columns
@@ -78,7 +78,12 @@ def misrated_charges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unbacked_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refunds that follow no charge of the same amount, a sign of leakage or lost records."""
-    return rating.find_unbacked_refunds(read_table(spark, data_dir, "sms_records"))
+    return refunds.find_unbacked_refunds(read_table(spark, data_dir, "sms_records"))
+
+
+def refund_charge_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each refund with the one charge that it reverses, so that second refunds show as unbacked."""
+    return refunds.pair_refunds(read_table(spark, data_dir, "sms_records"))
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:

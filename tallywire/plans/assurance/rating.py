@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallywire.functions.money import DEBITS_PER_TOMAN, revenue
 from tallywire.operators.ranking import sample_per_group
 from tallywire.operators.skew import lookup_join, sized
-from tallywire.plans.charges import charges, sender_charges, timed_charges, total_charges
+from tallywire.plans.charges import charges, timed_charges, total_charges
 
 TARIFF = ("usage_service_type_19", "roamstate_519", "paytype_515")
 
@@ -58,26 +58,14 @@ def find_misrated(records: DataFrame) -> DataFrame:
     )
 
 
-def find_unbacked_refunds(records: DataFrame) -> DataFrame:
-    """The refunds to senders who had not been charged that amount by the time of the refund."""
-    debit = F.col("debit")
-    rows = sender_charges(records).withColumn("size", F.abs(debit))
-    # The test on the raw amount reaches the scan, and spares most records any parsing.
-    refunds = rows.where((F.col("debit_amount_42") < 0) & (debit < 0))
-    first_charges = (
-        rows.where(debit > 0).groupBy("sender", "size").agg(F.min("event_time").alias("charged_at"))
-    )
-    own = ["cdr_id_1", "cdr_sub_id_2", "sender", "event_time"]
-    return (
-        lookup_join(refunds.select(*own, "size"), first_charges, ["sender", "size"])
-        .where(F.col("charged_at").isNull() | (F.col("charged_at") > F.col("event_time")))
-        .select(*own, revenue(F.col("size")).alias("refunded"))
-    )
-
-
 def draw_audit_sample(records: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
-    """A repeatable sample of each day and pay-type code; ``weight`` scales it back up."""
+    """A repeatable sample of each day and pay-type code; ``weight`` scales it back up.
+
+    The records must come straight from Parquet, as a record is known by its place in its file.
+    """
     stratum = ["event_day", "paytype_515"]
     record = ["cdr_id_1", "cdr_sub_id_2", "record_date"]
-    drawn = sample_per_group(timed_charges(records).select(*stratum, *record), stratum, size, seed)
+    placed = records.withColumn("place", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+    rows = timed_charges(placed).select(*stratum, *record, "place")
+    drawn = sample_per_group(rows, stratum, "place", size, seed)
     return drawn.select(*stratum, "sample_no", *record, "weight")
