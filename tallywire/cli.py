@@ -19,7 +19,9 @@ from tallywire.plans.revenue.reports import backfill_reports
 from tallywire.plans.telemetry.messages import publish_log
 from tallywire.session import build_session, object_store_settings
 from tallywire.sources.tables import stream_parquet
-from tallywire.streaming.directory import run_city_updates
+from tallywire.streaming.directory import run_city_updates, sync_directory
+from tallywire.streaming.intake import ingest_deliveries
+from tallywire.streaming.lookups import run_lookup_service
 from tallywire.streaming.reports import run_revenue_reports
 from tallywire.streaming.revenue import DeduplicatedRevenue, FinalRevenue
 from tallywire.streaming.senders import SenderSessions, SpendAlerts
@@ -44,10 +46,13 @@ def run_record_job(
     state: str,
     every: str | None = None,
     files_per_batch: int | None = None,
+    end_of_input: bool = False,
 ) -> DataFrame:
     """Run one of the other streaming jobs over a folder that receives charging records."""
     running = RECORD_JOBS[job](spark, state)
     running.run(stream_parquet(spark, records, "sms_records", files_per_batch), every=every)
+    if end_of_input:
+        running.finish()
     return running.read()
 
 
@@ -57,13 +62,16 @@ def run_query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
 
 
 COMMANDS = {
+    "ingest": ingest_deliveries,
     "revenue-stream": run_revenue_reports,
     "revenue-backfill": backfill_reports,
     "record-stream": run_record_job,
     "load-feeds": load_feeds,
     "apply-posts": apply_posts,
     "city-stream": run_city_updates,
+    "sync-directory": sync_directory,
     "serve-lookups": serve_lookups,
+    "lookup-stream": run_lookup_service,
     "publish-telemetry": publish_log,
     "telemetry-stream": run_telemetry_publisher,
     "access-stats-stream": run_access_stats,
@@ -78,17 +86,19 @@ ARGUMENT_HELP = {
     "data_dir": "the folder of input tables",
     "deliveries": "the folder that receives charging CSV files",
     "destination": "kafka://host:port/topic, or a folder; without it nothing is published",
+    "end_of_input": "no more records will come, so publish the quarter hours still open",
     "every": 'keep running, with a batch at this interval, such as "1 minute"',
-    "feeds": "a city CSV file, a folder of them, or a Parquet archive of them",
+    "feeds": "a city CSV file, a folder of them, or Parquet that holds the files or their rows",
     "files_per_batch": "the most files to take into one batch",
     "initial": "the cities that a new table starts from",
     "job": "which job to run",
+    "json_lines": "the posts are JSON text files, with seq and body on each line",
     "log": "the access log, as Parquet",
     "multi_line": "allow line breaks inside quoted fields",
     "name": "a name that the list command shows",
     "output": "a new folder for the answers",
     "pay_types": "the pay-type codes and labels, as headed CSV or Parquet",
-    "posts": "the change requests, as Parquet",
+    "posts": "the change requests, as Parquet or JSON lines",
     "records": "the folder that receives charging records as Parquet",
     "reports": "the folder in which the four reports are kept",
     "requests": "the lookups to answer, as Parquet",

@@ -86,6 +86,33 @@ def lookup_join(
     return salting.spread(rows).join(salting.replicate(table), [*keys, SALT], how).drop(SALT)
 
 
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 2000
+) -> DataFrame:
+    """An inner join of sides with distinct rows, in which a key may be hot on either or both.
+
+    A key's pairs are laid out as a grid of tiles with about ``tile_rows`` from each side. A row is
+    hashed along its own side's axis and copied along the other, so only rows that meet a hot key
+    are copied. Both sides are read several times.
+    """
+    axes = {"_left_tile": left, "_right_tile": right}
+    lengths = [
+        rows.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias(axis))
+        for axis, rows in axes.items()
+    ]
+    grids = materialize(lengths[0].join(lengths[1], list(keys)))
+
+    def tiles(own: str, other: str) -> DataFrame:
+        return (
+            lookup_join(axes[own], grids, keys, "inner")
+            .withColumn(own, F.pmod(F.xxhash64(*axes[own].columns), F.col(own)) + 1)
+            .withColumn(other, F.explode(F.sequence(F.lit(1), F.col(other))))
+            .repartition(shuffle_partitions(left.sparkSession), *keys, *axes)
+        )
+
+    return tiles(*axes).join(tiles(*reversed(axes)), [*keys, *axes]).drop(*axes)
+
+
 def spread_unpacked(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Deal the ``lines`` cut from whole ``files`` out to all cores, if the files are few.
 

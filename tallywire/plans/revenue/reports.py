@@ -74,18 +74,34 @@ def _aggregate(rows: DataFrame, window_start: Column, *more_keys: Column) -> Dat
     )
 
 
+def totals_with_untimed(records: DataFrame) -> DataFrame:
+    """:func:`quarter_hour_totals`, and a group for each ``untimed`` record, from one pass."""
+    untimed = F.when(F.col("event_time").isNull(), F.struct(*records.columns)).alias("untimed")
+    # Unlike ``window``, flooring keeps the rows that have no time.
+    return _aggregate(charges(records), floor_time(F.col("event_time"), QUARTER_HOUR), untimed)
+
+
+def total_and_set_aside(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The totals, and the records without a valid time with their number of ``copies``."""
+    grouped = materialize(totals_with_untimed(records))
+    is_timed = F.col("window_start").isNotNull()
+    aside = grouped.where(~is_timed).select("untimed.*", F.col("record_count").alias("copies"))
+    return grouped.where(is_timed).drop("untimed"), aside
+
+
+def merge_totals(totals: DataFrame, key: str = "paytype_515") -> DataFrame:
+    """One row of totals for each quarter hour and ``key``."""
+    return totals.groupBy("window_start", key).agg(
+        F.sum("record_count").alias("record_count"),
+        F.sum("debit").alias("debit"),
+        F.max("max_debit").alias("max_debit"),
+        F.min("min_debit").alias("min_debit"),
+    )
+
+
 def _by_label(totals: DataFrame, pay_types: DataFrame) -> DataFrame:
     """The totals per label. Codes with one label merge, and a code listed twice counts twice."""
-    return (
-        label_pay_types(totals, pay_types)
-        .groupBy("window_start", "pay_type")
-        .agg(
-            F.sum("record_count").alias("record_count"),
-            F.sum("debit").alias("debit"),
-            F.max("max_debit").alias("max_debit"),
-            F.min("min_debit").alias("min_debit"),
-        )
-    )
+    return merge_totals(label_pay_types(totals, pay_types), "pay_type")
 
 
 def _daily_figures(labelled: DataFrame) -> DataFrame:
@@ -160,13 +176,7 @@ def backfill_reports(spark: SparkSession, archive: str, pay_types: str, reports:
     Lines without a valid time go to ``untimed_records`` beside the reports, with their file's
     name. They ride through the aggregation as groups of their own, so the archive is parsed once.
     """
-    records = read_deliveries(spark, archive)
-    untimed = F.when(F.col("event_time").isNull(), F.struct(*records.columns)).alias("untimed")
-    # Unlike ``window``, flooring keeps the rows that have no time.
-    window_start = floor_time(F.col("event_time"), QUARTER_HOUR)
-    is_timed = F.col("window_start").isNotNull()
     with scratch_scope(spark):
-        grouped = materialize(_aggregate(charges(records), window_start, untimed))
-        aside = grouped.where(~is_timed).select("untimed.*", F.col("record_count").alias("copies"))
-        replace_parquet(aside, reports, UNTIMED_FOLDER)
-        publish_reports(grouped.where(is_timed), read_pay_types(spark, pay_types), reports)
+        totals, untimed = total_and_set_aside(read_deliveries(spark, archive))
+        replace_parquet(untimed, reports, UNTIMED_FOLDER)
+        publish_reports(totals, read_pay_types(spark, pay_types), reports)

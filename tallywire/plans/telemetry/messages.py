@@ -5,7 +5,7 @@ import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywire.functions.rounding import percentage, round_binary
@@ -33,43 +33,71 @@ class Counters(NamedTuple):
     lookups: int = 0
     hits: int = 0
 
+    def advanced(self, is_hit: Column) -> list[Column]:
+        """The aggregates that give the counters after some more found lookups."""
+        return [
+            (F.count("*") + self.lookups).alias("lookups"),
+            (F.count_if(is_hit) + self.hits).alias("hits"),
+        ]
 
-def compose_messages(
-    lookups: DataFrame, order: Sequence[str], before: Counters = Counters()
-) -> DataFrame:
-    """Give each lookup its ``message``, with the hit percentage up to and including it.
 
-    ``lookups`` has each ``seq`` once, with ``is_hit``, ``micros`` and the ``order`` columns.
-    """
-    counted = scan_in_order(
+def with_hit_percentage(
+    lookups: DataFrame,
+    order: Sequence[str],
+    is_hit: Column,
+    before: Counters = Counters(),
+    counted: Column | None = None,
+) -> DataFrame:
+    """Add the ``cache_hit_percentage`` up to and including each lookup that is ``counted``."""
+    counted = F.lit(True) if counted is None else counted
+    running = scan_in_order(
         lookups,
         [],
         order,
-        lookups_so_far=RunningSum(F.lit(1)),
-        hits_so_far=RunningSum(F.col("is_hit").cast("int")),
-    )
-    hit_percentage = percentage(
-        F.col("hits_so_far") + before.hits, F.col("lookups_so_far") + before.lookups
+        lookups_so_far=RunningSum(counted.cast("int")),
+        hits_so_far=RunningSum((counted & is_hit).cast("int")),
     )
-    return counted.select(
+    share = percentage(F.col("hits_so_far") + before.hits, F.col("lookups_so_far") + before.lookups)
+    return running.select(*lookups.columns, F.when(counted, share).alias("cache_hit_percentage"))
+
+
+def as_messages(lookups: DataFrame, is_hit: Column, micros: Column) -> DataFrame:
+    """The ``seq``, members and ``message`` of found lookups that have their hit percentage."""
+    return lookups.select(
         "seq",
-        round_binary(F.col("micros") / 1000).alias("response_time_ms"),
-        F.when(F.col("is_hit"), HIT).otherwise(MISS).alias("cache_status"),
-        hit_percentage.alias("cache_hit_percentage"),
+        round_binary(micros / 1000).alias("response_time_ms"),
+        F.when(is_hit, HIT).otherwise(MISS).alias("cache_status"),
+        "cache_hit_percentage",
     ).withColumn("message", F.to_json(F.struct(*MESSAGE_FIELDS)))
 
 
+def compose_messages(
+    lookups: DataFrame, order: Sequence[str], before: Counters = Counters()
+) -> DataFrame:
+    """Give each lookup its ``message``, with the hit percentage up to and including it.
+
+    ``lookups`` has each ``seq`` once, with ``is_hit``, ``micros`` and the ``order`` columns.
+    """
+    is_hit = F.col("is_hit")
+    return as_messages(with_hit_percentage(lookups, order, is_hit, before), is_hit, F.col("micros"))
+
+
 def publish_log(spark: SparkSession, log: str, destination: str | None = None) -> DataFrame:
     """Publish a message for each found lookup of a stored log, and return the messages.
 
-    In a folder, each log has a part of its own. Without a destination the lookups are still
-    counted, but nothing is sent.
+    In a folder, a log's part is named after its location and its first lookup. A log that has only
+    grown therefore replaces its own messages, and a rotated one leaves the earlier ones alone.
+    Without a destination the lookups are still counted, but nothing is sent.
     """
-    lookups = found_lookups(read_parquet(spark, log, "access_log"), "ts", "is_hit", "micros")
+    rows = read_parquet(spark, log, "access_log")
+    lookups = found_lookups(rows, "ts", "is_hit", "micros")
     messages = materialize(compose_messages(lookups, ["ts", "seq"]))
     if destination is None:
         logger.warning("No destination is set, so the telemetry of %s is not published.", log)
-    publish(messages, destination, part=f"log-{hashlib.sha256(log.encode()).hexdigest()[:16]}")
+        return messages
+    first = rows.orderBy("seq").select(F.xxhash64(*rows.columns)).first() or [None]
+    identity = hashlib.sha256(f"{log} {first[0]}".encode()).hexdigest()[:16]
+    publish(messages, destination, part=f"log-{identity}")
     return messages
 
 

@@ -1,10 +1,30 @@
 """Publishing to the telemetry topic: Kafka, or a folder in its place."""
 
+import socket
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywire.sources.topics import kafka_address
-from tallywire.storage.filesystem import child
+from tallywire.storage.filesystem import child, make_folder
+
+_CONNECT_SECONDS = 5
+
+
+def is_reachable(spark: SparkSession, destination: str) -> bool:
+    """Whether one of a topic's brokers takes a connection, or the folder can be made."""
+    address = kafka_address(destination)
+    if address is None:
+        with suppress(OSError):
+            make_folder(spark, destination)
+            return True
+        return False
+    for broker in address[0].split(","):
+        host, _, port = broker.rpartition(":")
+        with suppress(OSError), socket.create_connection((host, port), _CONNECT_SECONDS):
+            return True
+    return False
 
 
 def publish(rows: DataFrame, destination: str | None, part: str) -> None:

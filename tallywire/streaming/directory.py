@@ -13,32 +13,40 @@ from tallywire.functions.clock import (
     seconds_between,
     to_seconds,
 )
+from tallywire.operators.skew import tiled_join
 from tallywire.plans.directory.changes import accepted_posts, validate_posts
+from tallywire.plans.directory.loading import load_feed_once
 from tallywire.plans.directory.table import CityTable, by_folded_name, open_city_table
 from tallywire.plans.telemetry.access import is_found
-from tallywire.sources.tables import SCHEMAS, stream_parquet
+from tallywire.sources.posts import stream_posts
+from tallywire.sources.tables import SCHEMAS
 from tallywire.storage.scratch import materialize
-from tallywire.streaming.copies import first_arrivals
 from tallywire.streaming.job import StreamJob, Writers
 
 
 class CityUpdates(StreamJob):
-    """Commits the city table after every batch of posts, which should arrive in ``seq`` order."""
+    """Commits the city table after every batch of posts.
+
+    The post with the highest ``seq`` gives a city its code, however late or often posts arrive.
+    ``rejected`` holds each invalid post once, with the reason.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, cities: CityTable):
         super().__init__(spark, folder)
         self.cities = cities
-        self.rejected = self.table("rejected", f"{SCHEMAS['city_posts']}, reason string")
+        self.rejected = self.merging_table(
+            "rejected", f"{SCHEMAS['city_posts']}, reason string", lambda posts: posts.distinct()
+        )
 
     def writers(self, posts: DataFrame) -> Writers:
         return {"cities": self.each_batch(posts, self.apply)}
 
     def apply(self, posts: DataFrame, tag: str) -> None:
-        """Set the rejected posts aside and upsert the rest. An upsert is safe to repeat."""
+        """Set the rejected posts aside and upsert the rest."""
         validated = materialize(validate_posts(posts))
         accepted = F.col("reason").isNull()
-        self.rejected.append(validated.where(~accepted), tag)
-        self.cities.upsert(validated.where(accepted))
+        self.rejected.upsert(validated.where(~accepted).distinct(), tag)
+        self.cities.upsert(validated.where(accepted), "post", tag)
 
 
 def run_city_updates(
@@ -49,10 +57,33 @@ def run_city_updates(
     initial: str | None = None,
     every: str | None = None,
     files_per_batch: int | None = None,
+    json_lines: bool = False,
 ) -> None:
-    """Keep the city table current from a folder that receives posts as Parquet files."""
+    """Keep the city table current from a folder that receives posts."""
     job = CityUpdates(spark, state, open_city_table(spark, table, initial))
-    job.run(stream_parquet(spark, posts, "city_posts", files_per_batch), every=every)
+    job.run(stream_posts(spark, posts, json_lines, files_per_batch), every=every)
+
+
+def sync_directory(
+    spark: SparkSession,
+    feeds: str,
+    posts: str,
+    table: str,
+    state: str,
+    initial: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Load a feed if it is new, then keep the city table current from posts in JSON files.
+
+    Returns the cities with their ``last_writer``: post, feed, or stored for neither. Of several
+    cities with one name, only the one with the lowest id changes, which is the one lookups find.
+    """
+    cities = open_city_table(spark, table, initial, lowest_id_only=True)
+    load_feed_once(spark, feeds, cities)
+    arriving = stream_posts(spark, posts, json_lines=True, files_per_batch=files_per_batch)
+    CityUpdates(spark, state, cities).run(arriving, every=every)
+    return cities.read("last_writer")
 
 
 class LookupDemand(StreamJob):
@@ -91,17 +122,21 @@ class LookupDemand(StreamJob):
 class FollowUps(StreamJob):
     """Pairs each failed lookup with the posts of that city ``within`` some seconds after it.
 
-    The two streams may interleave in any way, so both are kept in state without a watermark. The
-    join is keyed by name, period and salt: a row meets only rows near it in time, and a hot name
-    is spread over ``salts`` tasks, at the price of storing each failed lookup once per salt.
+    The two streams may interleave in any way, so every failed lookup and post is stored, once. A
+    batch reads back only the periods around its own. Rows meet by name and period, and a name
+    that is hot on either side is split into tiles of ``tile_rows``.
     """
 
-    has_large_state = True
-
-    def __init__(self, spark: SparkSession, folder: str, within: int = DAY, salts: int = 4):
+    def __init__(self, spark: SparkSession, folder: str, within: int = DAY, tile_rows: int = 2000):
         super().__init__(spark, folder)
         self.within = within
-        self.salts = salts
+        self.tile_rows = tile_rows
+        self._seen = self.merging_table(
+            "seen",
+            "is_post boolean, seq bigint, ts timestamp_ntz, name string, country_code string, "
+            "period bigint",
+            lambda rows: rows.sortWithinPartitions("period"),
+        )
         self._pairs = self.table(
             "pairs",
             "lookup_seq bigint, post_seq bigint, city_name string, country_code string, "
@@ -109,38 +144,59 @@ class FollowUps(StreamJob):
         )
 
     def writers(self, log: DataFrame, posts: DataFrame) -> Writers:
-        period = period_number(to_seconds(F.col("ts")), self.within)
-        failed = (
-            first_arrivals(log.where(~is_found()).select("seq", "ts", "city_name"), "seq")
-            .select(
-                F.lower("city_name").alias("text"),
-                F.explode(F.array(period, period + 1)).alias("period"),
-                F.col("seq").alias("lookup_seq"),
-                F.col("ts").alias("asked_at"),
-                "city_name",
-            )
-            .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1))))
+        failed = log.where(~is_found()).select("seq", "ts", "city_name", "country_code")
+        events = (
+            accepted_posts(posts)
+            .withColumn("is_post", F.lit(True))
+            .union(failed.withColumn("is_post", F.lit(False)))
+            .withColumn("period", period_number(to_seconds(F.col("ts")), self.within))
+        )
+        return {"pairs": self.each_batch(events, self.apply)}
+
+    def apply(self, events: DataFrame, tag: str) -> None:
+        """Append the pairs that the batch completes, and only then remember its rows."""
+        if self._seen.has(tag):
+            return
+        events = materialize(events.distinct())
+        first, last = events.agg(F.min("period") - 1, F.max("period") + 1).first()
+        if first is None:
+            return
+        old = self._seen.read_parts().where(F.col("period").between(first, last))
+        if self._seen.exists():
+            events = materialize(events.join(old, ["is_post", "seq"], "left_anti"))
+        self._pairs.append(self._new_pairs(events, old), tag)
+        self._seen.upsert(events, tag)
+
+    def _new_pairs(self, new: DataFrame, old: DataFrame) -> DataFrame:
+        """New lookups meet all posts, and old lookups only the new ones."""
+        events = (
+            new.withColumn("is_new", F.lit(True))
+            .unionByName(old.withColumn("is_new", F.lit(False)))
+            .withColumn("text", F.lower("name"))
         )
-        posted = accepted_posts(posts).select(
-            F.lower("name").alias("text"),
-            period.alias("period"),
-            F.pmod(F.hash("seq"), F.lit(self.salts)).alias("salt"),
+        failed = events.where(~F.col("is_post")).select(
+            "text",
+            "period",
+            F.col("is_new").alias("lookup_is_new"),
+            F.col("seq").alias("lookup_seq"),
+            F.col("ts").alias("asked_at"),
+            F.col("name").alias("city_name"),
+        )
+        meets = F.array_distinct(F.array(F.lit(True), ~F.col("is_new")))
+        posted = events.where("is_post").select(
+            "text",
+            F.explode(F.array(F.col("period") - 1, "period")).alias("period"),
+            F.explode(meets).alias("lookup_is_new"),
             F.col("seq").alias("post_seq"),
             F.col("ts").alias("posted_at"),
             "country_code",
         )
         wait = seconds_between(F.col("asked_at"), F.col("posted_at"))
-        pairs = (
-            failed.join(posted, ["text", "period", "salt"])
+        return (
+            tiled_join(failed, posted, ["text", "period", "lookup_is_new"], self.tile_rows)
             .where(wait.between(0, self.within))
             .withColumn("wait_seconds", wait)
         )
-        return {"pairs": self.each_batch(pairs, self.apply)}
-
-    def apply(self, pairs: DataFrame, tag: str) -> None:
-        """Append the pairs that the batch completes."""
-        # Computed even on a replay that commits nothing, since that is what saves Spark's state.
-        self._pairs.append(materialize(pairs), tag)
 
     def read(self) -> DataFrame:
         """All pairs so far."""

@@ -61,6 +61,9 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
+    def finish(self) -> None:
+        """Publish what the job holds back until its input has ended. Most hold nothing back."""
+
     def table(self, name: str, schema: str) -> StoredTable:
         """A table in the job's folder."""
         return StoredTable(self.spark, child(self.folder, name), schema)

@@ -1,39 +1,55 @@
 """The revenue job: keep the four reports current from a folder of charging deliveries."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallywire.functions.clock import parse_record_time
-from tallywire.plans.revenue.reports import UNTIMED_FOLDER, publish_reports, quarter_hour_totals
+from tallywire.functions.money import DEBIT_TOTAL_TYPE
+from tallywire.plans.revenue.reports import (
+    UNTIMED_FOLDER,
+    merge_totals,
+    publish_reports,
+    total_and_set_aside,
+)
+from tallywire.session import run_together
 from tallywire.sources.charging_csv import read_pay_types, stream_deliveries
-from tallywire.storage.filesystem import child
+from tallywire.sources.tables import SCHEMAS
 from tallywire.streaming.job import StreamJob, Writers
 
+_TOTALS = "window_start timestamp_ntz, paytype_515 int, record_count bigint, " + ", ".join(
+    f"{name} {DEBIT_TOTAL_TYPE}" for name in ("debit", "max_debit", "min_debit")
+)
+
 
 class RevenueReports(StreamJob):
-    """Replaces the four reports after every batch.
+    """Replaces the four reports after every batch, which it parses once.
 
     The state is one row per quarter hour and pay-type code, whatever the traffic. It is kept for
     good, so a record revises its reports however late it comes. Labels are read anew for each
-    batch. Records without a valid time go to ``untimed_records`` in the job's folder.
+    batch. Records without a valid time go to the table ``untimed``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, pay_types: str, reports: str):
         super().__init__(spark, folder)
         self.pay_types = pay_types
         self.reports = reports
-        self.untimed = child(folder, UNTIMED_FOLDER)
+        self.untimed = self.table(UNTIMED_FOLDER, f"{SCHEMAS['sms_records']}, copies bigint")
+        self._totals = self.merging_table("totals", _TOTALS, merge_totals)
 
     def writers(self, records: DataFrame) -> Writers:
-        untimed = records.where(parse_record_time(F.col("record_date")).isNull())
-        return {
-            "reports": self.each_batch(quarter_hour_totals(records), self.apply, "complete"),
-            "untimed": untimed.writeStream.format("parquet").option("path", self.untimed),
-        }
-
-    def apply(self, totals: DataFrame, tag: str) -> None:
-        """Publish the totals so far. They are complete, so a replay writes the same reports."""
-        publish_reports(totals, read_pay_types(self.spark, self.pay_types), self.reports)
+        records = records.withColumnRenamed("file_name", "source_file")
+        return {"reports": self.each_batch(records, self.apply)}
+
+    def apply(self, records: DataFrame, tag: str) -> None:
+        """Add the batch and publish the complete totals, so a replay writes the same reports."""
+        totals, untimed = total_and_set_aside(records)
+        run_together(
+            self.spark,
+            partial(self.untimed.append, untimed, tag),
+            partial(self._totals.upsert, totals, tag),
+        )
+        pay_types = read_pay_types(self.spark, self.pay_types)
+        publish_reports(self._totals.read_parts(), pay_types, self.reports)
 
 
 def run_revenue_reports(

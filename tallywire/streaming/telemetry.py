@@ -14,11 +14,9 @@ from tallywire.plans.telemetry.messages import (
     decode_messages,
 )
 from tallywire.sinks.topics import publish
-from tallywire.sources.tables import stream_parquet
+from tallywire.sources.tables import SCHEMAS, stream_parquet
 from tallywire.sources.topics import stream_topic
-from tallywire.storage.filesystem import child
 from tallywire.storage.scratch import materialize
-from tallywire.storage.tables import LatestTable
 from tallywire.streaming.copies import first_arrivals
 from tallywire.streaming.job import StreamJob, Writers
 
@@ -26,40 +24,30 @@ from tallywire.streaming.job import StreamJob, Writers
 class TelemetryPublisher(StreamJob):
     """Publishes a message for each found lookup, with hit counters that survive a restart.
 
-    The log must arrive in ``seq`` order. Anything at or below the last ``seq`` counted is then a
-    copy, so the whole state is a single row. Such lookups are listed in ``passed_over``, where a
-    log that was shipped out of order would show.
+    Copies are recognised by their ``seq`` however far apart they come. A lookup that arrives after
+    higher numbers is published and counted in the batch that brings it.
     """
 
+    has_large_state = True
+
     def __init__(self, spark: SparkSession, folder: str, destination: str | None):
         super().__init__(spark, folder)
         self.destination = destination
-        self.counters = self.table("counters", "lookups bigint, hits bigint, last_seq bigint")
-        self.passed_over = self.table("passed_over", "seq bigint, is_hit boolean, micros bigint")
+        self.counters = self.table("counters", "lookups bigint, hits bigint")
 
     def writers(self, log: DataFrame) -> Writers:
         lookups = found_rows(log).select("seq", "is_hit", "micros")
-        return {"messages": self.each_batch(lookups, self.apply)}
+        return {"messages": self.each_batch(first_arrivals(lookups, "seq"), self.apply)}
 
-    def apply(self, lookups: DataFrame, tag: str) -> None:
+    def apply(self, new_lookups: DataFrame, tag: str) -> None:
         """Publish the batch and only then advance the counters, so that no message is lost."""
+        # Computed even on a replay that commits nothing, since that is what saves Spark's state.
+        lookups = materialize(new_lookups)
         if self.counters.has(tag):
             return
-        lookups, saved = materialize(lookups.distinct()), self.counters.read()
-        counted = Counters()
-        if (before := saved.first()) is not None:
-            is_new = F.col("seq") > before.last_seq
-            self.passed_over.append(lookups.where(~is_new), tag)
-            lookups, counted = lookups.where(is_new), Counters(before.lookups, before.hits)
-        publish(compose_messages(lookups, ["seq"], counted), self.destination, part=tag)
-
-        each = lookups.select(F.lit(1), F.col("is_hit").cast("int"), "seq")
-        totals = saved.union(each).agg(
-            F.sum("lookups").alias("lookups"),
-            F.sum("hits").alias("hits"),
-            F.max("last_seq").alias("last_seq"),
-        )
-        self.counters.replace(totals.dropna(), tag)
+        before = Counters(*(self.counters.read().first() or ()))
+        publish(compose_messages(lookups, ["seq"], before), self.destination, part=tag)
+        self.counters.replace(lookups.agg(*before.advanced(F.col("is_hit"))), tag)
 
 
 def run_telemetry_publisher(
@@ -154,43 +142,62 @@ class TelemetryMonitor(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.invalid_messages = child(folder, "invalid_messages")
-        self._hours = LatestTable(
-            spark,
-            child(folder, "hours"),
-            "hour_start timestamp_ntz, valid_count bigint, invalid_count bigint, "
-            "hit_share double, mean_ms double, max_ms double, last_reported double",
-            key="hour_start",
+        self.invalid_messages = self.table("invalid_messages", SCHEMAS["telemetry_messages"])
+        self._hours = self.merging_table(
+            "hours",
+            "hour_start timestamp_ntz, valid_count bigint, invalid_count bigint, hits bigint, "
+            "total_ms double, max_ms double, latest struct<ts: timestamp_ntz, "
+            "partition_no: bigint, msg_offset: bigint, cache_hit_percentage: double>",
+            self._add_up,
+        )
+
+    @staticmethod
+    def _add_up(rows: DataFrame, *more_keys: str) -> DataFrame:
+        sums = ("valid_count", "invalid_count", "hits", "total_ms")
+        return rows.groupBy("hour_start", *more_keys).agg(
+            *(F.sum(name).alias(name) for name in sums),
+            *(F.max(name).alias(name) for name in ("max_ms", "latest")),
         )
 
     def writers(self, topic: DataFrame) -> Writers:
+        return {"hours": self.each_batch(topic, self.apply)}
+
+    def summarise(self, messages: DataFrame) -> DataFrame:
+        """The hours of a batch. ``invalid`` messages ride along, so that it is decoded once."""
         valid = F.col("is_valid")
         has_all_members = F.array_min(F.array(*map(F.isnotnull, MESSAGE_FIELDS)))
-        messages = decode_messages(topic).withColumn("is_valid", has_all_members)
         response_time = F.when(valid, F.col("response_time_ms"))
-        arrival = F.when(valid, F.struct("ts", "partition_no", "msg_offset"))
-        hours = messages.groupBy(floor_time(F.col("ts"), HOUR).alias("hour_start")).agg(
-            F.count_if(valid).alias("valid_count"),
-            F.count_if(~valid).alias("invalid_count"),
-            F.avg(F.when(valid, is_hit().cast("int"))).alias("hit_share"),
-            F.avg(response_time).alias("mean_ms"),
-            F.max(response_time).alias("max_ms"),
-            F.max_by("cache_hit_percentage", arrival).alias("last_reported"),
+        latest = F.struct("ts", "partition_no", "msg_offset", "cache_hit_percentage")
+        decoded = decode_messages(messages).withColumn("is_valid", has_all_members)
+        each = decoded.select(
+            floor_time(F.col("ts"), HOUR).alias("hour_start"),
+            F.when(~valid, F.struct(*messages.columns)).alias("invalid"),
+            valid.cast("int").alias("valid_count"),
+            (~valid).cast("int").alias("invalid_count"),
+            (valid & is_hit()).cast("int").alias("hits"),
+            response_time.alias("total_ms"),
+            response_time.alias("max_ms"),
+            F.when(valid, latest).alias("latest"),
         )
-        invalid = messages.where(~valid).select(*topic.columns)
-        return {
-            "hours": self.each_batch(hours, self.apply, "update"),
-            "invalid": invalid.writeStream.format("parquet").option("path", self.invalid_messages),
-        }
-
-    def apply(self, changed_hours: DataFrame, tag: str) -> None:
-        """Upsert the hours that the batch changed."""
-        # Computed even on a replay that commits nothing, since that is what saves Spark's state.
-        self._hours.upsert(materialize(changed_hours), tag)
+        return self._add_up(each, "invalid")
+
+    def apply(self, messages: DataFrame, tag: str) -> None:
+        """Set the batch's invalid messages aside, and add it to its hours."""
+        groups = materialize(self.summarise(messages))
+        self.invalid_messages.append(groups.where(F.isnotnull("invalid")).select("invalid.*"), tag)
+        self._hours.upsert(self._add_up(groups), tag)
 
     def read(self) -> DataFrame:
         """The figures of every hour with messages."""
-        return self._hours.read()
+        return self._hours.read().select(
+            "hour_start",
+            "valid_count",
+            "invalid_count",
+            F.try_divide("hits", "valid_count").alias("hit_share"),
+            F.try_divide("total_ms", "valid_count").alias("mean_ms"),
+            "max_ms",
+            F.col("latest.cache_hit_percentage").alias("last_reported"),
+        )
 
 
 def run_telemetry_monitor(

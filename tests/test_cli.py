@@ -1,12 +1,15 @@
 """The command line."""
 
+import os
+from datetime import UTC
+
 import pytest
 
 from tallywire.catalog import QUERIES
 from tallywire.cli import main
 from tallywire.definitions import sql_definition
-from tests.builders import deliver, post, record, write_table
-from tests.comparison import assert_matches_sql
+from tests.builders import DIRTY_DELIVERIES, at, deliver, post, record, write_files, write_table
+from tests.comparison import assert_matches_sql, assert_rows
 
 
 def test_list_describes_every_query(capsys):
@@ -38,6 +41,31 @@ def test_a_record_job_shows_its_result(spark, tmp_path, capsys):
     assert "ann|2024-03-01|2024-03-01 00:00:00|200.0" in capsys.readouterr().out
 
 
+def test_raw_deliveries_feed_the_reports_and_the_record_streams(spark, tmp_path):
+    def run(*arguments):
+        saved = tmp_path / f"result-{len(list(tmp_path.iterdir()))}"
+        assert main([*map(str, arguments), "--save", str(saved)], spark) == 0
+        return spark.read.parquet(str(saved))
+
+    inbox, records = tmp_path / "inbox", tmp_path / "sms_records.parquet"
+    write_table(tmp_path, "pay_types", [(0, "Prepaid")])
+    # Each file is dated a month before the one that came before it.
+    arrived = {name: at(-number * 30 * 86_400) for number, name in enumerate(DIRTY_DELIVERIES)}
+    for name in [*arrived, "b.csv"]:
+        write_files(inbox, {name: DIRTY_DELIVERIES[name]})
+        os.utime(inbox / name, (0, arrived[name].replace(tzinfo=UTC).timestamp()))
+        table = run("ingest", inbox, records, tmp_path / "intake")
+    assert_rows(
+        table.groupBy("source_file", "file_time").count(),
+        [(name, arrived[name], count) for name, count in zip(arrived, (1, 4, 2))],
+    )
+    assert_rows(run("query", "report_daily", tmp_path), [("2024/03/01", 5.5), ("2024/03/02", 0.01)])
+
+    final_revenue = ["record-stream", "final-revenue", records, tmp_path / "final"]
+    assert run(*final_revenue).isEmpty()
+    assert_rows(run(*final_revenue, "--end-of-input").select("revenue"), [(2.5,), (3.0,), (0.005,)])
+
+
 def test_a_missing_feed_is_reported(spark, tmp_path, capsys):
     assert main(["load-feeds", str(tmp_path / "feed.csv"), str(tmp_path / "table")], spark) == 1
     assert "no city feed" in capsys.readouterr().err

@@ -9,15 +9,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tallywire.operators import patterns as pattern_matching
 from tallywire.operators.communities import communities
 from tallywire.operators.components import connected_components
 from tallywire.operators.edit_distance import match_near, near_links
 from tallywire.operators.ordered import Next, Previous, RunningSum, Total, scan_in_order
 from tallywire.operators.pagerank import pagerank
-from tallywire.operators.patterns import match_patterns
+from tallywire.operators.patterns import first_matches, match_patterns
 from tallywire.operators.ranking import exact_percentiles, sample_per_group
 from tallywire.operators.sequences import missing_runs
-from tallywire.operators.skew import lookup_join
+from tallywire.operators.skew import lookup_join, tiled_join
 from tests import brute_force
 from tests.builders import frame
 from tests.comparison import assert_rows
@@ -90,15 +91,16 @@ def test_exact_percentiles_take_the_nearest_rank(skewed):
 
 def test_sampling_gives_identical_rows_independent_chances(spark):
     rows = [(group, f"row {n}" if n < 40 else None) for group in range(150) for n in range(60)]
-    population = frame(spark, "group int, item string", rows + [(None, "x")] * 3)
-    drawn = sample_per_group(population, ["group"], 12, seed=0).collect()
+    numbered = [(*row, place) for place, row in enumerate(rows + [(None, "x")] * 3)]
+    population = frame(spark, "group int, item string, place int", numbered)
+    drawn = sample_per_group(population, ["group"], "place", 12, seed=0).collect()
 
     copies = Counter(row.group for row in drawn if row.item is None)
     assert copies.total() / (150 * 12) == pytest.approx(1 / 3, abs=0.04)
     assert max(copies.values()) < 11 and len(copies) > 140
     assert {(row.group is None, row.weight) for row in drawn} == {(False, 5.0), (True, 1.0)}
     assert len({(row.group, row.sample_no) for row in drawn}) == len(drawn) == 150 * 12 + 3
-    assert_rows(sample_per_group(population.repartition(5), ["group"], 12, seed=0), drawn)
+    assert_rows(sample_per_group(population.repartition(5), ["group"], "place", 12, seed=0), drawn)
 
 
 def test_missing_runs_cross_word_boundaries(spark_at_scale):
@@ -140,6 +142,42 @@ def test_very_long_patterns_are_matched_to_their_ends(spark):
     check_patterns(spark, [*patterns, "%x" * 301 + "%", "%yen%", "%bd%", "_%"], texts)
 
 
+def test_common_patterns_retire_in_the_first_bands(spark, monkeypatch):
+    rng = random.Random(0)
+    texts = list({"".join(rng.choices("abcde", k=9)): 0 for _ in range(3000)}) + ["z" + "a" * 12]
+    patterns = ["%{}%{}%{}%".format(*each) for each in itertools.product("abcde", repeat=3)]
+    patterns += ["%a" * 12, "%a_b%c", "%b" * 12]
+    tried, attempt = [], pattern_matching._try
+
+    def counting(probes, holders, *rest):
+        tried.append(holders.join(probes, "fragment").count())
+        return attempt(probes, holders, *rest)
+
+    monkeypatch.setattr(pattern_matching, "_LEAST_BAND_CANDIDATES", 100)
+    monkeypatch.setattr(pattern_matching, "_try", counting)
+    targets = [(text, 1, number) for number, text in enumerate(texts)]
+    matched = first_matches(
+        frame(spark, "pattern string", zip(patterns)),
+        frame(spark, "text string, matches bigint, id int", targets),
+    )
+    firsts = (
+        next(((p, text, n) for text, _, n in targets if brute_force.like(p, text)), None)
+        for p in patterns
+    )
+    assert_rows(matched, filter(None, firsts))
+    assert len(tried) > 2 and sum(tried) < len(patterns) * len(texts) / 20
+
+
+def test_a_tiled_join_gives_no_task_all_rows_of_a_hot_key(spark):
+    left = spark.range(600).selectExpr("if(id < 590, 'hot left', 'hot right') AS key", "id AS a")
+    right = spark.range(600).selectExpr("if(id < 10, 'hot left', 'hot right') AS key", "id AS b")
+    joined = tiled_join(left, right, ["key"], tile_rows=20)
+    assert_rows(joined, left.join(right, "key").collect())
+    tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("task")
+    most = tasks.agg(F.greatest(F.count_distinct("a"), F.count_distinct("b")))
+    assert max(rows for _, rows in most.collect()) < 250
+
+
 NEAR_TEXTS = words("a😀", 5)[::2] + ["b" * n + end for n in (62, 63, 64) for end in ("", "c")]
 
 
@@ -209,3 +247,13 @@ def test_communities_find_planted_circles(spark):
     links += [(a[0], b[1], 1) for a, b in itertools.pairwise(circles)]
     found = communities(frame(spark, "a int, b int, weight bigint", links))
     assert_rows(found, [(vertex, circle[0]) for circle in circles for vertex in circle])
+
+
+def test_communities_grow_until_no_merge_gains(spark):
+    # Pairs, pairs of pairs and so on, which takes several levels to gather.
+    links = [(n - 1, n, 20 - (n & -n).bit_length()) for n in range(1, 256)]
+    found = dict(communities(frame(spark, "a int, b int, weight bigint", links)).collect())
+    reached = brute_force.modularity(links, found)
+    for one, other in {(found[a], found[b]) for a, b, _ in links if found[a] != found[b]}:
+        merged = {vertex: one if name == other else name for vertex, name in found.items()}
+        assert brute_force.modularity(links, merged) <= reached

@@ -6,8 +6,10 @@ import pytest
 
 from tallywire.catalog import QUERIES
 from tallywire.plans.directory.changes import accepted_posts
-from tallywire.plans.revenue.reports import quarter_hour_totals
+from tallywire.plans.revenue.reports import quarter_hour_totals, totals_with_untimed
+from tallywire.sources.charging_csv import read_deliveries
 from tallywire.sources.tables import read_table
+from tallywire.streaming.telemetry import TelemetryMonitor
 
 
 @pytest.fixture
@@ -31,6 +33,22 @@ def test_a_post_is_parsed_once(spark, small_tables, plan):
     assert text.count("from_json(") == 1
 
 
+def test_totals_and_untimed_records_come_from_one_parse(spark, tmp_path, plan):
+    text = plan(totals_with_untimed(read_deliveries(spark, str(tmp_path))))
+    assert len(re.findall(r"\(\d+\) Scan csv", text)) == text.count("regexp_extract_all(") == 1
+
+
+def test_the_monitor_decodes_a_message_once(spark, small_tables, tmp_path, plan):
+    messages = read_table(spark, small_tables, "telemetry_messages")
+    assert plan(TelemetryMonitor(spark, str(tmp_path)).summarise(messages)).count("from_json(") == 1
+
+
+def test_the_audit_sample_shuffles_only_by_stratum(spark, small_tables, plan):
+    text = plan(QUERIES["audit_sample"](spark, small_tables))
+    keys = re.findall(r"hashpartitioning\((.*?)\)", text)
+    assert keys and not any("cdr_id_1" in key for key in keys)
+
+
 def test_unfound_lookups_are_filtered_in_the_scan(spark, small_tables, plan):
     text = plan(QUERIES["hit_totals"](spark, small_tables))
     assert "PushedFilters: [IsNotNull(country_code)]" in text

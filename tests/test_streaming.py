@@ -1,5 +1,6 @@
 """Streaming jobs across batches, restarts and replays."""
 
+import json
 from datetime import date
 
 import pytest
@@ -11,17 +12,29 @@ from tallywire.plans.telemetry.messages import MESSAGE_SCHEMA
 from tallywire.sinks.topics import read_published
 from tallywire.sources.tables import stream_parquet
 from tallywire.storage import filesystem
-from tallywire.streaming.directory import CityUpdates, FollowUps, LookupDemand
-from tallywire.streaming.reports import run_revenue_reports
+from tallywire.streaming.directory import CityUpdates, FollowUps, LookupDemand, sync_directory
+from tallywire.streaming.lookups import LookupService
+from tallywire.streaming.reports import RevenueReports, run_revenue_reports
 from tallywire.streaming.revenue import DeduplicatedRevenue, FinalRevenue, SlidingRevenue
 from tallywire.streaming.senders import SenderSessions, SpendAlerts
 from tallywire.streaming.telemetry import (
     AccessStats,
     TelemetryMonitor,
     TelemetryPublisher,
+    run_access_stats,
     run_telemetry_publisher,
 )
-from tests.builders import at, deliver, frame, lookup, post, record
+from tests.builders import (
+    DIRTY_DELIVERIES,
+    at,
+    deliver,
+    frame,
+    lookup,
+    post,
+    record,
+    write_files,
+    write_table,
+)
 from tests.comparison import assert_rows, report_lines
 
 
@@ -54,10 +67,10 @@ def feed(spark, tmp_path, state, monkeypatch):
     create_marker = filesystem.create_marker
 
     def restart(job, table, rows, crash_at=None):
-        def crash(session, location):
-            if f"/state/{crash_at}/" in location:
+        def crash(session, location, content=""):
+            if f"/state/{crash_at}/_commits/" in location:
                 raise OSError("power cut")
-            create_marker(session, location)
+            create_marker(session, location, content)
 
         stream = stream_parquet(spark, deliver(tmp_path / table, table, rows), table)
         forget_last_commit(state)
@@ -98,8 +111,31 @@ class TestRevenueReports:
         forget_last_commit(state)
         assert run({}) == revised
 
-        untimed = spark.read.parquet(str(state / "untimed_records"))
-        assert_rows(untimed.select("file_name", "record_date"), [("a.csv", "2024/03/32")])
+        untimed = RevenueReports(spark, str(state), "", "").untimed.read()
+        assert_rows(untimed.select("source_file", "record_date"), [("a.csv", "2024/03/32")])
+
+    @pytest.mark.parametrize("multi_line", [False, True])
+    def test_dirty_files_over_several_batches(self, spark, tmp_path, state, multi_line):
+        inbox, labels, reports = (tmp_path / name for name in ("inbox", "labels.csv", "reports"))
+        labels.write_text('PayType,value\n0,Prepaid\n1,"Post,paid"\n')
+        write_files(inbox, DIRTY_DELIVERIES)
+        locations = map(str, (inbox, labels, reports, state))
+        run_revenue_reports(spark, *locations, files_per_batch=1, multi_line=multi_line)
+
+        def expected(header, *figures):
+            keys = ["00:00:00 2024/03/01,Prepaid", '00:15:00 2024/03/01,"Post,paid"']
+            keys.append("23:45:00 2024/03/02,")
+            return [f"RECORD_DATE,Pay type,{header}", *map(",".join, zip(keys, figures))]
+
+        assert {folder.name: report_lines(folder) for folder in reports.iterdir()} == {
+            "report1_daily": ["Date,Daily_Revenue_Toman", "2024/03/01,5.50", "2024/03/02,0.01"],
+            "report2_revenue": expected("revenue", "2.50", "3.00", "0.01"),
+            "report3_minmax": expected(
+                "max_revenue,min_revenue", "2.00,-0.50", "3.00,3.00", "0.01,0.01"
+            ),
+            "report4_full": expected("Record_Count,revenue", "4,2.50", "1,3.00", "1,0.01"),
+        }
+        assert len(list(state.glob("checkpoints/*"))) == 1
 
     def test_a_report_that_cannot_be_written_stops_the_whole_job(self, spark, run, tmp_path):
         (tmp_path / "reports").write_text("a file where the folder should be")
@@ -171,6 +207,32 @@ def test_posts_update_the_city_table_batch_by_batch(spark, tmp_path, state, feed
     assert_rows(job.rejected.read().select("seq", "reason"), [(3, "bad_name")])
 
 
+def test_a_redelivered_post_reverts_nothing(spark, tmp_path, state, feed):
+    cities = CityTable(spark, str(tmp_path / "cities"))
+    job, old, invalid = CityUpdates(spark, str(state), cities), post(1, "Lima", "OLD"), post(9, 5, 5)
+    feed(job, "city_posts", [old, post(2, "Lima", "NEW"), invalid])
+    feed(job, "city_posts", [post(4, "Lima", "NEW")])
+    feed(job, "city_posts", [old, post(3, "Lima", "OVERTAKEN"), invalid])
+    assert_rows(cities.read(), [(1, "Lima", "NEW")])
+    assert job.rejected.read().count() == 1
+
+
+def test_a_sync_loads_its_feed_once_and_rejects_broken_lines(spark, tmp_path, state):
+    initial = write_table(tmp_path, "cities", [(1, "Oslo", "NO"), (2, "Oslo", "NO")])
+    feeds = write_files(tmp_path / "feeds", {"a.csv": "city,countyCode\nLima,FEED\nOslo,XA\n"})
+
+    def sync(name, *lines):
+        posts = write_files(tmp_path / "posts", {name: "\n".join(lines)})
+        return sync_directory(spark, feeds, posts, str(tmp_path / "table"), str(state), initial)
+
+    body = post(0, "Lima", "PE")[2]
+    expected = [(1, "Oslo", "XA", "feed"), (2, "Oslo", "NO", "stored"), (3, "Lima", "PE", "post")]
+    assert_rows(sync("1.json", json.dumps({"seq": 1, "body": body})), expected)
+    assert_rows(sync("2.json", '{"seq": 2, "bo', json.dumps({"body": body})), expected)
+    rejected = CityUpdates(spark, str(state), None).rejected.read()
+    assert_rows(rejected.select("reason"), [("not_an_object",), ("no_seq",)])
+
+
 def test_demand_counts_every_request_once(spark, state, feed):
     cities = frame(spark, "cities", [(2, "oslo", "XB"), (1, "Oslo", "NO")])
     job = LookupDemand(spark, str(state), cities)
@@ -211,7 +273,41 @@ def test_hit_counters_carry_on_after_a_restart(spark, tmp_path, state, feed):
         read_published(spark, topic, MESSAGE_SCHEMA),
         [(1.0, "Miss", 0.0), (2.67, "Hit", 50.0), (1.0, "Hit", 66.67)],
     )
-    assert_rows(job.passed_over.read().select("seq"), [(2,)])
+
+
+def test_a_late_lookup_is_published_and_counted_once(spark, tmp_path, state, feed):
+    topic = str(tmp_path / "topic")
+    job = TelemetryPublisher(spark, str(state), topic)
+    late = lookup(1, 0, "Oslo", status="Hit")
+    feed(job, "access_log", [lookup(2, 0, "Oslo")])
+    feed(job, "access_log", [late, lookup(3, 0, "Oslo")])
+    feed(job, "access_log", [late])
+    published = read_published(spark, topic, MESSAGE_SCHEMA)
+    assert_rows(published, [(1.0, "Miss", 0.0), (1.0, "Hit", 50.0), (1.0, "Miss", 33.33)])
+    assert_rows(job.counters.read(), [(3, 1)])
+
+
+def test_the_lookup_service_carries_on_without_its_destination(
+    spark, tmp_path, state, feed, caplog
+):
+    cache = write_table(tmp_path, "cache_entries", [("city:oslo", "OLD", at(0))])
+    cities = write_table(tmp_path, "cities", [(1, "Oslo", "NO"), (2, "Lima", "PE")])
+    log, topic = str(tmp_path / "log"), str(tmp_path / "topic")
+
+    def serve(destination, requests, **options):
+        job = LookupService(spark, str(state), cache, cities, log, destination)
+        feed(job, "lookup_requests", [(seq, at(0), name) for seq, name in requests], **options)
+        return job.read().select("seq", "country_code", "cache_status", "cache_hit_percentage")
+
+    serve(f"{cities}/below-a-file", [(1, "OSLO"), (2, "Rome\\")])
+    assert "unreachable" in caplog.text
+    logged = serve(topic, [(3, "l_m%")], crash_at="counters")
+    assert_rows(logged, [(1, "OLD", "Hit", 100.0), (2, None, None, None), (3, "PE", "Miss", 50.0)])
+    published = read_published(spark, topic, MESSAGE_SCHEMA)
+    assert_rows(published.drop("response_time_ms"), [("Miss", 50.0)])
+
+    stats = run_access_stats(spark, log, str(tmp_path / "stats"))
+    assert_rows(stats.select("total_requests", "total_hits").distinct(), [(2, 1)])
 
 
 def test_two_publishers_can_share_a_folder(spark, tmp_path):
@@ -258,5 +354,6 @@ def test_the_monitor_revises_hours_and_sets_invalid_messages_aside(spark, state,
     assert_rows(
         job.read(), [(at(0), 2, 1, 0.5, 1.75, 2.5, 50.0), (at(HOUR), 0, 1, None, None, None, None)]
     )
-    invalid = spark.read.parquet(job.invalid_messages)
+    invalid = job.invalid_messages.read()
     assert_rows(invalid.select("partition_no", "msg_offset"), [(0, 1), (1, 1)])
+    assert len(list(state.glob("checkpoints/*"))) == 1

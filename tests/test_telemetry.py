@@ -5,7 +5,8 @@ import json
 import pytest
 
 from tallywire.plans.telemetry.cache import flag_repeats, keep_most_recent, unexpired_keys
-from tallywire.plans.telemetry.messages import publish_log
+from tallywire.plans.telemetry.messages import MESSAGE_SCHEMA, publish_log
+from tallywire.sinks.topics import read_published
 from tests.builders import at, frame, lookup, write_table
 from tests.comparison import assert_rows
 
@@ -36,6 +37,13 @@ def test_one_message_is_published_per_found_lookup(spark, tmp_path):
     ]
 
 
+def test_a_rotated_log_keeps_earlier_messages_and_a_grown_one_repeats_none(spark, tmp_path):
+    topic = str(tmp_path / "topic")
+    for rows, published in [(LOG[:1], 1), (LOG[:4], 2), (LOG[4:], 5)]:
+        publish_log(spark, write_table(tmp_path, "access_log", rows), topic)
+        assert read_published(spark, topic, MESSAGE_SCHEMA).count() == published
+
+
 def test_without_a_destination_lookups_are_still_counted(spark, tmp_path):
     messages = publish_log(spark, write_table(tmp_path, "access_log", LOG))
     assert_rows(
