@@ -2,13 +2,14 @@
 
 The join never lists the pairs of a group:
 
-1. A document whose unshared segments alone supply its units has no partner. One count of all
-   segment subsets settles most of a corpus that way.
-2. The other documents are reduced to one per distinct set. Their subsets and one-deletion
-   neighbourhoods are indexed, and each set spends its units on its shortest lists.
-3. Each lookup is first verified against the most central set of its list, which ties a family of
-   near copies together with one comparison per member.
-4. What remains is compared only where it could still join two groups.
+1. Copies are reduced to one set. A set whose unshared segments alone supply its units has no
+   partner, so one count of all segment subsets settles most of a corpus.
+2. The other sets' subsets and one-deletion neighbourhoods are indexed, and each set spends its
+   units on its shortest lists.
+3. Each set is first verified against the most central set that its lookups find, which ties a
+   family of near copies together with one comparison per member.
+4. The other lists' centres, and then all other candidates, are compared only where that could still
+   join two groups.
 
 :mod:`tallywire.llm.segments` explains why no link is missed.
 """
@@ -18,18 +19,23 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywire.llm.batches import small_batches
+from tallywire.llm.batches import Ragged, scramble, small_batches
 from tallywire.llm.frames import store, text_or_empty, type_of, unpack_row, whole_row
+from tallywire.llm.packed_shuffle import reduce_by_signature
 from tallywire.llm.segments import PARITY_WORDS, SegmentedSets, SegmentScheme, parity_bits
 from tallywire.operators.components import group_connected
 from tallywire.operators.skew import lookup_join
 
 Batches = Iterator[pa.RecordBatch]
 
+# No set is in this many bands, so a set and one of its bands fit in one number.
+_PLACES = 64
+
 
 def jaccard_components(
     documents: DataFrame,
@@ -105,71 +111,102 @@ def _row_key(id_col: str, text_col: str) -> Column:
 def _group(documents: DataFrame, scheme: SegmentScheme, id_col: str, text_col: str) -> DataFrame:
     """Each row's ``key``, set ``size`` and ``group``, which is null for an empty set."""
     texts = documents.select(_row_key(id_col, text_col), text_or_empty(text_col).alias("text"))
-    profile = store(_profile(texts, scheme))
-    unsettled = store(_unsettled(texts, profile, scheme))
-    sets = store(texts.join(unsettled, "key").select("set", "text").dropDuplicates(["set"]))
-    groups = _link(sets, scheme).toDF("set", "group")
-    return store(
-        lookup_join(profile, groups, ["set"]).select(
-            "key", "size", F.coalesce("group", "set").alias("group")
-        )
+    profile = store(_profile(texts, scheme).withColumn("set", F.monotonically_increasing_id()))
+    # Each distinct set goes by the number of its first row.
+    numbers = store(
+        profile.where(F.isnotnull("digest")).groupBy("digest").agg(F.min("set").alias("set"))
     )
+    unsettled = store(_unsettled(profile, numbers))
+    sets = store(texts.join(unsettled, "key").drop("key").dropDuplicates(["set"]))
+    groups = numbers.join(_link(sets, scheme).toDF("set", "group"), "set", "left").select(
+        "digest", F.coalesce("group", "set").alias("group")
+    )
+    rows = profile.select("key", "size", "digest")
+    return store(lookup_join(rows, store(groups), ["digest"]).drop("digest"))
 
 
-def _profile(texts: DataFrame, scheme: SegmentScheme) -> DataFrame:
-    """Each row's ``set`` as a 128-bit digest, its ``size`` and its number of ``bands``."""
+def _total(rows: DataFrame, column: str) -> int:
+    return rows.agg(F.sum(column)).first()[0] or 0
 
-    def describe(batches: Batches) -> Batches:
-        for batch in small_batches(batches):
-            sets = scheme.sets(batch["text"])
-            digests = [xxhash.xxh3_128_digest(row) if len(row) else None for row in sets.rows()]
-            bands = np.bincount(scheme.place(sets.sizes).row, minlength=len(batch))
-            columns = [batch["key"], pa.array(digests, pa.binary()), sets.sizes, bands]
-            yield pa.record_batch(columns, ["key", "set", "size", "bands"])
-
-    schema = f"key {type_of(texts, 'key')}, set binary, size long, bands long"
-    return texts.mapInArrow(describe, schema)
 
+def _profile(texts: DataFrame, scheme: SegmentScheme) -> DataFrame:
+    """Each row's set as a 128-bit ``digest``, and for each of its bands the subset ``signatures``.
 
-def _unsettled(texts: DataFrame, profile: DataFrame, scheme: SegmentScheme) -> DataFrame:
-    """One ``key`` for each ``set`` that cannot get all its units from subsets nobody else has."""
+    ``slack`` says how many of a band's subsets may be shared before its units run short.
+    """
 
-    def sign(batches: Batches) -> Batches:
+    def describe(batches: Batches) -> Batches:
         for batch in small_batches(batches):
             sets = scheme.sets(batch["text"])
             placed = scheme.place(sets.sizes)
-            offsets = np.append(0, np.cumsum(placed.segments))
-            signed = pa.ListArray.from_arrays(offsets, SegmentedSets(sets, placed).subsets.values)
-            columns = [batch["id"].take(placed.row), placed.band, placed.units, signed]
-            yield pa.record_batch(columns, ["id", "band", "units", "signatures"])
-
-    schema = f"id {type_of(texts, 'key.id')}, band long, units long, signatures array<long>"
-    owner = ["id", "band", "units"]
-    settled_bands = (
-        texts.select("key.id", "text")
-        .mapInArrow(sign, schema)
-        .select(*owner, F.explode("signatures").alias("signature"))
-        .groupBy("signature")
-        .agg(_rows(), *(F.min(column).alias(column) for column in owner))
-        .where(F.col("rows") == 1)
-        .groupBy(*owner)
-        .agg(_rows())
-        .where(F.col("rows") >= F.col("units"))
+            digests = [xxhash.xxh3_128_digest(row) if len(row) else None for row in sets.rows()]
+            subsets = Ragged(SegmentedSets(sets, placed).subsets.values, placed.segments)
+            signatures = pa.array([band.tobytes() for band in subsets.rows()], pa.binary())
+            offsets = np.searchsorted(placed.row, np.arange(len(batch) + 1))
+            n_subsets = np.bincount(placed.row, placed.segments, len(batch)).astype(np.int64)
+            yield pa.record_batch(
+                {
+                    "key": batch["key"],
+                    "digest": pa.array(digests, pa.binary()),
+                    "size": sets.sizes,
+                    "n_subsets": n_subsets,
+                    "n_indexed": n_subsets + np.diff(offsets) * sets.sizes,
+                    "slack": pa.ListArray.from_arrays(offsets, placed.segments - placed.units),
+                    "signatures": pa.ListArray.from_arrays(offsets, signatures),
+                }
+            )
+
+    return texts.mapInArrow(
+        describe,
+        f"key {type_of(texts, 'key')}, digest binary, size long, n_subsets long, n_indexed long, "
+        "slack array<long>, signatures array<binary>",
     )
-    # The counts of rows that share an id are mixed up, so those rows are never settled here.
-    open_ids = (
-        profile.select("key.id", "bands", F.lit(1).alias("rows"))
-        .union(settled_bands.select("id", F.lit(-1), F.lit(0)))
-        .groupBy("id")
-        .agg(F.sum("bands").alias("open_bands"), F.sum("rows").alias("rows"))
-        .where((F.col("open_bands") > 0) | (F.col("rows") > 1))
+
+
+def _unsettled(profile: DataFrame, numbers: DataFrame) -> DataFrame:
+    """The distinct sets that cannot get all their units from subsets that no other set has."""
+
+    def per_band(rows: DataFrame, column: str) -> DataFrame:
+        bands = rows.select("*", F.posexplode(column).alias("place", "value"))
+        return bands.withColumn("owner", F.col("set") * _PLACES + F.col("place"))
+
+    def emit(batches: Batches) -> Iterator[np.ndarray]:
+        for batch in small_batches(batches, column="value"):
+            signatures = np.frombuffer(b"".join(batch["value"].to_pylist()), np.int64)
+            counts = pc.binary_length(batch["value"]).to_numpy() // signatures.itemsize
+            yield np.column_stack([signatures, np.repeat(batch["owner"].to_numpy(), counts)])
+
+    def spread_repeats(entries: np.ndarray) -> np.ndarray:
+        # Two holders prove a subset shared. The others are marked, and sent off by their owner.
+        further = np.flatnonzero(entries[2:, 0] == entries[:-2, 0]) + 2
+        owners = entries[further, 1]
+        entries[further, 0] = scramble(owners.view(np.uint64)).view(np.int64)
+        entries[further, 1] = ~owners
+        return entries
+
+    def count_shared(entries: np.ndarray) -> pa.Table:
+        signatures, owners = entries.T
+        repeats = np.append(signatures[1:] == signatures[:-1], False)
+        owners = owners[repeats | np.roll(repeats, 1) | (owners < 0)]
+        counted = np.unique(np.maximum(owners, ~owners), return_counts=True)
+        return pa.table(list(counted), ["owner", "shared"])
+
+    signed = per_band(profile.join(numbers, "set", "left_semi"), "signatures")
+    shared = reduce_by_signature(
+        signed.select("owner", "value"),
+        emit,
+        spread_repeats,
+        count_shared,
+        "owner long, shared long",
+        _total(profile, "n_subsets"),
     )
     return (
-        profile.where(F.col("bands") > 0)
+        shared.groupBy("owner")
+        .agg(F.sum("shared").alias("shared"))
+        .join(per_band(profile, "slack"), "owner")
+        .where(F.col("shared") > F.col("value"))
+        .select("set", "key", "n_indexed")
         .distinct()
-        .join(open_ids, F.col("key.id").eqNullSafe(F.col("id")), "left_semi")
-        .groupBy("set")
-        .agg(F.min("key").alias("key"))
     )
 
 
@@ -180,12 +217,29 @@ def _link(sets: DataFrame, scheme: SegmentScheme) -> DataFrame:
     centres = store(
         entries.where(~F.col("asks")).groupBy("list").agg(F.max("entry").alias("other"))
     )
-    links = _verify(asking.join(centres, "list").where(_plausible(scheme)), sets, scheme)
-    groups = group_connected(links)
-    further = _verify(_across_groups(entries, centres, groups, scheme), sets, scheme)
-    if further.isEmpty():
-        return groups
-    return group_connected(groups.toDF("a", "b").union(further))
+    with_centres = store(_pairs(asking.join(centres, "list").where(_plausible(scheme))))
+    best = store(with_centres.groupBy("a").agg(F.max_by("b", F.struct("cost", "b")).alias("b")))
+    groups = group_connected(_verify(best, sets, scheme))
+
+    def extended(groups: DataFrame, candidates: DataFrame) -> DataFrame:
+        untried = store(candidates.select("a", "b").join(best, ["a", "b"], "left_anti"))
+        if untried.isEmpty() or (links := _verify(untried, sets, scheme)).isEmpty():
+            return groups
+        return group_connected(groups.toDF("a", "b").union(links))
+
+    grouped = _with_group(_with_group(with_centres, "a", groups), "b", groups)
+    groups = extended(groups, grouped.where(F.col("a_group") != F.col("b_group")))
+    return extended(groups, _pairs(_across_groups(entries, centres, groups, scheme)))
+
+
+def _pairs(candidates: DataFrame) -> DataFrame:
+    """The sets ``a`` and ``b`` of each candidate once, with the ``cost`` of the second."""
+    return candidates.select("one.set", "other.set", "other.cost").toDF("a", "b", "cost").distinct()
+
+
+def _with_group(rows: DataFrame, end: str, groups: DataFrame) -> DataFrame:
+    group = f"{end}_group"
+    return rows.join(groups.toDF(end, group), end, "left").withColumn(group, F.coalesce(group, end))
 
 
 def _index(sets: DataFrame, scheme: SegmentScheme) -> DataFrame:
@@ -196,24 +250,36 @@ def _index(sets: DataFrame, scheme: SegmentScheme) -> DataFrame:
         for batch in small_batches(batches):
             shingles = scheme.sets(batch["text"])
             placed = scheme.place(shingles.sizes)
+            owner = batch["set"].to_numpy()[placed.row]
             spare_units = 2 * placed.segments - placed.units
             cut = SegmentedSets(shingles, placed)
-            for shortened, (values, at, segment) in ((False, cut.subsets), (True, cut.deletions())):
-                kind, owner = np.full(len(at), shortened), batch["set"].take(placed.row[at])
-                columns = [values, kind, owner, placed.band[at], segment, spare_units[at]]
+            for shortened, (values, at, segment) in enumerate([cut.subsets, cut.deletions()]):
+                kind = np.full(len(at), shortened)
+                columns = [values, kind, owner[at], placed.band[at], segment, spare_units[at]]
                 yield pa.record_batch(columns, names)
 
-    types = ["long", "boolean", "binary", "long", "long", "long"]
-    signed = sets.mapInArrow(sign, ", ".join(map(" ".join, zip(names, types))))
-    lengths = (
-        signed.groupBy("signature")
-        .agg(
-            F.count_if(~F.col("shortened")).alias("n_whole"),
-            F.count_if("shortened").alias("n_shortened"),
-        )
-        .where((F.col("n_whole") > 0) & (F.col("n_whole") + F.col("n_shortened") > 1))
+    def emit(batches: Batches) -> Iterator[np.ndarray]:
+        for signed in sign(batches):
+            shortened = signed["shortened"].to_numpy()
+            yield np.column_stack([signed["signature"].to_numpy(), 1 - shortened, shortened])
+
+    def add_up(entries: np.ndarray) -> np.ndarray:
+        last = np.flatnonzero(np.append(entries[1:, 0] != entries[:-1, 0], True))
+        counts = (np.diff(entries[:, kind].cumsum()[last], prepend=0) for kind in (1, 2))
+        return np.column_stack([entries[last, 0], *counts])
+
+    def meeting(entries: np.ndarray) -> pa.Table:
+        lists = add_up(entries).T
+        meets = (lists[1] > 0) & (lists[1] + lists[2] > 1)
+        return pa.table(list(lists[:, meets]), ["signature", "n_whole", "n_shortened"])
+
+    schema = "signature long, n_whole long, n_shortened long"
+    lengths = reduce_by_signature(sets, emit, add_up, meeting, schema, _total(sets, "n_indexed"))
+    return (
+        sets.mapInArrow(sign, ", ".join(f"{name} long" for name in names))
+        .join(store(lengths), "signature")
+        .withColumn("shortened", F.col("shortened") == 1)
     )
-    return signed.join(store(lengths), "signature")
 
 
 def _list_of(shortened: Column) -> Column:
@@ -274,7 +340,7 @@ def _list_entries(sets: DataFrame, scheme: SegmentScheme) -> DataFrame:
 
     index = store(_index(sets, scheme))
     lookups = store(_allocate(index))
-    schema = "set binary, size long, " + ", ".join(f"{name} long" for name in bits)
+    schema = "set long, size long, " + ", ".join(f"{name} long" for name in bits)
     traits = (
         lookups.groupBy("set")
         .agg(F.sum("cost").alias("cost"))
@@ -314,15 +380,13 @@ def _across_groups(
             F.col("set") != F.col("centre")
         )
     )
-    with_group = named.join(groups.toDF("set", "group"), "set", "left")
-    group = F.coalesce("group", "set")
     placed = store(
-        with_group.join(groups.toDF("centre", "central"), "centre", "left").select(
+        _with_group(_with_group(named, "set", groups), "centre", groups).select(
             "list",
             "asks",
             "entry",
-            group.alias("group"),
-            (group == F.coalesce("central", "centre")).alias("inside"),
+            F.col("set_group").alias("group"),
+            (F.col("set_group") == F.col("centre_group")).alias("inside"),
         )
     )
     sides = F.array_distinct(F.array(F.lit(False), ~F.col("inside")))
@@ -336,8 +400,8 @@ def _across_groups(
     return asking.join(listed, ["list", "inside"]).where(apart & _plausible(scheme))
 
 
-def _verify(candidates: DataFrame, sets: DataFrame, scheme: SegmentScheme) -> DataFrame:
-    """The candidates whose actual shingles reach the threshold, as sets ``a`` and ``b``."""
+def _verify(pairs: DataFrame, sets: DataFrame, scheme: SegmentScheme) -> DataFrame:
+    """Of the stored pairs of sets ``a`` and ``b``, those whose shingles reach the threshold."""
 
     def keep_linked(batches: Batches) -> Batches:
         shingles = lru_cache(maxsize=4)(scheme.exact_set)
@@ -348,9 +412,8 @@ def _verify(candidates: DataFrame, sets: DataFrame, scheme: SegmentScheme) -> Da
             ]
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    pairs = store(candidates.select("one.set", "other.set").toDF("a", "b").distinct())
     with_texts = pairs
     for end in ("a", "b"):
         texts = sets.select("set", F.col("text").cast("binary")).toDF(end, f"{end}_text")
         with_texts = lookup_join(with_texts, texts, [end], "inner", keys_from=pairs)
-    return store(with_texts.mapInArrow(keep_linked, "a binary, b binary"))
+    return store(with_texts.mapInArrow(keep_linked, "a long, b long"))
