@@ -78,8 +78,9 @@ def calibrate_mixture(
     itself. Targets that the corpus cannot supply are missed; :func:`mixture_report` shows that.
 
     The draw depends only on the id and ``seed``, so repeated rows share their fate; rows with a
-    null id are drawn by their levels and size. Null or negative sizes count as 0. The added
-    columns, which include one for each name of ``marginals``, replace any of the same name.
+    null id are drawn by their levels and size. Null or negative sizes count as 0, and a row of
+    size 0 is never drawn. The added columns, which include one for each name of ``marginals``,
+    replace any of the same name. An empty table gives an empty result.
     """
     if not 0 < token_share <= 1:
         raise ValueError("token_share must be in (0, 1].")
@@ -98,13 +99,14 @@ def calibrate_mixture(
     stand_in = F.when(identity.isNull(), F.struct("cell", "tokens"))
     draw = F.shiftrightunsigned(F.xxhash64(identity, stand_in, F.lit(seed)), 11) / 2.0**53
     probabilities = store(raked.select("cell", _probability().alias("probability")))
+    probability = F.when(F.col("tokens") > 0, F.col("probability")).otherwise(0.0)
     return unpack_row(
         lookup_join(measured, probabilities, ["cell"]),
         {
             **{name: F.col(level) for name, level in zip(marginals, levels)},
             "n_tokens": F.col("tokens"),
-            "probability": F.col("probability"),
-            "selected": draw < F.col("probability"),
+            "probability": probability,
+            "selected": draw < probability,
         },
     )
 
