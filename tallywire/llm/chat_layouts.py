@@ -152,19 +152,24 @@ def canonical_turns(
     return unpack_row(converted, {name: F.col("result")[name] for name in results.names})
 
 
-def gather_turn_rows(rows: DataFrame, id_col: str = "conv_id") -> DataFrame:
-    """Rows of ``turn``, ``role`` and ``text`` as one ``record`` per id, in the layout "turns".
+def gather_turn_rows(
+    rows: DataFrame, turns_per_part: int = 1024, id_col: str = "conv_id"
+) -> DataFrame:
+    """Rows of ``turn``, ``role`` and ``text`` as a ``record`` in the layout "turns".
+
+    A conversation gives one record for each ``part`` of ``turns_per_part`` turn numbers, so an
+    endless one fills neither a row nor a task. The formatted parts, in order, make up its text.
 
     Rows are ordered by turn with nulls last, and ties by role and text. Repeated rows are all
-    kept, rows with a null id form one conversation, and other columns are ignored. A conversation
-    is one training example, so it must fit in a row.
+    kept, rows with a null id form one conversation, and other columns are ignored.
     """
-    entry = F.struct(F.isnull("turn"), "turn", "role", "text")
+    part = F.coalesce(F.expr(f"turn div {turns_per_part:d}"), F.lit(2**63 - 1)).alias("part")
+    entry = F.struct("turn", "role", "text")
     turns = F.transform(
         F.sort_array(F.collect_list(entry)),
         lambda row: F.struct(row["role"].alias("role"), row["text"].alias("text")),
     )
-    return rows.groupBy(id_col).agg(F.struct(turns.alias("turns")).alias("record"))
+    return rows.groupBy(id_col, part).agg(F.struct(turns.alias("turns")).alias("record"))
 
 
 def _convert(text: str, select) -> tuple:

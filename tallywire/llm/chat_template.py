@@ -5,17 +5,21 @@ A turn is ``<|im_start|>role\ntext<|im_end|>\n``. No text can forge a marker or
 more backslash goes in. Reading takes one out again. Roles are percent-encoded.
 """
 
+import hashlib
+import itertools
 import re
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterator
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallywire.llm.chat_layouts import ARROW_TURNS
-from tallywire.llm.frames import unpack_row, whole_row
+from tallywire.llm.frames import type_of, unpack_row, whole_row
 
 START, END = "<|im_start|>", "<|im_end|>"
 
@@ -63,41 +67,61 @@ def format_chats(
 
 def read_turns(formatted: Column) -> Column:
     """The turns that a formatted text was made from."""
-
-    def read(text: str) -> list[tuple[str, str]]:
-        return [(unquote(role), unescape(body)) for role, body in _TURN.findall(text)]
-
-    return _per_chat(read, ARROW_TURNS, formatted)
+    return _per_chat(_read, ARROW_TURNS, formatted)
 
 
 def learned_text(formatted: Column, loss_spans: Column) -> Column:
     """All text under the loss mask, unescaped, with nothing between the spans."""
+    return _per_chat(_under_mask, pa.string(), formatted, loss_spans)
 
-    def cut(text: str, spans: list[dict]) -> str:
-        return "".join(unescape(text[span["start"] : span["end"]]) for span in spans)
 
-    return _per_chat(cut, pa.string(), formatted, loss_spans)
+def chat_digests(chats: DataFrame, id_col: str = "conv_id") -> DataFrame:
+    """Sizes and SHA-256 digests of what can be read back from each chat, to audit the output.
 
+    A digest cannot be put together from pieces, so a chat's rows stream through one task in order
+    of ``part``. Only one of them is held at a time.
+    """
 
-def chat_digests(chats: DataFrame, id_col: str = "conv_id") -> DataFrame:
-    """Sizes and SHA-256 digests of what can be read back from each chat, to audit the output."""
-    read_back = chats.select(
-        F.col(id_col).alias("id"),
-        "formatted",
-        read_turns(F.col("formatted")).alias("turns"),
-        learned_text(F.col("formatted"), F.col("loss_spans")).alias("learned"),
+    def digest(conversation: object, parts: Iterator[dict]) -> dict:
+        spoken, learned, sizes = hashlib.sha256(), hashlib.sha256(), Counter()
+        for part in parts:
+            turns = _read(part["formatted"])
+            text = _under_mask(part["formatted"], part["loss_spans"])
+            spoken.update("".join(f"{role}\n{body}\n" for role, body in turns).encode())
+            learned.update(text.encode())
+            sizes.update(n_turns=len(turns), loss_chars=len(text))
+            sizes.update(formatted_chars=len(part["formatted"]))
+        digests = {"turns_sha256": spoken.hexdigest(), "loss_sha256": learned.hexdigest()}
+        return {id_col: conversation, **sizes, **digests}
+
+    def digest_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
+        digests = itertools.starmap(digest, itertools.groupby(rows, lambda row: row[id_col]))
+        while some := list(itertools.islice(digests, 10_000)):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+
+    schema = StructType.fromDDL(
+        f"`{id_col}` {type_of(chats, id_col)}, n_turns long, turns_sha256 string, "
+        "loss_chars long, loss_sha256 string, formatted_chars long"
     )
-    lines = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
-    return read_back.select(
-        F.col("id").alias(id_col),
-        F.array_size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("learned").cast("long").alias("loss_chars"),
-        F.sha2("learned", 256).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
+    arrow_schema = to_arrow_schema(schema)
+    return (
+        chats.select(id_col, "part", "formatted", "loss_spans")
+        .where(F.isnotnull("formatted"))
+        .repartition(id_col)
+        .sortWithinPartitions(id_col, "part")
+        .mapInArrow(digest_all, schema)
     )
 
 
+def _read(formatted: str) -> list[tuple[str, str]]:
+    return [(unquote(role), unescape(body)) for role, body in _TURN.findall(formatted)]
+
+
+def _under_mask(formatted: str, spans: list[dict]) -> str:
+    return "".join(unescape(formatted[span["start"] : span["end"]]) for span in spans)
+
+
 def _per_chat(function: Callable, result: pa.DataType, *columns: Column) -> Column:
     """Apply ``function`` over Arrow batches. A null argument gives null."""
 
