@@ -12,7 +12,7 @@ WITH RECURSIVE numbered AS MATERIALIZED (
     FROM numbered
     WHERE amount < 0
     UNION ALL
-    SELECT r.sender, r.amount, r.place, p.taken + (c.place IS NOT NULL)::INTEGER, c.place IS NOT NULL
+    SELECT r.sender, r.amount, r.place, p.taken + (c.place NOT NULL)::INTEGER, c.place NOT NULL
     FROM replay p
     JOIN numbered r ON r.sender = p.sender AND r.amount = p.amount AND r.place = p.place + 1
     LEFT JOIN numbered c ON c.sender = r.sender AND c.amount = -r.amount

@@ -209,7 +209,8 @@ def test_posts_update_the_city_table_batch_by_batch(spark, tmp_path, state, feed
 
 def test_a_redelivered_post_reverts_nothing(spark, tmp_path, state, feed):
     cities = CityTable(spark, str(tmp_path / "cities"))
-    job, old, invalid = CityUpdates(spark, str(state), cities), post(1, "Lima", "OLD"), post(9, 5, 5)
+    job = CityUpdates(spark, str(state), cities)
+    old, invalid = post(1, "Lima", "OLD"), post(9, 5, 5)
     feed(job, "city_posts", [old, post(2, "Lima", "NEW"), invalid])
     feed(job, "city_posts", [post(4, "Lima", "NEW")])
     feed(job, "city_posts", [old, post(3, "Lima", "OVERTAKEN"), invalid])
