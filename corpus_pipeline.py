@@ -5,6 +5,8 @@ holds the labelled documents and the benchmark. All but the last return the colu
 given, extra ones included. An empty table passes through as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tallywire.llm.frames import store, unpack_row, whole_row
 from tallywire.llm.jaccard import drop_near_duplicates
 from tallywire.llm.quality import quality_score
 from tallywire.llm.queries import QUALITY_CUTOFF, quality_model, read_corpus_table, training_mixture
+from tallywire.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +60,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the mixture, as Parquet")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.data_dir).write.parquet(arguments.output)
