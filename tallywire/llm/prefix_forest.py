@@ -50,7 +50,7 @@ class PrefixForest:
         keys = np.empty((settings.trees, len(vectors)), np.int64)
         for start in range(0, len(vectors), _VECTORS_AT_ONCE):
             part = slice(start, start + _VECTORS_AT_ONCE)
-            keys[:, part] = self._hash(vectors[part]).T
+            keys[:, part] = self._hash(vectors[part])
         self._rows = np.concatenate([tree.argsort().astype(np.int32) for tree in keys])
         keys.sort()
         self._keys = keys.ravel()
@@ -65,8 +65,9 @@ class PrefixForest:
                 yield np.flatnonzero(found)
 
     def _hash(self, vectors: np.ndarray) -> np.ndarray:
+        """A row of keys per tree, so that searches in a row stay in one stretch of memory."""
         strings = np.packbits(vectors.astype(np.float32) @ self._planes > 0, axis=1).view(">u4")
-        return np.arange(self._trees) << _HASH_BITS | strings
+        return (np.arange(self._trees) << _HASH_BITS | strings).T.copy()
 
     def _descend(self, keys: np.ndarray) -> np.ndarray:
         """The longest prefix that each key shares in its tree: that with a sorted neighbour."""
@@ -75,20 +76,20 @@ class PrefixForest:
         return _HASH_BITS - np.frexp(np.minimum(before, after))[1]
 
     def _ascend(self, keys: np.ndarray, depths: np.ndarray, wanted: int):
-        """The start and size of each tree's slice at the level where its query has enough.
+        """For each query, the start and size of every tree's slice where it has enough.
 
         Counting trees instead of rows keeps a crowd of copies in a few trees from ending the
         search early.
         """
         first, size = np.zeros_like(keys), np.zeros_like(keys)
-        searching = np.ones(len(keys), bool)
+        searching = np.ones(keys.shape[1], bool)
         for depth in range(depths.max(), -1, -1):
-            active, free_bits = searching[:, None] & (depths >= depth), _HASH_BITS - depth
+            active, free_bits = searching & (depths >= depth), _HASH_BITS - depth
             prefix = keys[active] >> free_bits
             first[active] = np.searchsorted(self._keys, prefix << free_bits)
             size[active] = np.searchsorted(self._keys, prefix + 1 << free_bits) - first[active]
-            searching &= 2 * np.count_nonzero(size >= wanted, axis=1) < self._trees
-        return first, size
+            searching &= 2 * np.count_nonzero(size >= wanted, axis=0) < self._trees
+        return first.T, size.T
 
 
 def nearest_neighbours(
@@ -113,7 +114,7 @@ def nearest_neighbours(
     blocks = max(1, math.ceil(queries.count() / settings.block_queries))
 
     def own(parts: int) -> Column:
-        return F.pmod(F.xxhash64("id", "vector"), F.lit(parts)).cast("int")
+        return F.pmod("digest", F.lit(parts)).cast("int")
 
     def every(parts: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
@@ -139,11 +140,14 @@ def nearest_neighbours(
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
+    largest = F.greatest(F.array_max("vector"), -F.array_min("vector"))
+    # Looking for NaN gives null, and so fails too, where a vector holds a null.
+    usable = ~F.array_contains("vector", math.nan) & (largest > 0) & (largest < math.inf)
     return (
         rows.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
-        .where(F.isnotnull("id") & finite & F.exists("vector", lambda value: value != 0))
-        .distinct()
+        .where(F.isnotnull("id") & usable)
+        .withColumn("digest", F.xxhash64("id", "vector"))
+        .dropDuplicates(["id", "digest"])
         .withColumn("length", F.size("vector"))
     )
 
@@ -156,6 +160,15 @@ def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return matrix, np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
 
 
+def _shortlist(rows: np.ndarray, rough: np.ndarray, query: np.ndarray, places: int) -> np.ndarray:
+    """The rows that single precision, allowing for its worst rounding, cannot rule out."""
+    if len(rows) <= places:
+        return rows
+    cosines = rough.take(rows, axis=0) @ query.astype(np.float32)
+    rounding = 2 * (len(query) + 2) * np.finfo(np.float32).eps
+    return rows[cosines >= np.partition(cosines, -places)[-places] - rounding]
+
+
 def _search_shard(shard: pa.Table, block: pa.Table, k: int, settings: ForestSettings) -> pa.Table:
     asked, found, scores = [], [], []
     if len(shard) and len(block):
@@ -163,10 +176,12 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, settings: ForestSett
         (vectors, norms), (queries, query_norms) = _matrix(shard), _matrix(block)
         # Rows that repeat an id are merged later, so they must not use up the k places.
         places = k + np.count_nonzero(ids[1:] == ids[:-1])
-        forest = PrefixForest(vectors, settings)
+        rough = (vectors / norms[:, None]).astype(np.float32)
+        forest = PrefixForest(rough, settings)
         wanted = max(settings.rows_per_tree, places + 1)
         for query, rows in enumerate(forest.candidates(queries, wanted)):
             rows = rows[ids[rows] != query_ids[query]]
+            rows = _shortlist(rows, rough, queries[query] / query_norms[query], places)
             # Unlike a matrix product, this gives equal vectors equal scores to the last bit.
             products = np.einsum("ij,j->i", vectors[rows], queries[query])
             cosines = products / (norms[rows] * query_norms[query])
