@@ -2,15 +2,17 @@
 
 Texts are cut at boundaries that no token can span, and the pieces are encoded in batches of equal
 bytes. A very long text thus spreads over many batches, memory does not depend on the texts'
-lengths, and a piece that recurs within a batch is encoded once.
+lengths, and a piece that recurs is encoded once.
 """
 
 import os
 from collections.abc import Iterator
+from itertools import repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 from pyspark.sql import DataFrame
@@ -26,6 +28,8 @@ _ENDS_WORD[[c.encode()[-1] for c in map(chr, range(0x3001)) if c.isspace() or c
 
 # A tokenizer's encodings are large, so only so many bytes' worth exist at a time.
 _ENCODE_BYTES = 1 << 16
+# A task remembers the lengths of about this many pieces of under so many characters.
+_REMEMBERED_PIECES, _REMEMBERED_CHARS = 500_000, 32
 _PROBE = " It's one of the 1 2 3 naïve, \"odd\" ones - in a  list .\n\n And so on\t, 中 文 ! "
 
 
@@ -34,6 +38,7 @@ class TokenCounter:
 
     def __init__(self, suffix: str, content: bytes):
         self._is_json = suffix == ".json"
+        self._remembered: dict[str, int] = {}
         if self._is_json:
             self._tokenizer = tokenizers.Tokenizer.from_buffer(content)
             self._tokenizer.no_truncation()
@@ -84,18 +89,27 @@ class TokenCounter:
 
     def _lengths(self, pieces: pa.Array, continuing: bool) -> np.ndarray:
         encoded = pieces.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        lengths = np.zeros(len(distinct), np.int64)
-        for part in balanced_slices(utf8_bytes(encoded.dictionary).sizes, _ENCODE_BYTES):
-            lengths[part] = list(map(len, self._encode(distinct[part].tolist(), continuing)))
+        distinct = encoded.dictionary
+        if continuing and not self._is_json:
+            # SentencePiece puts a space before its input, which stands for the one at the cut.
+            distinct = pc.utf8_slice_codeunits(distinct, 1)
+        texts = distinct.to_numpy(zero_copy_only=False)
+        lengths = np.fromiter(map(self._remembered.get, texts, repeat(-1)), np.int64, len(texts))
+        unknown = np.flatnonzero(lengths < 0)
+        for part in balanced_slices(utf8_bytes(distinct).sizes[unknown], _ENCODE_BYTES):
+            lengths[unknown[part]] = self._encode(texts[unknown[part]].tolist())
         return lengths[encoded.indices.to_numpy()]
 
-    def _encode(self, pieces: list[str], continuing: bool) -> list:
+    def _encode(self, pieces: list[str]) -> list[int]:
         if self._is_json:
-            return self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        # SentencePiece puts a space before its input, which stands for the one at the cut.
-        pieces = [piece[1:] for piece in pieces] if continuing else pieces
-        return self._tokenizer.encode(pieces, num_threads=1)
+            encodings = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        else:
+            encodings = self._tokenizer.encode(pieces, num_threads=1)
+        lengths = list(map(len, encodings))
+        if len(self._remembered) < _REMEMBERED_PIECES:
+            counted = zip(pieces, lengths)
+            self._remembered.update(each for each in counted if len(each[0]) < _REMEMBERED_CHARS)
+        return lengths
 
 
 def count_tokens(
