@@ -46,7 +46,7 @@ def load_feed_once(spark: SparkSession, feeds: str, cities: CityTable) -> None:
     with scratch_scope(spark):
         changes = materialize(clean_feed(read_feed_in_order(spark, feeds)))
         rows, checksum = changes.agg(F.count("*"), F.bit_xor(F.xxhash64(*changes.columns))).first()
-        cities.upsert(changes, "feed", tag=f"feed-{rows}-{checksum}")
+        cities.upsert(changes, "feed", tag=f"feed-{rows}-{checksum}", confirm=True)
 
 
 def apply_posts(

@@ -3,7 +3,7 @@
 from contextlib import suppress
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywire.operators.ordered import RunningSum, scan_in_order
@@ -61,8 +61,8 @@ def merge_cities(
     ``lowest_id_only`` is set.
 
     Besides the table's columns, each city has its ``previous_code``, the ``first_seq`` of its
-    changes, whether it ``differs`` from what is stored, and an ``outcome``: inserted, changed,
-    confirmed or untouched.
+    changes, whether its code or newest post ``differs`` from before, and an ``outcome``: inserted,
+    changed, confirmed or untouched.
     """
     latest = materialize(net_changes(changes, writer))
     matched = _with_provenance(cities).join(latest, "name", "left")
@@ -75,7 +75,6 @@ def merge_cities(
         applies &= F.col("id") == F.col("lowest_id")
 
     changes_code = F.col("new_code") != F.col("country_code")
-    changes_provenance = F.col("post_seq").isNotNull() | (F.col("last_writer") != writer)
     outcome = F.when(~applies, "untouched").when(changes_code, "changed").otherwise("confirmed")
     stored = matched.select(
         "id",
@@ -86,7 +85,7 @@ def merge_cities(
         "first_seq",
         F.when(applies, writer).otherwise(F.col("last_writer")).alias("last_writer"),
         F.greatest("last_post_seq", "post_seq").alias("last_post_seq"),
-        (applies & (changes_code | changes_provenance)).alias("differs"),
+        (applies & (changes_code | F.col("post_seq").isNotNull())).alias("differs"),
     )
 
     # Narrowing the stored names first lets a small batch be merged without shuffling the table.
@@ -129,29 +128,38 @@ class CityTable:
         """The cities as last committed, if asked with ``last_writer`` or ``last_post_seq``."""
         return self._as_of(self.stored.version()).select("id", "name", "country_code", *provenance)
 
-    def upsert(self, changes: DataFrame, writer: Writer = "feed", tag: str = "") -> None:
-        """Merge and commit the changes, unless their ``tag`` is committed already."""
+    def upsert(
+        self, changes: DataFrame, writer: Writer = "feed", tag: str = "", confirm: bool = False
+    ) -> None:
+        """Merge and commit the changes, unless their ``tag`` is committed already.
+
+        A feed that repeats a city's code becomes its last writer only with ``confirm``, since
+        recording that can mean rewriting most of the table.
+        """
+        changed = F.col("outcome") != "untouched" if confirm else F.col("differs")
         if not (tag and self.stored.has(tag)):
             with scratch_scope(self.stored.spark):
-                self._merge_and_commit(changes, writer, tag, keep=False)
+                self._merge_and_commit(changes, writer, tag, changed, keep=False)
 
     def upsert_with_outcomes(self, changes: DataFrame, writer: Writer = "feed") -> DataFrame:
         """Like :meth:`upsert`, but also return the result of :func:`merge_cities`."""
-        return self._merge_and_commit(changes, writer, "", keep=True)
+        return self._merge_and_commit(changes, writer, "", F.col("differs"), keep=True)
 
     def _as_of(self, version: int) -> DataFrame:
         if version == 0 and self._initial is not None:
             return _with_provenance(self._initial)
         return self.stored.read(version)
 
-    def _merge_and_commit(self, changes: DataFrame, writer: Writer, tag: str, keep: bool):
-        """The first commit stores every city, and later ones only those that differ."""
+    def _merge_and_commit(
+        self, changes: DataFrame, writer: Writer, tag: str, changed: Column, keep: bool
+    ) -> DataFrame:
+        """The first commit stores every city, and later ones only the ``changed`` ones."""
         while True:
             version = self.stored.version()
             merged = merge_cities(self._as_of(version), changes, writer, self._lowest_id_only)
             merged = materialize(merged) if keep else merged
             with suppress(CommitConflict):
-                self.stored.upsert(merged.where("differs") if version else merged, tag, version)
+                self.stored.upsert(merged.where(changed) if version else merged, tag, version)
                 return merged
 
 
