@@ -13,6 +13,9 @@ _STEP_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
+# The most 64-bit words in a key filter. That is 16 MB to broadcast, however many keys there are.
+_FILTER_WORDS = 1 << 20
+
 
 def store(rows: DataFrame) -> DataFrame:
     """Write one step of a long job to the shared folder, and free the disk that it worked on."""
@@ -27,6 +30,33 @@ def store(rows: DataFrame) -> DataFrame:
             settings.set(name, value)
 
 
+def possibly_among(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in the stored ``table``, and some others, without a shuffle.
+
+    Put before a join, it keeps wide rows that cannot match out of the shuffle. It lets more of
+    them through as the keys pass some tens of millions.
+    """
+    return _sift(rows, table, key, passing=True)
+
+
+def without_keys(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """An anti join that reads the rows twice, but shuffles only those :func:`possibly_among`."""
+    doubtful = possibly_among(rows, table, key).join(table, key, "left_anti")
+    return _sift(rows, table, key, passing=False).unionByName(doubtful)
+
+
+def _sift(rows: DataFrame, table: DataFrame, key: str, passing: bool) -> DataFrame:
+    word = F.expr(f"pmod(xxhash64({key}), {_FILTER_WORDS})")
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(xxhash64({key}), 58) AS int))")
+    words = table.groupBy(word.alias("filter_word")).agg(F.bit_or(bit).alias("filter_bits"))
+    is_set = F.coalesce("filter_bits", F.lit(0)).bitwiseAND(bit) != 0
+    return (
+        rows.join(F.broadcast(words), word == F.col("filter_word"), "left")
+        .where(is_set == passing)
+        .select(*rows.columns)
+    )
+
+
 def text_or_empty(column: str) -> Column:
     """The column as valid UTF-8, with null read as the empty text."""
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))

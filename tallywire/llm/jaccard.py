@@ -25,7 +25,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywire.llm.batches import Ragged, scramble, small_batches
-from tallywire.llm.frames import store, text_or_empty, type_of, unpack_row, whole_row
+from tallywire.llm.frames import (
+    possibly_among,
+    store,
+    text_or_empty,
+    type_of,
+    unpack_row,
+    whole_row,
+    without_keys,
+)
 from tallywire.llm.packed_shuffle import reduce_by_signature
 from tallywire.llm.segments import PARITY_WORDS, SegmentedSets, SegmentScheme, parity_bits
 from tallywire.operators.components import group_connected
@@ -35,6 +43,7 @@ Batches = Iterator[pa.RecordBatch]
 
 # No set is in this many bands, so a set and one of its bands fit in one number.
 _PLACES = 64
+_LINKS_PER_TASK = 1_000_000
 
 
 def jaccard_components(
@@ -92,10 +101,11 @@ def drop_near_duplicates(
         .where(~F.col("stays") | (F.col("rows") > 1))
     )
     keyed = documents.select(whole_row(), _row_key(id_col, text_col))
-    kept = keyed.join(affected, "key", "left_anti")
+    kept = without_keys(keyed, affected, "key")
     repeated = affected.where("stays")
     if not repeated.isEmpty():
-        kept = kept.unionByName(keyed.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
+        copies = possibly_among(keyed, repeated, "key").join(repeated, "key", "left_semi")
+        kept = kept.unionByName(copies.dropDuplicates(["key"]))
     return unpack_row(kept)
 
 
@@ -116,13 +126,15 @@ def _group(documents: DataFrame, scheme: SegmentScheme, id_col: str, text_col: s
     numbers = store(
         profile.where(F.isnotnull("digest")).groupBy("digest").agg(F.min("set").alias("set"))
     )
-    unsettled = store(_unsettled(profile, numbers))
-    sets = store(texts.join(unsettled, "key").drop("key").dropDuplicates(["set"]))
-    groups = numbers.join(_link(sets, scheme).toDF("set", "group"), "set", "left").select(
-        "digest", F.coalesce("group", "set").alias("group")
-    )
-    rows = profile.select("key", "size", "digest")
-    return store(lookup_join(rows, store(groups), ["digest"]).drop("digest"))
+    rows = profile.select("key", "size", "digest", F.col("set").alias("row_no"))
+    rows = store(lookup_join(rows, numbers, ["digest"]).drop("digest"))
+    copies = rows.where(F.col("row_no") != F.col("set")).select(F.col("row_no").alias("set"))
+
+    unsettled = store(_unsettled(profile, copies))
+    open_texts = possibly_among(texts, unsettled, "key").join(unsettled, "key")
+    groups = _link(store(open_texts.drop("key").dropDuplicates(["set"])), scheme)
+    grouped = lookup_join(rows, groups.toDF("set", "group"), ["set"])
+    return store(grouped.select("key", "size", F.coalesce("group", "set").alias("group")))
 
 
 def _total(rows: DataFrame, column: str) -> int:
@@ -163,7 +175,7 @@ def _profile(texts: DataFrame, scheme: SegmentScheme) -> DataFrame:
     )
 
 
-def _unsettled(profile: DataFrame, numbers: DataFrame) -> DataFrame:
+def _unsettled(profile: DataFrame, copies: DataFrame) -> DataFrame:
     """The distinct sets that cannot get all their units from subsets that no other set has."""
 
     def per_band(rows: DataFrame, column: str) -> DataFrame:
@@ -191,9 +203,9 @@ def _unsettled(profile: DataFrame, numbers: DataFrame) -> DataFrame:
         counted = np.unique(np.maximum(owners, ~owners), return_counts=True)
         return pa.table(list(counted), ["owner", "shared"])
 
-    signed = per_band(profile.join(numbers, "set", "left_semi"), "signatures")
+    distinct = without_keys(profile.select("set", "signatures"), copies, "set")
     shared = reduce_by_signature(
-        signed.select("owner", "value"),
+        per_band(distinct, "signatures").select("owner", "value"),
         emit,
         spread_repeats,
         count_shared,
@@ -219,19 +231,24 @@ def _link(sets: DataFrame, scheme: SegmentScheme) -> DataFrame:
     )
     with_centres = store(_pairs(asking.join(centres, "list").where(_plausible(scheme))))
     best = store(with_centres.groupBy("a").agg(F.max_by("b", F.struct("cost", "b")).alias("b")))
-    groups = group_connected(_verify(best, sets, scheme))
+    groups = _connect(_verify(best, sets, scheme))
 
     def extended(groups: DataFrame, candidates: DataFrame) -> DataFrame:
         untried = store(candidates.select("a", "b").join(best, ["a", "b"], "left_anti"))
         if untried.isEmpty() or (links := _verify(untried, sets, scheme)).isEmpty():
             return groups
-        return group_connected(groups.toDF("a", "b").union(links))
+        return _connect(groups.toDF("a", "b").union(links))
 
     grouped = _with_group(_with_group(with_centres, "a", groups), "b", groups)
     groups = extended(groups, grouped.where(F.col("a_group") != F.col("b_group")))
     return extended(groups, _pairs(_across_groups(entries, centres, groups, scheme)))
 
 
+def _connect(links: DataFrame) -> DataFrame:
+    """A task follows all the chains among its own links, so few and full tasks save whole steps."""
+    return group_connected(links.coalesce(links.count() // _LINKS_PER_TASK + 1))
+
+
 def _pairs(candidates: DataFrame) -> DataFrame:
     """The sets ``a`` and ``b`` of each candidate once, with the ``cost`` of the second."""
     return candidates.select("one.set", "other.set", "other.cost").toDF("a", "b", "cost").distinct()
@@ -412,8 +429,10 @@ def _verify(pairs: DataFrame, sets: DataFrame, scheme: SegmentScheme) -> DataFra
             ]
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
+    # A centre is the end b of many pairs. Joining it last lets Spark see how large its partition
+    # is, with the other texts in it, and split it.
     with_texts = pairs
     for end in ("a", "b"):
         texts = sets.select("set", F.col("text").cast("binary")).toDF(end, f"{end}_text")
-        with_texts = lookup_join(with_texts, texts, [end], "inner", keys_from=pairs)
+        with_texts = with_texts.join(texts, end)
     return store(with_texts.mapInArrow(keep_linked, "a long, b long"))
