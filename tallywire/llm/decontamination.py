@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywire.llm.frames import store, unpack_row, whole_row
+from tallywire.llm.frames import possibly_among, store, unpack_row, whole_row, without_keys
 from tallywire.operators.skew import lookup_join
 
 # Sketch values beyond those that may be missing. A candidate needs this many hits, so a stock
@@ -63,7 +63,7 @@ def drop_contaminated(
     """The rows, with all their columns, in which :func:`find_contamination` finds no item."""
     keyed = _keyed(documents, id_col, text_col)
     leaking = _search(keyed, items, shingle_words, threshold).select("key").distinct()
-    return unpack_row(keyed.join(store(leaking), "key", "left_anti"))
+    return unpack_row(without_keys(keyed, store(leaking), "key"))
 
 
 def _keyed(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -103,7 +103,7 @@ def _sketch_items(items: DataFrame, width: int, threshold: Fraction) -> DataFram
         return F.ceil(size.cast("long") * threshold.numerator / threshold.denominator)
 
     starts = F.sequence(F.lit(1), F.size("words") - F.col("width") + 1)
-    shingles = F.array_distinct(F.transform(starts, lambda at: F.slice("words", at, F.col("width"))))
+    shingles = F.transform(starts, lambda at: F.slice("words", at, F.col("width")))
     hashes = F.array_distinct(F.transform("shingles", lambda shingle: F.xxhash64(shingle)))
     partition_top = F.round(F.pow(2, F.ceil(F.log2("size")))).cast("int")
     return (
@@ -112,7 +112,7 @@ def _sketch_items(items: DataFrame, width: int, threshold: Fraction) -> DataFram
         .dropDuplicates(["item"])
         .where(F.size("words") > 0)
         .withColumn("width", F.least(F.size("words"), F.lit(width)))
-        .withColumn("shingles", shingles)
+        .withColumn("shingles", F.array_distinct(shingles))
         .withColumn("size", F.size("shingles"))
         .withColumn("may_lack", (partition_top - needed(partition_top)).cast("int"))
         .withColumn("sketch", F.slice(F.sort_array(hashes), 1, F.col("may_lack") + _SURE_HITS))
@@ -126,7 +126,8 @@ def _verify(
     candidates: DataFrame, documents: DataFrame, sketched: DataFrame, widths: list[int]
 ) -> DataFrame:
     """Count the shared shingles exactly, reading a document once however many items it holds."""
-    suspects = documents.join(store(candidates.select("key").distinct()), "key", "left_semi")
+    keys = store(candidates.select("key").distinct())
+    suspects = possibly_among(documents, keys, "key").join(keys, "key", "left_semi")
     known = sketched.select(F.explode("shingles").alias("shingle"))
     known = store(known.select(F.xxhash64("shingle").alias("hash")).distinct())
     held = (
