@@ -2,8 +2,9 @@
 
 Each template is indexed at the window size that suits its length. Windows overlap by half, so any
 occurrence lies wholly in one. That gives a least Jaccard similarity between the template and that
-window, from which the number of bands is worked out. The index is small and travels with the
-tasks, so a scan is one pass without a shuffle.
+window, from which the number of bands is worked out. That takes hundreds of hashes per shingle,
+so they are spared for texts in which no window has enough of the templates' shingles to match.
+The index is small and travels with the tasks, so a scan is one pass without a shuffle.
 """
 
 import math
@@ -114,7 +115,8 @@ class LicenseIndex:
         self._multipliers = np.random.default_rng(0).integers(0, 2**32, shape, np.uint32) | 1
 
         self._buckets = defaultdict(list)
-        for number, shingles in enumerate(_shingle_hashes(words).rows()):
+        self._hashes = list(_shingle_hashes(words).rows())
+        for number, shingles in enumerate(self._hashes):
             for multipliers in self._multipliers:
                 for key in _band_keys((multipliers * shingles).min(axis=-1)).tolist():
                     self._buckets[self.patterns[number].level << 32 | key].append(number)
@@ -125,10 +127,14 @@ class LicenseIndex:
         # Marks the leading bits of each level's keys, which turns away nearly all other keys.
         filters = np.zeros((max(self.bands, default=0) + 1, 1 << _FILTER_BITS), bool)
         filters.ravel()[self._keys >> 32 - _FILTER_BITS] = True
-        for batch in small_batches(batches, limit=1 << 18):
+        vocabulary = np.zeros(1 << _FILTER_BITS, bool)
+        for shingles in self._hashes:
+            vocabulary[shingles >> 32 - _FILTER_BITS] = True
+        for batch in small_batches(batches):
             words = _words(batch["text"])
+            eligible = self._eligible(_shingle_hashes(words), vocabulary)
             rows, matches = [], []
-            for row, numbers in sorted(self._candidates(_shingle_hashes(words), filters).items()):
+            for row, numbers in sorted(self._candidates(eligible, filters).items()):
                 shingles = exact_shingles(words[row].as_py(), SHINGLE_WORDS)
                 found = _best_matches(shingles, [self.patterns[n] for n in sorted(numbers)])
                 rows += [row] * len(found)
@@ -136,6 +142,16 @@ class LicenseIndex:
             ids = batch["id"].take(pa.array(rows, pa.int64()))
             yield pa.record_batch({"id": ids, "match": pa.array(matches, _ARROW_MATCH)})
 
+    def _eligible(self, shingles: Ragged, vocabulary: np.ndarray) -> Ragged:
+        """The texts, emptied unless some run has as many known shingles as a template needs."""
+        known = np.flatnonzero(vocabulary.take(shingles.values >> 32 - _FILTER_BITS))
+        owners = np.searchsorted(np.cumsum(shingles.sizes), known, "right")
+        eligible = np.zeros(len(shingles.sizes), bool)
+        for needed, span in {(pattern.needed, pattern.span) for pattern in self.patterns}:
+            ends = known[needed - 1 :]
+            eligible[owners[: len(ends)][ends - known[: len(ends)] < span]] = True
+        return Ragged(shingles.values[eligible.repeat(shingles.sizes)], shingles.sizes * eligible)
+
     def _candidates(self, shingles: Ragged, filters: np.ndarray) -> dict[int, set[int]]:
         """For each text, the templates that share a band with one of its windows."""
         blocks, levels = _lay_out_windows(shingles, len(filters))
