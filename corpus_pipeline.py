@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from tallywire.llm.boilerplate import strip_boilerplate
 from tallywire.llm.decontamination import drop_contaminated
-from tallywire.llm.frames import store, unpack_row, whole_row
+from tallywire.llm.frames import unpack_row, whole_row
 from tallywire.llm.jaccard import drop_near_duplicates
 from tallywire.llm.quality import quality_score
 from tallywire.llm.queries import QUALITY_CUTOFF, quality_model, read_corpus_table, training_mixture
 from tallywire.session import build_session
+from tallywire.storage.scratch import scratch_folder, scratch_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,10 +56,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, writing each result to the shared folder."""
+    """Apply the stages to the folder's documents, writing each result to the shared folder.
+
+    A stage's working tables can outweigh the corpus, so they are freed once its result is written.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        location = scratch_folder(spark)
+        with scratch_scope(spark):
+            kept = stage(spark, docs, sf_dir)
+            kept.write.parquet(location, compression="zstd")
+        docs = spark.read.schema(kept.schema).parquet(location)
     return docs
 
 

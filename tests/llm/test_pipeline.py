@@ -7,6 +7,7 @@ import corpus_pipeline
 from tallywire.llm import frames
 from tallywire.llm.frames import store
 from tallywire.llm.queries import read_corpus_table
+from tallywire.storage.scratch import CHECKPOINT_SETTING
 from tests.comparison import assert_rows
 from tests.llm.corpus import with_clashing_columns
 from tests.llm.test_decontamination import by_all_pairs as leaks
@@ -41,6 +42,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, medium_tables):
     assert_rows(corpus_pipeline.run(spark, medium_tables), stages[-1].collect())
 
 
+def test_only_the_results_of_the_stages_stay_in_the_shared_folder(spark, small_tables, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set(CHECKPOINT_SETTING, str(tmp_path))
+    mixture = corpus_pipeline.run(session, small_tables)
+    assert len(list(tmp_path.iterdir())) == len(corpus_pipeline.STAGES)
+    assert not mixture.isEmpty()
+
+
 @pytest.mark.parametrize("is_empty", [False, True])
 def test_odd_rows_pass_through_every_stage(spark, small_tables, is_empty):
     usual = read_corpus_table(spark, small_tables, "documents")
