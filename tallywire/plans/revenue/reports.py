@@ -108,13 +108,15 @@ def _daily_figures(labelled: DataFrame) -> DataFrame:
     return (
         labelled.groupBy(floor_time(F.col("window_start"), DAY).alias("window_start"))
         .agg(reported_revenue(F.sum("debit")).alias("revenue"))
+        .repartition(1)
         .sortWithinPartitions("window_start")
         .withColumn("window_label", format_time(F.col("window_start"), DAY_LABEL))
     )
 
 
 def _quarter_hour_figures(labelled: DataFrame) -> DataFrame:
-    return labelled.sortWithinPartitions("window_start", "pay_type").withColumns(
+    in_order = labelled.repartition(1).sortWithinPartitions("window_start", "pay_type")
+    return in_order.withColumns(
         {
             "window_label": format_time(F.col("window_start"), QUARTER_HOUR_LABEL),
             "revenue": reported_revenue(F.col("debit")),
@@ -127,20 +129,22 @@ def _quarter_hour_figures(labelled: DataFrame) -> DataFrame:
 def publish_reports(
     totals: DataFrame, pay_types: DataFrame, folder: str, names: Sequence[str] = tuple(REPORTS)
 ) -> None:
-    """Replace each named report under ``folder`` with one headed CSV file, in time order."""
-    labelled = _by_label(totals, pay_types).coalesce(1).persist()
+    """Replace each named report under ``folder`` with one headed CSV file, in time order.
 
-    def write(name: str) -> None:
+    Only finished rows are shuffled to the task that writes a file. Coalescing instead would make
+    that task aggregate every shuffle partition itself, with a hash table for each.
+    """
+    spark = totals.sparkSession
+
+    def write(labelled: DataFrame, name: str) -> None:
         figures = _daily_figures if name == DAILY_REPORT else _quarter_hour_figures
         columns = [F.col(figure).alias(header) for header, figure in REPORTS[name].items()]
         write_headed_csv(figures(labelled).select(*columns), child(folder, name), "overwrite")
 
-    try:
+    with scratch_scope(spark):
         # The heavy work comes first, so that a failure in it leaves the old reports in place.
-        labelled.count()
-        run_together(totals.sparkSession, *(partial(write, name) for name in names))
-    finally:
-        labelled.unpersist()
+        labelled = materialize(_by_label(totals, pay_types))
+        run_together(spark, *(partial(write, labelled, name) for name in names))
 
 
 def read_report(spark: SparkSession, folder: str, name: str) -> DataFrame:
