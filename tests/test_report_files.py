@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallywire.functions.clock import DAY
+from tallywire.functions.clock import DAY, QUARTER_HOUR
 from tallywire.plans.revenue import queries, reports
 from tests.builders import record, write_table
 
@@ -34,3 +34,14 @@ def test_days_are_added_up_before_the_writer(spark_at_scale, tmp_path, writer_pl
     published = queries.report_daily(spark_at_scale, str(tmp_path)).collect()
     assert published == [(f"2024/03/0{day}", 4.0) for day in range(1, 6)]
     assert_writers_only_sort(writer_plans, 1)
+
+
+def test_quarter_hours_are_added_up_before_the_writers(spark_at_scale, tmp_path, writer_plans):
+    records = [record(n % 2 * QUARTER_HOUR, paytype_515=n % 3) for n in range(6)]
+    write_table(tmp_path, "sms_records", records)
+    write_table(tmp_path, "pay_types", [(code, "Prepaid") for code in range(3)])
+    assert sorted(queries.report_quarter_hour(spark_at_scale, str(tmp_path)).collect()) == [
+        ("00:00:00 2024/03/01", "Prepaid", 3, 3.0, 1.0, 1.0),
+        ("00:15:00 2024/03/01", "Prepaid", 3, 3.0, 1.0, 1.0),
+    ]
+    assert_writers_only_sort(writer_plans, 3)
