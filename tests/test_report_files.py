@@ -4,7 +4,8 @@ import pytest
 
 from tallywire.functions.clock import DAY, QUARTER_HOUR
 from tallywire.plans.revenue import queries, reports
-from tests.builders import record, write_table
+from tests.builders import record, write_files, write_table
+from tests.comparison import report_lines
 
 
 @pytest.fixture
@@ -45,3 +46,19 @@ def test_quarter_hours_are_added_up_before_the_writers(spark_at_scale, tmp_path,
         ("00:15:00 2024/03/01", "Prepaid", 3, 3.0, 1.0, 1.0),
     ]
     assert_writers_only_sort(writer_plans, 3)
+
+
+def delivery(*days):
+    # Made-up charging lines, of one toman each.
+    return "header\n" + "".join(f",,1,,,,2024/03/{day:02d} 00:00:00,0,10000\n" for day in days)
+
+
+def test_a_backfill_adds_up_before_the_writers(spark_at_scale, tmp_path, writer_plans):
+    archive = write_files(tmp_path / "archive", {"a.csv": delivery(2, 1), "b.csv": delivery(2)})
+    pay_types = write_table(tmp_path, "pay_types", [(0, "Prepaid")])
+    reports.backfill_reports(spark_at_scale, archive, pay_types, str(tmp_path / "reports"))
+    assert report_lines(tmp_path / "reports" / "report4_full")[1:] == [
+        "00:00:00 2024/03/01,Prepaid,1,1.00",
+        "00:00:00 2024/03/02,Prepaid,2,2.00",
+    ]
+    assert_writers_only_sort(writer_plans, 4)
