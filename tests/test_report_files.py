@@ -4,6 +4,7 @@ import pytest
 
 from tallywire.functions.clock import DAY, QUARTER_HOUR
 from tallywire.plans.revenue import queries, reports
+from tallywire.streaming.reports import run_revenue_reports
 from tests.builders import record, write_files, write_table
 from tests.comparison import report_lines
 
@@ -62,3 +63,16 @@ def test_a_backfill_adds_up_before_the_writers(spark_at_scale, tmp_path, writer_
         "00:00:00 2024/03/02,Prepaid,2,2.00",
     ]
     assert_writers_only_sort(writer_plans, 4)
+
+
+def stream_daily_lines(spark, folder, files):
+    inbox = write_files(folder / "inbox", files)
+    pay_types = write_table(folder, "pay_types", [(0, "Prepaid")])
+    run_revenue_reports(spark, inbox, pay_types, str(folder / "reports"), str(folder / "state"))
+    return report_lines(folder / "reports" / reports.DAILY_REPORT)[1:]
+
+
+def test_the_stream_adds_up_before_the_writers(spark_at_scale, tmp_path, writer_plans):
+    lines = stream_daily_lines(spark_at_scale, tmp_path, {"a.csv": delivery(3, 1, 3)})
+    assert lines == ["2024/03/01,1.00", "2024/03/03,2.00"]
+    assert_writers_only_sort(writer_plans, 4)
