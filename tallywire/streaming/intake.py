@@ -14,6 +14,8 @@ class DeliveryIntake(StreamJob):
     readers follow the list, so they see nothing of a batch that failed or was replayed.
     """
 
+    reads_small_files = True
+
     def __init__(self, spark: SparkSession, folder: str, records: str):
         super().__init__(spark, folder)
         self.records = records

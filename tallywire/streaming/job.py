@@ -23,6 +23,10 @@ _LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# What opening a file counts for when files are dealt to tasks. At Spark's 4 MB a task gets at most
+# 32 files, however small they are.
+_SMALL_FILE_OPEN_COST = "128k"
+
 _POLL_SECONDS = 0.05
 
 Writers = dict[str, DataStreamWriter]
@@ -32,6 +36,7 @@ class StreamJob(ABC):
     """A job that keeps its checkpoints and tables in one folder, and resumes from there."""
 
     has_large_state = False
+    reads_small_files = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -52,15 +57,28 @@ class StreamJob(ABC):
             defaults |= _LARGE_STATE_SETTINGS
         queries: list[StreamingQuery] = []
         try:
-            with _unless_set(self.spark, defaults):
-                for name, writer in self.writers(*streams).items():
-                    checkpoint = child(self.folder, "checkpoints", name)
-                    queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
-            _await_all(queries)
+            # A file source consults the session anew for each batch, not only when it starts.
+            with _unless_set(self.spark, self._file_settings()):
+                with _unless_set(self.spark, defaults):
+                    for name, writer in self.writers(*streams).items():
+                        folder = child(self.folder, "checkpoints", name)
+                        queries.append(writer.trigger(**trigger).start(checkpointLocation=folder))
+                _await_all(queries)
         finally:
             for query in queries:
                 query.stop()
 
+    def _file_settings(self) -> dict[str, str]:
+        """Settings under which tasks follow the bytes of a batch and not its number of files."""
+        if not self.reads_small_files:
+            return {}
+        listing_tasks = str(shuffle_partitions(self.spark))
+        return {
+            "spark.sql.files.openCostInBytes": _SMALL_FILE_OPEN_COST,
+            # Spark would otherwise look up each file of a batch in a task of its own.
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
+        }
+
     def finish(self) -> None:
         """Publish what the job holds back until its input has ended. Most hold nothing back."""
 

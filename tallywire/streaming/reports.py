@@ -29,6 +29,8 @@ class RevenueReports(StreamJob):
     batch. Records without a valid time go to the table ``untimed``.
     """
 
+    reads_small_files = True
+
     def __init__(self, spark: SparkSession, folder: str, pay_types: str, reports: str):
         super().__init__(spark, folder)
         self.pay_types = pay_types
