@@ -3,12 +3,21 @@
 Every level proposes unions of the current communities and keeps those that score higher than
 their parts. Modularity is a sum over communities, so all proposals of a level can be judged at
 once, and the result is never worse than either keeping or merging everything proposed.
+
+The first levels shrink the graph severalfold. Later ones may merge only a pair each, and a larger
+graph has more of those. They run on arrays in a task, once what is left unsettled fits there.
 """
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywire.operators.components import group_connected, name_groups, regroup_links
+from tallywire.operators.components import follow_steps, group_connected, name_groups, regroup_links
 from tallywire.operators.skew import lookup_join, sized
 from tallywire.storage.scratch import materialize
 
@@ -16,12 +25,16 @@ from tallywire.storage.scratch import materialize
 _EXACT = "decimal(18,0)"
 
 
-def communities(links: DataFrame) -> DataFrame:
+def communities(links: DataFrame, links_per_task: int = 2_000_000) -> DataFrame:
     """For each end of the links ``a``, ``b``, ``weight``: ``vertex`` and ``community``.
 
     The first level joins each vertex to its heaviest neighbour. Each further level joins a
     community to the neighbour it gains most with, until no two communities gain by merging. Then
     no larger union gains either. A community is named by its least vertex.
+
+    Once a level no longer halves the communities that can still gain, and at most
+    ``links_per_task`` links of whole weight remain among them, one task runs the other levels.
+    The result does not depend on that bound.
     """
     weight = F.col("weight")
     there_and_back = F.array(
@@ -30,17 +43,27 @@ def communities(links: DataFrame) -> DataFrame:
     arcs = materialize(links.select(F.inline(there_and_back), weight))
     total = arcs.agg(F.sum(weight)).first()[0] or 0
 
-    members = merged = _merge(arcs, _best_neighbours(arcs, weight), total)
+    levels = [_merge(arcs, _best_neighbours(arcs, weight), total)]
+    count = math.inf
     while True:
         arcs = materialize(
-            regroup_links(arcs, merged).groupBy("a", "b").agg(F.sum(weight).alias("weight"))
+            regroup_links(arcs, levels[-1]).groupBy("a", "b").agg(F.sum(weight).alias("weight"))
         )
-        proposal = materialize(_best_gains(arcs, total))
-        if proposal.where(F.col("a") != F.col("b")).isEmpty():
-            return name_groups(members).select("vertex", F.col("component").alias("community"))
-        merged = _merge(arcs, proposal, total, _mutual_choices(proposal))
-        members = lookup_join(members, merged.toDF("group", "larger"), ["group"], "inner")
-        members = materialize(members.select("vertex", F.col("larger").alias("group")))
+        volumes = sized(arcs.groupBy("a").agg(F.sum(weight).cast(_EXACT).alias("volume")))
+        proposal = materialize(_best_gains(_with_volumes(arcs, volumes), total))
+        unsettled = proposal.where(F.col("a") != F.col("b"))
+        count_before, count = count, unsettled.count()
+        if count == 0:
+            break
+        if 2 * count > count_before and isinstance(total, int):
+            # Gains add up over the parts of a union, so who gains with no one now never will.
+            volumes = sized(volumes.join(unsettled, "a", "left_semi"))
+            rest = materialize(_with_volumes(arcs.where(F.col("a") < F.col("b")), volumes))
+            if rest.count() <= links_per_task:
+                levels.append(materialize(_last_levels(rest, total)))
+                break
+        levels.append(_merge(arcs, proposal, total, _mutual_choices(proposal)))
+    return name_groups(follow_steps(levels)).select("vertex", F.col("component").alias("community"))
 
 
 def _mutual_choices(proposal: DataFrame) -> DataFrame:
@@ -59,11 +82,15 @@ def _best_neighbours(arcs: DataFrame, merit: Column) -> DataFrame:
     return arcs.groupBy("a").agg(F.coalesce(best, "a").alias("b"))
 
 
-def _best_gains(arcs: DataFrame, total: int) -> DataFrame:
-    volumes = sized(arcs.groupBy("a").agg(F.sum("weight").cast(_EXACT).alias("volume")))
+def _with_volumes(arcs: DataFrame, volumes: DataFrame) -> DataFrame:
+    """The arcs that have both ends in ``volumes``, with ``a_volume`` and ``b_volume``."""
     weighed = arcs
     for end in ("a", "b"):
         weighed = lookup_join(weighed, volumes.toDF(end, f"{end}_volume"), [end], "inner", arcs)
+    return weighed
+
+
+def _best_gains(weighed: DataFrame, total: int) -> DataFrame:
     gain = F.col("weight").cast(_EXACT) * total - F.col("a_volume") * F.col("b_volume")
     return _best_neighbours(weighed, gain)
 
@@ -98,3 +125,69 @@ def _merge(
         judged, fallback = judged.join(sure_pairs, "vertex", "left"), F.least("partner", "vertex")
     group = F.when(F.col("gains"), F.col("name")).otherwise(fallback)
     return materialize(judged.select("vertex", group.alias("group")))
+
+
+def _last_levels(links: DataFrame, total: int) -> DataFrame:
+    """Each ``vertex`` of a bounded set of links with its ``group`` once no merge gains any more.
+
+    Every level decides as :func:`_best_gains` and :func:`_merge` do.
+    """
+    # Products reach the square of the total, and Python's integers do not overflow.
+    exact = np.int64 if total < 2**31 else object
+
+    def add_up(keys: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+        sums = np.zeros(size, exact)
+        np.add.at(sums, keys, values)
+        return sums
+
+    def choose(ends: np.ndarray, weight: np.ndarray, volume: np.ndarray) -> np.ndarray:
+        gain = weight * total - volume[ends[0]] * volume[ends[1]]
+        ends, gain = ends.compress(gain > 0, axis=1), np.tile(gain[gain > 0], 2)
+        a, b, most = ends.ravel(), ends[::-1].ravel(), np.zeros_like(volume)
+        np.maximum.at(most, a, gain)
+        choice, best = np.where(most > 0, len(most), np.arange(len(most))), gain == most[a]
+        np.minimum.at(choice, a[best], b[best])
+        return choice
+
+    def merge(
+        ends: np.ndarray, weight: np.ndarray, volume: np.ndarray, choice: np.ndarray
+    ) -> np.ndarray:
+        size, own = len(volume), np.arange(len(volume))
+        mutual = choice[choice] == own
+        paired = np.where(mutual, np.minimum(own, choice), own)
+        union = np.where(mutual, paired, choice)
+        while not np.array_equal(union, union[union]):
+            union = union[union]
+        a, b = union[ends]
+        joining = 2 * add_up(a, np.where(a == b, weight, 0), size)
+        by_chance = add_up(union, volume, size) ** 2 - add_up(union, volume**2, size)
+        name = own.copy()
+        np.minimum.at(name, union, own)
+        return np.where((joining * total > by_chance)[union], name[union], paired)
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches)
+        names = pa.concat_arrays(rows["a"].chunks + rows["b"].chunks)
+        # Vertices are numbered in the order of their names, which break ties.
+        vertices = names.unique().sort()
+        size, weight = len(vertices), rows["weight"].to_numpy().astype(exact)
+        ends = pc.index_in(names, vertices).to_numpy().astype(np.int64).reshape(2, -1)
+        group, volume = np.arange(size), np.zeros(size, exact)
+        volume[ends] = np.stack([rows["a_volume"], rows["b_volume"]]).astype(exact)
+        while weight.size:
+            choice = choose(ends, weight, volume)
+            merged = merge(ends, weight, volume, choice)
+            group, volume = merged[group], add_up(merged, volume, size)
+            a, b = merged[ends]
+            kept = (a != b) & (choice != np.arange(size))[ends].all(axis=0)
+            pairs = (np.minimum(a, b) * size + np.maximum(a, b))[kept]
+            # Few links change in a level, and a stable sort is quick on what is nearly in order.
+            order = np.argsort(pairs, kind="stable")
+            firsts = np.flatnonzero(np.diff(pairs[order], prepend=-1))
+            weight = np.add.reduceat(weight[kept][order], firsts)
+            ends = np.stack(np.divmod(pairs[order[firsts]], size))
+        yield pa.record_batch({"vertex": vertices, "group": vertices.take(group)})
+
+    numbers = [F.col(name).cast("bigint") for name in ("weight", "a_volume", "b_volume")]
+    schema = links.select("a", "b").toDF("vertex", "group").schema
+    return links.select("a", "b", *numbers).repartition(1).mapInArrow(finish, schema)

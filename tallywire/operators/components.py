@@ -7,7 +7,7 @@ constant factor whatever its shape, so even a long chain takes a logarithmic num
 """
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -38,10 +38,16 @@ def group_connected(links: DataFrame) -> DataFrame:
         steps.append(materialize(_choose_leaders(links, seed=len(steps))))
         links = materialize(_contract(links, steps[-1]))
         if links.isEmpty():
-            break
+            return follow_steps(steps)
 
-    groups = steps.pop()
-    for leaders in reversed(steps):
+
+def follow_steps(steps: Sequence[DataFrame]) -> DataFrame:
+    """Each ``vertex`` of the first step with its last ``group``, as later steps regroup them.
+
+    Working back from the last step joins each step once, so the largest is rewritten only once.
+    """
+    *earlier, groups = steps
+    for leaders in reversed(earlier):
         onward = groups.toDF("group", "later_group")
         groups = materialize(
             lookup_join(leaders, onward, ["group"]).select(

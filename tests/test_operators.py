@@ -4,11 +4,13 @@ import itertools
 import math
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tallywire.operators import communities as merging
 from tallywire.operators import patterns as pattern_matching
 from tallywire.operators.communities import communities
 from tallywire.operators.components import connected_components
@@ -257,3 +259,27 @@ def test_communities_grow_until_no_merge_gains(spark):
     for one, other in {(found[a], found[b]) for a, b, _ in links if found[a] != found[b]}:
         merged = {vertex: one if name == other else name for vertex, name in found.items()}
         assert brute_force.modularity(links, merged) <= reached
+
+
+@pytest.mark.parametrize("scale", [1, 10**9])
+def test_a_hub_that_takes_one_pair_per_level_needs_few_passes(spark, monkeypatch, scale):
+    # Each of 60 pairs gains with the hub's pair, but not all at once. Only the first 14 get in.
+    links = [(n, n + 1, 3) for n in range(0, 122, 2)] + [(0, n, 1) for n in range(2, 122, 2)]
+    links = [(a, b, weight * scale) for a, b, weight in [*links, (122, 123, 307)]]
+    monkeypatch.setattr(merging, "_merge", passes := Mock(wraps=merging._merge))
+    found = communities(frame(spark, "a int, b int, weight bigint", links))
+    assert_rows(found, [(n, 0 if n < 30 else n - n % 2) for n in range(124)])
+    assert passes.call_count == 2
+
+
+def test_communities_are_the_same_wherever_the_last_levels_run(spark, monkeypatch):
+    rng = random.Random(0)
+    links = [(n, n + 1, rng.randint(3, 4)) for n in range(0, 80, 2)]
+    links += [(0, n, 1) for n in range(2, 80, 2)] + [(3, 5, 1), (5, 7, 1), (80, 81, 70)]
+    links = [(str(a), str(b), weight) for a, b, weight in links]
+    links = frame(spark, "a string, b string, weight bigint", links)
+    monkeypatch.setattr(merging, "_last_levels", in_task := Mock(wraps=merging._last_levels))
+    by_joins = communities(links, links_per_task=0).collect()
+    assert not in_task.called
+    assert_rows(communities(links), map(tuple, by_joins))
+    assert in_task.called
