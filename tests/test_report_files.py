@@ -76,3 +76,10 @@ def test_the_stream_adds_up_before_the_writers(spark_at_scale, tmp_path, writer_
     lines = stream_daily_lines(spark_at_scale, tmp_path, {"a.csv": delivery(3, 1, 3)})
     assert lines == ["2024/03/01,1.00", "2024/03/03,2.00"]
     assert_writers_only_sort(writer_plans, 4)
+
+
+def test_a_restart_merges_stored_totals_before_the_writers(spark_at_scale, tmp_path, writer_plans):
+    stream_daily_lines(spark_at_scale, tmp_path, {"a.csv": delivery(2, 3)})
+    lines = stream_daily_lines(spark_at_scale, tmp_path, {"late.csv": delivery(1, 2)})
+    assert lines == ["2024/03/01,1.00", "2024/03/02,2.00", "2024/03/03,1.00"]
+    assert_writers_only_sort(writer_plans, 8)
