Look up both ends of a pattern at once in lookup_serve

Symptom: lookup_serve shuffled 43 times the bytes for ten times the requests and cities.
Evidence: Each end of a pattern such as "ber%n" was its own key, and every name holding either was shuffled, stored and joined: 2,959 rows for 15,000 cities, 186,011 for 150,000.
Fix: While the keys fit a broadcast, the two ends form one key, so only names that have both are kept and tried. The answers are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 500 -> 348 s, shuffle 0.22 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.29 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 1072 -> 744 s, shuffle 2.20 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 2.92 -> 2.06 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 554 -> 554 MB; with hot keys, at 1 GB of input CPU 353 -> 302 s, shuffle 0.21 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.27 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -6,6 +6,9 @@ Each kind of pattern becomes an equi-join:
 * with nothing but wildcards, on the text's length;
 * otherwise on the rarest fragment of its literal parts, and the candidates are then verified.
 
+While the fragments fit a broadcast, the two ends of a pattern such as ``ber%n`` make one. A short
+end alone is held by a share of all texts, and those to keep track of multiply with the patterns.
+
 A pattern such as ``%a%e%`` has only common fragments, and a share of all texts as candidates. But
 such a pattern also matches early. Where only the first match is wanted, texts are therefore tried
 in growing bands of ids, and a pattern retires in the first band that answers it.
@@ -18,12 +21,14 @@ from pyspark.sql import functions as F
 
 from tallywire.functions import wildcards
 from tallywire.functions.evaluation import evaluated_once
-from tallywire.operators.skew import lookup_join
+from tallywire.operators.skew import fits_broadcast, lookup_join
 from tallywire.session import shuffle_partitions
 from tallywire.storage.scratch import materialize
 
 # Mark the ends of a text, so that a fragment can be tied to one. Texts have no capital letters.
 _START, _END = "S", "E"
+# Stands for whatever lies between the two ends of a pattern.
+_GAP = "G"
 
 # A literal is cut to one of these sizes, in bytes. Longer fragments give fewer false candidates,
 # but each size in use has to be tried at every offset of every text.
@@ -106,50 +111,71 @@ def _bracketed(text: str) -> Column:
     return F.concat(F.lit(_START), F.col(text), F.lit(_END))
 
 
-def _fragments(rows: DataFrame, owner: str, text: Column) -> DataFrame:
-    """``owner`` with the hash of each ``fragment`` of the text in the row's ``shape``.
+def _shape(literal: Column) -> Column:
+    """The ``size`` that a literal is cut to, and the ``tail`` taken after its gap if it has one."""
+
+    def cut(side: int) -> Column:
+        length = F.octet_length(F.split_part(literal, F.lit(_GAP), F.lit(side)))
+        return F.greatest(F.lit(0), *(F.when(length >= size, size) for size in _SIZES))
+
+    return F.struct(cut(1).alias("size"), cut(2).alias("tail"))
+
+
+def _with_raw(rows: DataFrame, text: Column) -> DataFrame:
+    return rows.withColumn("raw", evaluated_once(text.cast("binary")))
+
+
+def _fragments(rows: DataFrame, owner: str) -> DataFrame:
+    """``owner`` with the hash of each ``fragment`` of the ``raw`` text in the row's ``shape``.
 
-    A shape is a size, and whether the fragment must lie at the start or at the end.
+    A shape without a tail fits at every offset. One with a tail takes the text's two ends.
     """
     shape, raw = F.col("shape"), F.col("raw")
-    last = F.length(raw) - shape["size"] + 1
-    offsets = F.sequence(
-        F.when(shape["at_end"], last).otherwise(1), F.when(shape["at_start"], 1).otherwise(last)
-    )
-    fragment = F.xxhash64(shape, F.substring(raw, F.col("offset"), shape["size"]))
+    size, tail = shape["size"], shape["tail"]
+    last = F.length(raw) - size - tail + 1
+    offsets = F.sequence(F.lit(1), F.when(tail > 0, 1).otherwise(last))
+    fragment = F.xxhash64(shape, raw.substr(F.col("offset"), size), raw.substr(-tail, tail))
     return (
-        rows.withColumn("raw", evaluated_once(text.cast("binary")))
-        .where(last >= 1)
+        rows.where(last >= 1)
         .withColumn("offset", F.explode(offsets))
         .select(owner, fragment.alias("fragment"))
     )
 
 
-def _shaped_literals(patterns: DataFrame) -> DataFrame:
-    """Each ``literal`` part of a pattern, with the ``shape`` of the fragments to look for."""
-    literal = F.col("literal")
-    size = F.octet_length(literal)
-    # A long literal says more by its rarest stretch than by the end it is tied to.
-    is_short = size <= _SIZES[-1]
-    shape = F.struct(
-        F.greatest(*(F.when(size >= fitting, fitting) for fitting in _SIZES)).alias("size"),
-        (is_short & literal.startswith(_START)).alias("at_start"),
-        (is_short & literal.endswith(_END)).alias("at_end"),
-    )
+def _shaped_literals(patterns: DataFrame, ends_together: bool) -> DataFrame:
+    """Each ``literal`` part of a pattern, with the ``shape`` of the fragments to look for.
+
+    An end comes with a gap, beyond which lies the other end or just that end's mark.
+    """
+    parts, literal = wildcards.literals(_bracketed("marked")), F.col("literal")
+    first, last = F.get(parts, 0), F.element_at(parts, -1)
+    pairs = [(first, last)] if ends_together else [(first, F.lit(_END)), (F.lit(_START), last)]
+    ends = F.array(*(F.concat_ws(_GAP, *pair) for pair in pairs))
+    # Only a long end can have a stretch inside that says more than the end itself.
+    is_end = literal.startswith(_START) != literal.endswith(_END)
+    is_short_end = is_end & (F.octet_length(literal) <= _SIZES[-1])
     return (
-        patterns.withColumn("literal", F.explode(wildcards.literals(_bracketed("marked"))))
-        .where(~literal.isin("", _START, _END))
-        .withColumn("shape", shape)
+        patterns.withColumn("literal", F.explode(F.concat(parts, ends)))
+        .where(~literal.isin("", _START + _GAP + _END) & ~is_short_end)
+        .withColumn("shape", _shape(literal))
     )
 
 
+def _required(literals: DataFrame) -> DataFrame:
+    return _fragments(_with_raw(literals, F.col("literal")), "pattern_no")
+
+
 def _match_by_fragment(patterns: DataFrame, targets: DataFrame, first_only: bool) -> DataFrame:
     """Patterns with literal parts, each tried on just the texts that hold its rarest fragment."""
-    literals = _shaped_literals(patterns)
-    required = _fragments(literals, "pattern_no", F.col("literal"))
-    # At most three shapes for each of the sizes, whatever the patterns are.
+    literals = _shaped_literals(patterns, ends_together=True)
+    if not fits_broadcast(_required(literals).select("fragment")):
+        # Every fragment of every text is then shuffled, and a text has more pairs than ends.
+        literals = _shaped_literals(patterns, ends_together=False)
+    required = _required(literals)
+    # At most one shape for each size and each pair of sizes, whatever the patterns are.
     shaped = targets.withColumn("shapes", literals.agg(F.collect_set("shape")).scalar())
-    offered = _fragments(shaped.withColumn("shape", F.explode("shapes")), "id", _bracketed("text"))
+    shaped = _with_raw(shaped, _bracketed("text")).withColumn("shape", F.explode("shapes"))
+    offered = _fragments(shaped, "id")
     holders = materialize(offered.join(required, "fragment", "left_semi").distinct())
 
     # A fragment that no text holds has no count, sorts first, and leaves its pattern unmatched.

@@ -170,6 +170,60 @@ def test_common_patterns_retire_in_the_first_bands(spark, monkeypatch):
     assert len(tried) > 2 and sum(tried) < len(patterns) * len(texts) / 20
 
 
+def test_a_pattern_meets_only_the_texts_that_have_both_its_ends(spark, monkeypatch):
+    syllables = ["".join(letters) for letters in itertools.product("bdkl", "aeiou")]
+    texts = [f"{start}r{end}" for start, end in itertools.product(syllables, repeat=2)]
+    patterns = [f"{syllable}%{syllable}" for syllable in syllables]
+    counts, attempt = [], pattern_matching._try
+
+    def counting(probes, holders, *rest):
+        counts.append((holders.count(), holders.join(probes, "fragment").count()))
+        return attempt(probes, holders, *rest)
+
+    monkeypatch.setattr(pattern_matching, "_try", counting)
+    check_patterns(spark, patterns, texts)
+    assert counts == [(len(patterns), len(patterns))]
+
+
+def test_ends_are_not_paired_where_the_pairs_would_be_shuffled(spark_at_scale, monkeypatch):
+    offered, cut = [], pattern_matching._fragments
+
+    def counting(rows, owner, *rest):
+        fragments = cut(rows, owner, *rest)
+        if owner == "id":
+            offered.append(fragments.count())
+        return fragments
+
+    monkeypatch.setattr(pattern_matching, "_fragments", counting)
+    patterns = [f"{start}%{end}" for start in ("a", "ab", "abc") for end in ("z", "yz", "xyz")]
+    check_patterns(spark_at_scale, patterns, ["abcxyz"])
+    assert offered == [3 + 3]
+
+
+@pytest.mark.parametrize("session", ["spark", "spark_at_scale"])
+def test_ends_of_any_two_lengths_match_without_overlapping(request, session):
+    # Made-up names, in which cutting by bytes would split letters.
+    names = ["abcdefghijklmnopqrstuvwxyz0123456789", "зусмуфол-é😀-зусмуфол", "aaaa"]
+    patterns = {
+        name[:start] + wildcard + name[end:]
+        for name in names
+        for start, end in itertools.product(range(len(name) + 1), repeat=2)
+        for wildcard in "%_"
+    }
+    texts = [*names, *(name * 2 for name in names), "a", ""]
+    check_patterns(request.getfixturevalue(session), sorted(patterns), texts)
+
+
+def test_patterns_against_null_and_empty_texts_and_repeated_ids(spark):
+    patterns = frame(spark, "pattern string", zip([None, "", "a%b", "c_d", "e%f", "a%b\\"]))
+    targets = [(None, 1, 0), ("", 1, 1), ("ab", 1, None), ("axb", 2, 5), ("ef", 1, None)]
+    targets += [("cxd", 1, 7), ("other", 1, 7)]
+    assert_rows(
+        match_patterns(patterns, frame(spark, "text string, matches bigint, id int", targets)),
+        [("", "", 1, 1), ("a%b", "axb", 2, 5), ("c_d", "cxd", 1, 7), ("c_d", "other", 1, 7)],
+    )
+
+
 def test_a_tiled_join_gives_no_task_all_rows_of_a_hot_key(spark):
     left = spark.range(600).selectExpr("if(id < 590, 'hot left', 'hot right') AS key", "id AS a")
     right = spark.range(600).selectExpr("if(id < 10, 'hot left', 'hot right') AS key", "id AS b")
