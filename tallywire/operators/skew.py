@@ -57,6 +57,10 @@ class Salting:
         last = F.when(self._is_hot, self._salts - 1).otherwise(0)
         return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the hot keys and all others, for work that treats the two differently."""
+        return rows.where(self._is_hot), rows.where(~self._is_hot)
+
 
 def sized(table: DataFrame) -> DataFrame:
     """``table`` with a size that is worth checking.

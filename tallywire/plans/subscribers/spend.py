@@ -1,11 +1,12 @@
 """What subscribers spend."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywire.functions.money import revenue, revenue_or_zero
 from tallywire.operators.ordered import RunningSum, Total, scan_in_order
 from tallywire.operators.ranking import approximate_percentiles, top_k
+from tallywire.operators.skew import Salting
 from tallywire.plans.charges import (
     charges,
     is_roaming,
@@ -15,23 +16,88 @@ from tallywire.plans.charges import (
 )
 from tallywire.sources.tables import CHARGING_FIELDS
 
+_SENDER, _RECIPIENT = "callingpartyimsi_494", "calledpartyimsi_495"
+
 
 def monthly_statements(records: DataFrame) -> DataFrame:
-    """Each sender's usage, charges and refunds per month. Redelivered records count once."""
+    """Each sender's usage, charges and refunds per month. Redelivered records count once.
+
+    An ordinary sender's records are shuffled once, to the task that finishes the statements. Those
+    of a bulk sender would swamp that task, so they stay spread out and are added up in steps.
+    """
+    records = records.select(*CHARGING_FIELDS)
+    bulk, ordinary = Salting(records, [_SENDER]).split(records)
+    totals = _total_by_sorting(ordinary).unionByName(_total_in_steps(bulk))
+    return totals.select(
+        "sender",
+        "event_month",
+        "record_count",
+        "recipients",
+        F.bit_count("day_bits").cast("bigint").alias("active_days"),
+        "roaming_count",
+        revenue_or_zero(F.col("debited")).alias("charged"),
+        revenue_or_zero(F.col("credited")).alias("refunded"),
+    )
+
+
+def _monthly_charges(records: DataFrame) -> DataFrame:
+    return sender_charges(records).withColumn("event_month", F.trunc("event_day", "month"))
+
+
+def _monthly_totals(recipients: Column) -> dict[str, Column]:
     # One bit per day of the month counts the days without a second distinct aggregation.
     day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.dayofmonth("event_day"))
     refund = F.when(F.col("debit") < 0, -F.col("debit"))
+    return {
+        "record_count": F.count("*"),
+        "recipients": recipients,
+        "day_bits": F.bit_or(day_bit),
+        "roaming_count": F.count_if(is_roaming()),
+        "debited": F.sum(positive_debit()),
+        "credited": F.sum(refund),
+    }
+
+
+def _total_in_steps(records: DataFrame) -> DataFrame:
+    """The totals per sender and month, by way of the distinct records and recipients."""
+    totals = _monthly_totals(F.count_distinct("recipient"))
     return (
-        sender_charges(records.select(*CHARGING_FIELDS).distinct())
-        .groupBy("sender", F.trunc("event_day", "month").alias("event_month"))
-        .agg(
-            F.count("*").alias("record_count"),
-            F.count_distinct("recipient").alias("recipients"),
-            F.bit_count(F.bit_or(day_bit)).cast("bigint").alias("active_days"),
-            F.count_if(is_roaming()).alias("roaming_count"),
-            revenue_or_zero(F.sum(positive_debit())).alias("charged"),
-            revenue_or_zero(F.sum(refund)).alias("refunded"),
+        _monthly_charges(records.distinct())
+        .groupBy("sender", "event_month")
+        .agg(*(total.alias(name) for name, total in totals.items()))
+    )
+
+
+def _total_by_sorting(records: DataFrame) -> DataFrame:
+    """The same totals from one shuffle and one sort, which puts copies and recipients together.
+
+    Aggregating after that shuffle would make a task hold its rows in several hash tables at once.
+    """
+    details = F.struct(*(name for name in CHARGING_FIELDS if name not in (_SENDER, _RECIPIENT)))
+    # The senders of a network share their first digits, so a hash tells them apart sooner.
+    month = Window.partitionBy("sender_hash", "sender", "event_month")
+    # This order follows from the finer one below, so the totals need no second sort.
+    by_recipient = month.orderBy("recipient")
+    whole_month = by_recipient.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = _monthly_totals(F.count_if("is_new_recipient"))
+
+    def changes(name: str) -> Column:
+        return ~F.lag(name).over(month.orderBy("recipient", "details")).eqNullSafe(F.col(name))
+
+    return (
+        _monthly_charges(records.repartition(_SENDER))
+        .withColumns({"sender_hash": F.hash("sender"), "details": details})
+        # Null recipients sort first, where there is no previous one either, so they are never new.
+        .withColumns({"is_new_recipient": changes("recipient"), "differs": changes("details")})
+        .where(F.col("is_new_recipient") | F.col("differs"))
+        .select(
+            "sender",
+            "event_month",
+            *(total.over(whole_month).alias(name) for name, total in totals.items()),
+            F.row_number().over(by_recipient).alias("place"),
         )
+        .where(F.col("place") == 1)
+        .drop("place")
     )
 
 

@@ -28,6 +28,11 @@ def test_reports_read_three_columns_parse_once_and_shuffle_once(spark, small_tab
     assert len(re.findall(r"\(\d+\) Exchange", text)) == 1
 
 
+def test_monthly_statements_sort_once(spark, small_tables, plan):
+    text = plan(QUERIES["sender_monthly_statement"](spark, small_tables))
+    assert len(re.findall(r"\(\d+\) Sort", text)) == 1
+
+
 def test_a_post_is_parsed_once(spark, small_tables, plan):
     text = plan(accepted_posts(read_table(spark, small_tables, "city_posts")))
     assert text.count("from_json(") == 1
